@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+import loanloom.models.jobs
 import loanloom.plans.audits.jobs
 import loanloom.plans.borrowers.jobs
 import loanloom.plans.delinquency.jobs
@@ -17,6 +18,7 @@ import loanloom.plans.reports.history
 import loanloom.plans.reports.jobs
 import loanloom.plans.second_book.jobs
 import loanloom.plans.vintages.jobs
+import loanloom.plans.vintages.planning
 import loanloom.streaming.leads
 import loanloom.streaming.loans
 
@@ -31,11 +33,13 @@ _JOB_MODULES = (
     loanloom.plans.marketing.jobs,
     loanloom.plans.borrowers.jobs,
     loanloom.plans.vintages.jobs,
+    loanloom.plans.vintages.planning,
     loanloom.plans.delinquency.jobs,
     loanloom.plans.audits.jobs,
     loanloom.plans.loads.jobs,
     loanloom.streaming.loans,
     loanloom.streaming.leads,
+    loanloom.models.jobs,
 )
 
 # A job is a public function of one of these modules that starts with the arguments `(spark, source_dir)`.
