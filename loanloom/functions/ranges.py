@@ -53,7 +53,7 @@ def from_literal(name: str) -> Column:
     bounds = []
     for group, bound in enumerate(("lower", "upper"), start=1):
         text = F.regexp_extract(name, _LITERAL, group)
-        moment = text.try_cast("timestamp_ntz")
+        moment = F.when(text != "", text).try_cast("timestamp_ntz")
         well_formed &= (text == "") | moment.isNotNull()
         bounds.append(moment.alias(bound))
     return F.when(well_formed, F.struct(*bounds))

@@ -42,7 +42,8 @@ def expand(rows: DataFrame) -> DataFrame:
     """
     copies = F.col(COPIES)
     offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_offset", F.explode(offsets)).withColumn("_spread", F.hash("*"))
+    spread = F.hash("_offset", *(name for name, kind in rows.dtypes if not kind.startswith("decimal")))
+    chunks = rows.withColumn("_offset", F.explode(offsets)).withColumn("_spread", spread)
     size = F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
     return (
         chunks.hint("rebalance", "_spread")

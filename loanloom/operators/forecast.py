@@ -108,7 +108,7 @@ def _loan_history(loans: DataFrame, links: DataFrame) -> list[DataFrame]:
 
 
 def portfolio_history(
-    loans: DataFrame, links: DataFrame, aged: DataFrame, draws: DataFrame, mailings: DataFrame, lead_master: DataFrame
+    loans: DataFrame, links: DataFrame, receivables: DataFrame, draws: DataFrame, mailings: DataFrame, lead_master: DataFrame
 ) -> DataFrame:
     """The `value` of each `measure` by product, vintage and month. Marketing is its own month's vintage."""
     bought = (
@@ -119,7 +119,7 @@ def portfolio_history(
     )
     parts = [
         *_loan_history(loans, links),
-        _history_of(aged, F.last_day("funding_date"), "snapshot_date", principal=F.col("principal")),
+        _history_of(receivables, "funding_month", "snapshot_date", principal=F.col("total_principal")),
         _history_of(draws, "funding_month", "draw_month", subsequent_draws=F.col("subsequent_draws")),
         _history_of(mailings, "app_month", "app_month", letters=F.col("total_letters")),
         _history_of(bought, "month", "month", leads_bought=F.lit(1)),

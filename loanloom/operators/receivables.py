@@ -1,8 +1,13 @@
-"""Month-end principal of main-book loans, split by delinquency."""
+"""Month-end principal of main-book loans, split by delinquency.
+
+Snapshots are summed per loan and day before any join, which leaves even the suspense account with a few rows a
+month. While rows are many they carry one `balance` and its `aging_bucket`; exact sums are costly, so the four
+report columns are only spread out in the last aggregate.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom import policy
@@ -14,13 +19,12 @@ from loanloom.operators.applications import COHORT_LABELS
 from loanloom.operators.copies import COPIES, weighted
 from loanloom.operators.events import LOAN_COLUMNS, with_cohort_months
 
-# The days past due that each principal column covers. Later balances are not reported.
-MAX_REPORTED_DAYS = 60
+# The aging buckets that each principal column covers. Later balances are not reported.
 AGED_COLUMNS = {
-    "current_principal": (0, 0),
-    "t30dpd_principal": (1, 30),
-    "t60dpd_principal": (31, MAX_REPORTED_DAYS),
-    "principal": (0, MAX_REPORTED_DAYS),
+    "current_principal": (0,),
+    "t30dpd_principal": (30,),
+    "t60dpd_principal": (60,),
+    "principal": (0, 30, 60),
 }
 LEDGER_NAMES = {
     "current_principal": "total_current_principal",
@@ -31,45 +35,66 @@ LEDGER_NAMES = {
 VINTAGE_KEYS = ("product", "funding_month", "snapshot_date")
 
 
-def month_end_balances(snapshots: DataFrame) -> DataFrame:
-    """Aged principal per loan number and day of the month-end snapshots. Repeats and corrections all count.
+def reported_balances(month_end_snapshots: DataFrame) -> DataFrame:
+    """The snapshots that the reports count as principal, repeats and corrections included.
 
-    Summing before any join leaves even the suspense account with one row a month.
+    One that is paid ahead, with negative days past due, is in no bucket. It still makes a row of zeros.
     """
-    days, balance = F.col("days_past_due"), F.col("principal_balance")
-    owed = snapshots.where(labels.in_book(policy.MAIN_BOOK) & status.is_receivable() & (days <= MAX_REPORTED_DAYS))
-    sums = [
-        F.sum(F.when(days.between(*span), balance).otherwise(0)).alias(name)
-        for name, span in AGED_COLUMNS.items()
-    ]
-    return owed.groupBy(F.col("loan_id").alias("loan_num"), "snapshot_date").agg(*sums)
+    is_early = F.col("days_past_due") <= max(AGED_COLUMNS["principal"])
+    return month_end_snapshots.where(labels.in_book(policy.MAIN_BOOK) & status.is_receivable() & is_early).select(
+        F.col("loan_id").alias("loan_num"),
+        "snapshot_date",
+        status.aging_bucket().alias("aging_bucket"),
+        F.col("principal_balance").alias("balance"),
+    )
 
 
-def _credit_to(balances: DataFrame, loans: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    amounts = [weighted(name).cast(MONEY_TOTAL).alias(name) for name in AGED_COLUMNS]
-    return balances.join(loans, "loan_num").select(*columns, *amounts)
+def _aged_parts() -> dict[str, Column]:
+    bucket, balance = F.col("aging_bucket"), F.col("balance")
+    return {name: F.when(bucket.isin(*buckets), balance).otherwise(0) for name, buckets in AGED_COLUMNS.items()}
 
 
-def aged_balances(balances: DataFrame, loans: DataFrame) -> DataFrame:
-    """The month-end balances of every application that carries the loan, funded or not."""
-    columns = ("application_number", "snapshot_date", "lms", "loan_num", "application_date", "funding_date")
-    return _credit_to(balances, loans.where(labels.is_serviced()), *columns, *COHORT_LABELS)
+def _sum_by_bucket(balances: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    return balances.groupBy(*keys, "aging_bucket").agg(F.sum("balance").alias("balance"))
+
 
+def _sum_into_columns(balances: DataFrame, *keys: str) -> DataFrame:
+    return balances.groupBy(*keys).agg(*(F.sum(part).alias(name) for name, part in _aged_parts().items()))
 
-def receivable_entries(aged: DataFrame) -> DataFrame:
-    """Aged balances as ledger entries on their month on book."""
-    trans_month = completed_months("funding_date", "snapshot_date") + 1
-    return with_cohort_months(aged).withColumn("trans_month", trans_month).withColumnsRenamed(LEDGER_NAMES)
 
+def _credit_to(balances: DataFrame, loans: DataFrame) -> DataFrame:
+    daily = _sum_by_bucket(balances, "loan_num", "snapshot_date")
+    return daily.join(loans, "loan_num").withColumn("balance", weighted("balance"))
 
-def receivable_events(aged: DataFrame) -> DataFrame:
+
+def _on_book(balances: DataFrame, loans: DataFrame) -> DataFrame:
+    credited = _credit_to(balances, with_cohort_months(loans.where(labels.is_serviced())))
+    return credited.withColumn("trans_month", completed_months("funding_date", "snapshot_date") + 1)
+
+
+def aged_balances(balances: DataFrame, loans: DataFrame) -> DataFrame:
+    """Aged principal per month end, for every application that carries the loan, funded or not."""
+    columns = ("application_number", "snapshot_date", "lms", "loan_num", "application_date", "funding_date")
+    amounts = [weighted(name).cast(MONEY_TOTAL).alias(name) for name in AGED_COLUMNS]
+    daily = _sum_into_columns(balances, "loan_num", "snapshot_date")
+    return daily.join(loans.where(labels.is_serviced()), "loan_num").select(*columns, *COHORT_LABELS, *amounts)
+
+
+def receivable_events(balances: DataFrame, loans: DataFrame) -> DataFrame:
     """Aged principal per application and month on book.
 
     Two month ends can share a month on book, and are then added: for a loan funded on January 31, both
     that day and February 29 lie in month 1.
     """
-    sums = [F.sum(name).alias(name) for name in LEDGER_NAMES.values()]
-    return receivable_entries(aged).groupBy(*LOAN_COLUMNS, "trans_month").agg(*sums)
+    events = _sum_into_columns(_on_book(balances, loans), *LOAN_COLUMNS, "trans_month")
+    return events.withColumnsRenamed(LEDGER_NAMES)
+
+
+def receivable_entries(balances: DataFrame, loans: DataFrame) -> DataFrame:
+    """Aged principal as a ledger branch, by cohort, month on book and month end instead of by loan."""
+    cohort = ("app_month", "funding_month", *COHORT_LABELS)
+    totals = _sum_by_bucket(_on_book(balances, loans), *cohort, "trans_month", "snapshot_date")
+    return totals.withColumns({LEDGER_NAMES[name]: part for name, part in _aged_parts().items()})
 
 
 def loan_vintages(loans: DataFrame) -> DataFrame:
@@ -80,20 +105,16 @@ def loan_vintages(loans: DataFrame) -> DataFrame:
 
 
 def vintage_entries(balances: DataFrame, vintages: DataFrame) -> DataFrame:
-    """Month-end balances under their loans' vintages, with the first report date at which each counts."""
+    """Balances under their loans' vintages, with the first report date at which each counts."""
     counts_from = F.greatest("application_date", "snapshot_date").alias("counts_from")
-    return _credit_to(balances, vintages, *VINTAGE_KEYS, counts_from)
-
-
-def _sum_aged(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in AGED_COLUMNS))
+    return _credit_to(balances, vintages).select(*VINTAGE_KEYS, counts_from, "aging_bucket", "balance")
 
 
 def sum_vintage_entries(entries: DataFrame) -> DataFrame:
     """The entries in as few rows as any report date allows. Can be applied to its own result."""
-    return _sum_aged(entries, *VINTAGE_KEYS, "counts_from")
+    return _sum_by_bucket(entries, *VINTAGE_KEYS, "counts_from")
 
 
 def vintage_balances(entries: DataFrame, report_date: date) -> DataFrame:
     """Aged principal per vintage and month end, as a run on the report date shows it."""
-    return _sum_aged(entries.where(F.col("counts_from") <= report_date), *VINTAGE_KEYS)
+    return _sum_into_columns(entries.where(F.col("counts_from") <= report_date), *VINTAGE_KEYS)

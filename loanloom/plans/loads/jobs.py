@@ -95,7 +95,7 @@ def receivables_incremental_refresh(
     calendar = warehouse.read("business_calendar")
     vintages = workspace.materialize(receivables.loan_vintages(MainBook(warehouse, date.max).loans()))
     for batch, rows in pending_batches(archive, table.batches, incremental_since):
-        balances = receivables.month_end_balances(on_month_ends(rows, "snapshot_date", calendar))
+        balances = receivables.reported_balances(on_month_ends(rows, "snapshot_date", calendar))
         table.merge(receivables.vintage_entries(balances, vintages), receivables.sum_vintage_entries, batch)
     return receivables.vintage_balances(table.read(), report_date)
 

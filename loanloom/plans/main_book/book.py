@@ -31,11 +31,10 @@ class MainBook:
         read, report_dates = self.warehouse.read, {policy.MAIN_BOOK: self.report_date}
         return mail.reported_mailings(read("mailings"), read("business_calendar"), report_dates)
 
-    def aged_balances(self, loans: DataFrame) -> DataFrame:
-        """The loans' aged principal at every month end."""
+    def balances(self) -> DataFrame:
+        """The month-end snapshots that count as principal."""
         snapshots, calendar = self.warehouse.read("loan_snapshots"), self.warehouse.read("business_calendar")
-        month_ends = on_month_ends(snapshots, "snapshot_date", calendar, self.report_date)
-        return receivables.aged_balances(receivables.month_end_balances(month_ends), loans)
+        return receivables.reported_balances(on_month_ends(snapshots, "snapshot_date", calendar, self.report_date))
 
     def monthly_draws(self) -> DataFrame:
         """Later draws per loan number and month."""
@@ -52,6 +51,6 @@ class MainBook:
         return [
             events.origination_events(loans),
             events.outcome_entries(loans),
-            receivables.receivable_entries(self.aged_balances(loans)),
+            receivables.receivable_entries(self.balances(), loans),
             mail.mail_entries(self.mailings()),
         ]

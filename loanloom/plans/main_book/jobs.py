@@ -42,12 +42,13 @@ def outcome_events(spark: SparkSession, source_dir: str, *, report_date: date =
 def aged_balances(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
     """Each loan's principal at every month end, split into current, 30-day and 60-day buckets."""
     book = MainBook(Warehouse(spark, source_dir), report_date)
-    return book.aged_balances(book.loans())
+    return receivables.aged_balances(book.balances(), book.loans())
 
 
 def receivable_events(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
     """Each loan's aged month-end principal, placed on its month on book."""
-    return receivables.receivable_events(aged_balances(spark, source_dir, report_date=report_date))
+    book = MainBook(Warehouse(spark, source_dir), report_date)
+    return receivables.receivable_events(book.balances(), book.loans())
 
 
 def draw_events(
@@ -63,10 +64,10 @@ def event_ledger(
 ) -> DataFrame:
     """All of the main book's events in one additive ledger, of which every cohort report is a sum."""
     book = MainBook(Warehouse(spark, source_dir), report_date, clock)
-    loans = book.loans()
+    loans = book.loans(fallback_apr=True)
     branches = {
-        "origination": expand(events.origination_events(book.loans(fallback_apr=True))),
-        "receivable": receivables.receivable_events(book.aged_balances(loans)),
+        "origination": expand(events.origination_events(loans)),
+        "receivable": receivables.receivable_events(book.balances(), loans),
         "draw": draws.draw_events(book.monthly_draws(), loans),
         "mail": mail.mail_entries(mail.mailing_volume(book.mailings())),
     }

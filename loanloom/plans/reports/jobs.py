@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.concurrency import concurrently
+from loanloom.functions.labels import is_product
 from loanloom.operators import draws, leads, ledger, retention
 from loanloom.plans.main_book.book import MainBook
 from loanloom.plans.reports import layouts
@@ -51,8 +52,10 @@ def main_book_reports(book: MainBook, workspace: Workspace, wanted: Sequence[Lay
 
 
 def _lay_out(layout: Layout, cohort_table: DataFrame, lead_master: DataFrame | None) -> DataFrame:
-    totals = [F.sum(name).alias(layout.renamed.get(name, name)) for name in layout.measures]
-    report = cohort_table.where(F.col("product") == layout.product).groupBy(*layout.keys).agg(*totals)
+    report = cohort_table.where(is_product(layout.product))
+    if report.columns != [*layout.keys, *layout.measures]:
+        report = report.groupBy(*layout.keys).agg(*(F.sum(name).alias(name) for name in layout.measures))
+    report = report.withColumnsRenamed(layout.renamed)
     if layout.has_lead_funnel:
         return leads.attach_lead_funnel(report, leads.lead_funnel(lead_master))
     return sort_report(report, layout.keys)

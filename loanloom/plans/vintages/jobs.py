@@ -23,7 +23,7 @@ def principal_runoff_curves(spark: SparkSession, source_dir: str, *, report_date
     """How each vintage's principal runs off, and how much of it is past due, by month on book."""
     book = _book(spark, source_dir, report_date)
     loans = book.loans()
-    return vintages.runoff_curves(loans, receivables.receivable_entries(book.aged_balances(loans)))
+    return vintages.runoff_curves(loans, receivables.receivable_entries(book.balances(), loans))
 
 
 def cohort_unit_economics(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.dates import last_day_of, require_month_ends
-from loanloom.operators import draws, forecast
+from loanloom.operators import draws, forecast, receivables
 from loanloom.plans.main_book.book import MainBook
 from loanloom.policy import CLOCK, REPORT_DATE
 from loanloom.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ def _stage_history(book: MainBook, workspace: Workspace) -> DataFrame:
     history = forecast.portfolio_history(
         loans,
         book.warehouse.read("retention_links"),
-        book.aged_balances(loans),
+        receivables.receivable_entries(book.balances(), loans),
         draws.draw_events(book.monthly_draws(), loans),
         book.mailings(),
         book.lead_master(),

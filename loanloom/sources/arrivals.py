@@ -16,15 +16,17 @@ def pending_batches(
 
     All history before `incremental_since` is one batch, and each later calendar month another. A batch is
     named after its last `archived_at`, so a month that was loaded before it ended is continued by the next
-    run. The bounds reach the scan, which skips the files of other batches. An empty archive gives one empty
-    batch, from which an empty table can be made.
+    run. An empty archive gives one empty batch, from which an empty table can be made.
     """
     arrival = F.col("archived_at")
     pending = snapshots.where(arrival > instant(datetime.fromisoformat(applied[-1]))) if applied else snapshots
     month = F.when(arrival >= instant(incremental_since), F.last_day(arrival))
-    batch_ends = sorted(row.end for row in pending.groupBy(month).agg(F.max(arrival).alias("end")).collect())
-    if not applied and not batch_ends:
+    spans = [F.struct(F.min(name), F.max(name)) for name in ("archived_at", "snapshot_id", "snapshot_date")]
+    batches = sorted(row[1:] for row in pending.groupBy(month).agg(*spans).collect())
+    if not applied and not batches:
         yield datetime.min.isoformat(), snapshots.limit(0)
-    for end in batch_ends:
-        yield end.isoformat(), pending.where(arrival <= instant(end))
-        pending = snapshots.where(arrival > instant(end))
+    for (start, end), ids, days in batches:
+        # Spark cannot push a filter on `archived_at` into Parquet, since it has no time zone. The spans of ids
+        # and days select nothing more, but they let the scan skip the files of other batches.
+        in_files = F.col("snapshot_id").between(*ids) & F.col("snapshot_date").between(*days)
+        yield end.isoformat(), snapshots.where(in_files & arrival.between(instant(start), instant(end)))
