@@ -34,9 +34,12 @@ def salted_join(
       from two shuffles, so not one that sits on an aggregate by the same key; joining on the salt as well
       gives the lookup a shuffle of its own.
     """
-    placeholder = F.lit(False) if placeholder is None else placeholder
-    scatter = F.hash(*keys, *spread_by)
-    salt = F.when(has_null(keys), scatter).when(placeholder, F.pmod(scatter, PLACEHOLDER_SALTS)).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(placeholder, PLACEHOLDER_SALTS - 1).otherwise(0))
-    salted_lookup = lookup.withColumn("_salt", F.explode(salts))
+    # An ordinary key's salt is its own hash. A constant would do as well, were it not optimized away.
+    own_salt, scatter = F.hash(*keys), F.hash(*keys, *spread_by)
+    salt, lookup_salt = F.when(has_null(keys), scatter).otherwise(own_salt), own_salt
+    if placeholder is not None:
+        salt = F.when(placeholder, F.pmod(scatter, PLACEHOLDER_SALTS)).otherwise(salt)
+        all_salts = F.sequence(F.lit(0), F.lit(PLACEHOLDER_SALTS - 1))
+        lookup_salt = F.explode(F.when(placeholder, all_salts).otherwise(F.array(own_salt)))
+    salted_lookup = lookup.withColumn("_salt", lookup_salt)
     return rows.withColumn("_salt", salt).join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
