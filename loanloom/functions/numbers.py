@@ -23,6 +23,11 @@ def money_total(amount: ColumnOrName) -> Column:
     return total(amount).cast(MONEY_TOTAL)
 
 
+def array_total(numbers: ColumnOrName) -> Column:
+    """The sum of an array as a double, with nulls counting 0."""
+    return F.aggregate(numbers, F.lit(0.0), lambda subtotal, number: subtotal + F.coalesce(number, F.lit(0)))
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient as a double; null if the denominator is 0."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

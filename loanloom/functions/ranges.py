@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.dates import instant
 
-_BOUND = r'(?:"([^"]+)")?'
-_LITERAL = rf"\A\[{_BOUND},{_BOUND}\)\z"
+_LITERAL = r'\A\[("[^",]+")?,("[^",]+")?\)\z'
 
 
 def contains(name: str, moment: Column) -> Column:
@@ -51,8 +50,8 @@ def from_literal(name: str) -> Column:
     """The range that the named text spells out; null if the text is null or malformed."""
     well_formed = F.col(name).rlike(_LITERAL)
     bounds = []
-    for group, bound in enumerate(("lower", "upper"), start=1):
-        text = F.regexp_extract(name, _LITERAL, group)
+    for side, bound in ((1, "lower"), (-1, "upper")):
+        text = F.btrim(F.substring_index(name, ",", side), F.lit('[")'))
         moment = F.when(text != "", text).try_cast("timestamp_ntz")
         well_formed &= (text == "") | moment.isNotNull()
         bounds.append(moment.alias(bound))

@@ -84,7 +84,8 @@ def returns_after_payoff(applications: DataFrame, links: DataFrame) -> DataFrame
     """Main-book loans on the day they were repaid in cash, labelled by whether a new loan followed in 90 days."""
     next_funding = F.min("retention_funded_date").alias("retention_funded_date")
     successors = retention.successor_loans(applications).groupBy(*retention.SUCCESSOR_KEY).agg(next_funding)
-    returns = salted_join(links, successors, retention.SUCCESSOR_KEY, "inner").groupBy(*retention.LOAN_KEY).agg(next_funding)
+    followed = salted_join(links, successors, retention.SUCCESSOR_KEY, "inner")
+    returns = followed.groupBy(*retention.LOAN_KEY).agg(next_funding)
     repaid = _main_book_loans(applications).where(F.col("refinance_payoff_flag") == 0)
     life = F.greatest(F.datediff("loan_paid_off_date", "loan_funded_date"), F.lit(0))
     return salted_join(repaid, returns, retention.LOAN_KEY, "left", spread_by=["application_number"]).select(

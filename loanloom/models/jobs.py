@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.models import cases, scorecard
+from loanloom.models import cases, evaluation, scorecard
 from loanloom.sources.warehouse import Warehouse
 from loanloom.storage.workspace import Workspace
 
@@ -46,6 +46,21 @@ def first_payment_default_model(
     )
 
 
+def default_score_calibration(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    train_before: date = date(2019, 7, 1),
+    bands: int = 20,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Check the first-payment default model on each later vintage, and show what a cutoff would have saved."""
+    scores = first_payment_default_model(spark, source_dir, train_before=train_before, work_dir=work_dir)
+    applications = Warehouse(spark, source_dir).read("applications").where(F.col("loan_funded_date") >= train_before)
+    vintages = applications.select("application_number", F.last_day("loan_funded_date").alias("funding_month"))
+    return evaluation.calibration(scores.join(vintages, "application_number"), "funding_month", bands)
+
+
 def lead_conversion_model(
     spark: SparkSession,
     source_dir: str,

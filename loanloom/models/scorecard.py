@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ PRIOR_PRECISION = 20.0
 # Standardized numbers are clipped here, so that one mistyped amount cannot decide a score.
 MAX_DEVIATIONS = 4
 
+# Every step of the optimizer is a pass over the examples, and steps beyond this no longer move a score.
+TOLERANCE = 1e-4
+
 
 def _standardizer(numbers: Sequence[str], means: Sequence[float], deviations: Sequence[float]) -> SQLTransformer:
     """Scale numbers by the training period's statistics, which are saved with the model. Null becomes the mean."""
@@ -28,37 +32,33 @@ def _standardizer(numbers: Sequence[str], means: Sequence[float], deviations: Se
 
 
 def fit(examples: DataFrame) -> PipelineModel:
-    """Learn `label` from all other columns; the model adds its chance as `score`.
+    """Learn `label` from all other columns, of which text columns are categories and the rest numbers.
 
-    Text columns are categories and the rest numbers. Newton's method needs only a handful of passes, each of
-    which sends back a fixed-size sum. Without examples of both labels, the score is their smoothed rate.
+    Without examples of both labels, the model gives every case their smoothed rate.
     """
     categories = [name for name, data_type in examples.dtypes if data_type == "string"]
     numbers = [name for name in examples.columns if name not in (*categories, "label")]
     size, positives, means, deviations = examples.agg(
-        F.count("*"), F.count_if(F.col("label") == 1), F.array(*map(F.avg, numbers)), F.array(*map(F.stddev_pop, numbers))
+        F.count("*"),
+        F.count_if(F.col("label") == 1),
+        F.array(*map(F.avg, numbers)),
+        F.array(*map(F.stddev_pop, numbers)),
     ).first()
     if positives in (0, size):
         rate = (positives + 1) / (size + 2)
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate!r}D AS score FROM __THIS__")])
-
-    encoders = [
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate!r}D AS base_rate FROM __THIS__")])
+    stages = [
         _standardizer(numbers, means, deviations),
         FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=CATEGORY_SLOTS),
         VectorAssembler(inputCols=[*(f"scaled_{name}" for name in numbers), "categories"], outputCol="features"),
+        LogisticRegression(regParam=PRIOR_PRECISION / size, standardization=False, tol=TOLERANCE),
     ]
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=PRIOR_PRECISION / (positives * (1 - positives / size)), tol=1e-3, predictionCol="score"
-    )
-    encoded = PipelineModel(encoders).transform(examples).select("features", "label").persist()
-    try:
-        return PipelineModel([*encoders, regression.fit(encoded)])
-    finally:
-        encoded.unpersist()
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score(model_path: str, cases: DataFrame) -> DataFrame:
-    """The cases with their `score` from a saved model."""
+    """The cases with their `score` from a saved model: the estimated chance of label 1."""
     scored = PipelineModel.load(model_path).transform(cases)
+    chance = F.col("base_rate") if "base_rate" in scored.columns else vector_to_array(F.col("probability"))[1]
     # The last digits depend on the order in which tasks were summed while learning.
-    return scored.select(*cases.columns, F.round("score", 8).alias("score"))
+    return scored.select(*cases.columns, F.round(chance, 8).alias("score"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.functions import labels
-from loanloom.operators.copies import COPIES
+from loanloom.functions.numbers import ratio
+from loanloom.operators.business_calendar import count_business_days
+from loanloom.operators.copies import COPIES, count_copies, weighted
 
 COHORT_LABELS = ("cust_type", "product", "loan_type", "state_adj", "source")
 
@@ -136,3 +138,19 @@ def loan_base(applications: DataFrame, duplicate_flags: DataFrame, report_date:
         COPIES,
     )
     return base.withColumn("loan_apr", F.col("loan_apr").cast("decimal(9,4)"))
+
+
+def funding_turnaround(loans: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Business days from application to funding, by application month and product.
+
+    A loan is unmeasured if it was funded before its application, or the calendar lacks either day.
+    """
+    spans = loans.where(F.isnotnull("funding_date")).groupBy("product", "application_date", "funding_date")
+    counted = count_business_days(spans.agg(F.sum(COPIES).alias(COPIES)), "application_date", "funding_date", calendar)
+    waited = F.when(F.col("application_date") <= F.col("funding_date"), F.col("business_days"))
+    classes = {"same_day": waited == 0, "next_day": waited == 1, "later": waited > 1, "unmeasured": waited.isNull()}
+    return counted.groupBy(F.last_day("application_date").alias("app_month"), "product").agg(
+        F.sum(COPIES).alias("loans"),
+        *(count_copies(condition).alias(name) for name, condition in classes.items()),
+        ratio(F.sum(weighted(waited)), count_copies(waited.isNotNull())).alias("average_business_days"),
+    )

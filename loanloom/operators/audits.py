@@ -37,21 +37,26 @@ def _application_rules() -> dict[str, Column]:
         "bad_term": _fails(F.col("loan_term_in_days") > 0),
         "outcome_before_funding": first_outcome < F.col("loan_funded_date"),
         "unclassified_payoff": is_main_payoff & _fails(F.col("refinance_payoff_flag").isin(0, 1)),
-        "shared_loan_key": F.isnotnull("applications_on_loan"),
+        "shared_loan_key": ~has_null(LOAN_KEY) & F.isnull("is_sole_holder"),
     }
     return for_all | {name: labels.is_funded() & broken for name, broken in for_loans.items()}
 
 
 def with_broken_rules(applications: DataFrame) -> DataFrame:
-    """The applications with `broken_rules`, the names of the rules that each one breaks."""
-    shared = (
+    """The applications with `broken_rules`, the names of the rules that each one breaks.
+
+    Marking the applications that have their loan key to themselves, instead of those that share it, lets the
+    join run on the unique application number, however many applications share one key.
+    """
+    sole_holders = (
         applications.where(labels.is_funded())
         .groupBy(*LOAN_KEY)
-        .agg(F.count("*").alias("applications_on_loan"))
-        .where(F.col("applications_on_loan") > 1)
+        .agg(F.min("application_number").alias("application_number"), (F.count("*") == 1).alias("is_sole_holder"))
+        .where("is_sole_holder")
+        .drop(*LOAN_KEY)
     )
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in _application_rules().items())))
-    joined = salted_join(applications, shared, LOAN_KEY, "left", spread_by=["application_number"])
+    joined = applications.join(sole_holders, "application_number", "left")
     return joined.select(*applications.columns, broken.alias("broken_rules"))
 
 
@@ -60,9 +65,13 @@ def join_integrity(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
 
     Both inputs hold only their key columns, in matching order. Rows are counted per key in one shuffle.
     """
-    keys = left_keys.columns
-    sides = left_keys.withColumn("is_left", F.lit(True)).union(right_keys.dropna().withColumn("is_left", F.lit(False)))
-    per_key = sides.groupBy(*keys).agg(F.count_if("is_left").alias("rows"), F.count_if(~F.col("is_left")).alias("matches"))
+    keys, is_left = left_keys.columns, F.col("is_left")
+    per_key = (
+        left_keys.withColumn("is_left", F.lit(True))
+        .union(right_keys.dropna().withColumn("is_left", F.lit(False)))
+        .groupBy(*keys)
+        .agg(F.count_if(is_left).alias("rows"), F.count_if(~is_left).alias("matches"))
+    )
     rows, matches = F.col("rows"), F.col("matches")
     classes = {
         "null_key_rows": has_null(keys),

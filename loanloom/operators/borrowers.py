@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from loanloom import policy
 from loanloom.functions import labels
 from loanloom.functions.numbers import money_total, ratio
-from loanloom.operators.graph import Materialize, connected_components, nearest_roots
+from loanloom.operators.graph import connected_components, nearest_roots
 from loanloom.operators.joins import salted_join
+from loanloom.storage.workspace import Materialize
 
 
 def _loan(number: str = "loan_num", lms: str = "lms") -> Column:
@@ -47,11 +48,18 @@ def chains(links: DataFrame, materialize: Materialize) -> DataFrame:
 
 def lifetime_value(applications: DataFrame, links: DataFrame, materialize: Materialize) -> DataFrame:
     """All of each borrower's loans, credited to the month and customer type of the first one."""
-    facts = ("loan_funded_date", "customer_type", "loan_charge_off_date", "loan_actual_amount", "loan_expected_roi_adjusted")
+    application = F.struct(
+        "application_number",
+        "loan_funded_date",
+        "customer_type",
+        "loan_charge_off_date",
+        "loan_actual_amount",
+        "loan_expected_roi_adjusted",
+    )
     loans = (
         _funded_loans(applications.where(F.isnotnull("loan_funded_date")))
         .groupBy("loan")
-        .agg(F.min(F.struct("application_number", *facts)).alias("application"))
+        .agg(F.min(application).alias("application"))
         .select("loan", "application.*")
     )
     borrowers = (

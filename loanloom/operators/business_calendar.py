@@ -6,7 +6,7 @@ ordered in one task.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom import policy
@@ -47,6 +47,16 @@ def add_business_days(rows: DataFrame, day: str, calendar: DataFrame, **shifts:
     return rows.join(F.broadcast(lookup), day, "left").select(*rows.columns, *shifts)
 
 
+def count_business_days(rows: DataFrame, start: str, end: str, calendar: DataFrame) -> DataFrame:
+    """Add `business_days`, counted after `start` through `end`; null if the calendar lacks either day."""
+    numbered = calendar.select("calendar_date", F.count_if(_is_business_day()).over(Window.orderBy("calendar_date")))
+    return (
+        rows.join(F.broadcast(numbered.toDF(start, "_first")), start, "left")
+        .join(F.broadcast(numbered.toDF(end, "_last")), end, "left")
+        .select(*rows.columns, (F.col("_last") - F.col("_first")).alias("business_days"))
+    )
+
+
 def is_seasoned(calendar: DataFrame, today: date) -> Column:
     """Whether the first payment is old enough for a bounce to have come back, by business days."""
     earlier = calendar.where(_is_business_day() & (F.col("calendar_date") < today)).select("calendar_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom import policy
 from loanloom.functions import labels
 from loanloom.functions.dates import calendar_months
-from loanloom.functions.numbers import money_total, ratio
+from loanloom.functions.numbers import array_total, money_total, ratio
 
 # The transaction types that feed each cash column.
 CASH_COLUMNS = {
@@ -53,12 +53,10 @@ def _internal_rate(flows: Column) -> Column:
     Bisects on the discount factor 1 / (1 + rate), which lies between 0 and 1 however high the rate is.
     Time counts from the first flow, so that the leading term cannot underflow.
     """
-    first_month = F.get(flows, 0)["month_index"]
+    start = F.get(flows, 0)["month_index"]
 
     def present_value(factor: Column) -> Column:
-        return F.aggregate(
-            flows, F.lit(0.0), lambda value, flow: value + flow["cash"] * F.pow(factor, flow["month_index"] - first_month)
-        )
+        return array_total(F.transform(flows, lambda flow: flow["cash"] * factor ** (flow["month_index"] - start)))
 
     def halve(low: Column, step: Column) -> Column:
         middle = low + F.pow(F.lit(0.5), step)

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import ColumnOrName, as_column
+from loanloom.functions.numbers import total
 
 COPIES = "copies"
-COPIES_PER_CHUNK = 4096
+COPIES_PER_CHUNK = 1024
 
 
 def collapse(rows: DataFrame, count_as: str = COPIES) -> DataFrame:
@@ -35,6 +36,11 @@ def weighted(value: ColumnOrName) -> Column:
     return F.when(copies == 1, value).otherwise(value * copies)
 
 
+def count_copies(condition: Column) -> Column:
+    """Like `count_if`, with every copy counting."""
+    return total(F.when(condition, F.col(COPIES)))
+
+
 def expand(rows: DataFrame) -> DataFrame:
     """Every row `copies` times, which must be at least once.
 

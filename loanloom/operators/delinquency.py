@@ -10,7 +10,7 @@ from loanloom.functions import labels, status
 from loanloom.functions.numbers import MONEY_TOTAL, money_total, ratio
 from loanloom.operators.business_calendar import on_month_ends
 from loanloom.operators.joins import salted_join
-from loanloom.operators.snapshots import LOAN, corrected, run_number, timeline
+from loanloom.operators.snapshots import LOAN, corrected, corrected_timelines, run_number, timeline
 
 EARLY_HORIZON_DAYS = (90, 180, 360)
 EARLY_THRESHOLD_DAYS = (30, 60)
@@ -29,8 +29,8 @@ def month_end_aging(snapshots: DataFrame, calendar: DataFrame, report_date: date
 
 def spells(snapshots: DataFrame) -> DataFrame:
     """Every unbroken run of a loan's past-due snapshots, with its peak and the day it was cured."""
-    days = corrected(snapshots, ["days_past_due", "principal_balance"]).where(F.isnotnull("days_past_due"))
-    marked = days.withColumns(
+    days = corrected_timelines(snapshots, ["days_past_due", "principal_balance"])
+    marked = days.where(F.isnotnull("days_past_due")).withColumns(
         {
             "was_current": F.lag("days_past_due", default=0).over(timeline()) <= 0,
             "next_date": F.lead("snapshot_date").over(timeline()),
@@ -121,7 +121,6 @@ def _figures_at_charge_off(charge_offs: DataFrame, snapshots: DataFrame, transac
     )
     days = (
         balances.unionByName(payments, allowMissingColumns=True)
-        .join(marks.select("loan_id"), "loan_id", "left_semi")
         .unionByName(marks, allowMissingColumns=True)
         .groupBy("loan_id", "day")
         .agg(
@@ -129,6 +128,7 @@ def _figures_at_charge_off(charge_offs: DataFrame, snapshots: DataFrame, transac
             F.sum("amount").alias("paid"),
             F.bool_or("is_mark").alias("is_charge_off"),
         )
+        .join(marks.select("loan_id"), "loan_id", "left_semi")
     )
     loan = Window.partitionBy("loan_id").orderBy("day")
     so_far = loan.rowsBetween(Window.unboundedPreceding, Window.currentRow)

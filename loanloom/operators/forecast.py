@@ -9,7 +9,6 @@
 The portfolio is first summed to a history by product, vintage and month. The projection runs on that alone.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import add
@@ -21,7 +20,7 @@ from loanloom import policy
 from loanloom.functions import labels
 from loanloom.functions.columns import ColumnOrName, as_column
 from loanloom.functions.dates import calendar_months, month_end_after
-from loanloom.functions.numbers import positive_ratio, ratio, total
+from loanloom.functions.numbers import array_total, positive_ratio, ratio, total
 from loanloom.operators.copies import COPIES, weighted
 from loanloom.operators.events import with_cohort_months
 from loanloom.operators.joins import salted_join
@@ -61,7 +60,8 @@ FIGURES = {
 def _history_of(rows: DataFrame, vintage: ColumnOrName, month: ColumnOrName, **measures: Column) -> DataFrame:
     keys = ["product", as_column(vintage).alias("vintage"), as_column(month).alias("month_end")]
     sums = [F.sum(value).cast("double").alias(name) for name, value in measures.items()]
-    return rows.groupBy(*keys).agg(*sums).unpivot(["product", "vintage", "month_end"], list(measures), "measure", "value")
+    totals = rows.groupBy(*keys).agg(*sums)
+    return totals.unpivot(["product", "vintage", "month_end"], list(measures), "measure", "value")
 
 
 def _with_forerunner_month(funded: DataFrame, links: DataFrame) -> DataFrame:
@@ -78,8 +78,8 @@ def _with_forerunner_month(funded: DataFrame, links: DataFrame) -> DataFrame:
     return linked.withColumn("forerunner_month", F.when(month <= F.col("funding_month"), month))
 
 
-def _loan_history(loans: DataFrame, links: DataFrame) -> list[DataFrame]:
-    funded = with_cohort_months(loans.where(F.isnotnull("funding_date")))
+def _origins(funded: DataFrame, links: DataFrame) -> DataFrame:
+    """Fundings by what brought them. A follow-on loan is credited to the vintage of its forerunner."""
     is_refinance = F.col("loan_type") == policy.REFINANCE_LOAN_TYPE
     is_new = ~is_refinance & (F.col("cust_type") == policy.NEW_CUSTOMER)
     is_linked = ~is_new & F.isnotnull("forerunner_month")
@@ -91,24 +91,32 @@ def _loan_history(loans: DataFrame, links: DataFrame) -> list[DataFrame]:
         .otherwise(F.when(is_linked, "linked_returning").otherwise("unlinked_returning"))
     )
     vintage = F.when(is_linked, F.col("forerunner_month")).otherwise(F.col("funding_month"))
-    origins = (
+    return (
         _with_forerunner_month(funded, links)
-        .groupBy("product", vintage.alias("vintage"), F.col("funding_month").alias("month_end"), origin.alias("measure"))
+        .withColumns({"vintage": vintage, "month_end": F.col("funding_month"), "measure": origin})
+        .groupBy("product", "vintage", "month_end", "measure")
         .agg(F.sum(COPIES).cast("double").alias("value"))
     )
-    count, amount, cause = F.col(COPIES), weighted("loan_amount"), F.col("exit_cause")
-    exits = _history_of(
+
+
+def _exits(funded: DataFrame) -> DataFrame:
+    cause = F.col("exit_cause")
+    return _history_of(
         with_exit(funded).where(cause.isNotNull()),
         "funding_month",
         F.last_day(F.greatest("exit_date", "funding_date")),
-        **{name: F.when(cause == name, count) for name in ("paid_off", "refinanced", "charged_off")},
-        charged_off_amount=F.when(cause == "charged_off", amount),
+        **{name: F.when(cause == name, F.col(COPIES)) for name in ("paid_off", "refinanced", "charged_off")},
+        charged_off_amount=F.when(cause == "charged_off", weighted("loan_amount")),
     )
-    return [origins, exits, _history_of(funded, "funding_month", "funding_month", loans_funded=count, amount_funded=amount)]
 
 
 def portfolio_history(
-    loans: DataFrame, links: DataFrame, receivables: DataFrame, draws: DataFrame, mailings: DataFrame, lead_master: DataFrame
+    loans: DataFrame,
+    links: DataFrame,
+    receivables: DataFrame,
+    draws: DataFrame,
+    mailings: DataFrame,
+    lead_master: DataFrame,
 ) -> DataFrame:
     """The `value` of each `measure` by product, vintage and month. Marketing is its own month's vintage."""
     bought = (
@@ -117,8 +125,12 @@ def portfolio_history(
         .agg(F.min("lead_created_month").alias("month"), F.min("state").alias("state_code"))
         .withColumn("product", labels.product())
     )
+    funded = with_cohort_months(loans.where(F.isnotnull("funding_date")))
+    sizes = {"loans_funded": F.col(COPIES), "amount_funded": weighted("loan_amount")}
     parts = [
-        *_loan_history(loans, links),
+        _history_of(funded, "funding_month", "funding_month", **sizes),
+        _origins(funded, links),
+        _exits(funded),
         _history_of(receivables, "funding_month", "snapshot_date", principal=F.col("total_principal")),
         _history_of(draws, "funding_month", "draw_month", subsequent_draws=F.col("subsequent_draws")),
         _history_of(mailings, "app_month", "app_month", letters=F.col("total_letters")),
@@ -177,8 +189,7 @@ def _assumptions(grid: DataFrame, lookback: int) -> DataFrame:
 
 def _aged(vintages: ColumnOrName, curve: ColumnOrName) -> Column:
     """What the vintages, newest first, add up to when each is at its own age on the curve."""
-    products = F.zip_with(vintages, curve, lambda size, rate: F.zeroifnull(size * rate))
-    return F.aggregate(products, F.lit(0.0), lambda subtotal, part: subtotal + part)
+    return array_total(F.zip_with(vintages, curve, lambda size, rate: size * rate))
 
 
 def _outside_business(months_ahead: Column, volume_factors: dict[str, float]) -> dict[str, Column]:
@@ -194,7 +205,12 @@ def _outside_business(months_ahead: Column, volume_factors: dict[str, float]) ->
 
 
 def project(
-    history: DataFrame, report_date: date, months: int, lookback: int, mail_factor: float = 1.0, lead_factor: float = 1.0
+    history: DataFrame,
+    report_date: date,
+    months: int,
+    lookback: int,
+    mail_factor: float = 1.0,
+    lead_factor: float = 1.0,
 ) -> DataFrame:
     """Each product's expected figures for the months after the report date, from the history up to it.
 
@@ -238,13 +254,13 @@ def project(
     )
 
 
-def compare_with_actuals(forecast: DataFrame, history: DataFrame, figures: Sequence[str] = tuple(FIGURES)) -> DataFrame:
+def compare_with_actuals(forecast: DataFrame, history: DataFrame) -> DataFrame:
     """Each forecast figure beside what really happened, with its error as a share of that."""
     keys, measure = ["product", "month_end", "figure"], F.col("measure")
-    figure = F.coalesce(*(F.when(measure.isin(*FIGURES[name]), name) for name in figures))
+    figure = F.coalesce(*(F.when(measure.isin(*parts), name) for name, parts in FIGURES.items()))
     actuals = history.withColumn("figure", figure).groupBy(*keys).agg(F.sum("value").alias("actual"))
     return (
-        forecast.unpivot(["product", "month_end", "months_ahead"], list(figures), "figure", "forecast")
+        forecast.unpivot(["product", "month_end", "months_ahead"], list(FIGURES), "figure", "forecast")
         .join(actuals, keys, "left")
         .fillna({"actual": 0.0})
         .withColumn("relative_error", ratio(F.col("forecast") - F.col("actual"), F.abs("actual")))

@@ -5,20 +5,19 @@ passes. Each pass goes through `materialize`, which must store its rows where th
 Neighbors are only ever aggregated, so a node with very many edges is reduced before it is shuffled.
 """
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import salted_join
-
-Materialize = Callable[[DataFrame], DataFrame]
+from loanloom.storage.workspace import Materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = (("source", "target"), ("target", "source"))
-    return edges.select(F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbor")) for a, b in ends))))
+    forward = F.struct(F.col("source").alias("node"), F.col("target").alias("neighbor"))
+    backward = F.struct(F.col("target").alias("node"), F.col("source").alias("neighbor"))
+    return edges.select(F.inline(F.array(forward, backward)))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -35,8 +34,11 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain between different leaders."""
     for end in ("source", "target"):
         edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-    between = edges.where(F.col("source") != F.col("target"))
-    return between.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")).distinct()
+    return (
+        edges.where(F.col("source") != F.col("target"))
+        .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        .distinct()
+    )
 
 
 def connected_components(edges: DataFrame, materialize: Materialize) -> DataFrame:
@@ -58,9 +60,13 @@ def connected_components(edges: DataFrame, materialize: Materialize) -> DataFram
     return components
 
 
-def _route(steps: Column, origin: Column, is_complete: bool, is_new: bool = True) -> Column:
+def _new_route(steps: Column, origin: Column, is_complete: Column | bool) -> Column:
+    """A way to a node in `steps` from `origin`. It is complete if the origin is a root, and open otherwise."""
     return F.struct(
-        steps.alias("steps"), origin.alias("origin"), F.lit(is_new).alias("is_new"), F.lit(is_complete).alias("is_complete")
+        steps.alias("steps"),
+        origin.alias("origin"),
+        F.lit(True).alias("is_new"),
+        F.lit(is_complete).alias("is_complete"),
     )
 
 
@@ -86,9 +92,9 @@ def _extend(routes: DataFrame, longest: int) -> DataFrame:
         F.count_if(~is_complete).alias("open_routes"),
     )
     steps, open_routes = F.col("steps"), F.col("open_routes")
-    completed = _route(steps + F.col("complete.steps"), F.col("complete.origin"), is_complete=True)
-    joined = _route(steps + F.col("open.steps"), F.col("open.origin"), is_complete=False)
-    waiting = _route(steps, F.col("origin"), is_complete=False)
+    completed = _new_route(steps + F.col("complete.steps"), F.col("complete.origin"), is_complete=True)
+    joined = _new_route(steps + F.col("open.steps"), F.col("open.origin"), is_complete=False)
+    waiting = _new_route(steps, F.col("origin"), is_complete=False)
     still_open = F.when(open_routes == 1, joined).when(open_routes > 1, waiting)
     extended = (
         salted_join(routes.where(~is_complete), origins.withColumnRenamed("node", "origin"), ["origin"], "inner")
@@ -101,17 +107,12 @@ def _extend(routes: DataFrame, longest: int) -> DataFrame:
 def nearest_roots(edges: DataFrame, materialize: Materialize) -> DataFrame:
     """Each `node` that a root leads to, with the fewest `steps` and that `root`, the smallest on a tie.
 
-    `edges` also has `from_root`, true where the source is a root. No edge may end in a root. A route is
-    complete once it starts at a root; when a pass improves no complete route, no later pass can.
+    `edges` also has `from_root`, true where the source is a root. No edge may end in a root. The search stops
+    when a pass improves no complete route, since no later pass then can.
     """
-    first_steps = edges.where(F.col("source") != F.col("target")).select(
-        F.col("target").alias("node"),
-        F.lit(1).cast("long").alias("steps"),
-        F.col("source").alias("origin"),
-        F.lit(True).alias("is_new"),
-        F.col("from_root").alias("is_complete"),
-    )
-    routes = materialize(_shortest(first_steps))
+    first_step = _new_route(F.lit(1).cast("long"), F.col("source"), is_complete=F.col("from_root"))
+    proper_edges = edges.where(F.col("source") != F.col("target"))
+    routes = materialize(_shortest(proper_edges.select(F.col("target").alias("node"), F.inline(F.array(first_step)))))
     # No shortest route uses an edge twice; anything longer is circling.
     longest = routes.count()
     while not routes.where(F.col("is_complete") & F.col("is_new")).isEmpty():

@@ -6,7 +6,7 @@ short spans of time, and only one row per span is ordered per lead.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import epoch_micros
@@ -19,8 +19,7 @@ VOLUME_SLIDE = "6 hours"
 MATCH_WINDOW = timedelta(days=7)
 VISIT_GAP = timedelta(minutes=30)
 
-_MICROSECOND = timedelta(microseconds=1)
-# About a minute, and about 18 minutes. A span for visits must not be longer than their gap.
+# Spans of 2^n microseconds: about a minute, and about 18 minutes. The latter must not exceed the visit gap.
 _MATCH_SPAN_BITS = 26
 _VISIT_SPAN_BITS = 30
 
@@ -47,12 +46,14 @@ def distinct_slots(slots: DataFrame) -> DataFrame:
 
 def sliding_volume(slots: DataFrame) -> DataFrame:
     """Distinct leads and purchases per provider, for each sliding day that starts in the slots' months."""
+    keys = ("window_month", "window_start", "window_end", "lead_provider")
     return (
         slots.withColumn("window", F.window("slot_start", VOLUME_WINDOW, VOLUME_SLIDE))
-        .where(F.last_day("window.start") == F.col("window_month"))
-        .groupBy("window_month", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lead_provider", "lead_id")
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .where(F.last_day("window_start") == F.col("window_month"))
+        .groupBy(*keys, "lead_id")
         .agg(F.bool_or("is_purchased").alias("is_purchased"))
-        .groupBy("window_month", "window_start", "window_end", "lead_provider")
+        .groupBy(*keys)
         .agg(F.count("*").alias("lead_count"), F.count_if("is_purchased").alias("purchased"))
         .withColumn("purchase_rate", ratio("purchased", "lead_count"))
     )
@@ -84,16 +85,14 @@ def match_applications(events: DataFrame) -> DataFrame:
     swept = with_running(backwards, ["lead_id"], ["time_ago", "is_purchase"], "application", F.min)
     following = F.col("running_application")
     wait = epoch_micros(following["happened_at"]) + F.col("time_ago")
-
-    def if_in_time(value: Column) -> Column:
-        return F.when(F.col("wait") <= MATCH_WINDOW // _MICROSECOND, value)
-
-    return swept.where("is_purchase").withColumn("wait", wait).select(
+    purchases = swept.where("is_purchase").withColumn("wait", wait)
+    is_in_time = F.col("wait") <= MATCH_WINDOW // timedelta(microseconds=1)
+    return purchases.select(
         "lead_id",
         F.col("happened_at").alias("lead_created_at"),
-        if_in_time(following["application_number"]).alias("application_number"),
-        if_in_time(following["happened_at"]).alias("applied_at"),
-        if_in_time(whole_quotient("wait", 1_000_000)).alias("seconds_to_apply"),
+        F.when(is_in_time, following["application_number"]).alias("application_number"),
+        F.when(is_in_time, following["happened_at"]).alias("applied_at"),
+        F.when(is_in_time, whole_quotient("wait", 1_000_000)).alias("seconds_to_apply"),
     )
 
 

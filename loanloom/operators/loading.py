@@ -39,7 +39,8 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
 def account_for_snapshots(received: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """What became of every received row, per book and day, going by what was really written."""
     day = ["book", "snapshot_date"]
-    arrived = received.groupBy(*day).agg(F.count("*").alias("received"), F.count_distinct("snapshot_id").alias("unique"))
+    unique = F.count_distinct("snapshot_id").alias("unique")
+    arrived = received.groupBy(*day).agg(F.count("*").alias("received"), unique)
     kept = stored.groupBy(*day).agg(F.count("*").alias("stored"), F.sum("principal_balance").alias("principal"))
     held = quarantined.groupBy(*day).agg(F.count("*").alias("quarantined"))
     return (

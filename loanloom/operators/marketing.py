@@ -15,7 +15,8 @@ def mail_response_rates(mailings: DataFrame, originations: DataFrame) -> DataFra
     is_response = (F.col("cust_type") == policy.NEW_CUSTOMER) & (F.col("source") == policy.MAIL_SOURCE)
     measures = ("total_letters", "total_apps", "total_loans", "total_amount_funded")
     totals = ledger.rollup([mailings, originations.where(is_response)], keys, measures)
-    return totals.select(*keys, *(F.zeroifnull(name).alias(name.removeprefix("total_")) for name in measures)).withColumns(
+    sides = [F.zeroifnull(name).alias(name.removeprefix("total_")) for name in measures]
+    return totals.select(*keys, *sides).withColumns(
         {
             "response_rate": positive_ratio("apps", "letters"),
             "funding_rate": positive_ratio("loans", "apps"),

@@ -5,7 +5,7 @@ rectangles overlap. A record with a few versions has them compared inside one ro
 sorting, in O(n log n) work that is spread over the cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import ranges
 from loanloom.functions.dates import epoch_micros, instant
-from loanloom.functions.numbers import whole_quotient
+from loanloom.functions.numbers import array_total, whole_quotient
 from loanloom.operators.running import BLOCK, with_running
+from loanloom.storage.workspace import Materialize
 
-Materialize = Callable[[DataFrame], DataFrame]
-
+# The most rows that a record may have to be gathered into one. Both methods are exact.
 FEW_VERSIONS = 64
 
 # Stand-ins for open bounds, beyond any timestamp.
@@ -59,7 +59,7 @@ def _audit_small_records(rectangles: DataFrame, keys: Sequence[str], now: Column
     return records.where(F.size("versions") > 1).select(
         *keys,
         F.size("versions").cast("long").alias("version_count"),
-        F.aggregate(per_version, F.lit(0), lambda pairs, more: pairs + more).cast("long").alias("conflict_pairs"),
+        array_total(per_version).cast("long").alias("conflict_pairs"),
         F.size(F.filter("versions", lambda version: _holds(version, now))).cast("long").alias("current_versions"),
     )
 
@@ -105,7 +105,7 @@ def _separated_pairs(solid: DataFrame, keys: Sequence[str], materialize: Materia
     """Signed counts that add up to the pairs of non-empty rectangles that do not overlap.
 
     These are the pairs apart in x, plus those apart in y, minus those apart in both, where the later one in
-    x is either the later or the earlier one in y.
+    x is either the later or the earlier one in y. Inverting the bits of y turns its order around.
     """
     x_from, x_to, y_from, y_to = map(F.col, _CORNERS)
     anywhere = F.lit(0).cast("long")
@@ -117,7 +117,11 @@ def _separated_pairs(solid: DataFrame, keys: Sequence[str], materialize: Materia
     ]
     corners = [
         F.struct(
-            F.lit(way).alias("way"), F.lit(sign).alias("sign"), F.lit(is_start).alias("is_start"), x.alias("x"), y.alias("y")
+            F.lit(way).alias("way"),
+            F.lit(sign).alias("sign"),
+            F.lit(is_start).alias("is_start"),
+            x.alias("x"),
+            y.alias("y"),
         )
         for way, (sign, end, start) in enumerate(ways)
         for is_start, (x, y) in ((False, end), (True, start))
@@ -128,7 +132,9 @@ def _separated_pairs(solid: DataFrame, keys: Sequence[str], materialize: Materia
     return counts.groupBy(*keys).agg(F.sum(F.col("sign") * F.col("pairs")).alias("separated_pairs"))
 
 
-def _audit_large_records(rectangles: DataFrame, keys: Sequence[str], now: Column, materialize: Materialize) -> DataFrame:
+def _audit_large_records(
+    rectangles: DataFrame, keys: Sequence[str], now: Column, materialize: Materialize
+) -> DataFrame:
     versions = materialize(rectangles.distinct())
     rectangle = F.struct(*_CORNERS)
     is_solid = _overlap(rectangle, rectangle)
@@ -142,16 +148,14 @@ def _audit_large_records(rectangles: DataFrame, keys: Sequence[str], now: Column
     return sizes.join(separated, list(keys), "left").select(*keys, "version_count", conflicts, "current_versions")
 
 
-def conflicting_versions(
-    rows: DataFrame, keys: Sequence[str], clock: datetime, materialize: Materialize, few: int = FEW_VERSIONS
-) -> DataFrame:
+def conflicting_versions(rows: DataFrame, keys: Sequence[str], clock: datetime, materialize: Materialize) -> DataFrame:
     """The records that have conflicting versions, with their versions, conflicts and current versions.
 
-    Rows with equal ranges are one version. `few` only chooses between two exact methods.
+    Rows with equal ranges are one version.
     """
     rectangles, now = _rectangles(rows, keys), epoch_micros(instant(clock))
     sizes = rectangles.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    large = materialize(sizes.where(F.col("row_count") > few))
+    large = materialize(sizes.where(F.col("row_count") > FEW_VERSIONS))
     audit = _audit_small_records(rectangles.join(large, list(keys), "left_anti"), keys, now)
     if not large.isEmpty():
         audit = audit.unionByName(_audit_large_records(rectangles.join(large, list(keys)), keys, now, materialize))

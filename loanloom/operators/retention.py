@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.functions import labels
 from loanloom.functions.dates import calendar_months
-from loanloom.functions.numbers import flag, ratio, whole_quotient
+from loanloom.functions.numbers import flag, ratio, total, whole_quotient
 from loanloom.operators.copies import COPIES, collapse, multiply_copies, weighted
 from loanloom.operators.joins import salted_join
 
@@ -77,23 +77,16 @@ def retention_cohorts(pairs: DataFrame, report_date: date) -> DataFrame:
 
 def retention_curve(cohorts: DataFrame) -> DataFrame:
     """The cumulative share of each payoff cohort that has returned, for every month it was observed."""
-    cohort, month = ["paid_month", "cust_type"], "months_since_payoff"
-    dated = cohorts.where(F.isnotnull("paid_month"))
-    observed = (
-        dated.groupBy(*cohort, "max_month")
-        .agg(F.sum("total_paid_off").alias("cohort_size"))
-        .select(*cohort, F.explode(F.sequence(F.lit(1), "max_month")).alias(month), "cohort_size", "max_month")
-        .where(F.col(month).between(1, F.col("max_month")))
-        .drop("max_month")
-    )
-    returns = (
-        dated.where(F.isnotnull("retention_month"))
-        .groupBy(*cohort, F.greatest("retention_month", F.lit(1)).alias(month))
-        .agg(F.sum("total_retention").alias("returned"))
-    )
+    month = F.col("months_since_payoff")
+    return_month = F.when(F.col("retention_month") < 1, 1).otherwise(F.col("retention_month"))
     return (
-        observed.join(returns, [*cohort, month], "left")
-        .fillna({"returned": 0})
-        .withColumn("cum_returned", F.sum("returned").over(Window.partitionBy(*cohort).orderBy(month)))
+        cohorts.where(F.col("max_month") >= 1)
+        .withColumn("months_since_payoff", F.explode(F.sequence(F.lit(1), "max_month")))
+        .groupBy("paid_month", "cust_type", month)
+        .agg(
+            F.sum("total_paid_off").alias("cohort_size"),
+            total(F.when(return_month == month, F.col("total_retention"))).alias("returned"),
+            total(F.when(return_month <= month, F.col("total_retention"))).alias("cum_returned"),
+        )
         .withColumn("retention_rate", ratio("cum_returned", "cohort_size"))
     )

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from loanloom import policy
 from loanloom.functions import status
 from loanloom.functions.dates import is_month_end, month_end_after
-from loanloom.functions.numbers import money_total, ratio, total
+from loanloom.functions.numbers import array_total, money_total, ratio, total
 from loanloom.operators.snapshots import corrected, timeline
 
 # A state is held as its position here until the end, so that aggregates and windows carry no text.
 OPEN_STATES = ("current", "dpd30", "dpd60", "dpd90")
 STATES = (*OPEN_STATES, "paid_off", "charged_off")
+_POSITIONS = range(len(STATES))
 
 
 def _state() -> Column:
@@ -29,7 +30,7 @@ def _state() -> Column:
 
 
 def _state_name(name: str) -> Column:
-    return F.get(F.lit(list(STATES)), name).alias(name)
+    return F.get(F.lit(list(STATES)), name)
 
 
 def month_end_moves(snapshots: DataFrame, report_date: date) -> DataFrame:
@@ -55,39 +56,39 @@ def roll_rate_matrix(moves: DataFrame) -> DataFrame:
     )
 
 
-def roll_forward(moves: DataFrame, report_date: date, months: int) -> DataFrame:
-    """Expected loans per state when the report date's open loans keep moving at their book's past rates.
+def _opening_counts_and_chances(moves: DataFrame, report_date: date) -> DataFrame:
+    """One row per book: its loans per state on the report date, and its six-by-six matrix of chances.
 
-    A book's whole history is first reduced to one row that holds its opening counts and its six-by-six
-    matrix of chances. A state that no loan has left keeps its loans.
+    A state that no loan has left keeps its loans.
     """
-    positions = range(len(STATES))
 
-    def loans_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("loans"))).cast("double")
+    def loans_per_state(name: str, condition: Column) -> Column:
+        counts = [total(F.when(condition & (F.col(name) == state), F.col("loans"))) for state in _POSITIONS]
+        return F.array(*counts).cast("array<double>")
 
-    leaves = [F.col("from_state") == position for position in positions]
-    enters = [F.col("to_state") == position for position in positions]
-    on_report_date = F.col("month_end") == report_date
-    books = moves.groupBy("book").agg(
-        F.array(*(loans_where(source & on_report_date) for source in leaves)).alias("opening"),
-        F.array(*(F.array(*(loans_where(source & target) for target in enters)) for source in leaves)).alias("moved"),
-    )
+    def chances_from(moved: Column, source: Column) -> Column:
+        left = array_total(moved)
+        return F.transform(moved, lambda n, target: F.coalesce(ratio(n, left), (source == target).cast("double")))
+
+    matrix = F.array(*(loans_per_state("to_state", F.col("from_state") == state) for state in _POSITIONS))
+    opening = loans_per_state("from_state", F.col("month_end") == report_date)
+    books = moves.groupBy("book").agg(opening.alias("opening"), matrix.alias("moved"))
+    return books.select("book", "opening", F.transform("moved", chances_from).alias("chances"))
 
-    def chances_from(counts: Column, source: Column) -> Column:
-        left = F.aggregate(counts, F.lit(0.0), lambda subtotal, count: subtotal + count)
-        return F.transform(counts, lambda n, target: F.coalesce(F.try_divide(n, left), (source == target).cast("double")))
+
+def roll_forward(moves: DataFrame, report_date: date, months: int) -> DataFrame:
+    """Expected loans per state when the report date's open loans keep moving at their book's past rates."""
 
     def with_next_month(path: Column, _month: Column) -> Column:
         held, chances = F.element_at(path, -1), F.col("chances")
-        arrivals = F.transform(held, lambda _, to: reduce(add, (held[at] * chances[at][to] for at in positions)))
+        arrivals = F.transform(held, lambda _, to: reduce(add, (held[at] * chances[at][to] for at in _POSITIONS)))
         return F.concat(path, F.array(arrivals))
 
     start = F.array("opening").cast("array<array<double>>")
     path = F.aggregate(F.array_repeat(F.lit(0), months), start, with_next_month)
     return (
-        books.where(F.array_max("opening") > 0)
-        .withColumn("chances", F.transform("moved", chances_from))
+        _opening_counts_and_chances(moves, report_date)
+        .where(F.array_max("opening") > 0)
         .select("book", F.posexplode(path).alias("months_ahead", "held"))
         .select("book", "months_ahead", F.posexplode("held").alias("loan_state", "expected_loans"))
         .withColumn("loan_state", _state_name("loan_state"))

@@ -1,8 +1,7 @@
 """Reduce the snapshot archive to one row per loan and day, and read histories from that.
 
-One account can hold a large share of the archive. Every operator here therefore aggregates by loan and day
-before anything is ordered per loan. The aggregate runs before its shuffle, and leaves no loan more rows than
-there are days.
+One account can hold a large share of the archive, so its rows are never ordered as they come. They are first
+aggregated by day, which happens before the shuffle and leaves no loan more rows than there are days.
 """
 
 from collections.abc import Sequence
@@ -19,6 +18,11 @@ LOAN = ("loan_id", "book")
 STATUS_COLUMNS = ("loan_status_id", "loan_sub_status_id", "days_past_due", "principal_balance")
 CARRY_FORWARD_DAYS = 30
 
+# A loan is crowded if it has far more rows than decades of daily snapshots would give it.
+CROWDED_ROWS = 20_000
+PROBE_FRACTION = 0.001
+MAX_CROWDED_LOANS = 1000
+
 
 def timeline() -> WindowSpec:
     """A loan's daily snapshots in date order."""
@@ -32,6 +36,31 @@ def corrected(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     return snapshots.groupBy(*LOAN, "snapshot_date").agg(*last)
 
 
+def is_crowded(snapshots: DataFrame) -> Column:
+    """A test for the loans that a probe finds crowded, or for all loans if there are too many to list."""
+    probe = snapshots.select("loan_id").sample(PROBE_FRACTION, seed=0).groupBy("loan_id").count()
+    crowded = probe.where(F.col("count") >= CROWDED_ROWS * PROBE_FRACTION).take(MAX_CROWDED_LOANS + 1)
+    if len(crowded) > MAX_CROWDED_LOANS:
+        return F.lit(True)
+    return F.col("loan_id").isin([row.loan_id for row in crowded])
+
+
+def corrected_timelines(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of `corrected`, each with the loan's `next_date`, already arranged for `timeline` windows.
+
+    Aggregating by day and then ordering by loan would shuffle the archive twice. So only crowded loans are
+    aggregated first, and all others lose their outdated rows in the window. Either way gives the same rows.
+    """
+    crowded = is_crowded(snapshots)
+    thinned = corrected(snapshots.where(crowded), ["snapshot_id", *columns])
+    as_archived = Window.partitionBy(*LOAN).orderBy("snapshot_date", "snapshot_id")
+    return (
+        thinned.unionByName(snapshots.where(~crowded).select(*thinned.columns))
+        .withColumn("next_date", F.lead("snapshot_date").over(as_archived))
+        .where(~F.col("next_date").eqNullSafe(F.col("snapshot_date")))
+    )
+
+
 def latest(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per loan, from the last correction of its last day. Can be applied to its own result."""
     newest = F.max(F.struct("snapshot_date", "snapshot_id", *columns))
@@ -39,22 +68,18 @@ def latest(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def run_number(starts_run: Column) -> Column:
-    """Number a loan's runs of consecutive snapshots from 1, given which snapshots start one."""
+    """The number of runs that a loan has started so far, given which snapshots start one."""
     return F.sum(flag(starts_run)).over(timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def status_history(snapshots: DataFrame) -> DataFrame:
     """One row per period in which a loan's status and sub-status stayed the same. The last is open."""
-    days = corrected(snapshots, ["loan_status_id", "loan_sub_status_id", "days_past_due"])
-    state = F.struct("loan_status_id", "loan_sub_status_id")
-    marked = days.withColumns(
-        {
-            "is_change": ~state.eqNullSafe(F.lag(state).over(timeline())),
-            "next_date": F.lead("snapshot_date").over(timeline()),
-        }
-    )
+    codes = ["loan_status_id", "loan_sub_status_id"]
+    same_status, same_sub_status = (F.col(name).eqNullSafe(F.lag(name).over(timeline())) for name in codes)
     return (
-        marked.withColumn("period", run_number(F.col("is_change")))
+        corrected_timelines(snapshots, [*codes, "days_past_due"])
+        .withColumn("is_change", ~(same_status & same_sub_status))
+        .withColumn("period", run_number(F.col("is_change")))
         .groupBy("book", "loan_id", "period")
         .agg(
             F.min("snapshot_date").alias("valid_from"),
@@ -74,10 +99,9 @@ def daily_balance(snapshots: DataFrame) -> DataFrame:
     Snapshots are summed by the span of days for which they stand, and only those sums are repeated per day.
     """
     archive_end = snapshots.agg(F.max("snapshot_date")).scalar()
-    day_before_next = F.date_sub(F.lead("snapshot_date").over(timeline()), 1)
-    stands_until = F.least(day_before_next, F.date_add("snapshot_date", CARRY_FORWARD_DAYS))
+    stands_until = F.least(F.date_sub("next_date", 1), F.date_add("snapshot_date", CARRY_FORWARD_DAYS))
     spans = (
-        corrected(snapshots, ["loan_status_id", "days_past_due", "principal_balance"])
+        corrected_timelines(snapshots, ["loan_status_id", "days_past_due", "principal_balance"])
         .withColumn("stands_until", stands_until)
         .where(status.is_active())
         .groupBy("book", "snapshot_date", "stands_until")

@@ -3,6 +3,7 @@
 Loans are summed first. Windows then run over months or days, never over loans.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from loanloom.functions import labels
 from loanloom.functions.dates import calendar_months, month_end_range
 from loanloom.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from loanloom.operators import events
-from loanloom.operators.copies import COPIES, weighted
+from loanloom.operators.copies import COPIES, count_copies, weighted
 
 VINTAGE = ["product", "funding_month"]
 
@@ -25,10 +26,6 @@ def _age(report_date: date) -> Column:
     return calendar_months("funding_month", F.lit(report_date))
 
 
-def _loans_where(condition: Column) -> Column:
-    return total(F.when(condition, F.col(COPIES)))
-
-
 def outcome_curves(loans: DataFrame, report_date: date) -> DataFrame:
     """Cumulative payoffs, charge-offs and refinances of each vintage, for every month on book so far."""
     outcomes = {"payoff": "paid_off", "charge_off": "charge_off", "refi": "refi"}
@@ -43,7 +40,7 @@ def outcome_curves(loans: DataFrame, report_date: date) -> DataFrame:
         events.outcome_events(loans)
         .where(F.col("event_date") <= report_date)
         .groupBy(*VINTAGE, F.greatest("trans_month", F.lit(1)).alias("month_on_book"))
-        .agg(*(_loans_where(F.col("event_type") == kind).alias(name) for kind, name in outcomes.items()))
+        .agg(*(count_copies(F.col("event_type") == kind).alias(name) for kind, name in outcomes.items()))
     )
     so_far = Window.partitionBy(*VINTAGE).orderBy("month_on_book")
     return (
@@ -80,7 +77,7 @@ def runoff_curves(loans: DataFrame, receivable_entries: DataFrame) -> DataFrame:
 
 def unit_economics(originations: DataFrame) -> DataFrame:
     """Funding rate and per-loan averages by month, with subtotals over product, customer type and source."""
-    labels_ = ("product", "cust_type", "source")
+    dimensions = ("product", "cust_type", "source")
     measures = {
         "apps": "total_apps",
         "loans": "total_loans",
@@ -91,17 +88,17 @@ def unit_economics(originations: DataFrame) -> DataFrame:
         "fpd_amount": "total_fpd_count",
     }
     # The cube copies each input row once per subtotal, so it is fed the finest totals instead of loans.
-    finest = originations.groupBy("app_month", *labels_).agg(
+    finest = originations.groupBy("app_month", *dimensions).agg(
         *(total(weighted(measure)).alias(name) for name, measure in measures.items())
     )
     return (
-        finest.cube("app_month", *labels_)
+        finest.cube("app_month", *dimensions)
         .agg(F.grouping_id().cast("int").alias("subtotal_level"), *(F.sum(name).alias(name) for name in measures))
-        .where(F.col("subtotal_level") < 2 ** len(labels_))
+        .where(F.col("subtotal_level") < 2 ** len(dimensions))
         .select(
             "app_month",
             "subtotal_level",
-            *labels_,
+            *dimensions,
             "apps",
             "loans",
             "amount_funded",
@@ -123,9 +120,18 @@ def with_exit(loans: DataFrame) -> DataFrame:
     return loans.withColumns({"exit_date": first_outcome, "exit_cause": cause})
 
 
+def _with_quiet_months(busy_months: DataFrame, counts: Sequence[str], report_date: date) -> DataFrame:
+    """Each product's months up to the report date, with counts of 0 in those that have no row."""
+    next_busy = F.lead("month_end").over(Window.partitionBy("product").orderBy("month_end"))
+    spans = busy_months.withColumn("quiet_until", F.least(F.add_months(next_busy, -1), F.lit(report_date)))
+    months = F.posexplode(month_end_range("month_end", "quiet_until")).alias("gap", "month_end")
+    zeroed = [F.when(F.col("gap") == 0, F.col(name)).otherwise(0).alias(name) for name in counts]
+    return spans.select("product", months, *counts).select("product", "month_end", *zeroed)
+
+
 def count_rollforward(loans: DataFrame, report_date: date) -> DataFrame:
     """Open loans per product at each month end, and the fundings and exits that moved the count."""
-    exits = ("paid_off", "refinanced", "charged_off")
+    counts = ("funded", "paid_off", "refinanced", "charged_off")
     exit_month = F.last_day(F.greatest("exit_date", "funding_date"))
     movements = F.array(
         F.struct(F.col("funding_month").alias("month_end"), F.lit("funded").alias("movement")),
@@ -135,20 +141,12 @@ def count_rollforward(loans: DataFrame, report_date: date) -> DataFrame:
         with_exit(_funded_by(loans, report_date))
         .select("product", COPIES, F.inline(movements))
         .groupBy("product", "month_end")
-        .agg(*(_loans_where(F.col("movement") == name).alias(name) for name in ("funded", *exits)))
-    )
-    # Each month with a movement also stands for the quiet months up to the next one.
-    so_far = Window.partitionBy("product").orderBy("month_end")
-    quiet_until = F.least(F.add_months(F.lead("month_end").over(so_far), -1), F.lit(report_date))
-    months = busy_months.withColumn("quiet_until", quiet_until).select(
-        "product", F.posexplode(month_end_range("month_end", "quiet_until")).alias("gap", "month_end"), "funded", *exits
+        .agg(*(count_copies(F.col("movement") == name).alias(name) for name in counts))
     )
-    counts = [F.when(F.col("gap") == 0, F.col(name)).otherwise(0).alias(name) for name in ("funded", *exits)]
-    change = F.col("funded") - sum(map(F.col, exits))
-    closing = F.sum(change).over(so_far)
-    return (
-        months.select("product", "month_end", *counts)
-        .select("product", "month_end", (closing - change).alias("opening_loans"), "funded", *exits, closing.alias("closing_loans"))
+    change = F.col("funded") - F.col("paid_off") - F.col("refinanced") - F.col("charged_off")
+    closing = F.sum(change).over(Window.partitionBy("product").orderBy("month_end"))
+    return _with_quiet_months(busy_months, counts, report_date).select(
+        "product", "month_end", (closing - change).alias("opening_loans"), *counts, closing.alias("closing_loans")
     )
 
 
@@ -164,8 +162,8 @@ def survival_curve(loans: DataFrame, report_date: date) -> DataFrame:
         .groupBy("product", "cust_type", duration.alias("days_on_book"))
         .agg(
             F.sum(COPIES).alias("at_risk"),
-            _loans_where(has_ended & is_charge_off).alias("charged_off"),
-            _loans_where(has_ended & ~is_charge_off).alias("repaid"),
+            count_copies(has_ended & is_charge_off).alias("charged_off"),
+            count_copies(has_ended & ~is_charge_off).alias("repaid"),
         )
     )
     group = Window.partitionBy("product", "cust_type")

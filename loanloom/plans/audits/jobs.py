@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions import labels
-from loanloom.operators import audits, leads, overlaps
+from loanloom.operators import audits, leads, overlaps, waterfalls
+from loanloom.plans.main_book.book import MainBook
 from loanloom.policy import CLOCK, MAIN_BOOK, REPORT_DATE
 from loanloom.sources.warehouse import Warehouse
 from loanloom.storage.workspace import Workspace
@@ -25,7 +26,8 @@ def application_validation(spark: SparkSession, source_dir: str, *, work_dir: st
     verdict = F.when(F.size("broken_rules") == 0, "valid").otherwise("quarantined")
     table = Workspace(spark, work_dir).table("checked_applications", partition_by="verdict")
     table.overwrite(audits.with_broken_rules(warehouse.read("applications")).withColumn("verdict", verdict))
-    return table.read(["quarantined"]).select("application_number", F.explode("broken_rules").alias("rule_name"), "book")
+    rule_name = F.explode("broken_rules").alias("rule_name")
+    return table.read(["quarantined"]).select("application_number", rule_name, "book")
 
 
 def join_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +91,21 @@ def outcome_reconciliation(spark: SparkSession, source_dir: str, *, report_date:
 def loan_audit_sample(spark: SparkSession, source_dir: str, *, sample_size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of the loans of every book and funding month, for spot checks."""
     applications = Warehouse(spark, source_dir).read("applications")
-    loans = applications.where(labels.is_funded() & F.isnotnull("loan_funded_date")).select(
-        "book", F.last_day("loan_funded_date").alias("funding_month"), "application_number", "loan_num", "loan_actual_amount"
+    loans = (
+        applications.where(labels.is_funded() & F.isnotnull("loan_funded_date"))
+        .withColumn("funding_month", F.last_day("loan_funded_date"))
+        .select("book", "funding_month", "application_number", "loan_num", "loan_actual_amount")
     )
     return audits.stratified_sample(loans, ["book", "funding_month"], "application_number", sample_size, seed)
+
+
+def application_waterfall(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
+    """Account for every application: left out of the reports and why, counted, or counted more than once."""
+    read = Warehouse(spark, source_dir).read
+    return waterfalls.application_waterfall(read("applications"), read("duplicate_flags"), report_date)
+
+
+def principal_waterfall(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
+    """Explain the gap between the principal in the servicer's archive and that in the reports, by month end."""
+    book = MainBook(Warehouse(spark, source_dir), report_date)
+    return waterfalls.principal_waterfall(book.month_end_snapshots(), book.loans())

@@ -3,7 +3,8 @@ WITH charge_offs AS (
         principal_balance AS exposure,
         coalesce((
             SELECT sum(amount) FROM loan_transactions AS posting
-            WHERE posting.loan_id = loan_num AND transaction_type = 'payment' AND transaction_date > loan_charge_off_date
+            WHERE posting.loan_id = loan_num AND transaction_type = 'payment'
+                AND transaction_date > loan_charge_off_date
         ), 0) AS recovered
     FROM applications LEFT JOIN loan_snapshots
         ON loan_snapshots.book = 'main' AND loan_id = loan_num

@@ -41,7 +41,7 @@ def snapshot_archive_load(
         received = received.where(reduce(or_, in_month))
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        table = workspace.table(name, partition_by="snapshot_month")
+        table = workspace.table(name, partition_by="snapshot_month", sort_by=["snapshot_date"])
         rows = rows.withColumn("snapshot_month", F.last_day("snapshot_date"))
         if month_ends:
             table.replace_partitions(rows, month_ends)
@@ -70,11 +70,9 @@ def lead_extract_load(
         extract_dir = workspace.new_path("lead_extract")
         extract.write_extract(Warehouse(spark, source_dir).read("leads"), extract_dir)
     # Parsing all columns once also makes sure that both tables agree on which lines are unreadable.
-    sound, quarantined = extract.split_extract(workspace.materialize(extract.read_extract(spark, extract_dir)))
-    stored, _ = concurrently(
-        spark, partial(workspace.stage, sound, "lead_versions"), partial(workspace.stage, quarantined, "lead_quarantine")
-    )
-    return stored
+    judged = workspace.materialize(extract.judge_rows(extract.read_extract(spark, extract_dir)))
+    workspace.stage(extract.quarantined_rows(judged), "lead_quarantine")
+    return workspace.stage(extract.sound_rows(judged), "lead_versions")
 
 
 def receivables_incremental_refresh(
@@ -136,7 +134,8 @@ def current_leads_merge(
     table = workspace.table("current_leads", partition_by=SHARD)
     if not table.exists:
         table.overwrite(loading.lead_pictures(leads, incremental_since).select("*", shard_of("lead_id")))
-    found = loading.changes_between(table.read(), loading.lead_pictures(leads, clock), "lead_id", loading.PICTURE_COLUMNS)
+    pictures = loading.lead_pictures(leads, clock)
+    found = loading.changes_between(table.read(), pictures, "lead_id", loading.PICTURE_COLUMNS)
     changes = workspace.stage(found, "current_lead_changes")
     sharded = changes.select("*", shard_of("lead_id"))
     if touched := table.partitions_of(sharded):

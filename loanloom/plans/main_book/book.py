@@ -31,10 +31,14 @@ class MainBook:
         read, report_dates = self.warehouse.read, {policy.MAIN_BOOK: self.report_date}
         return mail.reported_mailings(read("mailings"), read("business_calendar"), report_dates)
 
+    def month_end_snapshots(self) -> DataFrame:
+        """The snapshots that were taken on the reported month ends."""
+        read = self.warehouse.read
+        return on_month_ends(read("loan_snapshots"), "snapshot_date", read("business_calendar"), self.report_date)
+
     def balances(self) -> DataFrame:
-        """The month-end snapshots that count as principal."""
-        snapshots, calendar = self.warehouse.read("loan_snapshots"), self.warehouse.read("business_calendar")
-        return receivables.reported_balances(on_month_ends(snapshots, "snapshot_date", calendar, self.report_date))
+        """The month-end balances that count as principal."""
+        return receivables.reported_balances(self.month_end_snapshots())
 
     def monthly_draws(self) -> DataFrame:
         """Later draws per loan number and month."""

@@ -86,3 +86,10 @@ def draws_as_known(spark: SparkSession, source_dir: str, *, report_date: date =
     """Each month's draws as known at every month-end close, which explains why reruns differ."""
     read = Warehouse(spark, source_dir).read
     return draws.draws_as_known(read("draws"), read("business_calendar"), report_date)
+
+
+def funding_turnaround(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
+    """How many business days borrowers waited for their money, by application month and product."""
+    warehouse = Warehouse(spark, source_dir)
+    loans = MainBook(warehouse, report_date).loans()
+    return applications.funding_turnaround(loans, warehouse.read("business_calendar"))

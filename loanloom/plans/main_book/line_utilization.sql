@@ -7,6 +7,7 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (loan_actual_amount),
-    coalesce(loan_actual_amount, 0) + sum(drawn) OVER (PARTITION BY application_number ORDER BY draw_month) AS cum_drawn,
+    coalesce(loan_actual_amount, 0)
+        + sum(drawn) OVER (PARTITION BY application_number ORDER BY draw_month) AS cum_drawn,
     if(line_amount > 0, cum_drawn / line_amount, NULL) AS utilization
 FROM monthly

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -45,8 +45,8 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMA).options(**_DIALECT, **options).csv(path)
 
 
-def quarantine_reason() -> Column:
-    """Why an extract row cannot be stored, or null. Needs the parsed ranges that `with_ranges` adds."""
+def judge_rows(extract: DataFrame) -> DataFrame:
+    """Add each row's parsed ranges, and a `quarantine_reason` if it cannot be stored."""
     reason = F.when(F.isnotnull(UNREADABLE_LINE), "unreadable_line")
     for name in RANGE_COLUMNS:
         reason = (
@@ -54,17 +54,20 @@ def quarantine_reason() -> Column:
             .when(F.isnull(f"{name}_range"), f"malformed_{name}")
             .when(ranges.is_empty(f"{name}_range"), f"empty_{name}")
         )
-    return reason
+    parsed = extract.withColumns({f"{name}_range": ranges.from_literal(name) for name in RANGE_COLUMNS})
+    return parsed.withColumn("quarantine_reason", reason)
 
 
-def split_extract(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound rows with typed bounds, and the others as they came, with a `quarantine_reason`."""
-    parsed = extract.withColumns({f"{name}_range": ranges.from_literal(name) for name in RANGE_COLUMNS})
-    judged = parsed.withColumn("quarantine_reason", quarantine_reason())
+def sound_rows(judged: DataFrame) -> DataFrame:
+    """The rows that can be stored, with typed bounds that are null where a range is open."""
     bounds = [
         F.col(f"{name}_range.{bound}").alias(f"{name}_{side}")
         for name in RANGE_COLUMNS
         for bound, side in (("lower", "from"), ("upper", "to"))
     ]
-    sound = judged.where(F.isnull("quarantine_reason")).select(*VALUE_COLUMNS, *bounds)
-    return sound, judged.where(F.isnotnull("quarantine_reason")).select(*extract.columns, "quarantine_reason")
+    return judged.where(F.isnull("quarantine_reason")).select(*VALUE_COLUMNS, *bounds)
+
+
+def quarantined_rows(judged: DataFrame) -> DataFrame:
+    """The other rows as they came, with their reason."""
+    return judged.where(F.isnotnull("quarantine_reason")).select(*EXTRACT_SCHEMA.names, "quarantine_reason")

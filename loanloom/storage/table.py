@@ -12,7 +12,7 @@ A table has one writer at a time.
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -42,6 +42,11 @@ def shard_of(identifier: str) -> Column:
     return F.pmod(F.shiftright(identifier, IDS_PER_BLOCK_BITS), SHARD_COUNT).cast("int").alias(SHARD)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
@@ -63,12 +68,16 @@ def _partition_names(values: Iterable) -> set[str]:
 
 
 class Table:
-    """A stored table, optionally divided by one column with few values, such as a month or a shard."""
+    """A stored table, optionally divided by one column with few values, such as a month or a shard.
+
+    The files of a divided table are ordered by `sort_by`, so that filters on those columns skip most of each.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._commit = self._latest_commit()
         self._own_writes: set[str] = set()
         self._retained = deque([self._commit], maxlen=RETAINED_VERSIONS + 1)
@@ -92,7 +101,7 @@ class Table:
             wanted = _partition_names(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.root)
         return reader.parquet(*map(self.folder.path, folders)).to(schema)
 
@@ -149,7 +158,7 @@ class Table:
             rows.write.parquet(self.folder.path(name))
             return [name]
         # Rebalancing gathers each partition into full-sized files and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
+        balanced = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
         balanced.write.partitionBy(self.partition_by).parquet(self.folder.path(name))
         return [f"{name}/{child}" for child in self.folder.children(name) if "=" in child]
 

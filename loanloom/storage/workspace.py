@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from loanloom.storage.table import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What iterative operators take to store a pass; see `Workspace.materialize`.
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which every executor can reach.
@@ -37,9 +41,9 @@ class Workspace:
         self.spark = spark
         self.folder = Folder(spark, work_dir or f"{shared_folder(spark)}/loanloom-{uuid4().hex}")
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> Table:
         """Open the stored table of that name, which need not exist yet."""
-        return Table(self.spark, self.folder.path(name), partition_by)
+        return Table(self.spark, self.folder.path(name), partition_by, sort_by)
 
     def stage(self, rows: DataFrame, name: str) -> DataFrame:
         """Store the rows as a table and session view of that name, replacing earlier ones."""

@@ -6,5 +6,5 @@ a batch rewrites only the partitions that it touches. Every update can be repeat
 that Spark replays after a stop doubles nothing.
 
 A job works off the files that have arrived and returns its table. Run it again with the same `work_dir` to
-take in later files.
+take in later files, or give it `poll_seconds` to keep it running.
 """

@@ -6,22 +6,27 @@ from loanloom.operators import lead_activity
 from loanloom.sources.warehouse import Warehouse
 from loanloom.storage.table import SHARD, shard_of
 from loanloom.storage.workspace import Workspace
-from loanloom.streaming.runner import SummarizedState, Transform, drain
+from loanloom.streaming.runner import SummarizedState, Transform, keep_up_to_date
 
 
-def _per_lead_view(events: DataFrame, derive: Transform, workspace: Workspace, name: str) -> DataFrame:
+def _per_lead_view(
+    name: str, events: DataFrame, derive: Transform, work_dir: str | None, poll_seconds: int | None
+) -> DataFrame:
     """Keep the distinct events, and derive the named table anew for the shards of leads that get any."""
+    workspace = Workspace(events.sparkSession, work_dir)
     state = SummarizedState(
         detail=workspace.table(f"{name}_events", partition_by=SHARD),
         absorb=lambda rows: rows.distinct(),
         summary=workspace.table(name, partition_by=SHARD),
         summarize=lambda rows: derive(rows.drop(SHARD)).select("*", shard_of("lead_id")),
     )
-    drain(events.select("*", shard_of("lead_id")), state.update, workspace, name)
-    return state.summary.read().drop(SHARD)
+    sharded = events.select("*", shard_of("lead_id"))
+    return keep_up_to_date(state.summary, sharded, state.update, poll_seconds).drop(SHARD)
 
 
-def stream_lead_volume(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_lead_volume(
+    spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep `lead_volume`: each provider's leads and purchase rate over a sliding day, where floods show early."""
     workspace = Workspace(spark, work_dir)
     state = SummarizedState(
@@ -31,18 +36,21 @@ def stream_lead_volume(spark: SparkSession, source_dir: str, *, work_dir: str |
         summarize=lead_activity.sliding_volume,
     )
     slots = lead_activity.volume_slots(Warehouse(spark, source_dir).stream("leads"))
-    drain(slots, state.update, workspace, "lead_volume")
-    return state.summary.read().drop("window_month")
+    return keep_up_to_date(state.summary, slots, state.update, poll_seconds).drop("window_month")
 
 
-def stream_lead_application_match(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_lead_application_match(
+    spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep `lead_matches`: each purchased lead with the application that followed within a week, if any."""
     stream = Warehouse(spark, source_dir).stream
     events = lead_activity.purchases_and_applications(stream("leads"), stream("lead_records"))
-    return _per_lead_view(events, lead_activity.match_applications, Workspace(spark, work_dir), "lead_matches")
+    return _per_lead_view("lead_matches", events, lead_activity.match_applications, work_dir, poll_seconds)
 
 
-def stream_lead_visits(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_lead_visits(
+    spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep `lead_visits`: the calls of each lead's links as visits. A late call can join two into one."""
     calls = lead_activity.link_calls(Warehouse(spark, source_dir).stream("lead_records"))
-    return _per_lead_view(calls, lead_activity.visits, Workspace(spark, work_dir), "lead_visits")
+    return _per_lead_view("lead_visits", calls, lead_activity.visits, work_dir, poll_seconds)

@@ -9,12 +9,12 @@ from loanloom.functions.dates import is_month_end
 from loanloom.functions.numbers import money_total, total
 from loanloom.operators import draws, snapshots
 from loanloom.operators.applications import without_duplicates
-from loanloom.operators.copies import COPIES, weighted
+from loanloom.operators.copies import count_copies, weighted
 from loanloom.operators.joins import salted_join
 from loanloom.sources.warehouse import Warehouse
 from loanloom.storage.table import SHARD, shard_of
 from loanloom.storage.workspace import Workspace
-from loanloom.streaming.runner import SummarizedState, drain
+from loanloom.streaming.runner import SummarizedState, keep_up_to_date
 
 # The order that decides which of a draw's versions is the newest.
 DRAW_VERSION_ORDER = (
@@ -40,20 +40,21 @@ def _cohort_totals(applications: DataFrame, duplicate_flags: DataFrame) -> DataF
         )
         .agg(
             total(weighted("applied")).alias("total_apps"),
-            total(F.when(is_funded, F.col(COPIES))).alias("total_loans"),
+            count_copies(is_funded).alias("total_loans"),
             money_total(funded_amount).alias("total_amount_funded"),
             money_total(F.when(F.col("first_payment_default") == 1, funded_amount)).alias("total_fpd_amount"),
         )
     )
 
 
-def stream_origination_cohorts(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_origination_cohorts(
+    spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep `origination_cohorts`, application and funding totals by cohort, up to date."""
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
     table = workspace.table("origination_cohorts")
     totals = _cohort_totals(warehouse.stream("applications"), warehouse.read("duplicate_flags"))
-    drain(totals, table.overwrite, workspace, "origination_cohorts", output_mode="complete")
-    return table.read()
+    return keep_up_to_date(table, totals, table.overwrite, poll_seconds, output_mode="complete")
 
 
 def _last_corrections(rows: DataFrame) -> DataFrame:
@@ -68,7 +69,9 @@ def _bucket_totals(loans: DataFrame) -> DataFrame:
     )
 
 
-def stream_month_end_aging(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_month_end_aging(
+    spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep `month_end_aging` up to date, with corrections replacing what was counted before."""
     workspace = Workspace(spark, work_dir)
     # A snapshot that is in no bucket is stored too, since it may correct one that was.
@@ -85,8 +88,7 @@ def stream_month_end_aging(spark: SparkSession, source_dir: str, *, work_dir: st
         summary=workspace.table("month_end_aging"),
         summarize=_bucket_totals,
     )
-    drain(month_ends, state.update, workspace, "month_end_aging")
-    return state.summary.read()
+    return keep_up_to_date(state.summary, month_ends, state.update, poll_seconds)
 
 
 def _earliest_alerts(candidates: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ def _earliest_alerts(candidates: DataFrame) -> DataFrame:
     return alerts.select("book", "loan_id", "threshold_days", "earliest.*", shard_of("loan_id"))
 
 
-def stream_delinquency_alerts(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_delinquency_alerts(
+    spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep `delinquency_alerts`: the first day on which each loan was 1, 31, 61 and 150 days past due.
 
     A late snapshot of an earlier day revises an alert. Nothing withdraws one.
@@ -117,8 +121,8 @@ def stream_delinquency_alerts(spark: SparkSession, source_dir: str, *, work_dir:
         .where(F.col("days_past_due") >= F.col("threshold_days"))
     )
     table = workspace.table("delinquency_alerts", partition_by=SHARD)
-    drain(candidates, lambda rows: table.merge(rows, _earliest_alerts), workspace, "delinquency_alerts")
-    return table.read().drop("snapshot_id", SHARD)
+    alerts = keep_up_to_date(table, candidates, lambda rows: table.merge(rows, _earliest_alerts), poll_seconds)
+    return alerts.drop("snapshot_id", SHARD)
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
@@ -143,7 +147,9 @@ def _draw_subtotals(newest: DataFrame) -> DataFrame:
     )
 
 
-def stream_draw_totals(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_draw_totals(
+    spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep `draw_totals`, later draws by month, up to date. A newer version changes a draw or takes it out."""
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
     versions = (
@@ -171,5 +177,4 @@ def stream_draw_totals(spark: SparkSession, source_dir: str, *, work_dir: str |
         sums = [F.sum(name).alias(name) for name in ("draw_count", "subsequent_draws")]
         totals.overwrite(state.summary.read().groupBy("draw_month").agg(*sums))
 
-    drain(versions, apply_batch, workspace, "draw_totals")
-    return totals.read()
+    return keep_up_to_date(totals, versions, apply_batch, poll_seconds)

@@ -6,38 +6,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.storage.table import Table
-from loanloom.storage.workspace import Workspace
+from loanloom.storage.table import Table, no_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def drain(stream: DataFrame, apply_batch: Callable[[DataFrame], None], workspace: Workspace, name: str, output_mode: str = "append") -> None:
-    """Apply every batch that has arrived since the named checkpoint, then stop.
+def keep_up_to_date(
+    table: Table,
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame], object],
+    poll_seconds: int | None,
+    output_mode: str = "append",
+) -> DataFrame:
+    """Apply every batch that has arrived since the table's checkpoint, and return the table.
 
-    A first run over a source without files applies one empty batch, so that the job's tables exist.
+    With `poll_seconds`, go on looking for new files at that interval until the query is stopped.
     """
-    checkpoint = f"checkpoints/{name}"
-    is_first_run = not workspace.folder.exists(checkpoint)
-    applied = []
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        apply_batch(rows)
-        applied.append(batch_id)
-
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(lambda rows, _batch_id: apply_batch(rows))
         .outputMode(output_mode)
-        .option("checkpointLocation", workspace.folder.path(checkpoint))
-        .trigger(availableNow=True)
+        .option("checkpointLocation", table.folder.path("_checkpoint"))
+        .trigger(**trigger)
         .start()
     )
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if is_first_run and not applied:
-        apply_batch(workspace.spark.createDataFrame([], stream.schema))
+    if not table.exists:
+        apply_batch(no_rows(stream.sparkSession, stream.schema))
+    return table.read()
 
 
 @dataclass(frozen=True)

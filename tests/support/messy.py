@@ -23,6 +23,7 @@ DAYS_PAST_DUE = [-3, 0, 0, 0, 0, 1, 30, 31, 60, 61, 149, 150, 300, 301, 2**31 -
 MONTH_ENDS = month_ends_between(date(2019, 1, 1), date(2020, 3, 31))
 OTHER_DAYS = [date(2014, 11, 30), date(2014, 12, 31), date(2018, 11, 4), date(2018, 12, 1), date(2020, 3, 1)]
 FIRST_PAYMENT_DATES = [date(2019, 11, 2), date(2019, 12, 1), date(2020, 3, 6), date(2020, 3, 12), date(1970, 1, 1)]
+UNLISTED_DAYS = [date(2019, 6, 30), date(2019, 11, 5)]
 TICK = timedelta(microseconds=1)
 
 
@@ -207,7 +208,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
         "fallback_rates": dice.table(rates, ("loan_num",), False),
         "retention_links": dice.table(links, ()),
         "mailings": dice.table([_mailing(dice) for _ in range(250)], ("book",)),
-        "business_calendar": [row for row in days if row["calendar_date"] not in (date(2019, 6, 30), date(2019, 11, 5))],
+        "business_calendar": [row for row in days if row["calendar_date"] not in UNLISTED_DAYS],
         "loan_snapshots": dice.table([_snapshot(dice, n) for n in range(1500)], snapshot_keys),
         "installments": dice.table([_installment(dice) for _ in range(120)], ("loan_id", "installment_number")),
         "loan_transactions": dice.table([_transaction(dice, n) for n in range(300)], ("transaction_id",), False),

@@ -41,6 +41,10 @@ def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _spark_type_name(duckdb_type: str) -> str:
+    return _SPARK_TYPE_NAMES.get(duckdb_type, duckdb_type.lower())
+
+
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
@@ -51,7 +55,7 @@ def assert_matches_sql(result: DataFrame, name: str, source_dir: str | Path) ->
     """Check names, types and rows against the named statement, and return the number of rows."""
     with connect(source_dir) as connection:
         cursor = connection.execute(defining_sql(name))
-        columns = [(column, _SPARK_TYPE_NAMES.get(str(kind), str(kind).lower())) for column, kind, *_ in cursor.description]
+        columns = [(column, _spark_type_name(str(kind))) for column, kind, *_ in cursor.description]
         expected = sorted(cursor.fetchall(), key=_nulls_last)
     assert result.dtypes == columns, f"{name} has the columns {result.dtypes}, not {columns}"
     actual = rows(result)

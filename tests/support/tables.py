@@ -39,7 +39,10 @@ def append_rows(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     typed = [{field.name: _typed(row.get(field.name), field.dataType) for field in schema} for row in rows]
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(typed, to_arrow_schema(schema)), path / f"{uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    draft = path / "_draft"
+    pq.write_table(pa.Table.from_pylist(typed, to_arrow_schema(schema)), draft)
+    draft.rename(path / f"{uuid4().hex}.parquet")
 
 
 def calendar(first: date = date(2018, 1, 1), last: date = date(2020, 12, 31), holidays=()) -> list[dict]:

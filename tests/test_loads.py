@@ -5,7 +5,6 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanloom.operators.loading import lead_pictures
 from loanloom.plans.audits.jobs import application_validation
@@ -84,7 +83,8 @@ def test_every_application_is_either_valid_or_quarantined(spark, messy_dir, work
 
 def test_any_text_and_time_survives_the_extract(spark, warehouse):
     # Made-up texts: every short combination of characters that CSV readers tend to mangle.
-    marks = ["", " ", "\t", '"', ",", "\\", "\n", "\r", "\0", "#", "﻿", " ", "é📱", "N"]
+    marks = ["", " ", "\t", '"', ",", "\\", "\n", "\r", "\0", "#", "é📱", "N"]
+    marks += ["\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]
     texts = [None, "null", "x" * 70000, *{"".join(parts) for parts in product(marks, repeat=3)}]
     leads = [lead(n, reject_reason=text, lead_uuid=text, price_point="-0.01") for n, text in enumerate(texts)]
     moments = [datetime.min, datetime(1582, 10, 10), datetime(2018, 11, 4, 0, 30, 0, 120), datetime.max]

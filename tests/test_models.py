@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from loanloom.catalog import JOBS
-from loanloom.models import cases, jobs, scorecard
+from loanloom.catalog import JOBS, defining_sql
+from loanloom.models import cases, evaluation, jobs, scorecard
 from loanloom.sources.warehouse import Warehouse
-from tests.support.results import assert_matches_sql, rows, values
+from tests.support.results import assert_matches_sql, connect, rows, values
 from tests.support.tables import loan, snapshot
 
 # Each model's least area under the ROC curve, and the most that its mean score may miss the mean label by.
@@ -39,9 +39,10 @@ def test_every_case_gets_its_label_and_a_score_however_dirty_it_is(spark, messy_
 
 def test_scores_come_from_the_saved_model_and_ignore_the_scored_labels(spark, warehouse, work_dir):
     def portfolio(later_label: int) -> str:
-        earlier = [loan(n, loan_funded_date="2019-01-15", effective_apr=n % 4, first_payment_default=n % 4 // 3) for n in range(80)]
-        later = [loan(100 + apr, effective_apr=apr, first_payment_default=later_label, state_code="ZZ") for apr in (0, 3)]
-        return warehouse(applications=earlier + later)
+        earlier = [loan(n, effective_apr=n % 4, first_payment_default=n % 4 // 3) for n in range(80)]
+        later = [loan(100 + apr, effective_apr=apr, first_payment_default=later_label) for apr in (0, 3)]
+        examples = [row | {"loan_funded_date": "2019-01-15"} for row in earlier]
+        return warehouse(applications=examples + [row | {"state_code": "unseen"} for row in later])
 
     folder = portfolio(0)
     low, high = values(jobs.first_payment_default_model(spark, folder, work_dir=work_dir), "score")
@@ -71,3 +72,17 @@ def test_warning_features_do_not_look_ahead(spark, warehouse):
 def test_scoring_inside_the_training_period_is_refused(spark, messy_dir):
     with pytest.raises(ValueError, match="training period"):
         jobs.retention_propensity_model(spark, messy_dir, score_from=date(2019, 3, 1))
+
+
+def test_calibration_bands_and_cutoffs(spark):
+    scored = spark.sql("VALUES (7, 0D, 0), (7, 0.2D, 0), (7, 0.4D, 1), (7, 0.5D, 0), (7, 1D, 1)")
+    scored = scored.toDF("period", "score", "label")
+    low, high = sorted(rows(evaluation.calibration(scored, "period", bands=2)))
+    assert low == pytest.approx((7, 0, 3, 1, 0.2, 1 / 3, 1, 1))
+    assert high == pytest.approx((7, 0.5, 2, 1, 0.75, 0.5, 0.4, 0.5))
+
+
+def test_calibration_covers_every_scored_loan(spark, messy_dir):
+    labels = [label for _, label in connect(messy_dir).execute(defining_sql("first_payment_default_labels")).fetchall()]
+    totals = jobs.default_score_calibration(spark, messy_dir).groupBy().sum("cases", "positives")
+    assert rows(totals) == [(len(labels), sum(labels))]

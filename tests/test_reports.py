@@ -92,8 +92,9 @@ def test_retention_months_truncate_toward_zero(spark, warehouse):
     successors = [loan(10 + n, loan_funded_date=day) for n, day in enumerate(returned_on)]
     refinance = loan(14, refinance_loan_flag=1)
     links = [*(link(n, 10 + n) for n in range(5)), link(5)]
-    report = jobs.retention_report(spark, warehouse(applications=[*paid, *successors, refinance], retention_links=links))
-    assert [row[2:] for row in tuples_of(report.toArrow())] == [(0, 1, 1, 3), (1, 2, 2, 3), (2, 1, 1, 3), (None, 2, 0, 3)]
+    folder = warehouse(applications=[*paid, *successors, refinance], retention_links=links)
+    delivered = tuples_of(jobs.retention_report(spark, folder).toArrow())
+    assert [row[2:] for row in delivered] == [(0, 1, 1, 3), (1, 2, 2, 3), (2, 1, 1, 3), (None, 2, 0, 3)]
 
 
 @pytest.mark.parametrize("job", [jobs.plus_cohort_report, jobs.second_book_cohort_report])
@@ -140,12 +141,12 @@ def test_the_close_writes_nothing_if_a_source_has_a_wrong_schema(spark, warehous
     folder = warehouse()
     (file,) = Path(folder, "fallback_rates.parquet").iterdir()
     pq.write_table(pa.table({"loan_num": ["1"]}), file)
-    with pytest.raises(SchemaError, match="loan_num is string, not bigint; fallback_rates.annualpercentrate is missing"):
+    with pytest.raises(SchemaError, match="loan_num is string, not bigint; .*annualpercentrate is missing"):
         month_end_close(spark, folder, output_dir=work_dir)
     assert not Path(work_dir).exists()
 
 
-def test_a_backfilled_run_equals_a_single_run_and_can_be_replaced_alone(spark, messy_dir, warehouse, workspace, work_dir):
+def test_a_backfilled_run_equals_a_single_one_and_is_replaced_alone(spark, messy_dir, warehouse, workspace, work_dir):
     runs = history.report_backfill(spark, messy_dir, months=3, work_dir=work_dir)
     single = event_ledger(spark, messy_dir, report_date=JANUARY).groupBy(*history.BACKFILL_KEYS)
     before = rows(runs)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators import copies, overlaps
+from loanloom.operators import copies, overlaps, snapshots
 from loanloom.operators.joins import salted_join
 from loanloom.operators.running import with_running
 from loanloom.plans.audits.jobs import version_overlap_audit
@@ -82,7 +82,28 @@ def test_records_with_many_versions_are_counted_like_all_pairs(spark, warehouse)
 
     few = overlaps.FEW_VERSIONS
     sizes = {1: (900, 500), 2: (400, 2), 3: (few, 9), 4: (few + 1, 9)}
-    versions = [lead(n, effective=span(days), asserted=span(days)) for n, (size, days) in sizes.items() for _ in range(size)]
+    versions = [
+        lead(lead_id, effective=span(days), asserted=span(days))
+        for lead_id, (size, days) in sizes.items()
+        for _ in range(size)
+    ]
     only_copies, only_empty = [lead(5)] * 2 * few, [lead(6, effective=(CLOCK, CLOCK))] * 2 * few
     folder = warehouse(leads=versions + only_copies + only_empty)
     assert assert_matches_sql(version_overlap_audit(spark, folder), "version_overlap_audit", folder) == 4
+
+
+@pytest.mark.parametrize("listed_at_most", [snapshots.MAX_CROWDED_LOANS, 0])
+def test_a_crowded_loan_is_thinned_before_its_timeline_is_ordered(cluster_like, monkeypatch, listed_at_most):
+    monkeypatch.setattr(snapshots, "MAX_CROWDED_LOANS", listed_at_most)
+    archive = cluster_like.range(300_000).selectExpr(
+        "id div 2 AS snapshot_id",
+        "'main' AS book",
+        "if(snapshot_id % 3 = 0, 0, snapshot_id % 500) AS loan_id",
+        "date_add(DATE '2020-01-01', int(snapshot_id % 31)) AS snapshot_date",
+        "nullif(snapshot_id % 7, 0) AS days_past_due",
+    )
+    expected = snapshots.corrected(archive, ["days_past_due"])
+    expected = expected.withColumn("next_date", F.lead("snapshot_date").over(snapshots.timeline()))
+    assert rows(snapshots.corrected_timelines(archive, ["days_past_due"]), *expected.columns) == rows(expected)
+    thinned = archive.where(snapshots.is_crowded(archive)).select("loan_id").distinct()
+    assert rows(thinned) == [(number,) for number in range(1 if listed_at_most else 500)]

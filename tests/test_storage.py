@@ -15,8 +15,8 @@ from tests.support.results import rows
 @pytest.fixture
 def amounts(spark):
     def build(*pairs: tuple[str | None, int]) -> DataFrame:
-        entries = [F.struct(F.lit(key).cast("string").alias("key"), F.lit(n).cast("long").alias("n")) for key, n in pairs]
-        return spark.range(1).select(F.inline(F.array(*entries)))
+        entries = [F.struct(F.lit(key).cast("string"), F.lit(n).cast("long")) for key, n in pairs]
+        return spark.range(1).select(F.inline(F.array(*entries))).toDF("key", "n")
 
     return build
 

@@ -1,5 +1,7 @@
 """Arrival order, batch boundaries, stops and restarts do not change what a streaming job ends up with."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -80,3 +82,24 @@ def test_a_source_without_files_gives_an_empty_table(spark, tmp_path, work_dir,
         (tmp_path / f"{table}.parquet").mkdir()
     for _ in range(2):
         assert job(spark, str(tmp_path), work_dir=work_dir).isEmpty()
+
+
+def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, warehouse, workspace, work_dir):
+    def wait_for_alerts(expected: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (table := workspace.table("delinquency_alerts")).exists or table.read().count() != expected:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    folder = warehouse(loan_snapshots=[snapshot(1, "2020-01-05", days_past_due=5)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(loans.stream_delinquency_alerts, spark, folder, work_dir=work_dir, poll_seconds=1)
+        try:
+            wait_for_alerts(1)
+            append_rows(folder, "loan_snapshots", [snapshot(1, "2020-02-05", days_past_due=36)])
+            wait_for_alerts(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(running.result(), "threshold_days", "days_past_due") == [(1, 5), (31, 36)]
