@@ -10,11 +10,23 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from loanloom.catalog import JOBS, Job
 from loanloom.session import build_session
-from loanloom.sources.warehouse import SchemaError, Warehouse
+from loanloom.sources.warehouse import Warehouse
+
+# For each type of job argument, how its text is parsed and what the help calls it.
+_VALUE_TYPES = {
+    date: (date.fromisoformat, "YYYY-MM-DD"),
+    datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
+    int: (int, "N"),
+    float: (float, "FACTOR"),
+    str: (str, "PATH"),
+}
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+# Without these, Spark trims text and escapes quotes in a way that other CSV readers do not know.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
@@ -23,13 +35,13 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    value_type = next(iter(get_args(option.annotation)), option.annotation)
+    parse, label = _VALUE_TYPES[next(iter(get_args(option.annotation)), option.annotation)]
     command.add_argument(
         "--" + option.name.replace("_", "-"),
-        type=_PARSERS.get(value_type, value_type),
+        type=parse,
         nargs="+" if get_origin(option.annotation) is Sequence else None,
         default=option.default,
-        metavar=value_type.__name__.upper(),
+        metavar=label,
         help=None if option.default in (None, ()) else f"default: {option.default}",
     )
 
@@ -51,21 +63,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Check the source tables, run the job, and show or save its result. Returns the exit status."""
-    arguments = build_parser().parse_args(argv)
+def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     spark = build_session(f"loanloom {arguments.job}", arguments.master)
     warehouse = Warehouse(spark, arguments.source_dir)
-    try:
-        warehouse.check(*warehouse.tables())
-    except SchemaError as error:
-        print(f"loanloom: {error}", file=sys.stderr)
-        return 1
+    warehouse.check(*warehouse.tables(), every_file=False)
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
     result = job(spark, arguments.source_dir, **options)
     if arguments.save:
-        result.write.format(arguments.format).options(header=True, escape='"').save(arguments.save)
+        result.write.save(arguments.save, arguments.format, **(_CSV_OPTIONS if arguments.format == "csv" else {}))
     else:
         result.show(truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Check the source tables, run the job, and show or save its result. Returns the exit status."""
+    try:
+        _run(build_parser().parse_args(argv))
+    except (AnalysisException, FileExistsError, ValueError) as mistake:
+        print(f"loanloom: {mistake}", file=sys.stderr)
+        return 1
     return 0

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.concurrency import concurrently
@@ -40,18 +41,24 @@ class Warehouse:
         """The declared tables that the folder holds."""
         return [table for table in SCHEMAS if self.folder.exists(f"{table}.parquet")]
 
-    def check(self, *tables: str) -> None:
+    def check(self, *tables: str, every_file: bool = True) -> None:
         """Raise a `SchemaError` that names every missing or mistyped column of the tables.
 
-        Without this check Spark reads a missing column as nulls. Extra columns are allowed.
+        Without this check Spark reads a missing column as nulls. Extra columns are allowed. Unless `every_file`
+        is set, one file stands for its table.
         """
-        findings = concurrently(self.spark, *(partial(self._schema_problems, table) for table in tables))
+        findings = concurrently(self.spark, *(partial(self._schema_problems, table, every_file) for table in tables))
         problems = [problem for found in findings for problem in found]
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def _schema_problems(self, table: str) -> list[str]:
-        stored = dict(self.spark.read.parquet(self._path(table)).dtypes)
+    def _schema_problems(self, table: str, every_file: bool) -> list[str]:
+        try:
+            stored = dict(self.spark.read.parquet(self._path(table), mergeSchema=every_file).dtypes)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            return [f"the files of {table} disagree on the type of a column"]
         problems = []
         for field in SCHEMAS[table]:
             declared = field.dataType.simpleString()

@@ -4,6 +4,8 @@ from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.operators.loading import lead_pictures
@@ -11,7 +13,7 @@ from loanloom.plans.audits.jobs import application_validation
 from loanloom.plans.loads import jobs
 from loanloom.policy import CLOCK
 from loanloom.sources.extract import EXTRACT_SCHEMA
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import SchemaError, Warehouse
 from loanloom.storage.table import Table
 from tests.support.results import assert_matches_sql, rows, values
 from tests.support.tables import append_rows, lead, loan, snapshot
@@ -111,3 +113,11 @@ def test_a_delivered_extract_quarantines_bad_rows_with_their_reason(spark, tmp_p
     ]
     reasons = values(workspace.table("lead_quarantine").read(), "quarantine_reason", by="lead_id")
     assert reasons == ["null_effective", "empty_asserted", "malformed_asserted", "unreadable_line"]
+
+
+def test_validation_fails_if_any_file_has_a_wrong_type(spark, warehouse, work_dir):
+    folder = warehouse(applications=[loan()])
+    pq.write_table(pa.table({"loan_num": ["1"]}), Path(folder, "applications.parquet", "zz.parquet"))
+    with pytest.raises(SchemaError, match="files of applications disagree"):
+        application_validation(spark, folder, work_dir=work_dir)
+    assert not Path(work_dir).exists()
