@@ -92,12 +92,9 @@ def refinance_depth(applications: DataFrame, links: DataFrame, materialize: Mate
     is_refinance = F.bool_or(F.col("refinance_loan_flag").eqNullSafe(1)).alias("is_refinance")
     loans = _funded_loans(applications).groupBy("loan").agg(is_refinance)
     refinances = _funded_loans(applications.where(F.col("refinance_loan_flag") == 1)).select("loan").distinct()
-    steps = (
-        _link_ends(links)
-        .dropna()
-        .join(refinances.toDF("target"), "target")
-        .join(loans.select(F.col("loan").alias("source"), (~F.col("is_refinance")).alias("from_root")), "source")
-    )
+    sources = loans.select(F.col("loan").alias("source"), (~F.col("is_refinance")).alias("from_root"))
+    into_refinances = salted_join(_link_ends(links), refinances.toDF("target"), ["target"], "inner")
+    steps = salted_join(into_refinances, sources, ["source"], "inner")
     roots = nearest_roots(steps, materialize).withColumnRenamed("node", "loan")
     return refinances.join(roots, "loan", "left").select(
         "loan.lms",

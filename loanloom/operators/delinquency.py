@@ -10,7 +10,7 @@ from loanloom.functions import labels, status
 from loanloom.functions.numbers import MONEY_TOTAL, money_total, ratio
 from loanloom.operators.business_calendar import on_month_ends
 from loanloom.operators.joins import salted_join
-from loanloom.operators.snapshots import LOAN, corrected, corrected_timelines, run_number, timeline
+from loanloom.operators.snapshots import LOAN, corrected, corrected_timelines, run_number, thinned, timeline
 
 EARLY_HORIZON_DAYS = (90, 180, 360)
 EARLY_THRESHOLD_DAYS = (30, 60)
@@ -106,30 +106,34 @@ def early_delinquency(applications: DataFrame, snapshots: DataFrame, report_date
     )
 
 
-def _figures_at_charge_off(charge_offs: DataFrame, snapshots: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The last balance by, and the payments after, each loan's charge-off date.
-
-    Balances, payments and charge-offs are merged into one row per loan and day and read in date order, so
-    no charge-off is paired with the loan's whole history.
-    """
+def _account_days(charge_offs: DataFrame, snapshots: DataFrame, transactions: DataFrame) -> DataFrame:
+    """One row for each day on which a charged-off loan had a balance, a payment or its charge-off."""
     known = snapshots.where(labels.in_book(policy.MAIN_BOOK) & F.isnotnull("principal_balance"))
-    paid = transactions.where((F.col("transaction_type") == policy.PAYMENT) & F.isnotnull("transaction_date"))
-    balances = known.select("loan_id", F.col("snapshot_date").alias("day"), "snapshot_id", "principal_balance")
-    payments = paid.select("loan_id", F.col("transaction_date").alias("day"), "amount")
-    marks = charge_offs.dropna(subset="loan_num").select(
-        F.col("loan_num").alias("loan_id"), F.col("charge_off_date").alias("day"), F.lit(True).alias("is_mark")
+    balances = thinned(known, ["principal_balance"]).withColumnRenamed("snapshot_date", "day")
+    payments = (
+        transactions.where((F.col("transaction_type") == policy.PAYMENT) & F.isnotnull("transaction_date"))
+        .groupBy("loan_id", F.col("transaction_date").alias("day"))
+        .agg(F.sum("amount").alias("paid"))
     )
-    days = (
+    marks = charge_offs.select("loan_num", "charge_off_date").toDF("loan_id", "day").distinct()
+    return (
         balances.unionByName(payments, allowMissingColumns=True)
-        .unionByName(marks, allowMissingColumns=True)
+        .unionByName(marks.withColumn("is_charge_off", F.lit(True)), allowMissingColumns=True)
+        .join(marks.select("loan_id"), "loan_id", "left_semi")
         .groupBy("loan_id", "day")
         .agg(
             F.max_by("principal_balance", "snapshot_id").alias("balance"),
-            F.sum("amount").alias("paid"),
-            F.bool_or("is_mark").alias("is_charge_off"),
+            F.sum("paid").alias("paid"),
+            F.bool_or("is_charge_off").alias("is_charge_off"),
         )
-        .join(marks.select("loan_id"), "loan_id", "left_semi")
     )
+
+
+def _figures_at_charge_off(days: DataFrame) -> DataFrame:
+    """The last balance by, and the payments after, each charge-off.
+
+    A loan's days are read once in date order, so no charge-off is paired with its loan's whole history.
+    """
     loan = Window.partitionBy("loan_id").orderBy("day")
     so_far = loan.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = loan.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -152,7 +156,7 @@ def charge_off_exposure(applications: DataFrame, snapshots: DataFrame, transacti
         .select("application_number", "loan_num", F.col("loan_charge_off_date").alias("charge_off_date"))
         .where(F.isnotnull("charge_off_date"))
     )
-    figures = _figures_at_charge_off(charge_offs, snapshots, transactions)
+    figures = _figures_at_charge_off(_account_days(charge_offs, snapshots, transactions))
     keys = ["loan_num", "charge_off_date"]
     return (
         salted_join(charge_offs, figures, keys, "left", spread_by=["application_number"])

@@ -39,8 +39,10 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
 def account_for_snapshots(received: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """What became of every received row, per book and day, going by what was really written."""
     day = ["book", "snapshot_date"]
-    unique = F.count_distinct("snapshot_id").alias("unique")
-    arrived = received.groupBy(*day).agg(F.count("*").alias("received"), unique)
+    # Distinct ids are counted as bits in words of 64. That is exact, and consecutive ids shuffle as one row.
+    word, bit = F.shiftright("snapshot_id", 6), F.expr("shiftleft(1L, int(snapshot_id & 63))")
+    unique = F.bit_count(F.bit_or(bit)).alias("unique")
+    arrived = received.groupBy(*day, word.alias("word")).agg(F.count("*").alias("received"), unique)
     kept = stored.groupBy(*day).agg(F.count("*").alias("stored"), F.sum("principal_balance").alias("principal"))
     held = quarantined.groupBy(*day).agg(F.count("*").alias("quarantined"))
     return (

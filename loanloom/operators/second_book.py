@@ -55,8 +55,10 @@ def first_payment_default_90(
         F.date_add("first_payment_date", policy.CURE_DAYS).alias("snapshot_date"),
         (is_seasoned(calendar, today) & (F.col("first_payment_default") == 0)).alias("paid_on_time"),
     )
-    observed_days = snapshots.where(in_book).select(F.col("loan_id").alias("loan_num"), "snapshot_date")
-    observed = loans.join(collapse(observed_days, "snapshots"), ["loan_num", "snapshot_date"])
+    loan_day = ["loan_num", "snapshot_date"]
+    archived_days = collapse(snapshots.where(in_book).select("loan_id", "snapshot_date").toDF(*loan_day), "snapshots")
+    deciding_days = archived_days.join(loans.select(*loan_day).distinct(), loan_day, "left_semi")
+    observed = salted_join(loans, deciding_days, loan_day, "inner")
     evidence = observed.join(_payments_by_cure_installment(installments), "loan_num")
     is_paid = F.col("paid_on_time") | (F.col("amount_paid_to_period") >= F.col("payment_amount"))
     counted = multiply_copies(evidence, "snapshots", "first_installments", "cure_installments")

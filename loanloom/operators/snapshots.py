@@ -45,17 +45,22 @@ def is_crowded(snapshots: DataFrame) -> Column:
     return F.col("loan_id").isin([row.loan_id for row in crowded])
 
 
-def corrected_timelines(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of `corrected`, each with the loan's `next_date`, already arranged for `timeline` windows.
+def thinned(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The snapshots made safe to shuffle by loan: crowded loans are `corrected`, all others left as they are.
 
-    Aggregating by day and then ordering by loan would shuffle the archive twice. So only crowded loans are
-    aggregated first, and all others lose their outdated rows in the window. Either way gives the same rows.
+    Correcting every loan first would shuffle the whole archive twice, by day and then by loan. What is left to
+    correct is dropped after the one shuffle instead, so the probe never affects a result.
     """
     crowded = is_crowded(snapshots)
-    thinned = corrected(snapshots.where(crowded), ["snapshot_id", *columns])
+    reduced = corrected(snapshots.where(crowded), ["snapshot_id", *columns])
+    return reduced.unionByName(snapshots.where(~crowded).select(*reduced.columns))
+
+
+def corrected_timelines(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of `corrected`, each with the loan's `next_date`, already arranged for `timeline` windows."""
     as_archived = Window.partitionBy(*LOAN).orderBy("snapshot_date", "snapshot_id")
     return (
-        thinned.unionByName(snapshots.where(~crowded).select(*thinned.columns))
+        thinned(snapshots, columns)
         .withColumn("next_date", F.lead("snapshot_date").over(as_archived))
         .where(~F.col("next_date").eqNullSafe(F.col("snapshot_date")))
     )

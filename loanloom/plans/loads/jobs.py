@@ -91,10 +91,11 @@ def receivables_incremental_refresh(
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
     table, archive = workspace.table("vintage_receivables"), warehouse.read("loan_snapshots")
     calendar = warehouse.read("business_calendar")
-    vintages = workspace.materialize(receivables.loan_vintages(MainBook(warehouse, date.max).loans()))
-    for batch, rows in pending_batches(archive, table.batches, incremental_since):
-        balances = receivables.reported_balances(on_month_ends(rows, "snapshot_date", calendar))
-        table.merge(receivables.vintage_entries(balances, vintages), receivables.sum_vintage_entries, batch)
+    if batches := list(pending_batches(archive, table.batches, incremental_since)):
+        vintages = workspace.materialize(receivables.loan_vintages(MainBook(warehouse, date.max).loans()))
+        for batch, rows in batches:
+            balances = receivables.reported_balances(on_month_ends(rows, "snapshot_date", calendar))
+            table.merge(receivables.vintage_entries(balances, vintages), receivables.sum_vintage_entries, batch)
     return receivables.vintage_balances(table.read(), report_date)
 
 
