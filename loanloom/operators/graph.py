@@ -1,8 +1,8 @@
 """Connected components and shortest paths over edge tables with columns `source` and `target`.
 
-Both algorithms halve their remaining work with every pass, so a chain of a million loans takes about twenty
-passes. Each pass goes through `materialize`, which must store its rows where they outlive an executor.
-Neighbors are only ever aggregated, so a node with very many edges is reduced before it is shuffled.
+Along a chain, both algorithms about halve their remaining work with every pass, so a million loans in a row take
+some twenty passes. Each pass goes through `materialize`, which must store its rows where they outlive an
+executor. A node's neighbors are aggregated but never gathered, so it may have any number of them.
 """
 
 from itertools import count
@@ -108,7 +108,8 @@ def nearest_roots(edges: DataFrame, materialize: Materialize) -> DataFrame:
     """Each `node` that a root leads to, with the fewest `steps` and that `root`, the smallest on a tie.
 
     `edges` also has `from_root`, true where the source is a root. No edge may end in a root. The search stops
-    when a pass improves no complete route, since no later pass then can.
+    when a pass improves no complete route, since no later pass then can. Every node on a path at which routes
+    from different origins meet can cost a pass of its own.
     """
     first_step = _new_route(F.lit(1).cast("long"), F.col("source"), is_complete=F.col("from_root"))
     proper_edges = edges.where(F.col("source") != F.col("target"))

@@ -24,7 +24,7 @@ from loanloom.storage.workspace import Workspace
 
 
 def main_book_reports(book: MainBook, workspace: Workspace, wanted: Sequence[Layout]) -> list[DataFrame]:
-    """One or more main-book reports, from a single pass over the sources.
+    """One or more main-book reports, sharing all their work.
 
     Stages `<prefix>_loan_base` and `<prefix>_cohort_table`, and `<prefix>_draws` and `<prefix>_lead_master`
     if a report shows them. The prefix is the report's name, or `main` for several.
@@ -54,6 +54,7 @@ def main_book_reports(book: MainBook, workspace: Workspace, wanted: Sequence[Lay
 def _lay_out(layout: Layout, cohort_table: DataFrame, lead_master: DataFrame | None) -> DataFrame:
     report = cohort_table.where(is_product(layout.product))
     if report.columns != [*layout.keys, *layout.measures]:
+        # A cohort table that serves several reports has all their keys, so it is finer than this one.
         report = report.groupBy(*layout.keys).agg(*(F.sum(name).alias(name) for name in layout.measures))
     report = report.withColumnsRenamed(layout.renamed)
     if layout.has_lead_funnel:
