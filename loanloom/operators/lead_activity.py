@@ -6,7 +6,7 @@ short spans of time, and only one row per span is ordered per lead.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import epoch_micros
@@ -24,16 +24,19 @@ _MATCH_SPAN_BITS = 26
 _VISIT_SPAN_BITS = 30
 
 
+def _each_month_of(earlier: Column, later: Column) -> Column:
+    return F.explode(F.array_distinct(F.array(F.last_day(earlier), F.last_day(later))))
+
+
 def volume_slots(leads: DataFrame) -> DataFrame:
     """Each lead row's six-hour slot, filed under every month in which a window over that slot starts."""
     slot = F.window("lead_created_at", VOLUME_SLIDE)
     first_window = F.col("slot.end") - F.expr(f"INTERVAL {VOLUME_WINDOW}")
-    months = F.array_distinct(F.array(F.last_day(first_window), F.last_day("slot.start")))
     return leads.withColumn("slot", slot).select(
         "lead_id",
         F.col("slot.start").alias("slot_start"),
         "lead_provider",
-        F.explode(months).alias("window_month"),
+        _each_month_of(first_window, F.col("slot.start")).alias("window_month"),
         is_purchased().alias("is_purchased"),
     )
 
@@ -60,10 +63,19 @@ def sliding_volume(slots: DataFrame) -> DataFrame:
 
 
 def purchases_and_applications(leads: DataFrame, records: DataFrame) -> DataFrame:
-    """Both sides of the match as one list of events. A purchase is an event without an application number."""
-    purchases = leads.where(is_purchased()).select("lead_id", F.col("lead_created_at").alias("happened_at"))
+    """Both sides of the match as one list of events. A purchase is an event without an application number.
+
+    An application is filed under every month whose purchases it can follow, so each month is matched alone.
+    """
+    purchases = leads.where(is_purchased()).select(
+        "lead_id", F.col("lead_created_at").alias("happened_at"), F.last_day("lead_created_at").alias("purchase_month")
+    )
+    applied_at = F.col("recorded_at")
     applications = records.where(is_record("application") & F.isnotnull("application_number")).select(
-        "lead_id", F.col("recorded_at").alias("happened_at"), "application_number"
+        "lead_id",
+        applied_at.alias("happened_at"),
+        _each_month_of(applied_at - F.lit(MATCH_WINDOW), applied_at).alias("purchase_month"),
+        "application_number",
     )
     return purchases.unionByName(applications, allowMissingColumns=True).where(F.isnotnull("happened_at"))
 
@@ -82,7 +94,7 @@ def match_applications(events: DataFrame) -> DataFrame:
             "application": F.when(~is_purchase, F.struct("happened_at", "application_number")),
         }
     ).withColumn(BLOCK, F.shiftright("time_ago", _MATCH_SPAN_BITS))
-    swept = with_running(backwards, ["lead_id"], ["time_ago", "is_purchase"], "application", F.min)
+    swept = with_running(backwards, ["lead_id", "purchase_month"], ["time_ago", "is_purchase"], "application", F.min)
     following = F.col("running_application")
     wait = epoch_micros(following["happened_at"]) + F.col("time_ago")
     purchases = swept.where("is_purchase").withColumn("wait", wait)
@@ -93,35 +105,47 @@ def match_applications(events: DataFrame) -> DataFrame:
         F.when(is_in_time, following["application_number"]).alias("application_number"),
         F.when(is_in_time, following["happened_at"]).alias("applied_at"),
         F.when(is_in_time, whole_quotient("wait", 1_000_000)).alias("seconds_to_apply"),
+        "purchase_month",
     )
 
 
 def link_calls(records: DataFrame) -> DataFrame:
     """Calls of tracked links. A link can be thousands of characters long, so its SHA-256 digest stands in."""
     return records.where(is_record("url") & F.isnotnull("recorded_at")).select(
-        "lead_id", "recorded_at", "url_type", F.unhex(F.sha2("url", 256)).alias("url_digest")
+        "lead_id",
+        "recorded_at",
+        "url_type",
+        F.unhex(F.sha2("url", 256)).alias("url_digest"),
+        F.last_day("recorded_at").alias("call_month"),
     )
 
 
-def visits(calls: DataFrame) -> DataFrame:
-    """Each lead's distinct calls grouped into visits, which end after more than 30 quiet minutes."""
-    spans = calls.groupBy("lead_id", F.shiftright(epoch_micros("recorded_at"), _VISIT_SPAN_BITS)).agg(
-        F.min("recorded_at").alias("visit_start"),
-        F.max("recorded_at").alias("visit_end"),
-        F.count("*").alias("call_count"),
-        F.count_if(is_redirect()).alias("redirect_count"),
+def _as_visits(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        F.sum("call_count").alias("call_count"),
+        F.sum("redirect_count").alias("redirect_count"),
     )
-    in_order = Window.partitionBy("lead_id").orderBy("visit_start")
-    follows_a_pause = F.col("visit_start") > F.lag("visit_end").over(in_order) + F.lit(VISIT_GAP)
-    return (
-        spans.withColumn("starts_visit", flag(follows_a_pause))
-        .withColumn("visit", F.sum("starts_visit").over(in_order))
-        .groupBy("lead_id", "visit")
-        .agg(
-            F.min("visit_start").alias("visit_start"),
-            F.max("visit_end").alias("visit_end"),
-            F.sum("call_count").alias("call_count"),
-            F.sum("redirect_count").alias("redirect_count"),
-        )
-        .drop("visit")
+
+
+def call_spans(calls: DataFrame) -> DataFrame:
+    """Distinct calls as pieces of visits, one for each lead and span of time that is too short to hold a gap."""
+    single_calls = calls.select(
+        "lead_id",
+        F.shiftright(epoch_micros("recorded_at"), _VISIT_SPAN_BITS).alias("span"),
+        F.col("recorded_at").alias("visit_start"),
+        F.col("recorded_at").alias("visit_end"),
+        F.lit(1).alias("call_count"),
+        flag(is_redirect()).alias("redirect_count"),
     )
+    return _as_visits(single_calls.groupBy("lead_id", "span")).drop("span")
+
+
+def join_visits(pieces: DataFrame) -> DataFrame:
+    """Join a lead's pieces unless more than 30 quiet minutes lie between them. Whole visits are pieces too."""
+    in_order = Window.partitionBy("lead_id").orderBy("visit_start")
+    last_call_before = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_visit = flag(F.col("visit_start") > last_call_before + F.lit(VISIT_GAP))
+    numbered = pieces.withColumn("starts_visit", starts_visit).withColumn("visit", F.sum("starts_visit").over(in_order))
+    return _as_visits(numbered.groupBy("lead_id", "visit")).drop("visit")

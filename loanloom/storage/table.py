@@ -30,6 +30,9 @@ IDS_PER_BLOCK_BITS = 20
 # Readers may still be working on this many versions before the current one.
 RETAINED_VERSIONS = 4
 
+# Only recent batches are ever replayed, so a long-running stream need not make its commit files grow.
+REMEMBERED_BATCHES = 1000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -89,7 +92,7 @@ class Table:
 
     @property
     def batches(self) -> list[str]:
-        """Names of the batches applied so far, oldest first."""
+        """Names of the batches applied most recently, oldest first."""
         return list(self._commit.batches)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -163,7 +166,7 @@ class Table:
         return [f"{name}/{child}" for child in self.folder.children(name) if "=" in child]
 
     def _publish(self, rows: DataFrame, folders: list[str], batch: str | None) -> None:
-        batches = self.batches if batch is None else [*self.batches, batch]
+        batches = self.batches if batch is None else [*self.batches, batch][-REMEMBERED_BATCHES:]
         commit = _Commit(self._commit.version + 1, rows.schema.toNullable().jsonValue(), folders, batches)
         self.folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._commit = commit

@@ -1,27 +1,17 @@
-"""Live views of leads and their records."""
+"""Live views of leads and their records.
+
+The events behind them are stored by month, not by lead. A batch then rewrites only recent months, even for a
+lead whose links have been called without pause for years.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.operators import lead_activity
 from loanloom.sources.warehouse import Warehouse
 from loanloom.storage.table import SHARD, shard_of
 from loanloom.storage.workspace import Workspace
-from loanloom.streaming.runner import SummarizedState, Transform, keep_up_to_date
-
-
-def _per_lead_view(
-    name: str, events: DataFrame, derive: Transform, work_dir: str | None, poll_seconds: int | None
-) -> DataFrame:
-    """Keep the distinct events, and derive the named table anew for the shards of leads that get any."""
-    workspace = Workspace(events.sparkSession, work_dir)
-    state = SummarizedState(
-        detail=workspace.table(f"{name}_events", partition_by=SHARD),
-        absorb=lambda rows: rows.distinct(),
-        summary=workspace.table(name, partition_by=SHARD),
-        summarize=lambda rows: derive(rows.drop(SHARD)).select("*", shard_of("lead_id")),
-    )
-    sharded = events.select("*", shard_of("lead_id"))
-    return keep_up_to_date(state.summary, sharded, state.update, poll_seconds).drop(SHARD)
+from loanloom.streaming.runner import SummarizedState, keep_up_to_date
 
 
 def stream_lead_volume(
@@ -43,14 +33,42 @@ def stream_lead_application_match(
     spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep `lead_matches`: each purchased lead with the application that followed within a week, if any."""
-    stream = Warehouse(spark, source_dir).stream
+    stream, workspace = Warehouse(spark, source_dir).stream, Workspace(spark, work_dir)
+    state = SummarizedState(
+        detail=workspace.table("lead_match_events", partition_by="purchase_month"),
+        absorb=lambda events: events.distinct(),
+        summary=workspace.table("lead_matches", partition_by="purchase_month"),
+        summarize=lead_activity.match_applications,
+    )
     events = lead_activity.purchases_and_applications(stream("leads"), stream("lead_records"))
-    return _per_lead_view("lead_matches", events, lead_activity.match_applications, work_dir, poll_seconds)
+    return keep_up_to_date(state.summary, events, state.update, poll_seconds).drop("purchase_month")
+
+
+def _first_sightings(calls: DataFrame) -> DataFrame:
+    call = [name for name in calls.columns if name != "first_batch"]
+    return calls.groupBy(*call).agg(F.min("first_batch").alias("first_batch"))
+
+
+def _sharded(visits: DataFrame) -> DataFrame:
+    return visits.select("*", shard_of("lead_id"))
 
 
 def stream_lead_visits(
     spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep `lead_visits`: the calls of each lead's links as visits. A late call can join two into one."""
+    """Keep `lead_visits`: the calls of each lead's links as visits. A late call can join two into one.
+
+    `link_calls` remembers which batch first brought each call. Only a batch's new calls are added to the
+    stored visits, and a replayed batch finds the same ones again.
+    """
+    workspace = Workspace(spark, work_dir)
+    seen = workspace.table("link_calls", partition_by="call_month")
+    visits = workspace.table("lead_visits", partition_by=SHARD)
+
+    def apply_batch(calls: DataFrame, batch_id: int) -> None:
+        months = seen.merge(calls.withColumn("first_batch", F.lit(batch_id).cast("long")), _first_sightings)
+        spans = lead_activity.call_spans(seen.read(months).where(F.col("first_batch") == batch_id))
+        visits.merge(_sharded(spans), lambda pieces: _sharded(lead_activity.join_visits(pieces)), str(batch_id))
+
     calls = lead_activity.link_calls(Warehouse(spark, source_dir).stream("lead_records"))
-    return _per_lead_view("lead_visits", calls, lead_activity.visits, work_dir, poll_seconds)
+    return keep_up_to_date(visits, calls, apply_batch, poll_seconds).drop(SHARD)

@@ -54,7 +54,7 @@ def stream_origination_cohorts(
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
     table = workspace.table("origination_cohorts")
     totals = _cohort_totals(warehouse.stream("applications"), warehouse.read("duplicate_flags"))
-    return keep_up_to_date(table, totals, table.overwrite, poll_seconds, output_mode="complete")
+    return keep_up_to_date(table, totals, lambda rows, _: table.overwrite(rows), poll_seconds, output_mode="complete")
 
 
 def _last_corrections(rows: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def stream_delinquency_alerts(
         .where(F.col("days_past_due") >= F.col("threshold_days"))
     )
     table = workspace.table("delinquency_alerts", partition_by=SHARD)
-    alerts = keep_up_to_date(table, candidates, lambda rows: table.merge(rows, _earliest_alerts), poll_seconds)
+    alerts = keep_up_to_date(table, candidates, lambda rows, _: table.merge(rows, _earliest_alerts), poll_seconds)
     return alerts.drop("snapshot_id", SHARD)
 
 
@@ -172,8 +172,8 @@ def stream_draw_totals(
     )
     totals = workspace.table("draw_totals")
 
-    def apply_batch(rows: DataFrame) -> None:
-        state.update(_mark_later_draws(rows, warehouse.read("loan_transactions")))
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        state.update(_mark_later_draws(rows, warehouse.read("loan_transactions")), batch_id)
         sums = [F.sum(name).alias(name) for name in ("draw_count", "subsequent_draws")]
         totals.overwrite(state.summary.read().groupBy("draw_month").agg(*sums))
 

@@ -14,7 +14,7 @@ Transform = Callable[[DataFrame], DataFrame]
 def keep_up_to_date(
     table: Table,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame], object],
+    apply_batch: Callable[[DataFrame, int], object],
     poll_seconds: int | None,
     output_mode: str = "append",
 ) -> DataFrame:
@@ -24,7 +24,7 @@ def keep_up_to_date(
     """
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = (
-        stream.writeStream.foreachBatch(lambda rows, _batch_id: apply_batch(rows))
+        stream.writeStream.foreachBatch(apply_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", table.folder.path("_checkpoint"))
         .trigger(**trigger)
@@ -35,7 +35,8 @@ def keep_up_to_date(
     finally:
         query.stop()
     if not table.exists:
-        apply_batch(no_rows(stream.sparkSession, stream.schema))
+        # No file has arrived yet. An empty batch before the first one makes the table.
+        apply_batch(no_rows(stream.sparkSession, stream.schema), -1)
     return table.read()
 
 
@@ -52,7 +53,7 @@ class SummarizedState:
     summary: Table
     summarize: Transform
 
-    def update(self, rows: DataFrame) -> None:
+    def update(self, rows: DataFrame, _batch_id: int) -> None:
         """Take in a batch. After a stop between the two commits, taking it in again repairs the summary."""
         touched = self.detail.merge(rows, self.absorb)
         refreshed = self.summarize(self.detail.read(touched))

@@ -57,13 +57,33 @@ def test_a_newer_version_takes_a_draw_out(spark, warehouse, work_dir):
     assert loans.stream_draw_totals(spark, folder, work_dir=work_dir).isEmpty()
 
 
-def test_a_late_call_joins_two_visits(spark, warehouse, work_dir):
-    calls = [record(1, "url", recorded_at=f"2020-01-10 {time}") for time in ("09:00", "10:00", "09:30")]
+def test_late_calls_join_and_extend_visits_across_a_month_end(spark, warehouse, work_dir):
+    calls = [record(1, "url", recorded_at=at) for at in ("2020-01-31 23:15", "2020-02-01 00:15", "2020-01-31 23:45")]
     folder = warehouse(lead_records=calls[:2])
     assert leads.stream_lead_visits(spark, folder, work_dir=work_dir).count() == 2
     append_rows(folder, "lead_records", calls)
     visits = leads.stream_lead_visits(spark, folder, work_dir=work_dir)
-    assert rows(visits) == [(1, datetime(2020, 1, 10, 9), datetime(2020, 1, 10, 10), 3, 0)]
+    assert rows(visits) == [(1, datetime(2020, 1, 31, 23, 15), datetime(2020, 2, 1, 0, 15), 3, 0)]
+
+    within_and_after = [record(1, "url", recorded_at=at) for at in ("2020-01-31 23:20", "2020-02-01 00:45")]
+    append_rows(folder, "lead_records", within_and_after)
+    visits = leads.stream_lead_visits(spark, folder, work_dir=work_dir)
+    assert rows(visits, "visit_end", "call_count") == [(datetime(2020, 2, 1, 0, 45), 5)]
+
+
+def test_visits_are_not_added_again_if_the_job_stops_just_after_storing_them(spark, warehouse, work_dir, monkeypatch):
+    folder = warehouse(lead_records=[record(1, "url", recorded_at="2020-01-10 09:00")])
+    commit = Folder.create_text
+
+    def stop_after_storing_visits(table_folder, *arguments):
+        commit(table_folder, *arguments)
+        if table_folder.root.endswith("lead_visits"):
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Folder, "create_text", stop_after_storing_visits)
+        leads.stream_lead_visits(spark, folder, work_dir=work_dir)
+    assert rows(leads.stream_lead_visits(spark, folder, work_dir=work_dir), "call_count") == [(1,)]
 
 
 def test_an_application_may_arrive_before_its_lead(spark, warehouse, work_dir):
