@@ -24,7 +24,7 @@ def application_validation(spark: SparkSession, source_dir: str, *, work_dir: st
     warehouse = Warehouse(spark, source_dir)
     warehouse.check("applications")
     verdict = F.when(F.size("broken_rules") == 0, "valid").otherwise("quarantined")
-    table = Workspace(spark, work_dir).table("checked_applications", partition_by="verdict")
+    table = Workspace(spark, work_dir).table("checked_applications", partition_by="verdict", rebalance=False)
     table.overwrite(audits.with_broken_rules(warehouse.read("applications")).withColumn("verdict", verdict))
     rule_name = F.explode("broken_rules").alias("rule_name")
     return table.read(["quarantined"]).select("application_number", rule_name, "book")

@@ -73,14 +73,24 @@ def _partition_names(values: Iterable) -> set[str]:
 class Table:
     """A stored table, optionally divided by one column with few values, such as a month or a shard.
 
-    The files of a divided table are ordered by `sort_by`, so that filters on those columns skip most of each.
+    Before a divided table is written, `rebalance` gathers each partition into full-sized files, splitting a large
+    one over many tasks. With only a handful of partitions that shuffle can be spared. Files are ordered by
+    `sort_by`, so that filters on those columns skip most of each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self.rebalance = rebalance
         self._commit = self._latest_commit()
         self._own_writes: set[str] = set()
         self._retained = deque([self._commit], maxlen=RETAINED_VERSIONS + 1)
@@ -160,9 +170,10 @@ class Table:
         if not self.partition_by:
             rows.write.parquet(self.folder.path(name))
             return [name]
-        # Rebalancing gathers each partition into full-sized files and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
-        balanced.write.partitionBy(self.partition_by).parquet(self.folder.path(name))
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        ordered = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
+        ordered.write.partitionBy(self.partition_by).parquet(self.folder.path(name))
         return [f"{name}/{child}" for child in self.folder.children(name) if "=" in child]
 
     def _publish(self, rows: DataFrame, folders: list[str], batch: str | None) -> None:

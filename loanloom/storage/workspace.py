@@ -41,9 +41,11 @@ class Workspace:
         self.spark = spark
         self.folder = Folder(spark, work_dir or f"{shared_folder(spark)}/loanloom-{uuid4().hex}")
 
-    def table(self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = (), rebalance: bool = True
+    ) -> Table:
         """Open the stored table of that name, which need not exist yet."""
-        return Table(self.spark, self.folder.path(name), partition_by, sort_by)
+        return Table(self.spark, self.folder.path(name), partition_by, sort_by, rebalance)
 
     def stage(self, rows: DataFrame, name: str) -> DataFrame:
         """Store the rows as a table and session view of that name, replacing earlier ones."""

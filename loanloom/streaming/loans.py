@@ -173,7 +173,12 @@ def stream_draw_totals(
     totals = workspace.table("draw_totals")
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        state.update(_mark_later_draws(rows, warehouse.read("loan_transactions")), batch_id)
+        # A merge reads its batch twice, which should not repeat the lookup.
+        marked = _mark_later_draws(rows, warehouse.read("loan_transactions")).persist()
+        try:
+            state.update(marked, batch_id)
+        finally:
+            marked.unpersist()
         sums = [F.sum(name).alias(name) for name in ("draw_count", "subsequent_draws")]
         totals.overwrite(state.summary.read().groupBy("draw_month").agg(*sums))
 
