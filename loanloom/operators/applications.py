@@ -18,10 +18,7 @@ COHORT_LABELS = ("cust_type", "product", "loan_type", "state_adj", "source")
 
 
 def without_duplicates(applications: DataFrame, duplicate_flags: DataFrame) -> DataFrame:
-    """Apply the duplicate check: an application counts once per clearing verdict, or once if unchecked.
-
-    `applications` may be a stream.
-    """
+    """Apply the duplicate check: an application counts once per clearing verdict, or once if unchecked."""
     cleared = F.count_if(~F.col("duplicate_application_flg")).alias(COPIES)
     exceptions = duplicate_flags.groupBy("application_number").agg(cleared).where(F.col(COPIES) != 1)
     return (

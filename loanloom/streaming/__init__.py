@@ -1,9 +1,9 @@
 """Jobs that keep stored tables up to date from Structured Streaming sources.
 
-Rows arrive weeks late and must still count, so no job sets a watermark. State that stays small, such as cohort
-totals, lives in Spark's state store. State that grows with the portfolio lives in partitioned tables, of which
-a batch rewrites only the partitions that it touches. Every update can be repeated without effect, so a batch
-that Spark replays after a stop doubles nothing.
+Rows arrive weeks late and must still count, so no job sets a watermark, and Spark's state store could never drop
+a key. State lives in stored tables instead, of which a batch rewrites only the partitions that it touches. An
+update either can be repeated without effect or is committed together with its batch id, so a batch that Spark
+replays after a stop doubles nothing.
 
 A job works off the files that have arrived and returns its table. Run it again with the same `work_dir` to
 take in later files, or give it `poll_seconds` to keep it running.

@@ -47,14 +47,25 @@ def _cohort_totals(applications: DataFrame, duplicate_flags: DataFrame) -> DataF
     )
 
 
+def _add_up_cohorts(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in totals.columns if name.startswith("total_")]
+    return totals.groupBy("book", "app_month", "funding_month").agg(*sums)
+
+
 def stream_origination_cohorts(
     spark: SparkSession, source_dir: str, *, work_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep `origination_cohorts`, application and funding totals by cohort, up to date."""
+    """Keep `origination_cohorts`, application and funding totals by cohort, up to date.
+
+    Each batch's totals are added to the stored ones. The same commit records the batch, so it is added only once.
+    """
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
     table = workspace.table("origination_cohorts")
-    totals = _cohort_totals(warehouse.stream("applications"), warehouse.read("duplicate_flags"))
-    return keep_up_to_date(table, totals, lambda rows, _: table.overwrite(rows), poll_seconds, output_mode="complete")
+
+    def apply_batch(applications: DataFrame, batch_id: int) -> None:
+        table.merge(_cohort_totals(applications, warehouse.read("duplicate_flags")), _add_up_cohorts, str(batch_id))
+
+    return keep_up_to_date(table, warehouse.stream("applications"), apply_batch, poll_seconds)
 
 
 def _last_corrections(rows: DataFrame) -> DataFrame:

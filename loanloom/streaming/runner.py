@@ -12,11 +12,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def keep_up_to_date(
-    table: Table,
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
-    poll_seconds: int | None,
-    output_mode: str = "append",
+    table: Table, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], poll_seconds: int | None
 ) -> DataFrame:
     """Apply every batch that has arrived since the table's checkpoint, and return the table.
 
@@ -25,7 +21,6 @@ def keep_up_to_date(
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", table.folder.path("_checkpoint"))
         .trigger(**trigger)
         .start()
