@@ -1,8 +1,10 @@
 """The shared folder in which a job keeps its tables, checkpoints and models."""
 
 import re
-import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +13,42 @@ from loanloom.storage.files import Folder
 from loanloom.storage.table import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What iterative operators take to store a pass; see `Workspace.materialize`.
 Materialize = Callable[[DataFrame], DataFrame]
 
 
+@cache
+def _process_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="loanloom-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which every executor can reach.
 
-    Only a session that runs in a single process may do without, and gets a temporary folder.
+    Only a session that runs in a single process may do without. It gets a temporary folder, removed on exit.
     """
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
-    return context.getCheckpointDir()
+    return _process_folder().name
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops each query's shuffle files as it ends, not at some later garbage collection.
+
+    This suits a chain of stored steps, which then needs the disk of its largest step instead of that of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 class Workspace:
@@ -67,3 +88,12 @@ class Workspace:
         path = self.new_path("scratch")
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    @contextmanager
+    def scratch(self) -> Iterator[Materialize]:
+        """A `materialize` whose files go when the block ends. Store what must outlast it with the workspace's own."""
+        name = f"scratch/{uuid4().hex}"
+        try:
+            yield Workspace(self.spark, self.folder.path(name)).materialize
+        finally:
+            self.folder.remove(name)
