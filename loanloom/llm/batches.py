@@ -14,8 +14,27 @@ from pyspark.sql.types import StructType
 # Working arrays are many times the size of their texts; at this size they still fit a processor's cache.
 SLICE_BYTES = 256 * 1024
 
-# Takes UTF-8 texts and gives one tuple of values for each.
-Describe = Callable[[list[bytes]], Iterable[tuple]]
+# Takes a list of UTF-8 texts, and one for each further input column, and gives a tuple of values for each text.
+Describe = Callable[..., Iterable[tuple]]
+
+
+class Memo(dict):
+    """The results of a function for recently seen short words. Looking a word up computes it if need be."""
+
+    CAPACITY = 600_000
+    LONGEST_KEPT = 48
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, word):
+        result = self.compute(word)
+        if len(self) >= self.CAPACITY:
+            self.clear()
+        if len(word) <= self.LONGEST_KEPT:
+            self[word] = result
+        return result
 
 
 def text_or_empty(column: str | Column) -> Column:
@@ -45,7 +64,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def annotate(rows: DataFrame, text: str | Column, schema: str, start: Callable[[], Describe]) -> DataFrame:
+def annotate(rows: DataFrame, text: str, schema: str, start: Callable[[], Describe], *inputs: str) -> DataFrame:
     """Add the columns of `schema` to every row, without a shuffle.
 
     `start` runs once in each task, where it may load a model, and returns the function that describes texts.
@@ -55,12 +74,12 @@ def annotate(rows: DataFrame, text: str | Column, schema: str, start: Callable[[
 
     def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         describe = start()
-        for texts in batches:
-            for part in slices(texts):
-                yield pa.array(list(describe(texts[part].to_pylist())), arrow_type)
+        for columns in map(pa.StructArray.flatten, batches):
+            for part in slices(columns[0]):
+                yield pa.array(list(describe(*(column[part].to_pylist() for column in columns))), arrow_type)
 
     # Unless it is marked like this, a filter on one of the new columns makes Spark run the function twice.
     function = F.arrow_udf(describe_texts, fields).asNondeterministic()
     result = private_name("result")
-    described = rows.withColumn(result, function(utf8(text)))
+    described = rows.withColumn(result, function(F.struct(utf8(text), *inputs)))
     return described.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

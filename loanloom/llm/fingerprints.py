@@ -6,183 +6,148 @@ the XOR of its digests, and the XOR of their checksums. Subtracting two tables c
 that is left with a single digest gives it away, and taking that digest out frees further cells. If this peeling gets
 stuck, the tables were too small for the difference, and wider ones are tried.
 
-Only cells that are not empty are kept, so a table costs what its text does, however wide it is.
+Only cells that are not empty are kept, so a table costs what its text does, however wide it is. The private functions
+here take and return Spark SQL expressions.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import private_name, text_or_empty
 
-ROWS = 3
-
 # Cells per row of a stored fingerprint, which suffices for about thirty differing paragraphs.
 WIDTH = 16
 
 # Each retry makes the rows four times as wide. The last is far wider than any text has paragraphs.
-RETRIES = 16
+RETRIES = 15
 
 # A sweep peels all pure cells at once. A table that needs more is nearly full, and is better retried.
 SWEEPS = 12
 
-_CELL = "struct<cell: long, count: int, digest: long, checksum: int>"
 
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once, however often `body` names it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
+def _cell(position: str, count: str, digest: str, checksum: str) -> str:
+    return f"named_struct('position', {position}, 'count', {count}, 'digest', {digest}, 'checksum', {checksum})"
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-
-def paragraph_digests(text: str | Column) -> Column:
-    """The distinct `xxhash64` values of a text's paragraphs: its lines that are not blank, without outer spaces."""
-    lines = F.transform(F.split(text_or_empty(text), r"[\r\n]+"), lambda line: F.trim(line))
-    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)))
-
-
-def _entries(digests: Column, width: Column, count: int) -> Column:
+def _entries(digests: str, width: str, count: str) -> str:
     """What inserting (`count` 1) or deleting (-1) the digests adds to the cells."""
-
-    def entry(digest: Column, row: Column) -> Column:
-        cell = row * width + F.pmod(F.xxhash64(digest, row, width), width)
-        return _struct(cell=cell, count=F.lit(count), digest=digest, checksum=F.hash(digest))
-
-    rows = F.lit(list(range(ROWS)))
-    return F.flatten(F.transform(digests, lambda digest: F.transform(rows, lambda row: entry(digest, row))))
-
-
-def _plus(left: Column, right: Column) -> Column:
-    return _struct(
-        cell=left["cell"],
-        count=left["count"] + right["count"],
-        digest=left["digest"].bitwiseXOR(right["digest"]),
-        checksum=left["checksum"].bitwiseXOR(right["checksum"]),
-    )
+    entry = _cell(f"r * {width} + pmod(xxhash64(d, r, {width}), {width})", count, "d", "hash(d)")
+    return f"flatten(transform({digests}, d -> transform(array(0, 1, 2), r -> {entry})))"
 
 
-def _table(entries: Column) -> Column:
+def _table(*entries: str) -> str:
     """Add up the entries of each cell. Sorting them first keeps this from being quadratic in a long text."""
-
-    def sum_runs(ordered: Column) -> Column:
-        def run_total(start: Column, end: Column) -> Column:
-            rest = F.sequence(start + 1, end - 1)
-            summed = F.aggregate(rest, ordered[start], lambda total, at: _plus(total, ordered[at]))
-            return F.when(end == start + 1, ordered[start]).otherwise(summed)
-
-        def is_boundary(at: Column) -> Column:
-            return ~F.get(ordered, at)["cell"].eqNullSafe(F.get(ordered, at - 1)["cell"])
-
-        def totals(bounds: Column) -> Column:
-            return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda end, run: run_total(bounds[run], end))
-
-        return _let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_boundary), totals)
-
-    return F.filter(_let(F.sort_array(entries), sum_runs), lambda cell: (cell["count"] != 0) | (cell["digest"] != 0))
+    starts_run = "get(sorted, i).position IS DISTINCT FROM get(sorted, i - 1).position"
+    plus = _cell(
+        "c.position", "c.count + sorted[i].count", "c.digest ^ sorted[i].digest", "c.checksum ^ sorted[i].checksum"
+    )
+    totals = f"""transform(slice(bounds, 2, size(bounds)), (stop, run) -> IF(
+        stop = bounds[run] + 1,
+        sorted[stop - 1],
+        aggregate(sequence(bounds[run], stop - 2), sorted[stop - 1], (c, i) -> {plus})))"""
+    runs = _let("bounds", f"filter(sequence(0, size(sorted)), i -> {starts_run})", totals)
+    summed = _let("sorted", f"sort_array(concat({', '.join(entries)}))", runs)
+    return f"filter({summed}, c -> c.count != 0 OR c.digest != 0)"
 
 
-def _peel(table: Column, width: Column) -> Column:
+def _peel(table: str, width: str) -> str:
     """Decode a difference of tables into the digests `removed` and `added`, and whether that `is_complete`."""
 
-    def pure(cells: Column, count: int) -> Column:
-        alone = F.filter(cells, lambda cell: (cell["count"] == count) & (cell["checksum"] == F.hash(cell["digest"])))
-        return F.array_distinct(alone["digest"])
+    def state(cells: str, removed: str, added: str) -> str:
+        return f"named_struct('cells', {cells}, 'removed', {removed}, 'added', {added})"
 
-    def sweep(state: Column, _: Column) -> Column:
-        def take_out(found: Column) -> Column:
-            undone = F.concat(_entries(found["removed"], width, -1), _entries(found["added"], width, 1))
-            peeled = _struct(
-                cells=_table(F.concat(state["cells"], undone)),
-                removed=F.concat(state["removed"], found["removed"]),
-                added=F.concat(state["added"], found["added"]),
-                is_stuck=F.lit(False),
-            )
-            is_stuck = F.size(found["removed"]) + F.size(found["added"]) == 0
-            return F.when(is_stuck, state.withField("is_stuck", F.lit(True))).otherwise(peeled)
+    def pure(count: str) -> str:
+        return f"array_distinct(filter(state.cells, c -> c.count = {count} AND c.checksum = hash(c.digest)).digest)"
 
-        found = _struct(removed=pure(state["cells"], 1), added=pure(state["cells"], -1))
-        return F.when(state["is_stuck"], state).otherwise(_let(found, take_out))
+    rest = _table("state.cells", _entries("gone", width, "-1"), _entries("come", width, "1"))
+    peeled = state(rest, "concat(state.removed, gone)", "concat(state.added, come)")
+    sweep = _let("gone", pure("1"), _let("come", pure("-1"), f"IF(size(gone) + size(come) = 0, state, {peeled})"))
+    none = "CAST(array() AS array<long>)"
+    return f"""aggregate(
+        sequence(1, {SWEEPS}),
+        {state(table, none, none)},
+        (state, sweep) -> IF(size(state.cells) = 0, state, {sweep}),
+        state -> named_struct(
+            'removed', sort_array(state.removed), 'added', sort_array(state.added),
+            'width', {width}, 'is_complete', size(state.cells) = 0))"""
 
-    def outcome(state: Column) -> Column:
-        is_complete = F.size(state["cells"]) == 0
-        return _struct(removed=state["removed"], added=state["added"], width=width, is_complete=is_complete)
 
-    none = F.array().cast("array<long>")
-    start = _struct(cells=table.cast(f"array<{_CELL}>"), removed=none, added=none, is_stuck=F.lit(False))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SWEEPS)), start, sweep, outcome)
+def _retried(first_attempt: str, old_digests: str, new_digests: str) -> str:
+    # At least as many paragraphs differ as one text has more, so narrower rows are not worth an attempt.
+    wider = f"greatest(attempt.width * 4, abs(size({old_digests}) - size({new_digests})))"
+    again = _peel(_table(_entries(old_digests, "wider", "1"), _entries(new_digests, "wider", "-1")), "wider")
+    retry = f"IF(attempt.is_complete, attempt, {_let('wider', wider, again)})"
+    return f"aggregate(sequence(1, {RETRIES}), {first_attempt}, (attempt, retry) -> {retry})"
 
 
-def _stored_width() -> Column:
-    return F.lit(WIDTH).cast("long")
+def _write(digests: str) -> str:
+    cells = _table(_entries(digests, f"{WIDTH}L", "1"))
+    written = f"transform({cells}, c -> concat_ws(':', c.position, c.count, c.digest, c.checksum))"
+    return f"concat_ws(' ', size({digests}), {written})"
 
 
-def _write(digests: Column) -> Column:
-    def write_cell(cell: Column) -> Column:
-        return F.concat_ws(":", *(cell[name].cast("string") for name in ("cell", "count", "digest", "checksum")))
+def _read(stored: str, sign: str) -> str:
+    fields = f"transform(slice(split({stored}, ' '), 2, {3 * WIDTH}), written -> split(written, ':'))"
+    return f"transform({fields}, f -> {_cell('bigint(f[0])', f'{sign}int(f[1])', 'bigint(f[2])', 'int(f[3])')})"
 
-    cells = F.transform(_table(_entries(digests, _stored_width(), 1)), write_cell)
-    return F.concat_ws(" ", F.size(digests).cast("string"), cells)
 
+def _stored_difference(old: str, new: str) -> str:
+    return _peel(_table(_read(old, "+"), _read(new, "-")), f"{WIDTH}L")
 
-def _read(stored: str | Column, sign: int) -> Column:
-    def read_cell(parts: Column) -> Column:
-        return F.struct(parts[0], parts[1].cast("int") * sign, parts[2], parts[3]).cast(_CELL)
 
-    cells = F.slice(F.split(stored, " "), 2, ROWS * WIDTH)
-    return F.transform(F.transform(cells, lambda cell: F.split(cell, ":")), read_cell)
+def paragraph_digests(text: str | Column) -> Column:
+    """The distinct `xxhash64` values of a text's paragraphs: its lines that are not blank, without outer spaces."""
+    lines = F.transform(F.split(text_or_empty(text), r"[\r\n]+"), lambda line: F.trim(line))
+    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)))
 
 
-def fingerprint(text: str | Column) -> Column:
-    """A string of bounded length: the number of distinct paragraphs, then `cell:count:digest:checksum` for each cell.
+def add_fingerprints(documents: DataFrame, *, text: str = "text") -> DataFrame:
+    """Add `fingerprint`, a string of bounded length: the number of distinct paragraphs, then the cells.
 
     Texts with the same paragraphs have the same fingerprint, whatever their order or repetition. That of a null or
     blank text is `0`.
     """
-    return _let(paragraph_digests(text), _write)
-
+    digests = private_name("digests")
+    hashed = documents.withColumn(digests, paragraph_digests(text))
+    return hashed.withColumn("fingerprint", F.expr(_write(digests))).drop(digests)
 
-def fingerprint_difference(old: str | Column, new: str | Column) -> Column:
-    """From two fingerprints alone: the digests `removed` and `added`, the `width`, and whether that `is_complete`."""
-    return _peel(_table(F.concat(_read(old, 1), _read(new, -1))), _stored_width())
 
+def _describe_difference(rows: DataFrame, difference: str, old_paragraphs: Column) -> DataFrame:
+    name = private_name("difference")
+    found = F.col(name)
+    shared, distinct = old_paragraphs - F.size(found["removed"]), old_paragraphs + F.size(found["added"])
+    columns = {field: found[field] for field in ("removed", "added", "width", "is_complete")}
+    columns["likeness"] = F.when(found["is_complete"], F.coalesce(F.try_divide(shared, distinct), F.lit(1.0)))
+    return rows.withColumn(name, F.expr(difference)).withColumns(columns).drop(name)
 
-def _retried(first_attempt: Column, old_digests: Column, new_digests: Column) -> Column:
-    def attempt(width: Column) -> Column:
-        return _peel(_table(F.concat(_entries(old_digests, width, 1), _entries(new_digests, width, -1))), width)
 
-    def retry(last: Column, _: Column) -> Column:
-        # At least this many paragraphs differ, so narrower rows are not worth an attempt.
-        certain = F.abs(F.size(old_digests) - F.size(new_digests)).cast("long")
-        return F.when(last["is_complete"], last).otherwise(_let(F.greatest(last["width"] * 4, certain), attempt))
+def compare_fingerprints(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """Recover the difference between two columns of stored fingerprints, without their texts.
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(RETRIES)), first_attempt, retry)
+    Adds the sorted paragraph digests `removed` and `added`, the `width` of the tables, whether the difference
+    `is_complete`, and if so `likeness`: the share of all distinct paragraphs that both versions have, or 1 if there
+    are none. A null fingerprint is that of the empty text.
+    """
+    stored = {private_name("fingerprint"): F.coalesce(column, F.lit("0")) for column in (old, new)}
+    paragraphs = F.substring_index(next(iter(stored)), " ", 1).cast("int")
+    return _describe_difference(rows.withColumns(stored), _stored_difference(*stored), paragraphs).drop(*stored)
 
 
 def compare_versions(versions: DataFrame, old: str, new: str) -> DataFrame:
-    """Fingerprint the text columns `old` and `new` of every row, and recover their difference without a shuffle.
+    """Fingerprint two text columns, and recover their whole difference, without a shuffle.
 
-    Adds `old_fingerprint` and `new_fingerprint`, the sorted paragraph digests `removed` and `added`, the `width` at
-    which peeling succeeded, and `likeness`, the share of all distinct paragraphs that both versions have. Two texts
-    without paragraphs, such as null or empty ones, have a likeness of 1.
+    Adds `old_fingerprint`, `new_fingerprint` and the columns of `compare_fingerprints`. Where the fingerprints do not
+    suffice, wider tables are built until peeling succeeds.
     """
-    old_digests, new_digests, difference = map(private_name, ("old", "new", "difference"))
-    from_fingerprints = fingerprint_difference("old_fingerprint", "new_fingerprint")
-    found, paragraphs = F.col(difference), F.size(old_digests)
-    shared, distinct = paragraphs - F.size(found["removed"]), paragraphs + F.size(found["added"])
-    results = {
-        "removed": F.sort_array(found["removed"]),
-        "added": F.sort_array(found["added"]),
-        "width": found["width"],
-        "likeness": F.when(found["is_complete"], F.coalesce(F.try_divide(shared, distinct), F.lit(1.0))),
-    }
-    return (
-        versions.withColumns({old_digests: paragraph_digests(old), new_digests: paragraph_digests(new)})
-        .withColumns({"old_fingerprint": _write(F.col(old_digests)), "new_fingerprint": _write(F.col(new_digests))})
-        .withColumn(difference, _retried(from_fingerprints, F.col(old_digests), F.col(new_digests)))
-        .withColumns(results)
-        .drop(old_digests, new_digests, difference)
+    old_digests, new_digests = private_name("old"), private_name("new")
+    fingerprinted = versions.withColumns({old_digests: paragraph_digests(old), new_digests: paragraph_digests(new)})
+    fingerprinted = fingerprinted.withColumns(
+        {"old_fingerprint": F.expr(_write(old_digests)), "new_fingerprint": F.expr(_write(new_digests))}
     )
+    difference = _retried(_stored_difference("old_fingerprint", "new_fingerprint"), old_digests, new_digests)
+    return _describe_difference(fingerprinted, difference, F.size(old_digests)).drop(old_digests, new_digests)

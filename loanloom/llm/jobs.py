@@ -1,26 +1,55 @@
 """The corpus operators with their production settings, over a folder that holds each table as `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import utf8
 from loanloom.llm.decontamination import find_benchmark_items
 from loanloom.llm.jaccard import near_duplicate_classes
+from loanloom.llm.licenses import fit_standard_licenses, scan_licenses
 from loanloom.llm.packing import pack_documents
 from loanloom.llm.parity import Similarity
+from loanloom.llm.pii import PATTERN_KINDS, find_personal_data, fit_standard_tagger
+from loanloom.llm.quality import QualityModel, fit_quality, grade_quality
+from loanloom.llm.style_tree import extract_main_text, learn_site_styles
 from loanloom.llm.token_counts import count_tokens
+from loanloom.llm.toxicity import fit_toxicity, score_toxicity
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 CONTEXT_LIMIT = 4096
 
+# The grades that the two labels give a document, from worst to best. A readable one is well-formed but toxic.
+GRADES = JUNK, READABLE, CLEAN = range(3)
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One of `documents`, `pages`, `labels` and `benchmark`."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "labels").where(~_is_held_out())
+
+
+def quality_model(spark: SparkSession, documents: DataFrame, source_dir: str) -> QualityModel:
+    """Fit the grades of the labelled documents, but for the fifth that is held out."""
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, READABLE).otherwise(CLEAN)
+    ratings = _training_labels(spark, source_dir).dropna(subset="quality").select("doc_id", grade.alias("grade"))
+    return fit_quality(documents, ratings, len(GRADES))
+
+
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's licence family, all that it states, and the lines that do."""
+    scanned = scan_licenses(read_table(spark, source_dir, "documents"), fit_standard_licenses())
+    return scanned.select("doc_id", "license", "licenses", "findings")
+
+
 def jaccard_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of near copies: chains of documents that share 85% of their four-word shingles."""
     return near_duplicate_classes(read_table(spark, source_dir, "documents"), Similarity(width=4, percent=85))
@@ -44,6 +73,33 @@ def sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *place)
 
 
+def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of being better than junk, and whether that keeps it."""
+    documents = read_table(spark, source_dir, "documents")
+    score = F.col("tail_probabilities")[READABLE - 1]
+    return grade_quality(documents, quality_model(spark, documents, source_dir)).select(
+        "doc_id", (score >= 0.5).alias("keep"), score.alias("score"), "expected_grade", "tail_probabilities"
+    )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with the count and a digest of what the patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    return find_personal_data(read_table(spark, source_dir, "documents"), fit_standard_tagger()).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than the context."""
     return count_tokens(read_table(spark, source_dir, "documents"), COUNTING_TOKENIZER).select(
@@ -53,3 +109,19 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"),
         "n_whole_tokens",
     )
+
+
+def html_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, and how many of its blocks were removed."""
+    pages = read_table(spark, source_dir, "pages")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    extracted = extract_main_text(pages, learn_site_styles(pages))
+    return extracted.select("page_id", "url", "text", n_chars, "n_removed_blocks", "n_template_blocks")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of the fifth that is `held_out` are never learned."""
+    documents = read_table(spark, source_dir, "documents")
+    scored = score_toxicity(documents, fit_toxicity(documents, _training_labels(spark, source_dir)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)

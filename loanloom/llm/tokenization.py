@@ -8,7 +8,7 @@ from struct import pack
 
 from tokenizers import Tokenizer
 
-from loanloom.llm.batches import decode
+from loanloom.llm.batches import Memo, decode
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
@@ -45,33 +45,25 @@ def _library_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
     return id_bytes(tokenizer.encode(decode(text), add_special_tokens=False).ids)
 
 
-class _WordIds(dict):
-    """The ids of recently seen words, for a tokenizer that drops white space and so encodes each word on its own."""
-
-    CAPACITY = 600_000
-    LONGEST_KEPT = 48
+class _WordEncoder:
+    """Encodes word by word, which is right for a tokenizer that drops white space."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
         self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
+        self.known = Memo(self._encode_word)
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.known.__getitem__, text.split()))
 
-    def __missing__(self, word: bytes) -> bytes:
-        # A run of Latin letters is one pre-token, so it can skip the library's costly normalizing and splitting.
+    def _encode_word(self, word: bytes) -> bytes:
         if not (plain := _PLAIN_WORD.fullmatch(decode(word))):
-            ids = _library_ids(self.tokenizer, word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            ids = id_bytes([token.id for token in self.merge(plain[1].translate(self.spelling))])
-        if len(self) >= self.CAPACITY:
-            self.clear()
-        if len(word) <= self.LONGEST_KEPT:
-            self[word] = ids
-        return ids
+            return _library_ids(self.tokenizer, word)
+        letters, punctuation = plain.groups()
+        if punctuation:
+            return self.known[letters.encode()] + self.known[punctuation.encode()]
+        # A run of Latin letters is one pre-token, so it can skip the library's costly normalizing and splitting.
+        return id_bytes([token.id for token in self.merge(letters.translate(self.spelling))])
 
     def _as_the_model_sees(self, letter: str) -> str:
         normalized = self.tokenizer.normalizer.normalize_str(letter)
@@ -85,7 +77,7 @@ def text_encoder(content: bytes) -> Encode:
     """
     tokenizer = load_tokenizer(content)
     if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer:
-        words = _WordIds(tokenizer)
+        words = _WordEncoder(tokenizer)
         if words.encode(_PROBE.encode()) == _library_ids(tokenizer, _PROBE.encode()):
             return words.encode
     return lambda text: _library_ids(tokenizer, text)
