@@ -57,10 +57,10 @@ def private_name(purpose: str) -> str:
     return f"{purpose}_{uuid4().hex[:12]}"
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of consecutive rows that hold about `SLICE_BYTES` each. A text is never divided."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of consecutive rows that hold about `slice_bytes` each. A text is never divided."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 

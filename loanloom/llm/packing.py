@@ -29,6 +29,9 @@ from loanloom.llm.tokenization import ID_BYTES, id_bytes, read_tokenizer_file, t
 # The text that one task packs at a time.
 SHARD_BYTES = 8 * 2**20
 
+# The text that one task tokenizes at a time. The more, the more often each distinct word is repeated in it.
+TOKENIZED_BYTES = 48 * 2**20
+
 _BYTES_PER_ROW = 128
 _NUMBERS_PER_SHARD = 2**32
 
@@ -135,14 +138,15 @@ def _pack_shard(shard: pa.Table, layout: Layout) -> Iterator[tuple]:
 def _windows(texts: DataFrame, tokenizer: bytes, end_id: int, longest: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, window_bytes = text_encoder(tokenizer), id_bytes([end_id]), longest * ID_BYTES
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            encoded = (encode(text) + end for text in part["text"].to_pylist())
-            windows = [
-                (doc_id, len(ids) // ID_BYTES, at // ID_BYTES, ids[at : at + window_bytes])
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded)
-                for at in range(0, len(ids), window_bytes)
-            ]
-            yield _record_batch(windows, _WINDOW)
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], TOKENIZED_BYTES)):
+            encoded = pc.binary_join_element_wise(encode(part["text"].cast(pa.binary())), end, b"")
+            for rows in slices(encoded):
+                windows = [
+                    (doc_id, len(ids) // ID_BYTES, at // ID_BYTES, ids[at : at + window_bytes])
+                    for doc_id, ids in zip(part["doc_id"][rows].to_pylist(), encoded[rows].to_pylist())
+                    for at in range(0, len(ids), window_bytes)
+                ]
+                yield _record_batch(windows, _WINDOW)
 
     return texts.mapInArrow(tokenize, from_arrow_schema(_WINDOW))
 

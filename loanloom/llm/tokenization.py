@@ -1,22 +1,25 @@
 """Read tokenizer files, and turn texts into token ids."""
 
 import os
-import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loanloom.llm.batches import Memo, decode
+from loanloom.llm.batches import decode
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-Encode = Callable[[bytes], bytes]
+# Turns an array of UTF-8 texts into the array of their ids.
+Encode = Callable[[pa.Array], pa.Array]
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(rf"([{_LATIN_LETTERS}]+)([.,;:!?#$%&*]*)")
+_PLAIN_WORD = f"^(?P<letters>[{_LATIN_LETTERS}]+)(?P<rest>[.,;:!?#$%&*]*)$"
 _PROBE = "It's  the\tCAFÉ's naïve Straße,\r\nÉté... 3.14 é ́x 東京 don't!! (a-b) ΟΔΟΣ end. "
 
 
@@ -41,29 +44,39 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def _library_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return id_bytes(tokenizer.encode(decode(text), add_special_tokens=False).ids)
+def _library_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = (tokenizer.encode(decode(text.as_py()), add_special_tokens=False) for text in texts.view(pa.binary()))
+    return pa.array([id_bytes(encoding.ids) for encoding in encodings], pa.binary())
+
+
+def _once_each(encode: Encode, texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
 
 class _WordEncoder:
-    """Encodes word by word, which is right for a tokenizer that drops white space."""
+    """Encodes each distinct word of some texts once, which is right for a tokenizer that drops white space."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.tokenizer = tokenizer
         self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
-        self.known = Memo(self._encode_word)
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.known.__getitem__, text.split()))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        ids = _once_each(self._encode_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A run of Latin letters is one pre-token, so it skips the library's costly normalizing and splitting."""
+        letters, rest = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        spelled = " ".join(letters.fill_null("").to_numpy(zero_copy_only=False)).translate(self.spelling)
+        letter_ids = _once_each(self._merge, pc.split_pattern(pa.array([spelled]), " ").flatten())
+        rest_ids = _once_each(partial(_library_ids, self.tokenizer), pc.coalesce(rest, words))
+        return pc.binary_join_element_wise(letter_ids, rest_ids, b"")
 
-    def _encode_word(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(decode(word))):
-            return _library_ids(self.tokenizer, word)
-        letters, punctuation = plain.groups()
-        if punctuation:
-            return self.known[letters.encode()] + self.known[punctuation.encode()]
-        # A run of Latin letters is one pre-token, so it can skip the library's costly normalizing and splitting.
-        return id_bytes([token.id for token in self.merge(letters.translate(self.spelling))])
+    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
+        merged = map(self.tokenizer.model.tokenize, pre_tokens.to_numpy(zero_copy_only=False))
+        return pa.array([id_bytes([token.id for token in tokens]) for tokens in merged], pa.binary())
 
     def _as_the_model_sees(self, letter: str) -> str:
         normalized = self.tokenizer.normalizer.normalize_str(letter)
@@ -71,13 +84,13 @@ class _WordEncoder:
 
 
 def text_encoder(content: bytes) -> Encode:
-    """A function from a UTF-8 text to the ids that a JSON tokenizer gives it, without added special tokens.
+    """A function from texts to the ids that a JSON tokenizer gives them, without added special tokens.
 
     With a vocabulary that marks word ends, each distinct word is merged once. Any other encodes whole texts.
     """
     tokenizer = load_tokenizer(content)
     if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer:
-        words = _WordEncoder(tokenizer)
-        if words.encode(_PROBE.encode()) == _library_ids(tokenizer, _PROBE.encode()):
+        words, probe = _WordEncoder(tokenizer), pa.array([_PROBE.encode()])
+        if words.encode(probe) == _library_ids(tokenizer, probe):
             return words.encode
-    return lambda text: _library_ids(tokenizer, text)
+    return partial(_library_ids, tokenizer)
