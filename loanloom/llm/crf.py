@@ -25,11 +25,11 @@ from loanloom.llm.shingles import starts_run
 # Always as many, so that a document's labels do not depend on those that it is batched with.
 SWEEPS = 6
 
-# Repeats are not independent witnesses. However many there are, together they weigh no more than this many.
-WITNESSES = 2
+# A corpus has far less personal data than the training texts, so an entity needs these log odds over none.
+LEAST_LOG_ODDS = 2.5
 
-STEPS = 80
-PENALTY = 0.02
+STEPS = 60
+PENALTY = 0.2
 
 # A word or prefix gets weights of its own if this many training texts have it.
 LEAST_TEXTS = 8
@@ -134,7 +134,8 @@ def _stars(positions: np.ndarray, keys: np.ndarray, clarity: np.ndarray) -> tupl
     order = np.lexsort((-clarity[positions], keys))
     is_hub = starts_run(keys[order])
     star = (np.cumsum(is_hub) - 1)[~is_hub]
-    weight = np.minimum(1, WITNESSES / np.bincount(star)[star])
+    # Repeats are no independent witnesses: however many there are, their hub hears their average.
+    weight = 1 / np.bincount(star)[star]
     return _Edges(positions[order[is_hub]][star], positions[order[~is_hub]], weight), order[is_hub]
 
 
@@ -175,6 +176,7 @@ class Tagger:
         def tag(texts: Sequence[str]) -> Iterator[list[Span]]:
             tokens = self._tokens(texts, known)
             beliefs, _ = _propagate(tokens, self.weights, self.potentials)
+            beliefs[0] += LEAST_LOG_ODDS
             in_entity = beliefs[1:].max(0, initial=_IMPOSSIBLE) > beliefs[0]
             for text, own in zip(texts, map(slice, tokens.starts, tokens.starts[1:])):
                 yield list(self._spans(text, beliefs[:, own].argmax(0))) if in_entity[own].any() else []
@@ -260,5 +262,5 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
     potentials = np.zeros((3, len(truth), len(truth)), np.float32)
     # Starting with nearly every token outside keeps the first gradients from dwarfing all later ones.
     weights[:, 0] = 0.4
-    weights, potentials = descend(gradients, (weights, potentials), STEPS, rate=0.3)
+    weights, potentials = descend(gradients, (weights, potentials), STEPS, rate=0.6)
     return replace(tagger, weights=weights, potentials=potentials)

@@ -88,14 +88,14 @@ def minimize(objective: Objective, start: np.ndarray, steps: int) -> np.ndarray:
 def descend(
     gradients: Callable[..., Sequence[np.ndarray]], start: Sequence[np.ndarray], steps: int, rate: float
 ) -> list[np.ndarray]:
-    """Adam with a falling rate, for losses that are not convex or whose gradient is only approximate."""
+    """Adam with a short memory and a falling rate, for losses that are not convex or whose gradient is only approximate."""
     parameters = [array.copy() for array in start]
     means, squares = ([np.zeros_like(array) for array in start] for _ in range(2))
     for step in range(1, steps + 1):
-        stride = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        stride = rate * (1 - (step - 1) / steps) / (1 - 0.8**step) ** 0.5
         for array, mean, square, gradient in zip(parameters, means, squares, gradients(*parameters)):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
+            mean += 0.2 * (gradient - mean)
+            square += 0.2 * (gradient**2 - square)
             array -= stride * mean / (np.sqrt(square) + 1e-8)
     return parameters
 

@@ -105,12 +105,14 @@ def _insertions(random: Random) -> Iterator[list[_Part]]:
     repeats = random.randint(2, 12)
     checksum, stutter = _characters(random, hexdigits[:16], 4, 10, 32), " ".join([_word(random).title()] * repeats)
     yield [(random.choice((checksum, stutter, _word(random, 7).upper(), random.choice(ascii_uppercase))), None)]
-    yield [(random.choice((" ", "")).join(_word(random, 2).title() for _ in range(2)), None)]
+    for length in (1, random.randint(2, 4)):
+        capitalized = [random.choice((str.title, str.title, str.upper))(_word(random, 2)) for _ in range(length)]
+        yield [(random.choice((" ", " ", "")).join(capitalized), None)]
 
 
 def _prose(random: Random) -> Iterator[list[_Part]]:
-    for _ in range(6):
-        words = [random.choice((_word(random), random.choice(_COMMON_WORDS))) for _ in range(random.randint(4, 8))]
+    for _ in range(7):
+        words = [random.choice((_word(random), random.choice(_COMMON_WORDS))) for _ in range(random.randint(3, 7))]
         words[0] = words[0].title()
         words[-1] += random.choice((".", ".", ".\n", ",", ":", "!"))
         is_shouted = random.random() < 0.1
@@ -124,7 +126,8 @@ def annotated_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]
         phrases, insertions = list(_prose(random)), list(_insertions(random))
         places = random.sample(range(len(phrases) + 1), len(insertions))
         for place, insertion in sorted(zip(places, insertions), reverse=True):
-            phrases.insert(place, insertion)
+            ending = random.choice((".", ",", " " + random.choice(_COMMON_WORDS), " " + _word(random)))
+            phrases.insert(place, [*insertion, (ending, None)])
         text, spans = "", []
         for phrase in phrases:
             for part, kind in phrase:
