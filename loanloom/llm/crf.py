@@ -28,8 +28,8 @@ SWEEPS = 6
 # A corpus has far less personal data than the training texts, so an entity needs these log odds over none.
 LEAST_LOG_ODDS = 2.5
 
-STEPS = 60
-PENALTY = 0.2
+STEPS = 50
+PENALTY = 0.03
 
 # A word or prefix gets weights of its own if this many training texts have it.
 LEAST_TEXTS = 8
@@ -262,5 +262,5 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
     potentials = np.zeros((3, len(truth), len(truth)), np.float32)
     # Starting with nearly every token outside keeps the first gradients from dwarfing all later ones.
     weights[:, 0] = 0.4
-    weights, potentials = descend(gradients, (weights, potentials), STEPS, rate=0.6)
+    weights, potentials = descend(gradients, (weights, potentials), STEPS, rate=0.8)
     return replace(tagger, weights=weights, potentials=potentials)

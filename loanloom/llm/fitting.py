@@ -88,7 +88,7 @@ def minimize(objective: Objective, start: np.ndarray, steps: int) -> np.ndarray:
 def descend(
     gradients: Callable[..., Sequence[np.ndarray]], start: Sequence[np.ndarray], steps: int, rate: float
 ) -> list[np.ndarray]:
-    """Adam with a short memory and a falling rate, for losses that are not convex or whose gradient is only approximate."""
+    """Adam with a short memory and a falling rate, for losses that are not convex or have inexact gradients."""
     parameters = [array.copy() for array in start]
     means, squares = ([np.zeros_like(array) for array in start] for _ in range(2))
     for step in range(1, steps + 1):

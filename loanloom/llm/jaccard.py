@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -200,7 +200,7 @@ def near_duplicate_classes(
     chunk_shingles: int = CHUNK_SHINGLES,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """One row per integer id, with `n_shingles`, `component_id` and `representative_id`.
+    """One row per integer id, with `n_shingles`, `component_id`, `representative_id` and its `n_rows` of input.
 
     The component is the smallest id that a chain of similar documents leads to, and the representative the smallest
     id with the very same set. A pair exactly at the threshold is similar. A null or empty text is similar to nothing.
@@ -218,6 +218,7 @@ def near_duplicate_classes(
             F.col("size").alias("n_shingles"),
             F.coalesce("smallest", "representative").alias("component_id"),
             F.col("representative").alias("representative_id"),
+            F.col("rows").alias("n_rows"),
         )
         return workspace.materialize(classes)
 
@@ -251,11 +252,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns.
 
-    Documents are told apart by id alone: all rows of a kept id stay, and so do rows without an id or without words.
+    Of several rows with that id one stays, the first by text. Rows without an id, and ids without words, all stay.
     """
+    workspace, key = Workspace(documents.sparkSession, work_dir), F.col(id_column)
     classes = near_duplicate_classes(documents, similarity, id_column=id_column, text=text, work_dir=work_dir)
-    dropped_id = private_name("dropped")
-    dropped = classes.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias(dropped_id))
-    # Stored, the ids have a true size, by which Spark decides whether the corpus must be shuffled at all.
-    dropped = Workspace(documents.sparkSession, work_dir).materialize(dropped)
-    return documents.join(dropped, F.col(id_column) == F.col(dropped_id), "left_anti")
+    is_kept, is_repeated = key == F.col("component_id"), F.col("n_rows") > 1
+
+    def filtered(condition: Column, how: str) -> DataFrame:
+        # Stored, the ids have a true size, by which Spark decides whether the corpus must be shuffled at all.
+        listed = private_name("listed")
+        ids = workspace.materialize(classes.where(condition).select(key.alias(listed)))
+        return documents.join(ids, key == F.col(listed), how)
+
+    kept = filtered(~is_kept | is_repeated, "left_anti")
+    if classes.where(is_kept & is_repeated).isEmpty():
+        return kept
+    position = private_name("position")
+    numbered = filtered(is_kept & is_repeated, "left_semi").withColumn(
+        position, F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last(text)))
+    )
+    return kept.union(numbered.where(F.col(position) == 1).drop(position))

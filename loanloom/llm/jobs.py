@@ -52,7 +52,8 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of near copies: chains of documents that share 85% of their four-word shingles."""
-    return near_duplicate_classes(read_table(spark, source_dir, "documents"), Similarity(width=4, percent=85))
+    documents = read_table(spark, source_dir, "documents")
+    return near_duplicate_classes(documents, Similarity(width=4, percent=85)).drop("n_rows")
 
 
 def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:

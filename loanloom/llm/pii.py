@@ -14,7 +14,7 @@ from loanloom.llm.batches import Describe, annotate, decode, private_name
 from loanloom.llm.crf import Span, Tagger, fit_tagger
 from loanloom.llm.pii_examples import annotated_examples
 
-TRAINING_TEXTS = 600
+TRAINING_TEXTS = 1200
 
 _NOT_DIGIT = re.compile("[^0-9]")
 
