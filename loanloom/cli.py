@@ -59,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, option)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder, not the screen")
         command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="of --save")
+        command.add_argument("--check-every-file", action="store_true", help="for its schema, not one file per table")
         command.add_argument("--master", help="Spark master, if not started through spark-submit")
     return parser
 
@@ -67,7 +68,7 @@ def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     spark = build_session(f"loanloom {arguments.job}", arguments.master)
     warehouse = Warehouse(spark, arguments.source_dir)
-    warehouse.check(*warehouse.tables(), every_file=False)
+    warehouse.check(*warehouse.tables(), every_file=arguments.check_every_file)
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
     result = job(spark, arguments.source_dir, **options)
     if arguments.save:

@@ -16,7 +16,7 @@ from loanloom.functions.columns import ColumnOrName
 from loanloom.functions.dates import completed_months
 from loanloom.functions.numbers import MONEY_TOTAL
 from loanloom.operators.applications import COHORT_LABELS
-from loanloom.operators.copies import COPIES, weighted
+from loanloom.operators.copies import weighted
 from loanloom.operators.events import LOAN_COLUMNS, with_cohort_months
 
 # The aging buckets that each principal column covers. Later balances are not reported.
@@ -62,9 +62,13 @@ def _sum_into_columns(balances: DataFrame, *keys: str) -> DataFrame:
     return balances.groupBy(*keys).agg(*(F.sum(part).alias(name) for name, part in _aged_parts().items()))
 
 
+def sum_balances(balances: DataFrame) -> DataFrame:
+    """One row per loan, month end and bucket. Can be applied to its own result."""
+    return _sum_by_bucket(balances, "loan_num", "snapshot_date")
+
+
 def _credit_to(balances: DataFrame, loans: DataFrame) -> DataFrame:
-    daily = _sum_by_bucket(balances, "loan_num", "snapshot_date")
-    return daily.join(loans, "loan_num").withColumn("balance", weighted("balance"))
+    return sum_balances(balances).join(loans, "loan_num").withColumn("balance", weighted("balance"))
 
 
 def _on_book(balances: DataFrame, loans: DataFrame) -> DataFrame:
@@ -97,24 +101,8 @@ def receivable_entries(balances: DataFrame, loans: DataFrame) -> DataFrame:
     return totals.withColumns({LEDGER_NAMES[name]: part for name, part in _aged_parts().items()})
 
 
-def loan_vintages(loans: DataFrame) -> DataFrame:
-    """How many times each loan number counts toward each product and funding month, and since when."""
-    serviced = with_cohort_months(loans.where(labels.is_serviced() & F.isnotnull("loan_num")))
-    vintages = serviced.groupBy("loan_num", "product", "funding_month", "application_date")
-    return vintages.agg(F.sum(COPIES).alias(COPIES))
-
-
-def vintage_entries(balances: DataFrame, vintages: DataFrame) -> DataFrame:
-    """Balances under their loans' vintages, with the first report date at which each counts."""
-    counts_from = F.greatest("application_date", "snapshot_date").alias("counts_from")
-    return _credit_to(balances, vintages).select(*VINTAGE_KEYS, counts_from, "aging_bucket", "balance")
-
-
-def sum_vintage_entries(entries: DataFrame) -> DataFrame:
-    """The entries in as few rows as any report date allows. Can be applied to its own result."""
-    return _sum_by_bucket(entries, *VINTAGE_KEYS, "counts_from")
-
-
-def vintage_balances(entries: DataFrame, report_date: date) -> DataFrame:
-    """Aged principal per vintage and month end, as a run on the report date shows it."""
-    return _sum_into_columns(entries.where(F.col("counts_from") <= report_date), *VINTAGE_KEYS)
+def vintage_balances(balances: DataFrame, loans: DataFrame, report_date: date) -> DataFrame:
+    """Aged principal per product, funding month and month end through the report date."""
+    reported = balances.where(F.col("snapshot_date") <= report_date)
+    credited = reported.join(with_cohort_months(loans.where(labels.is_serviced())), "loan_num")
+    return _sum_into_columns(credited.withColumn("balance", weighted("balance")), *VINTAGE_KEYS)

@@ -85,18 +85,17 @@ def receivables_incremental_refresh(
 ) -> DataFrame:
     """Add newly archived snapshots, late ones included, to the stored aged principal by vintage.
 
-    The table `vintage_receivables` holds all month ends and applications that were known when a batch came,
-    and the report date is applied on reading. So it can move on without history being read again.
+    Each batch is added to `month_end_balances`, the principal per loan, month end and bucket. `vintage_receivables`
+    is summed from that with today's applications, so a snapshot may also arrive before its application, and the
+    report date can move on, without the archive being read again.
     """
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
-    table, archive = workspace.table("vintage_receivables"), warehouse.read("loan_snapshots")
-    calendar = warehouse.read("business_calendar")
-    if batches := list(pending_batches(archive, table.batches, incremental_since)):
-        vintages = workspace.materialize(receivables.loan_vintages(MainBook(warehouse, date.max).loans()))
-        for batch, rows in batches:
-            balances = receivables.reported_balances(on_month_ends(rows, "snapshot_date", calendar))
-            table.merge(receivables.vintage_entries(balances, vintages), receivables.sum_vintage_entries, batch)
-    return receivables.vintage_balances(table.read(), report_date)
+    table = workspace.table("month_end_balances", partition_by="snapshot_date")
+    for batch, rows in pending_batches(warehouse, table, incremental_since):
+        month_ends = on_month_ends(rows, "snapshot_date", warehouse.read("business_calendar"))
+        table.merge(receivables.reported_balances(month_ends), receivables.sum_balances, batch)
+    by_vintage = receivables.vintage_balances(table.read(), MainBook(warehouse, report_date).loans(), report_date)
+    return workspace.stage(by_vintage, "vintage_receivables")
 
 
 def loan_status_upsert(
@@ -113,8 +112,7 @@ def loan_status_upsert(
     def keep_latest(rows: DataFrame) -> DataFrame:
         return snapshots.latest(rows, snapshots.STATUS_COLUMNS).select(*columns)
 
-    archive = Warehouse(spark, source_dir).read("loan_snapshots")
-    for batch, rows in pending_batches(archive, table.batches, incremental_since):
+    for batch, rows in pending_batches(Warehouse(spark, source_dir), table, incremental_since):
         table.merge(rows.select(*columns), keep_latest, batch)
     return table.read().drop(SHARD)
 

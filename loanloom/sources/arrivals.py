@@ -1,32 +1,75 @@
-"""Cut the snapshot archive into the batches in which it arrived."""
+"""Cut the snapshot archive into the batches in which it arrived.
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+What is new is decided by file, never by a timestamp, so a delivery may hold rows of any age. Before the first batch of
+a delivery is applied, its files and batches are noted beside the table, and a stopped run finishes just those.
+"""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import instant
+from loanloom.sources.warehouse import Warehouse
+from loanloom.storage.table import Table
+
+ARCHIVE = "loan_snapshots"
+
+_NOTES = "_deliveries"
+
+
+@dataclass(frozen=True)
+class _Delivery:
+    """The size of each of its `files`, and for each batch the least and greatest arrival, id and day, as text."""
+
+    files: dict[str, int]
+    batches: list[list[str]]
+
+
+def _describe(warehouse: Warehouse, files: dict[str, int], incremental_since: datetime) -> _Delivery:
+    month = F.when(F.col("archived_at") >= instant(incremental_since), F.last_day("archived_at"))
+    bounds = [end(name) for name in ("archived_at", "snapshot_id", "snapshot_date") for end in (F.min, F.max)]
+    batches = warehouse.read_files(ARCHIVE, files).groupBy(month).agg(*bounds).collect()
+    return _Delivery(files, [list(map(str, batch)) for batch in sorted(row[1:] for row in batches)])
+
+
+def _in_batch(first_arrival: str, last_arrival: str, least_id: str, greatest_id: str, *days: str) -> Column:
+    arrivals = (instant(datetime.fromisoformat(arrival)) for arrival in (first_arrival, last_arrival))
+    # Spark cannot push a filter on `archived_at` into Parquet, since it has no time zone. The spans of ids
+    # and days select nothing more, but they let the scan skip the files of other batches.
+    return (
+        F.col("archived_at").between(*arrivals)
+        & F.col("snapshot_id").between(int(least_id), int(greatest_id))
+        & F.col("snapshot_date").between(*map(date.fromisoformat, days))
+    )
+
+
+def _deliveries(warehouse: Warehouse, table: Table, incremental_since: datetime) -> list[_Delivery]:
+    notes = [f"{_NOTES}/{name}" for name in table.folder.children(_NOTES) if name.endswith(".json")]
+    deliveries = [_Delivery(**json.loads(table.folder.read_text(note))) for note in notes]
+    known = {name: size for delivery in deliveries for name, size in delivery.files.items()}
+    present = warehouse.files(ARCHIVE)
+    if rewritten := [name for name, size in present.items() if known.get(name, size) != size]:
+        raise ValueError(f"{rewritten[0]} has changed since it was loaded; load into a new folder")
+    if new_files := {name: size for name, size in present.items() if name not in known}:
+        deliveries.append(_describe(warehouse, new_files, incremental_since))
+        table.folder.create_text(f"{_NOTES}/{len(deliveries):010d}.json", json.dumps(asdict(deliveries[-1])))
+    return deliveries
 
 
-def pending_batches(
-    snapshots: DataFrame, applied: Sequence[str], incremental_since: datetime
-) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each batch that arrived after the applied ones, in order of arrival.
+def pending_batches(warehouse: Warehouse, table: Table, incremental_since: datetime) -> Iterator[tuple[str, DataFrame]]:
+    """The name and rows of each batch that the table has not recorded. Files of finished deliveries are not opened.
 
-    All history before `incremental_since` is one batch, and each later calendar month another. A batch is
-    named after its last `archived_at`, so a month that was loaded before it ended is continued by the next
-    run. An empty archive gives one empty batch, from which an empty table can be made.
+    Within a delivery, all history before `incremental_since` is one batch, and each later calendar month another. An
+    empty archive gives one empty batch, from which an empty table can be made.
     """
-    arrival = F.col("archived_at")
-    pending = snapshots.where(arrival > instant(datetime.fromisoformat(applied[-1]))) if applied else snapshots
-    month = F.when(arrival >= instant(incremental_since), F.last_day(arrival))
-    spans = [F.struct(F.min(name), F.max(name)) for name in ("archived_at", "snapshot_id", "snapshot_date")]
-    batches = sorted(row[1:] for row in pending.groupBy(month).agg(*spans).collect())
-    if not applied and not batches:
-        yield datetime.min.isoformat(), snapshots.limit(0)
-    for (start, end), ids, days in batches:
-        # Spark cannot push a filter on `archived_at` into Parquet, since it has no time zone. The spans of ids
-        # and days select nothing more, but they let the scan skip the files of other batches.
-        in_files = F.col("snapshot_id").between(*ids) & F.col("snapshot_date").between(*days)
-        yield end.isoformat(), snapshots.where(in_files & arrival.between(instant(start), instant(end)))
+    applied = set(table.batches)
+    for number, delivery in enumerate(_deliveries(warehouse, table, incremental_since), 1):
+        for bounds in delivery.batches:
+            if (name := f"delivery {number} from {bounds[0]}") not in applied:
+                yield name, warehouse.read_files(ARCHIVE, delivery.files).where(_in_batch(*bounds))
+    if not table.exists:
+        yield "nothing yet", warehouse.read_files(ARCHIVE, [])

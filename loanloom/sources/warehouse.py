@@ -1,22 +1,53 @@
 """Read the warehouse tables from a folder that holds each as `<name>.parquet`, a file or a folder."""
 
-from functools import partial
+from collections.abc import Collection, Iterator
+from functools import partial, reduce
+from operator import or_
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loanloom.concurrency import concurrently
+from loanloom.sources import schemas
 from loanloom.sources.schemas import SCHEMAS
 from loanloom.storage.files import Folder
+from loanloom.storage.table import no_rows
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# For each type, a value that real data hardly ever has. The schema check has Spark read a missing column as this.
+_UNLIKELY = {
+    schemas.ID: "-9223372036854775807L",
+    schemas.INT: "-2147483647",
+    schemas.TEXT: "'\U0010ffff'",
+    schemas.BOOLEAN: "true",
+    schemas.DATE: "DATE '9999-12-30'",
+    schemas.INSTANT: "TIMESTAMP_NTZ '9999-12-30'",
+    schemas.MONEY: "-9999999999999999.98",
+    schemas.RATE: "-99999.9998",
+    schemas.RANGE: "named_struct('lower', TIMESTAMP_NTZ '9999-12-30', 'upper', TIMESTAMP_NTZ '9999-12-29')",
+}
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
 
 
+def _mismatches(table: str, found: DataFrame) -> list[str]:
+    stored, problems = dict(found.dtypes), []
+    for field in SCHEMAS[table]:
+        declared = field.dataType.simpleString()
+        if field.name not in stored:
+            problems.append(f"{table}.{field.name} is missing")
+        elif stored[field.name] != declared:
+            problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
+    return problems
+
+
 class Warehouse:
     """The source tables in one folder, always read with their declared schemas."""
 
@@ -28,6 +59,21 @@ class Warehouse:
         """The whole table."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
+    def files(self, table: str) -> dict[str, int]:
+        """The size of each of the table's files, by its name inside the warehouse. No file is opened."""
+        listed = self.spark.read.format("binaryFile").load(self._path(table)).select("path", "length").toLocalIterator()
+        root = self.folder.qualified_path(f"{table}.parquet")
+        return {f"{table}.parquet{path.removeprefix(root)}": size for path, size in listed}
+
+    def read_files(self, table: str, files: Collection[str]) -> DataFrame:
+        """The rows in some of the table's `files`."""
+        if not files:
+            return no_rows(self.spark, SCHEMAS[table])
+        reader = self.spark.read.schema(SCHEMAS[table])
+        if not self.folder.is_file(f"{table}.parquet"):
+            reader = reader.option("basePath", self._path(table))
+        return reader.parquet(*map(self.folder.path, files))
+
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files."""
         path = self._path(table)
@@ -54,19 +100,38 @@ class Warehouse:
 
     def _schema_problems(self, table: str, every_file: bool) -> list[str]:
         try:
-            stored = dict(self.spark.read.parquet(self._path(table), mergeSchema=every_file).dtypes)
+            problems = _mismatches(table, self.spark.read.parquet(self._path(table), mergeSchema=every_file))
         except Py4JJavaError as error:
             if "CANNOT_MERGE" not in str(error):
                 raise
             return [f"the files of {table} disagree on the type of a column"]
-        problems = []
-        for field in SCHEMAS[table]:
-            declared = field.dataType.simpleString()
-            if field.name not in stored:
-                problems.append(f"{table}.{field.name} is missing")
-            elif stored[field.name] != declared:
-                problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
-        return problems
+        if problems or not every_file or len(self.read(table).inputFiles()) < 2:
+            return problems
+        for path in self._suspect_files(table):
+            if problems := _mismatches(table, self.spark.read.option("basePath", self._path(table)).parquet(path)):
+                return [f"{problem} in {path}" for problem in problems]
+        return []
+
+    def _suspect_files(self, table: str) -> Iterator[str]:
+        """The files in which some column has nothing but its unlikely value, as a missing one would.
+
+        A merged schema has every column that any file has, so it cannot tell. Executors rule sound files out by the
+        statistics in their footers. Only times and flags, for which that is not possible, are read.
+        """
+        fields = [(field, _UNLIKELY[field.dataType]) for field in SCHEMAS[table]]
+        marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": value}) for field, value in fields]
+        rows = self.spark.read.schema(StructType(marked)).parquet(self._path(table))
+        by_footer, by_rows = [F.lit(False)], [F.lit(False)]
+        for field, value in fields:
+            is_unlikely = F.col(field.name).eqNullSafe(F.expr(value))
+            if field.dataType in (schemas.INSTANT, schemas.RANGE, schemas.BOOLEAN):
+                by_rows.append(F.bool_and(is_unlikely))
+            else:
+                by_footer.append(is_unlikely)
+        file = F.col("_metadata.file_path").alias("file")
+        read = rows.groupBy(file).agg(reduce(or_, by_rows).alias("is_suspect")).where("is_suspect").select("file")
+        suspects = rows.where(reduce(or_, by_footer)).select(file).union(read).distinct()
+        return (unquote(row.file) for row in suspects.toLocalIterator())
 
     def _path(self, table: str) -> str:
         return self.folder.path(f"{table}.parquet")

@@ -17,6 +17,10 @@ class Folder:
         """The full path of a name inside the folder."""
         return f"{self.root}/{name}"
 
+    def qualified_path(self, name: str) -> str:
+        """The path as Spark reports it: absolute, and with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path(name)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._file_system.exists(self._hadoop_path(name))

@@ -11,7 +11,8 @@ A table has one writer at a time.
 """
 
 import json
-from collections import deque
+import re
+import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -27,11 +28,11 @@ SHARD = "shard"
 SHARD_COUNT = 1024
 IDS_PER_BLOCK_BITS = 20
 
-# Readers may still be working on this many versions before the current one.
-RETAINED_VERSIONS = 4
+# A reader may still be working on files this long after a commit replaced them.
+RETENTION_SECONDS = 6 * 3600
 
-# Only recent batches are ever replayed, so a long-running stream need not make its commit files grow.
-REMEMBERED_BATCHES = 1000
+# What a change is recorded under: the name of a load's batch, or the ever-growing number of a stream's.
+Batch = str | int | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,6 +57,9 @@ class _Commit:
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
+    stream_batch: int | None = None
+    changed_partitions: list[str] = field(default_factory=list)
+    replaced_at: dict[str, float] = field(default_factory=dict)
 
 
 def _commit_file(version: int) -> str:
@@ -66,6 +70,15 @@ def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 
 
+def _writes_of(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
+
+
+def _with_keys_of(stored: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    new_keys = rows.select(*(F.col(key).alias(f"_new_{key}") for key in keys)).distinct()
+    return stored.join(new_keys, [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys], how)
+
+
 def _partition_names(values: Iterable) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}
 
@@ -93,7 +106,6 @@ class Table:
         self.rebalance = rebalance
         self._commit = self._latest_commit()
         self._own_writes: set[str] = set()
-        self._retained = deque([self._commit], maxlen=RETAINED_VERSIONS + 1)
 
     @property
     def exists(self) -> bool:
@@ -102,7 +114,7 @@ class Table:
 
     @property
     def batches(self) -> list[str]:
-        """Names of the batches applied most recently, oldest first."""
+        """Names of all batches that were applied, oldest first."""
         return list(self._commit.batches)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -118,47 +130,73 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.root)
         return reader.parquet(*map(self.folder.path, folders)).to(schema)
 
-    def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
+    def overwrite(self, rows: DataFrame, batch: Batch = None) -> None:
         """Replace the whole table."""
-        self._publish(rows, self._write(rows), batch)
+        written = self._write(rows)
+        self._publish(rows.schema, written, map(_partition_of, written) if self.partition_by else (), batch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: str | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, batch: Batch = None) -> None:
         """Replace the given partitions, emptying those without rows, and keep all others."""
         replaced, written = _partition_names(partitions), self._write(rows)
         if strays := set(map(_partition_of, written)) - replaced:
             raise ValueError(f"rows lie outside the partitions being replaced: {sorted(strays)}")
         kept = [folder for folder in self._commit.folders if _partition_of(folder) not in replaced]
-        self._publish(rows, kept + written, batch)
+        self._publish(rows.schema, kept + written, replaced, batch)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch = None, keys: Sequence[str] = ()
     ) -> list[str]:
         """Store `combine(stored rows + new rows)` and return the partitions that were rewritten.
 
-        Only partitions that get new rows are read. A named batch is recorded in the same commit as
-        its rows, and is skipped when it comes again.
+        Only partitions that get new rows are read. If `combine` works on each value of `keys` alone, only stored rows
+        with the new rows' keys go through it, and only partitions in which that changes a row are rewritten.
+
+        A batch is recorded in the same commit as its rows, and is skipped when it comes again. The latest batch of a
+        stream then returns the same partitions as before, so that whatever depends on them can catch up.
         """
-        if batch in self._commit.batches:
-            return []
-        if not self.partition_by:
-            self.overwrite(combine(self.read().unionByName(rows) if self.exists else rows), batch)
-            return []
+        if self._has_applied(batch):
+            return list(self._commit.changed_partitions) if batch == self._commit.stream_batch else []
         if not self.exists:
             self.overwrite(combine(rows), batch)
-            return sorted(map(_partition_of, self._commit.folders))
-        touched = self.partitions_of(rows)
-        self.replace_partitions(combine(self.read(touched).unionByName(rows)), touched, batch)
-        return touched
+        elif not self.partition_by:
+            self.overwrite(combine(self.read().unionByName(rows)), batch)
+        elif keys:
+            self._merge_by_key(rows, combine, batch, keys)
+        else:
+            touched = self.partitions_of(rows)
+            self.replace_partitions(combine(self.read(touched).unionByName(rows)), touched, batch)
+        return list(self._commit.changed_partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into."""
         return sorted(_partition_names(row[0] for row in rows.select(self.partition_by).distinct().collect()))
 
-    def unused_folders(self) -> list[str]:
-        """Paths of writes that the table no longer uses. What other runs left is never removed here."""
-        used = {folder.partition("/")[0] for folder in self._commit.folders}
-        writes = (name for name in self.folder.children() if name.startswith("write="))
-        return [self.folder.path(name) for name in writes if name not in used]
+    def expired_folders(self) -> list[str]:
+        """Paths of the writes that no reader can still need, for housekeeping to remove.
+
+        A table removes only the expired writes of its own run. This lists what other runs, also stopped ones, left.
+        """
+        needed = _writes_of(self._commit.folders) | set(self._recently_replaced())
+        writes = filter(None, (re.match(r"write=v(\d+)-.*", name) for name in self.folder.children()))
+        finished = (write[0] for write in writes if int(write[1]) <= self._commit.version)
+        return [self.folder.path(name) for name in finished if name not in needed]
+
+    def _has_applied(self, batch: Batch) -> bool:
+        if isinstance(batch, int) and self._commit.stream_batch is not None:
+            return batch <= self._commit.stream_batch
+        return batch is not None and str(batch) in self._commit.batches
+
+    def _merge_by_key(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch, keys: Sequence[str]
+    ) -> None:
+        affected = _with_keys_of(self.read(self.partitions_of(rows)), rows, keys, "left_semi")
+        combined = combine(affected.unionByName(rows))
+        if changed := self.partitions_of(combined.subtract(affected.select(*combined.columns))):
+            partition = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            unaffected = _with_keys_of(self.read(changed), rows, keys, "left_anti")
+            self.replace_partitions(combined.where(partition.isin(changed)).unionByName(unaffected), changed, batch)
+        elif batch is not None:
+            self._publish(combined.schema, self._commit.folders, (), batch)
 
     def _latest_commit(self) -> _Commit:
         names = [name for name in self.folder.children("_commits") if name.endswith(".json")]
@@ -176,16 +214,23 @@ class Table:
         ordered.write.partitionBy(self.partition_by).parquet(self.folder.path(name))
         return [f"{name}/{child}" for child in self.folder.children(name) if "=" in child]
 
-    def _publish(self, rows: DataFrame, folders: list[str], batch: str | None) -> None:
-        batches = self.batches if batch is None else [*self.batches, batch][-REMEMBERED_BATCHES:]
-        commit = _Commit(self._commit.version + 1, rows.schema.toNullable().jsonValue(), folders, batches)
+    def _recently_replaced(self) -> dict[str, float]:
+        return {name: at for name, at in self._commit.replaced_at.items() if time.time() - at < RETENTION_SECONDS}
+
+    def _publish(self, schema: StructType, folders: list[str], changed: Iterable[str], batch: Batch) -> None:
+        before = self._commit
+        replaced = dict.fromkeys(_writes_of(before.folders) - _writes_of(folders), time.time())
+        commit = _Commit(
+            version=before.version + 1,
+            schema=schema.toNullable().jsonValue(),
+            folders=folders,
+            batches=[*before.batches, batch] if isinstance(batch, str) else before.batches,
+            stream_batch=batch if isinstance(batch, int) else before.stream_batch,
+            changed_partitions=sorted(changed),
+            replaced_at=self._recently_replaced() | replaced,
+        )
         self.folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._commit = commit
-        self._retained.append(commit)
-        self._remove_own_stale_writes()
-
-    def _remove_own_stale_writes(self) -> None:
-        used = {folder.partition("/")[0] for commit in self._retained for folder in commit.folders}
-        for name in self._own_writes - used:
+        for name in self._own_writes - _writes_of(folders) - set(commit.replaced_at):
             self.folder.remove(name)
-        self._own_writes &= used
+            self._own_writes.remove(name)

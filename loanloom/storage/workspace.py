@@ -97,3 +97,8 @@ class Workspace:
             yield Workspace(self.spark, self.folder.path(name)).materialize
         finally:
             self.folder.remove(name)
+
+    def iterate(self, compute: Callable[[Materialize], DataFrame], name: str) -> DataFrame:
+        """Stage the result of an iterative operator under that name, and remove the passes that led to it."""
+        with self.scratch() as materialize:
+            return self.stage(compute(materialize), name)

@@ -11,6 +11,7 @@ import pytest
 from loanloom.operators.loading import lead_pictures
 from loanloom.plans.audits.jobs import application_validation
 from loanloom.plans.loads import jobs
+from loanloom.plans.reports.close import month_end_close
 from loanloom.policy import CLOCK
 from loanloom.sources.extract import EXTRACT_SCHEMA
 from loanloom.sources.warehouse import SchemaError, Warehouse
@@ -48,6 +49,33 @@ def test_receivables_take_in_the_rest_of_an_open_month_and_a_later_report_date(s
     assert values(refresh(spark, folder, work_dir=work_dir), "principal", by="snapshot_date") == [1010, 900]
 
 
+@pytest.mark.parametrize("job", [jobs.receivables_incremental_refresh, jobs.loan_status_upsert])
+def test_deliveries_in_any_order_equal_a_recomputation(spark, warehouse, work_dir, job):
+    march, february = {"archived_at": "2020-03-01"}, {"archived_at": "2020-02-01"}
+    before_its_application = snapshot(3, "2020-02-29", **march)
+    first_delivery = [snapshot(1, "2020-02-29", **march), before_its_application]
+    folder = warehouse(applications=[loan(1), loan(2)], loan_snapshots=first_delivery)
+    job(spark, folder, work_dir=work_dir)
+    append_rows(folder, "loan_snapshots", [snapshot(2, "2020-02-29", **march), snapshot(2, "2020-01-31", **february)])
+    append_rows(folder, "applications", [loan(3)])
+    assert assert_matches_sql(job(spark, folder, work_dir=work_dir), job.__name__, folder) >= 2
+
+    for file in Path(folder, "loan_snapshots.parquet").iterdir():
+        # Ruined on purpose: a run without new files must not open the old ones.
+        file.write_bytes(bytes(file.stat().st_size))
+    again = job(spark, folder, work_dir=work_dir)
+    assert sum(amount for (amount,) in rows(again, again.columns[-1])) == (3000 if "loan_id" in again.columns else 4000)
+
+
+def test_a_file_that_changed_after_it_was_loaded_is_refused(spark, warehouse, work_dir):
+    folder = warehouse(loan_snapshots=[snapshot(1, "2020-01-31")])
+    jobs.loan_status_upsert(spark, folder, work_dir=work_dir)
+    (file,) = Path(folder, "loan_snapshots.parquet").iterdir()
+    pq.write_table(pq.read_table(file)[:0], file)
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.loan_status_upsert(spark, folder, work_dir=work_dir)
+
+
 def test_reloading_a_month_replaces_only_that_month_and_its_quarantine(spark, warehouse, workspace, work_dir):
     repeated = snapshot(1, "2020-01-31", principal_balance=1)
     first_delivery = [
@@ -121,3 +149,36 @@ def test_validation_fails_if_any_file_has_a_wrong_type(spark, warehouse, work_di
     with pytest.raises(SchemaError, match="files of applications disagree"):
         application_validation(spark, folder, work_dir=work_dir)
     assert not Path(work_dir).exists()
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("applications", "loan_funded"),
+        ("applications", "effective_apr"),
+        ("applications", "applicant_transaction_datetime"),
+        ("duplicate_flags", "duplicate_application_flg"),
+        ("leads", "reject_reason"),
+        ("leads", "asserted"),
+    ],
+)
+def test_one_file_that_lacks_a_column_fails_the_check(spark, warehouse, table, column):
+    flag = {"application_number": 1, "duplicate_application_flg": True}
+    tables = {"applications": [loan()], "leads": [lead()], "duplicate_flags": [flag]}
+    folder = warehouse(**tables)
+    (file,) = Path(folder, f"{table}.parquet").iterdir()
+    append_rows(folder, table, tables[table])
+    Warehouse(spark, folder).check(table)
+    pq.write_table(pq.read_table(file).drop_columns(column), file.with_name("lacks one.parquet"))
+    with pytest.raises(SchemaError, match=f"{table}.{column} is missing in .*lacks one"):
+        Warehouse(spark, folder).check(table)
+
+
+@pytest.mark.parametrize(("job", "output"), [(application_validation, "work_dir"), (month_end_close, "output_dir")])
+def test_nothing_is_written_if_one_file_lacks_a_column(spark, warehouse, work_dir, job, output):
+    folder = warehouse(applications=[loan()])
+    (file,) = Path(folder, "applications.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("loan_funded"), file.with_name("zz.parquet"))
+    with pytest.raises(SchemaError, match="loan_funded is missing"):
+        job(spark, folder, **{output: work_dir})
+    assert not Path(work_dir).exists()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.storage.table import RETAINED_VERSIONS
+from loanloom.storage import table as tables
 from loanloom.storage.workspace import Workspace, shared_folder
 from tests.support.results import rows
 
@@ -67,14 +67,52 @@ def test_a_second_writer_is_refused(workspace, amounts):
         second.overwrite(amounts(("a", 2)))
 
 
-def test_a_run_removes_its_own_old_versions_but_not_those_of_other_runs(workspace, work_dir, amounts):
+def test_a_streams_batches_are_remembered_by_their_greatest_number(workspace, amounts):
+    def merge(key: str, batch: int) -> list[str]:
+        return workspace.table("sums", partition_by="key").merge(amounts((key, 1)), add_up, batch)
+
+    assert [merge(*batch) for batch in [("a", 0), ("b", 5000), ("a", 0), ("b", 5000)]] == [["a"], ["b"], [], ["b"]]
+    assert rows(workspace.table("sums").read()) == [("a", 1), ("b", 1)]
+
+
+def test_a_merge_by_key_rewrites_only_the_partitions_that_change(workspace, amounts):
+    def greatest(frame: DataFrame) -> DataFrame:
+        return frame.groupBy("key").agg(F.max("n").alias("n"))
+
+    table = workspace.table("maxima", partition_by="key")
+    table.overwrite(amounts(("a", 5), ("b", 5), (None, 5)))
+    assert table.merge(amounts(("a", 4), ("b", 6), (None, 5)), greatest, keys=["key"]) == ["b"]
+    table.merge(amounts((None, 7)), greatest, keys=["key"])
+    assert rows(table.read()) == [("a", 5), ("b", 6), (None, 7)]
+
+
+def test_replaced_files_expire_by_age_and_a_run_removes_only_its_own(workspace, work_dir, amounts, monkeypatch):
+    clock = SimpleNamespace(now=0, time=lambda: clock.now)
+    monkeypatch.setattr(tables, "time", clock)
     workspace.table("sums").overwrite(amounts(("a", 0)))
     (earlier_run,) = Path(work_dir, "sums").glob("write=*")
     table = workspace.table("sums")
-    for version in range(RETAINED_VERSIONS + 3):
+    table.overwrite(amounts(("a", 1)))
+    reader = table.read()
+    for version in range(6):
         table.overwrite(amounts(("a", version)))
-    assert len(list(Path(work_dir, "sums").glob("write=*"))) == RETAINED_VERSIONS + 2
-    assert str(earlier_run) in table.unused_folders()
+    assert rows(reader) == [("a", 1)] and table.expired_folders() == []
+
+    clock.now += tables.RETENTION_SECONDS
+    recent_reader = table.read()
+    table.overwrite(amounts(("a", 9)))
+    assert len(list(Path(work_dir, "sums").glob("write=*"))) == 3
+    assert rows(recent_reader) == [("a", 5)] and table.expired_folders() == [str(earlier_run)]
+
+
+def test_the_passes_of_an_iterative_operator_are_removed_once_its_result_is_staged(workspace, work_dir, amounts):
+    result = workspace.iterate(lambda materialize: materialize(add_up(materialize(amounts(("a", 1))))), "result")
+    assert rows(result) == [("a", 1)] and not list(Path(work_dir, "scratch").iterdir())
+
+
+def test_a_local_session_gets_a_temporary_folder_without_being_changed():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert Path(shared_folder(session)).is_dir() and session.conf == {}
 
 
 def _cluster_session(**settings: str) -> SimpleNamespace:
