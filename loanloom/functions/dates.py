@@ -48,6 +48,16 @@ def is_one_of(name: str, days: Sequence[date]) -> Column:
     return F.expr(f"`{name}` IN ({literals})") if days else F.lit(False)
 
 
+def is_month_end_in_scan(name: str) -> Column:
+    """The same test as `is_month_end`, but one by which a scan can skip the files of other days.
+
+    Only comparisons with plain dates reach Parquet, so the month ends of the likely years are spelled out.
+    """
+    first, last = date(2010, 1, 1), date(2039, 12, 31)
+    is_unlisted = (F.col(name) < first) | (F.col(name) > last)
+    return is_month_end(name) & (is_one_of(name, month_ends_between(first, last)) | is_unlisted)
+
+
 def instant(moment: datetime) -> Column:
     """A wall-clock literal; `F.lit` would tie it to a time zone, which the tables do not have."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.functions import labels, status
-from loanloom.functions.dates import is_month_end
+from loanloom.functions.dates import is_month_end_in_scan
 from loanloom.functions.numbers import flag, positive_ratio
 from loanloom.operators import leads, retention, snapshots
 from loanloom.operators.joins import salted_join
@@ -108,7 +108,7 @@ def charge_off_warnings(archive: DataFrame, applications: DataFrame) -> DataFram
         .groupBy(F.col("loan_num").alias("loan_id"))
         .agg(F.min("loan_charge_off_date").alias("charge_off_date"), first_application.alias("funding"))
     )
-    month_ends = archive.where(labels.in_book(policy.MAIN_BOOK) & is_month_end("snapshot_date"))
+    month_ends = archive.where(labels.in_book(policy.MAIN_BOOK) & is_month_end_in_scan("snapshot_date"))
     earlier = snapshots.timeline().rowsBetween(Window.unboundedPreceding, -1)
     days_late, days_left = F.col("days_past_due"), F.datediff("charge_off_date", "snapshot_date")
     age = F.datediff("snapshot_date", "funding.loan_funded_date")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom import policy
-from loanloom.functions.dates import is_month_end, is_one_of, month_ends_between
+from loanloom.functions.dates import is_month_end_in_scan, is_one_of, month_ends_between
 
 
 def on_calendar_days(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def on_calendar_days(rows: DataFrame, day: str, calendar: DataFrame) -> DataFram
 def on_month_ends(rows: DataFrame, day: str, calendar: DataFrame, report_date: date | None = None) -> DataFrame:
     """The rows whose `day` is a listed month end, from the start of history through any report date."""
     if report_date is None:
-        wanted = is_month_end(day) & (F.col(day) >= policy.FIRST_MONTH_END)
+        wanted = is_month_end_in_scan(day) & (F.col(day) >= policy.FIRST_MONTH_END)
     else:
         # Unlike a test on `last_day`, a list of dates reaches the scan and skips the files of other days.
         wanted = is_one_of(day, month_ends_between(policy.FIRST_MONTH_END, report_date))

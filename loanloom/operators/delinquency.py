@@ -10,7 +10,7 @@ from loanloom.functions import labels, status
 from loanloom.functions.numbers import MONEY_TOTAL, money_total, ratio
 from loanloom.operators.business_calendar import on_month_ends
 from loanloom.operators.joins import salted_join
-from loanloom.operators.snapshots import LOAN, corrected, corrected_timelines, run_number, thinned, timeline
+from loanloom.operators.snapshots import LOAN, corrected, run_number, timeline
 
 EARLY_HORIZON_DAYS = (90, 180, 360)
 EARLY_THRESHOLD_DAYS = (30, 60)
@@ -29,7 +29,7 @@ def month_end_aging(snapshots: DataFrame, calendar: DataFrame, report_date: date
 
 def spells(snapshots: DataFrame) -> DataFrame:
     """Every unbroken run of a loan's past-due snapshots, with its peak and the day it was cured."""
-    days = corrected_timelines(snapshots, ["days_past_due", "principal_balance"])
+    days = corrected(snapshots, ["days_past_due", "principal_balance"])
     marked = days.where(F.isnotnull("days_past_due")).withColumns(
         {
             "was_current": F.lag("days_past_due", default=0).over(timeline()) <= 0,
@@ -109,7 +109,7 @@ def early_delinquency(applications: DataFrame, snapshots: DataFrame, report_date
 def _account_days(charge_offs: DataFrame, snapshots: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row for each day on which a charged-off loan had a balance, a payment or its charge-off."""
     known = snapshots.where(labels.in_book(policy.MAIN_BOOK) & F.isnotnull("principal_balance"))
-    balances = thinned(known, ["principal_balance"]).withColumnRenamed("snapshot_date", "day")
+    balances = known.select("loan_id", F.col("snapshot_date").alias("day"), "snapshot_id", "principal_balance")
     payments = (
         transactions.where((F.col("transaction_type") == policy.PAYMENT) & F.isnotnull("transaction_date"))
         .groupBy("loan_id", F.col("transaction_date").alias("day"))
@@ -119,13 +119,14 @@ def _account_days(charge_offs: DataFrame, snapshots: DataFrame, transactions: Da
     return (
         balances.unionByName(payments, allowMissingColumns=True)
         .unionByName(marks.withColumn("is_charge_off", F.lit(True)), allowMissingColumns=True)
-        .join(marks.select("loan_id"), "loan_id", "left_semi")
         .groupBy("loan_id", "day")
         .agg(
             F.max_by("principal_balance", "snapshot_id").alias("balance"),
             F.sum("paid").alias("paid"),
             F.bool_or("is_charge_off").alias("is_charge_off"),
         )
+        # Unlike a semi-join, an inner one stays above the aggregate, which has by then reduced any crowded loan.
+        .join(marks.select("loan_id").distinct(), "loan_id")
     )
 
 

@@ -43,6 +43,9 @@ MASTER_COLUMNS = (
     "lead_created_month",
 )
 
+# A lead's application records are joined in up to this many parts, so that no task gets all of a crowded lead's.
+APPLICATION_PARTS = 1024
+
 
 def is_purchased() -> Column:
     """Whether the decision on this version of the lead was to buy it."""
@@ -83,35 +86,51 @@ def eligible_leads(leads: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def _states(records: DataFrame) -> DataFrame:
-    parsed = records.where(is_record("parsed"))
-    return collapse(parsed.select("lead_id", F.col("state_code").alias("state")), "parsed_records")
+def _is_current_application(clock: datetime) -> Column:
+    return is_record("application") & ranges.is_current(clock)
+
+
+def _application_part() -> Column:
+    return F.pmod(F.hash("application_number"), APPLICATION_PARTS)
 
 
-def _scorings_and_redirects(records: DataFrame) -> DataFrame:
-    is_scoring = is_record("underwriting")
+def _facts(records: DataFrame, clock: datetime) -> DataFrame:
+    """One row per lead, from one scan: its distinct states and activities with their counts, and its other records.
+
+    Equal records are counted before the shuffle, so a lead's lists are as short as states and flags are few.
+    """
+    is_parsed, is_activity, count = is_record("parsed"), is_record("activity"), F.col("count")
+    is_fact = is_parsed | is_activity | is_record("underwriting") | (is_record("url") & is_redirect())
+    clicks = F.greatest("count_clicked_marketing_url", "count_clicked_redirect_url")
+    activity = F.struct("website_landed", "offer_accepted", count.alias("activity_records"))
     return (
-        records.where(is_scoring | (is_record("url") & is_redirect()))
+        records.where(is_fact | _is_current_application(clock))
+        .groupBy(
+            "lead_id",
+            "record_type",
+            F.when(is_parsed, F.col("state_code")).alias("state"),
+            F.when(is_activity, flag(clicks > 0)).alias("website_landed"),
+            F.when(is_activity, F.col("offer_accepted")).alias("offer_accepted"),
+            F.when(is_record("application"), _application_part()).alias("part"),
+        )
+        .count()
         .groupBy("lead_id")
         .agg(
-            F.sum(F.when(is_scoring, 1)).alias("underwriting_records"),
-            F.max(flag(~is_scoring)).alias("redirected"),
+            F.collect_list(F.when(is_parsed, F.struct("state", count.alias("parsed_records")))).alias("states"),
+            F.collect_list(F.when(is_activity, activity)).alias("activities"),
+            F.collect_list("part").alias("application_parts"),
+            F.sum(F.when(is_record("underwriting"), count)).alias("underwriting_records"),
+            F.max(flag(is_record("url"))).alias("redirected"),
         )
     )
 
 
-def _activity(records: DataFrame) -> DataFrame:
-    clicks = F.greatest("count_clicked_marketing_url", "count_clicked_redirect_url")
-    activity = records.where(is_record("activity")).withColumn("website_landed", flag(clicks > 0))
-    return collapse(activity.select("lead_id", "website_landed", "offer_accepted"), "activity_records")
-
-
 def _applications(records: DataFrame, applications: DataFrame, clock: datetime) -> DataFrame:
-    current = records.where(is_record("application") & ranges.is_current(clock))
+    current = records.where(_is_current_application(clock))
     links = current.select("lead_id", "application_number", flag(F.isnotnull("campaign")).alias("dm_offer"))
     main_book = applications.where(labels.in_book(policy.MAIN_BOOK))
     outcomes = main_book.select("application_number", *LOAN_OUTCOME_COLUMNS)
-    distinct_links = collapse(links, "application_records")
+    distinct_links = collapse(links, "application_records").withColumn("part", _application_part())
     return salted_join(distinct_links, outcomes, ["application_number"], "left", spread_by=["lead_id"])
 
 
@@ -121,16 +140,16 @@ def lead_master(leads: DataFrame, records: DataFrame, applications: DataFrame, c
     A lead counts once for every combination of its parsed, underwriting, application and activity
     records; `copies` holds that number. Calls of its links never multiply it.
     """
-    facts = (
-        _states(records)
-        .join(_scorings_and_redirects(records), "lead_id", "left")
-        .join(_activity(records), "lead_id", "left")
-        .join(_applications(records, applications, clock), "lead_id", "left")
-        .fillna(0, ["redirected", "website_landed", "dm_offer"])
+    master = (
+        salted_join(eligible_leads(leads, clock), _facts(records, clock), ["lead_id"], "inner")
+        .select("*", F.inline("states"))
+        .select("*", F.inline_outer("activities"))
+        .withColumn("part", F.explode_outer("application_parts"))
+        .join(_applications(records, applications, clock), ["lead_id", "part"], "left")
+        .fillna(0, ["website_landed", "dm_offer"])
     )
     counts = ("parsed_records", "underwriting_records", "activity_records", "application_records")
-    master = salted_join(eligible_leads(leads, clock), multiply_copies(facts, *counts), ["lead_id"], "inner")
-    return master.select(*MASTER_COLUMNS, COPIES)
+    return multiply_copies(master, *counts).select(*MASTER_COLUMNS, COPIES)
 
 
 def lead_funnel(master: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.functions import status
-from loanloom.functions.dates import is_month_end, month_end_after
+from loanloom.functions.dates import is_month_end_in_scan, month_end_after
 from loanloom.functions.numbers import array_total, money_total, ratio, total
 from loanloom.operators.snapshots import corrected, timeline
 
@@ -35,7 +35,7 @@ def _state_name(name: str) -> Column:
 
 def month_end_moves(snapshots: DataFrame, report_date: date) -> DataFrame:
     """Open loans per book and month end, by state and by their state a month later, null if unknown."""
-    month_ends = snapshots.where(is_month_end("snapshot_date") & (F.col("snapshot_date") <= report_date))
+    month_ends = snapshots.where(is_month_end_in_scan("snapshot_date") & (F.col("snapshot_date") <= report_date))
     states = corrected(month_ends.withColumn("from_state", _state()), ["from_state", "principal_balance"])
     is_followed = F.lead("snapshot_date").over(timeline()) == month_end_after("snapshot_date", 1)
     return (

@@ -18,11 +18,6 @@ LOAN = ("loan_id", "book")
 STATUS_COLUMNS = ("loan_status_id", "loan_sub_status_id", "days_past_due", "principal_balance")
 CARRY_FORWARD_DAYS = 30
 
-# A loan is crowded if it has far more rows than decades of daily snapshots would give it.
-CROWDED_ROWS = 20_000
-PROBE_FRACTION = 0.001
-MAX_CROWDED_LOANS = 1000
-
 
 def timeline() -> WindowSpec:
     """A loan's daily snapshots in date order."""
@@ -36,34 +31,9 @@ def corrected(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     return snapshots.groupBy(*LOAN, "snapshot_date").agg(*last)
 
 
-def is_crowded(snapshots: DataFrame) -> Column:
-    """A test for the loans that a probe finds crowded, or for all loans if there are too many to list."""
-    probe = snapshots.select("loan_id").sample(PROBE_FRACTION, seed=0).groupBy("loan_id").count()
-    crowded = probe.where(F.col("count") >= CROWDED_ROWS * PROBE_FRACTION).take(MAX_CROWDED_LOANS + 1)
-    if len(crowded) > MAX_CROWDED_LOANS:
-        return F.lit(True)
-    return F.col("loan_id").isin([row.loan_id for row in crowded])
-
-
-def thinned(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The snapshots made safe to shuffle by loan: crowded loans are `corrected`, all others left as they are.
-
-    Correcting every loan first would shuffle the whole archive twice, by day and then by loan. What is left to
-    correct is dropped after the one shuffle instead, so the probe never affects a result.
-    """
-    crowded = is_crowded(snapshots)
-    reduced = corrected(snapshots.where(crowded), ["snapshot_id", *columns])
-    return reduced.unionByName(snapshots.where(~crowded).select(*reduced.columns))
-
-
 def corrected_timelines(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of `corrected`, each with the loan's `next_date`, already arranged for `timeline` windows."""
-    as_archived = Window.partitionBy(*LOAN).orderBy("snapshot_date", "snapshot_id")
-    return (
-        thinned(snapshots, columns)
-        .withColumn("next_date", F.lead("snapshot_date").over(as_archived))
-        .where(~F.col("next_date").eqNullSafe(F.col("snapshot_date")))
-    )
+    return corrected(snapshots, columns).withColumn("next_date", F.lead("snapshot_date").over(timeline()))
 
 
 def latest(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:

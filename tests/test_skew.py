@@ -1,5 +1,6 @@
 """The operators that keep hot keys out of single tasks give exact results, and do spread the work."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate
 from random import Random
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators import copies, overlaps, snapshots
+from loanloom.operators import copies, leads, overlaps, snapshots
 from loanloom.operators.joins import salted_join
 from loanloom.operators.running import with_running
 from loanloom.plans.audits.jobs import version_overlap_audit
 from loanloom.plans.marketing.jobs import lead_funnel
 from loanloom.policy import CLOCK
+from loanloom.sources.warehouse import Warehouse
 from tests.support.results import assert_matches_sql, rows
 from tests.support.tables import ALWAYS, lead, record
 
@@ -92,9 +94,18 @@ def test_records_with_many_versions_are_counted_like_all_pairs(spark, warehouse)
     assert assert_matches_sql(version_overlap_audit(spark, folder), "version_overlap_audit", folder) == 4
 
 
-@pytest.mark.parametrize("listed_at_most", [snapshots.MAX_CROWDED_LOANS, 0])
-def test_a_crowded_loan_is_thinned_before_its_timeline_is_ordered(cluster_like, monkeypatch, listed_at_most):
-    monkeypatch.setattr(snapshots, "MAX_CROWDED_LOANS", listed_at_most)
+def test_a_lead_with_half_of_all_applications_is_spread_over_the_tasks(cluster_like, warehouse):
+    current = {"effective": ALWAYS, "asserted": ALWAYS}
+    records = [record(n % 2 * n, "application", application_number=n, **current) for n in range(4000)]
+    records += [record(n, "parsed") for n in range(4000)]
+    read = Warehouse(cluster_like, warehouse(leads=list(map(lead, range(4000))), lead_records=records)).read
+    master = leads.lead_master(read("leads"), read("lead_records"), read("applications"), CLOCK)
+    placed = rows(master.withColumn("task", F.spark_partition_id()), "task", "application_number")
+    assert len(placed) == 4000 + 1999
+    assert max(Counter(task for task, number in placed if number is not None).values()) < 0.15 * 4000
+
+
+def test_a_crowded_loan_has_one_row_a_day_before_its_timeline_is_ordered(cluster_like):
     archive = cluster_like.range(300_000).selectExpr(
         "id div 2 AS snapshot_id",
         "'main' AS book",
@@ -102,8 +113,10 @@ def test_a_crowded_loan_is_thinned_before_its_timeline_is_ordered(cluster_like,
         "date_add(DATE '2020-01-01', int(snapshot_id % 31)) AS snapshot_date",
         "nullif(snapshot_id % 7, 0) AS days_past_due",
     )
-    expected = snapshots.corrected(archive, ["days_past_due"])
-    expected = expected.withColumn("next_date", F.lead("snapshot_date").over(snapshots.timeline()))
-    assert rows(snapshots.corrected_timelines(archive, ["days_past_due"]), *expected.columns) == rows(expected)
-    thinned = archive.where(snapshots.is_crowded(archive)).select("loan_id").distinct()
-    assert rows(thinned) == [(number,) for number in range(1 if listed_at_most else 500)]
+    last_ids = {(0 if n % 3 == 0 else n % 500, n % 31): n for n in range(150_000)}
+    timelines = snapshots.corrected_timelines(archive, ["days_past_due"])
+    found = rows(timelines.withColumn("task", F.spark_partition_id()))
+    expected = [(*loan_day, last_ids[loan_day] % 7 or None) for loan_day in sorted(last_ids)]
+    assert [(row[0], row[2].day - 1, row[3]) for row in found] == expected
+    assert all(row[4] == (row[2] + timedelta(1) if row[2].day < 31 else None) for row in found)
+    assert max(Counter(row[-1] for row in found).values()) < 0.15 * len(found)
