@@ -17,10 +17,14 @@ from loanloom.operators.copies import COPIES, count_copies, weighted
 COHORT_LABELS = ("cust_type", "product", "loan_type", "state_adj", "source")
 
 
-def without_duplicates(applications: DataFrame, duplicate_flags: DataFrame) -> DataFrame:
-    """Apply the duplicate check: an application counts once per clearing verdict, or once if unchecked."""
+def duplicate_exceptions(duplicate_flags: DataFrame) -> DataFrame:
+    """The few checked applications that do not count exactly once, with their number of clearing verdicts."""
     cleared = F.count_if(~F.col("duplicate_application_flg")).alias(COPIES)
-    exceptions = duplicate_flags.groupBy("application_number").agg(cleared).where(F.col(COPIES) != 1)
+    return duplicate_flags.groupBy("application_number").agg(cleared).where(F.col(COPIES) != 1)
+
+
+def apply_exceptions(applications: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The applications that count, with their `copies`, given the `duplicate_exceptions`."""
     return (
         applications.join(exceptions, "application_number", "left")
         .withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
@@ -28,6 +32,11 @@ def without_duplicates(applications: DataFrame, duplicate_flags: DataFrame) -> D
     )
 
 
+def without_duplicates(applications: DataFrame, duplicate_flags: DataFrame) -> DataFrame:
+    """Apply the duplicate check: an application counts once per clearing verdict, or once if unchecked."""
+    return apply_exceptions(applications, duplicate_exceptions(duplicate_flags))
+
+
 def eligible_applications(
     applications: DataFrame, duplicate_flags: DataFrame, book: str, report_date: date
 ) -> DataFrame:

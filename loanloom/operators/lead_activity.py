@@ -24,36 +24,37 @@ _MATCH_SPAN_BITS = 26
 _VISIT_SPAN_BITS = 30
 
 
-def _each_month_of(earlier: Column, later: Column) -> Column:
-    return F.explode(F.array_distinct(F.array(F.last_day(earlier), F.last_day(later))))
+def _each_day_of(earlier: Column, later: Column) -> Column:
+    first, last = earlier.cast("date"), later.cast("date")
+    return F.explode(F.transform(F.sequence(F.lit(0), F.datediff(last, first)), lambda days: F.date_add(first, days)))
 
 
 def volume_slots(leads: DataFrame) -> DataFrame:
-    """Each lead row's six-hour slot, filed under every month in which a window over that slot starts."""
+    """Each lead row's six-hour slot, filed under every day on which a window over that slot starts."""
     slot = F.window("lead_created_at", VOLUME_SLIDE)
     first_window = F.col("slot.end") - F.expr(f"INTERVAL {VOLUME_WINDOW}")
     return leads.withColumn("slot", slot).select(
         "lead_id",
         F.col("slot.start").alias("slot_start"),
         "lead_provider",
-        _each_month_of(first_window, F.col("slot.start")).alias("window_month"),
+        _each_day_of(first_window, F.col("slot.start")).alias("window_day"),
         is_purchased().alias("is_purchased"),
     )
 
 
 def distinct_slots(slots: DataFrame) -> DataFrame:
-    """One row per lead, slot, provider and month. Can be applied to its own result."""
-    leads = slots.groupBy("lead_id", "slot_start", "lead_provider", "window_month")
+    """One row per lead, slot, provider and day. Can be applied to its own result."""
+    leads = slots.groupBy("lead_id", "slot_start", "lead_provider", "window_day")
     return leads.agg(F.bool_or("is_purchased").alias("is_purchased"))
 
 
 def sliding_volume(slots: DataFrame) -> DataFrame:
-    """Distinct leads and purchases per provider, for each sliding day that starts in the slots' months."""
-    keys = ("window_month", "window_start", "window_end", "lead_provider")
+    """Distinct leads and purchases per provider, for each sliding day that starts on the slots' days."""
+    keys = ("window_day", "window_start", "window_end", "lead_provider")
     return (
         slots.withColumn("window", F.window("slot_start", VOLUME_WINDOW, VOLUME_SLIDE))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .where(F.last_day("window_start") == F.col("window_month"))
+        .where(F.col("window_start").cast("date") == F.col("window_day"))
         .groupBy(*keys, "lead_id")
         .agg(F.bool_or("is_purchased").alias("is_purchased"))
         .groupBy(*keys)
@@ -65,16 +66,16 @@ def sliding_volume(slots: DataFrame) -> DataFrame:
 def purchases_and_applications(leads: DataFrame, records: DataFrame) -> DataFrame:
     """Both sides of the match as one list of events. A purchase is an event without an application number.
 
-    An application is filed under every month whose purchases it can follow, so each month is matched alone.
+    An application is filed under every day whose purchases it can follow, so each day is matched alone.
     """
+    created_at, applied_at = F.col("lead_created_at"), F.col("recorded_at")
     purchases = leads.where(is_purchased()).select(
-        "lead_id", F.col("lead_created_at").alias("happened_at"), F.last_day("lead_created_at").alias("purchase_month")
+        "lead_id", created_at.alias("happened_at"), created_at.cast("date").alias("purchase_day")
     )
-    applied_at = F.col("recorded_at")
     applications = records.where(is_record("application") & F.isnotnull("application_number")).select(
         "lead_id",
         applied_at.alias("happened_at"),
-        _each_month_of(applied_at - F.lit(MATCH_WINDOW), applied_at).alias("purchase_month"),
+        _each_day_of(applied_at - F.lit(MATCH_WINDOW), applied_at).alias("purchase_day"),
         "application_number",
     )
     return purchases.unionByName(applications, allowMissingColumns=True).where(F.isnotnull("happened_at"))
@@ -94,7 +95,7 @@ def match_applications(events: DataFrame) -> DataFrame:
             "application": F.when(~is_purchase, F.struct("happened_at", "application_number")),
         }
     ).withColumn(BLOCK, F.shiftright("time_ago", _MATCH_SPAN_BITS))
-    swept = with_running(backwards, ["lead_id", "purchase_month"], ["time_ago", "is_purchase"], "application", F.min)
+    swept = with_running(backwards, ["lead_id", "purchase_day"], ["time_ago", "is_purchase"], "application", F.min)
     following = F.col("running_application")
     wait = epoch_micros(following["happened_at"]) + F.col("time_ago")
     purchases = swept.where("is_purchase").withColumn("wait", wait)
@@ -105,7 +106,7 @@ def match_applications(events: DataFrame) -> DataFrame:
         F.when(is_in_time, following["application_number"]).alias("application_number"),
         F.when(is_in_time, following["happened_at"]).alias("applied_at"),
         F.when(is_in_time, whole_quotient("wait", 1_000_000)).alias("seconds_to_apply"),
-        "purchase_month",
+        "purchase_day",
     )
 
 
@@ -116,7 +117,7 @@ def link_calls(records: DataFrame) -> DataFrame:
         "recorded_at",
         "url_type",
         F.unhex(F.sha2("url", 256)).alias("url_digest"),
-        F.last_day("recorded_at").alias("call_month"),
+        F.col("recorded_at").cast("date").alias("call_day"),
     )
 
 

@@ -1,6 +1,6 @@
 """Live views of leads and their records.
 
-The events behind them are stored by month, not by lead. A batch then rewrites only recent months, even for a
+The events behind them are stored by day, not by lead. A batch then rewrites only the days that it changes, even for a
 lead whose links have been called without pause for years.
 """
 
@@ -20,13 +20,14 @@ def stream_lead_volume(
     """Keep `lead_volume`: each provider's leads and purchase rate over a sliding day, where floods show early."""
     workspace = Workspace(spark, work_dir)
     state = SummarizedState(
-        detail=workspace.table("lead_volume_slots", partition_by="window_month"),
+        detail=workspace.table("lead_volume_slots", partition_by="window_day"),
+        keys=("lead_id",),
         absorb=lead_activity.distinct_slots,
         summary=workspace.table("lead_volume"),
         summarize=lead_activity.sliding_volume,
     )
     slots = lead_activity.volume_slots(Warehouse(spark, source_dir).stream("leads"))
-    return keep_up_to_date(state.summary, slots, state.update, poll_seconds).drop("window_month")
+    return keep_up_to_date(state.summary, slots, state.update, poll_seconds).drop("window_day")
 
 
 def stream_lead_application_match(
@@ -35,13 +36,14 @@ def stream_lead_application_match(
     """Keep `lead_matches`: each purchased lead with the application that followed within a week, if any."""
     stream, workspace = Warehouse(spark, source_dir).stream, Workspace(spark, work_dir)
     state = SummarizedState(
-        detail=workspace.table("lead_match_events", partition_by="purchase_month"),
+        detail=workspace.table("lead_match_events", partition_by="purchase_day"),
+        keys=("lead_id", "happened_at"),
         absorb=lambda events: events.distinct(),
-        summary=workspace.table("lead_matches", partition_by="purchase_month"),
+        summary=workspace.table("lead_matches", partition_by="purchase_day"),
         summarize=lead_activity.match_applications,
     )
     events = lead_activity.purchases_and_applications(stream("leads"), stream("lead_records"))
-    return keep_up_to_date(state.summary, events, state.update, poll_seconds).drop("purchase_month")
+    return keep_up_to_date(state.summary, events, state.update, poll_seconds).drop("purchase_day")
 
 
 def _first_sightings(calls: DataFrame) -> DataFrame:
@@ -62,13 +64,14 @@ def stream_lead_visits(
     stored visits, and a replayed batch finds the same ones again.
     """
     workspace = Workspace(spark, work_dir)
-    seen = workspace.table("link_calls", partition_by="call_month")
+    seen = workspace.table("link_calls", partition_by="call_day")
     visits = workspace.table("lead_visits", partition_by=SHARD)
 
     def apply_batch(calls: DataFrame, batch_id: int) -> None:
-        months = seen.merge(calls.withColumn("first_batch", F.lit(batch_id).cast("long")), _first_sightings)
-        spans = lead_activity.call_spans(seen.read(months).where(F.col("first_batch") == batch_id))
-        visits.merge(_sharded(spans), lambda pieces: _sharded(lead_activity.join_visits(pieces)), str(batch_id))
+        numbered = calls.withColumn("first_batch", F.lit(batch_id).cast("long"))
+        days = seen.merge(numbered, _first_sightings, batch_id, ("lead_id", "recorded_at"))
+        spans = lead_activity.call_spans(seen.read(days).where(F.col("first_batch") == batch_id))
+        visits.merge(_sharded(spans), lambda parts: _sharded(lead_activity.join_visits(parts)), batch_id, ["lead_id"])
 
     calls = lead_activity.link_calls(Warehouse(spark, source_dir).stream("lead_records"))
     return keep_up_to_date(visits, calls, apply_batch, poll_seconds).drop(SHARD)

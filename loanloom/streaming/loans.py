@@ -1,14 +1,16 @@
 """Live views of applications, status snapshots and draws."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom import policy
 from loanloom.functions import labels, ranges, status
-from loanloom.functions.dates import is_month_end
+from loanloom.functions.dates import is_month_end_in_scan
 from loanloom.functions.numbers import money_total, total
 from loanloom.operators import draws, snapshots
-from loanloom.operators.applications import without_duplicates
+from loanloom.operators.applications import apply_exceptions, duplicate_exceptions
 from loanloom.operators.copies import count_copies, weighted
 from loanloom.operators.joins import salted_join
 from loanloom.sources.warehouse import Warehouse
@@ -28,11 +30,11 @@ DRAW_VERSION_ORDER = (
 )
 
 
-def _cohort_totals(applications: DataFrame, duplicate_flags: DataFrame) -> DataFrame:
+def _cohort_totals(applications: DataFrame, exceptions: DataFrame) -> DataFrame:
     is_funded = labels.is_funded()
     funded_amount = F.when(is_funded, weighted("loan_actual_amount"))
     return (
-        without_duplicates(applications.where(F.isnotnull("applicant_transaction_datetime")), duplicate_flags)
+        apply_exceptions(applications.where(F.isnotnull("applicant_transaction_datetime")), exceptions)
         .groupBy(
             "book",
             F.last_day("applicant_transaction_datetime").alias("app_month"),
@@ -58,12 +60,19 @@ def stream_origination_cohorts(
     """Keep `origination_cohorts`, application and funding totals by cohort, up to date.
 
     Each batch's totals are added to the stored ones. The same commit records the batch, so it is added only once.
+    The duplicate verdicts are reduced to their exceptions once, and again only when their files change.
     """
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
-    table = workspace.table("origination_cohorts")
+    table, exceptions = workspace.table("origination_cohorts"), workspace.table("duplicate_exceptions")
+
+    @lru_cache(maxsize=1)
+    def staged_exceptions(_flag_files: frozenset) -> DataFrame:
+        exceptions.overwrite(duplicate_exceptions(warehouse.read("duplicate_flags")))
+        return exceptions.read()
 
     def apply_batch(applications: DataFrame, batch_id: int) -> None:
-        table.merge(_cohort_totals(applications, warehouse.read("duplicate_flags")), _add_up_cohorts, str(batch_id))
+        current = staged_exceptions(frozenset(warehouse.files("duplicate_flags").items()))
+        table.merge(_cohort_totals(applications, current), _add_up_cohorts, batch_id)
 
     return keep_up_to_date(table, warehouse.stream("applications"), apply_batch, poll_seconds)
 
@@ -90,11 +99,12 @@ def stream_month_end_aging(
     month_ends = (
         Warehouse(spark, source_dir)
         .stream("loan_snapshots")
-        .where(is_month_end("snapshot_date"))
+        .where(is_month_end_in_scan("snapshot_date"))
         .select(*snapshots.LOAN, "snapshot_date", "snapshot_id", bucket, "principal_balance")
     )
     state = SummarizedState(
         detail=workspace.table("month_end_loans", partition_by="snapshot_date"),
+        keys=(*snapshots.LOAN, "snapshot_date"),
         absorb=_last_corrections,
         summary=workspace.table("month_end_aging"),
         summarize=_bucket_totals,
@@ -132,8 +142,11 @@ def stream_delinquency_alerts(
         .where(F.col("days_past_due") >= F.col("threshold_days"))
     )
     table = workspace.table("delinquency_alerts", partition_by=SHARD)
-    alerts = keep_up_to_date(table, candidates, lambda rows, _: table.merge(rows, _earliest_alerts), poll_seconds)
-    return alerts.drop("snapshot_id", SHARD)
+
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        table.merge(rows, _earliest_alerts, batch_id, snapshots.LOAN)
+
+    return keep_up_to_date(table, candidates, apply_batch, poll_seconds).drop("snapshot_id", SHARD)
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
@@ -141,11 +154,21 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("draw_id").agg(newest.alias("newest")).select("draw_id", "newest.*", shard_of("draw_id"))
 
 
+def in_spans_of(rows: DataFrame, name: str) -> Column:
+    """A filter that reaches a scan and passes at least the ids that the rows have in that column.
+
+    Ids are grouped by their distance from the newest, in steps of a quarter. That makes at most 200 spans: narrow ones
+    for recent ids, while one old id adds only itself.
+    """
+    distance = rows.agg(F.max(name)).scalar().cast("double") - F.col(name).cast("double")
+    steps = rows.where(F.isnotnull(name)).withColumn("step", F.floor(F.log(1.25, distance + 1)))
+    spans = steps.groupBy("step").agg(F.min(name), F.max(name)).collect()
+    return F.expr(" OR ".join(f"`{name}` >= {low} AND `{name}` <= {high}" for _, low, high in spans) or "false")
+
+
 def _mark_later_draws(versions: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Look each version's transaction up on arrival, reading only the span of ids that the batch names."""
-    posting = F.col("loan_transaction_id")
-    low, high = versions.agg(F.min(posting), F.max(posting)).first()
-    postings = draws.later_postings(transactions).where(posting.between(low, high))
+    """Look each version's transaction up on arrival, reading only the spans of ids that the batch names."""
+    postings = draws.later_postings(transactions).where(in_spans_of(versions, "loan_transaction_id"))
     marks = postings.withColumn("is_later_draw", F.lit(True))
     return salted_join(versions, marks, ["loan_transaction_id"], "left", spread_by=["draw_id", "asserted_from"])
 
@@ -177,6 +200,7 @@ def stream_draw_totals(
     )
     state = SummarizedState(
         detail=workspace.table("newest_draw_versions", partition_by=SHARD),
+        keys=("draw_id",),
         absorb=_newest_versions,
         summary=workspace.table("draw_subtotals"),
         summarize=_draw_subtotals,

@@ -1,6 +1,6 @@
 """The two patterns that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,18 +39,21 @@ def keep_up_to_date(
 class SummarizedState:
     """A detail table that absorbs each batch, and a summary that follows it partition by partition.
 
-    `absorb` reduces stored and new detail rows together, and must not be affected by repeated rows.
+    `absorb` reduces the stored and new detail rows that agree in `keys`, and must not be affected by repeated rows.
     `summarize` must keep the detail table's partition column.
     """
 
     detail: Table
+    keys: Sequence[str]
     absorb: Transform
     summary: Table
     summarize: Transform
 
-    def update(self, rows: DataFrame, _batch_id: int) -> None:
+    def update(self, rows: DataFrame, batch_id: int) -> None:
         """Take in a batch. After a stop between the two commits, taking it in again repairs the summary."""
-        touched = self.detail.merge(rows, self.absorb)
+        touched = self.detail.merge(rows, self.absorb, batch_id, self.keys)
+        if self.summary.exists and not touched:
+            return
         refreshed = self.summarize(self.detail.read(touched))
         if self.summary.partition_by:
             self.summary.replace_partitions(refreshed, touched)

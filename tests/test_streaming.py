@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from loanloom.storage.files import Folder
 from loanloom.streaming import leads, loans
 from tests.support.messy import messy_tables
 from tests.support.results import assert_matches_sql, rows
-from tests.support.tables import append_rows, draw, lead, record, snapshot
+from tests.support.tables import append_rows, draw, lead, loan, record, snapshot
 
 STREAMING_JOBS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_TABLES = ("applications", "loan_snapshots", "draws", "leads", "lead_records")
@@ -42,6 +43,35 @@ def test_shuffled_deliveries_and_a_replayed_batch_give_the_batch_result(spark, w
     assert assert_matches_sql(JOBS[name](spark, folder, work_dir=work_dir), name, folder) > 0
 
 
+def test_a_repeated_delivery_rewrites_nothing_and_a_small_one_only_its_days(spark, warehouse, work_dir):
+    def days_written() -> list[str]:
+        return sorted(path.name[-2:] for path in Path(work_dir, "lead_volume_slots").glob("write=*/window_day=*"))
+
+    delivery = [lead(day, lead_created_at=f"2020-01-{day} 20:00") for day in (10, 15, 20)]
+    folder = warehouse(leads=delivery)
+    leads.stream_lead_volume(spark, folder, work_dir=work_dir)
+    append_rows(folder, "leads", delivery)
+    leads.stream_lead_volume(spark, folder, work_dir=work_dir)
+    assert days_written() == ["10", "15", "20"]
+    append_rows(folder, "leads", [*delivery, lead(99, lead_created_at="2020-01-15 21:00")])
+    assert max(rows(leads.stream_lead_volume(spark, folder, work_dir=work_dir), "lead_count")) == (2,)
+    assert days_written() == ["10", "15", "15", "20"]
+
+
+def test_verdicts_that_arrive_with_their_application_are_applied(spark, warehouse, work_dir):
+    folder = warehouse(applications=[loan(1)])
+    loans.stream_origination_cohorts(spark, folder, work_dir=work_dir)
+    append_rows(folder, "duplicate_flags", [{"application_number": 2, "duplicate_application_flg": True}])
+    append_rows(folder, "applications", [loan(2), loan(3)])
+    assert rows(loans.stream_origination_cohorts(spark, folder, work_dir=work_dir), "total_loans") == [(2,)]
+
+
+def test_a_batch_looks_up_only_the_spans_of_ids_that_it_names(spark):
+    named = spark.range(1).selectExpr("explode(array(3L, 50000L, 99990L, 99992L, 99999L, NULL)) AS id")
+    passed = {number for (number,) in rows(spark.range(100_000).where(loans.in_spans_of(named, "id")))}
+    assert {3, 50_000, 99_990, 99_992, 99_999} <= passed and len(passed) <= 6
+
+
 def test_a_correction_takes_a_loan_out_of_its_bucket(spark, warehouse, work_dir):
     folder = warehouse(loan_snapshots=[snapshot(1, "2019-12-31"), snapshot(1, "2020-01-31", days_past_due=40)])
     assert rows(loans.stream_month_end_aging(spark, folder, work_dir=work_dir), "aging_bucket") == [(0,), (60,)]
