@@ -56,3 +56,13 @@ def expand(rows: DataFrame) -> DataFrame:
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop(COPIES, "_offset", "_spread", "_copy")
     )
+
+
+def expand_stored(rows: DataFrame) -> DataFrame:
+    """Like `expand`, for rows that come straight from a stored table and so can be read twice for next to nothing.
+
+    Only the rows with more than a chunk of copies are shuffled. Their scan skips every file that has none.
+    """
+    is_hot = F.col(COPIES) > COPIES_PER_CHUNK
+    in_place = rows.where(~is_hot).withColumn(COPIES, F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int"))))
+    return in_place.drop(COPIES).unionByName(expand(rows.where(is_hot)))

@@ -5,6 +5,7 @@ some twenty passes. Each pass goes through `materialize`, which must store its r
 executor. A node's neighbors are aggregated but never gathered, so it may have any number of them.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from loanloom.operators.joins import salted_join
 from loanloom.storage.workspace import Materialize
 
+# A route jumps over a node at which up to this many others meet, and waits at any busier one.
+WIDEST_JUMP = 8
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     forward = F.struct(F.col("source").alias("node"), F.col("target").alias("neighbor"))
@@ -82,40 +86,43 @@ def _shortest(routes: DataFrame) -> DataFrame:
 def _extend(routes: DataFrame, longest: int) -> DataFrame:
     """Lengthen every open route by what is known about its origin.
 
-    The origin's complete route completes it. If the origin has just one open route, the two are joined, which
-    doubles the distance covered along a chain. An origin with several is waited for, so routes never multiply.
+    The origin's complete route completes it, and the origin's open routes are joined to it, which doubles the distance
+    covered. An origin with more than a few of those is waited for instead, so that routes do not multiply.
     """
-    is_complete, way = F.col("is_complete"), F.struct("steps", "origin")
-    origins = routes.groupBy("node").agg(
-        F.min(F.when(is_complete, way)).alias("complete"),
-        F.min(F.when(~is_complete, way)).alias("open"),
-        F.count_if(~is_complete).alias("open_routes"),
+    is_complete = F.col("is_complete")
+    busy = routes.where(~is_complete).groupBy("node").count().where(F.col("count") > WIDEST_JUMP).select("node")
+    waiting = busy.select("node", F.inline(F.array(_new_route(F.lit(0).cast("long"), F.col("node"), False))))
+    passable = routes.where(~is_complete).join(busy, "node", "left_anti").unionByName(routes.where(is_complete))
+    onward = passable.unionByName(waiting).select(
+        F.col("node").alias("origin"), F.struct("steps", "origin", "is_complete").alias("way")
     )
-    steps, open_routes = F.col("steps"), F.col("open_routes")
-    completed = _new_route(steps + F.col("complete.steps"), F.col("complete.origin"), is_complete=True)
-    joined = _new_route(steps + F.col("open.steps"), F.col("open.origin"), is_complete=False)
-    waiting = _new_route(steps, F.col("origin"), is_complete=False)
-    still_open = F.when(open_routes == 1, joined).when(open_routes > 1, waiting)
+    joined = _new_route(F.col("steps") + F.col("way.steps"), F.col("way.origin"), F.col("way.is_complete"))
     extended = (
-        salted_join(routes.where(~is_complete), origins.withColumnRenamed("node", "origin"), ["origin"], "inner")
-        .select("node", F.inline(F.array(completed, still_open)))
-        .where((F.col("origin") != F.col("node")) & (steps <= longest))
+        salted_join(routes.where(~is_complete), onward, ["origin"], "inner")
+        .select("node", F.inline(F.array(joined)))
+        .where((F.col("origin") != F.col("node")) & (F.col("steps") <= longest))
     )
-    return _shortest(routes.where(is_complete).withColumn("is_new", F.lit(False)).unionByName(extended))
+    # A node without an open route, to which none leads either, is settled and left behind in the pass that found it.
+    unsettled = routes.where(~is_complete).select(F.explode(F.array("node", "origin")).alias("node")).distinct()
+    known = routes.where(is_complete).join(unsettled, "node", "left_semi")
+    return _shortest(known.withColumn("is_new", F.lit(False)).unionByName(extended))
 
 
 def nearest_roots(edges: DataFrame, materialize: Materialize) -> DataFrame:
     """Each `node` that a root leads to, with the fewest `steps` and that `root`, the smallest on a tie.
 
     `edges` also has `from_root`, true where the source is a root. No edge may end in a root. The search stops
-    when a pass improves no complete route, since no later pass then can. Every node on a path at which routes
-    from different origins meet can cost a pass of its own.
+    when a pass improves no complete route, since no later pass then can. Every node on a path at which many
+    routes meet can cost a pass of its own, but a pass writes only the nodes that are not yet settled.
     """
     first_step = _new_route(F.lit(1).cast("long"), F.col("source"), is_complete=F.col("from_root"))
     proper_edges = edges.where(F.col("source") != F.col("target"))
     routes = materialize(_shortest(proper_edges.select(F.col("target").alias("node"), F.inline(F.array(first_step)))))
     # No shortest route uses an edge twice; anything longer is circling.
     longest = routes.count()
-    while not routes.where(F.col("is_complete") & F.col("is_new")).isEmpty():
+    improvements = [routes.where("is_complete")]
+    while not improvements[-1].isEmpty():
         routes = materialize(_extend(routes, longest))
-    return routes.where("is_complete").select("node", "steps", F.col("origin").alias("root"))
+        improvements.append(routes.where(F.col("is_complete") & F.col("is_new")))
+    best = _shortest(reduce(DataFrame.unionByName, improvements))
+    return best.select("node", "steps", F.col("origin").alias("root"))

@@ -40,6 +40,16 @@ def _payments_by_cure_installment(installments: DataFrame) -> DataFrame:
     return salted_join(collapse(last, "cure_installments"), first, ["loan_num"], "inner")
 
 
+def _near_deciding_days(days: DataFrame, loans: DataFrame) -> DataFrame:
+    """The loan days within the span of loan numbers that are decided on that day, found without a shuffle.
+
+    Loans are numbered in order, so that is a small part of them. The spans have one row a day, which bounds them.
+    """
+    spans = loans.groupBy("snapshot_date").agg(F.min("loan_num").alias("least"), F.max("loan_num").alias("greatest"))
+    in_span = F.col("loan_num").between(F.col("least"), F.col("greatest"))
+    return days.join(F.broadcast(spans), "snapshot_date").where(in_span).select(*days.columns)
+
+
 def first_payment_default_90(
     applications: DataFrame, snapshots: DataFrame, installments: DataFrame, calendar: DataFrame, today: date
 ) -> DataFrame:
@@ -56,7 +66,8 @@ def first_payment_default_90(
         (is_seasoned(calendar, today) & (F.col("first_payment_default") == 0)).alias("paid_on_time"),
     )
     loan_day = ["loan_num", "snapshot_date"]
-    archived_days = collapse(snapshots.where(in_book).select("loan_id", "snapshot_date").toDF(*loan_day), "snapshots")
+    archived = snapshots.where(in_book).select("loan_id", "snapshot_date").toDF(*loan_day)
+    archived_days = collapse(_near_deciding_days(archived, loans), "snapshots")
     deciding_days = archived_days.join(loans.select(*loan_day).distinct(), loan_day, "left_semi")
     observed = salted_join(loans, deciding_days, loan_day, "inner")
     evidence = observed.join(_payments_by_cure_installment(installments), "loan_num")

@@ -14,6 +14,9 @@ DISTINCT_SKETCH_BITS = 15
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Below this amount, a double tells every cent apart.
+EXACT_AS_DOUBLE = 10**13
+
 # Tracking this many reasons bounds a count's error by 0.2% of the rows, so listing from 1.75% finds every
 # reason with 2% and none below 1.5%.
 TRACKED_REASONS = 2000
@@ -52,14 +55,25 @@ def distinct_loans_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def balance_quantiles(snapshots: DataFrame) -> DataFrame:
-    """Median and upper percentiles of open principal per book and day, for current and late loans."""
-    quantiles = F.percentile_approx("principal_balance", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """Median and upper percentiles of open principal per book and day, for current and late loans.
+
+    The summary holds doubles. An estimate too large to be read back to the cent is looked up among the stored amounts
+    of that size, by a scan that skips every file without one.
+    """
+    group, balance, estimate = ["book", "snapshot_date", "is_past_due"], F.col("principal_balance"), F.col("estimate")
+    balances = snapshots.where(status.is_active() & balance.isNotNull() & F.isnotnull("days_past_due")).withColumns(
+        {"is_past_due": status.is_past_due(), "estimate": balance.cast("double")}
+    )
+    quantiles = F.percentile_approx(estimate, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    huge = balances.where((balance >= EXACT_AS_DOUBLE) | (balance <= -EXACT_AS_DOUBLE))
+    amount = F.coalesce("stored", estimate.try_cast(snapshots.schema["principal_balance"].dataType))
     return (
-        snapshots.where(status.is_active() & F.isnotnull("principal_balance") & F.isnotnull("days_past_due"))
-        .groupBy("book", "snapshot_date", status.is_past_due().alias("is_past_due"))
+        balances.groupBy(*group)
         .agg(F.count("*").alias("snapshot_count"), quantiles.alias("quantiles"))
-        .withColumns({name: F.get("quantiles", position) for position, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .select(*group, "snapshot_count", F.posexplode("quantiles").alias("position", "estimate"))
+        .join(huge.groupBy(*group, "estimate").agg(F.min(balance).alias("stored")), [*group, "estimate"], "left")
+        .groupBy(*group, "snapshot_count")
+        .agg(*(F.max(F.when(F.col("position") == at, amount)).alias(name) for at, name in enumerate(QUANTILES)))
     )
 
 

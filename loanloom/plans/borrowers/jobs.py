@@ -1,6 +1,7 @@
 """Jobs that follow the links from a loan to the borrower's next one."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,16 +41,18 @@ def retention_curve(
 def borrower_chains(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Follow next-loan links to the end, so that all loans of one borrower share an identifier."""
     links = Warehouse(spark, source_dir).read("retention_links")
-    return borrowers.chains(links, Workspace(spark, work_dir).materialize)
+    return Workspace(spark, work_dir).iterate(partial(borrowers.chains, links), "borrower_chains")
 
 
 def borrower_lifetime_value(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Credit all of a borrower's loans to the month and channel that first brought the borrower in."""
     read, workspace = Warehouse(spark, source_dir).read, Workspace(spark, work_dir)
-    return borrowers.lifetime_value(read("applications"), read("retention_links"), workspace.materialize)
+    compute = partial(borrowers.lifetime_value, read("applications"), read("retention_links"))
+    return workspace.iterate(compute, "borrower_lifetime_value")
 
 
 def refinance_depth(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Trace each refinance back to the base loan whose debt it rolls over, and count the rollovers."""
     read, workspace = Warehouse(spark, source_dir).read, Workspace(spark, work_dir)
-    return borrowers.refinance_depth(read("applications"), read("retention_links"), workspace.materialize)
+    compute = partial(borrowers.refinance_depth, read("applications"), read("retention_links"))
+    return workspace.iterate(compute, "refinance_depth")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators import applications, draws, events, ledger, mail, receivables
-from loanloom.operators.copies import COPIES, expand
+from loanloom.operators.copies import COPIES, expand, expand_stored
 from loanloom.plans.main_book.book import MainBook
 from loanloom.policy import CLOCK, REPORT_DATE
 from loanloom.sources.warehouse import Warehouse
@@ -60,19 +60,24 @@ def draw_events(
 
 
 def event_ledger(
-    spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE, clock: datetime = CLOCK
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    clock: datetime = CLOCK,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """All of the main book's events in one additive ledger, of which every cohort report is a sum."""
     book = MainBook(Warehouse(spark, source_dir), report_date, clock)
-    loans = book.loans(fallback_apr=True)
+    loans = Workspace(spark, work_dir).stage(book.loans(fallback_apr=True), "ledger_loans")
     branches = {
-        "origination": expand(events.origination_events(loans)),
+        "origination": expand_stored(events.origination_events(loans)),
         "receivable": receivables.receivable_events(book.balances(), loans),
         "draw": draws.draw_events(book.monthly_draws(), loans),
         "mail": mail.mail_entries(mail.mailing_volume(book.mailings())),
     }
     named = [branch.withColumn("event_type", F.lit(kind)) for kind, branch in branches.items()]
-    return ledger.stack([*named, expand(events.outcome_entries(loans))])
+    return ledger.stack([*named, expand_stored(events.outcome_entries(loans))])
 
 
 def line_utilization(spark: SparkSession, source_dir: str, *, clock: datetime = CLOCK) -> DataFrame:

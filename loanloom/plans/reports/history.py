@@ -39,13 +39,14 @@ def report_backfill(
         raise ValueError("a backfill covers at least one month")
     report_dates = [last_day_of(report_date, -back) for back in range(months)]
     book = MainBook(Warehouse(spark, source_dir), report_date, clock)
-    loans = book.loans()
-    branches = [reruns.dated(branch) for branch in book.ledger_branches(loans)]
-    branches.append(reruns.dated_draw_entries(book.monthly_draws(), loans))
-    runs = reruns.monthly_runs(branches, report_dates, BACKFILL_KEYS, BACKFILL_MEASURES)
-
-    history = Workspace(spark, work_dir).table("report_history", partition_by="report_date")
-    history.replace_partitions(runs, report_dates)
+    workspace = Workspace(spark, work_dir)
+    history = workspace.table("report_history", partition_by="report_date")
+    with workspace.scratch() as materialize:
+        loans = materialize(book.loans())
+        branches = [reruns.dated(branch) for branch in book.ledger_branches(loans)]
+        branches.append(reruns.dated_draw_entries(book.monthly_draws(), loans))
+        runs = reruns.monthly_runs(branches, report_dates, BACKFILL_KEYS, BACKFILL_MEASURES)
+        history.replace_partitions(runs, report_dates)
     return history.read(report_dates)
 
 
@@ -55,13 +56,15 @@ def report_restatement(
     *,
     report_date: date = policy.REPORT_DATE,
     old_report_date: date | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Every cell of the installment-loan report that moved since an older run, by default last month's."""
     old_report_date = old_report_date or last_day_of(report_date, -1)
     require_month_ends(old_report_date, report_date)
     report_dates = sorted({old_report_date, report_date})
     book, layout = MainBook(Warehouse(spark, source_dir), report_dates[-1]), layouts.CORE
-    branches = book.ledger_branches(book.loans())
+    loans = Workspace(spark, work_dir).stage(book.loans().where(is_product(layout.product)), "restated_loans")
+    branches = book.ledger_branches(loans)
     entries = [reruns.dated(branch.where(is_product(layout.product))) for branch in branches]
     runs = reruns.monthly_runs(entries, report_dates, layout.keys, RESTATED_MEASURES)
     return reruns.changed_cells(runs, old_report_date, report_date, layout.keys, RESTATED_MEASURES)

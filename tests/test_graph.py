@@ -12,13 +12,14 @@ from tests.support.tables import link, loan
 
 @pytest.fixture
 def counting(workspace):
-    """A `materialize` that counts its calls."""
+    """A `materialize` that counts its calls and keeps what it stored."""
 
     def materialize(frame):
         materialize.calls += 1
-        return workspace.materialize(frame)
+        materialize.stored.append(workspace.materialize(frame))
+        return materialize.stored[-1]
 
-    materialize.calls = 0
+    materialize.calls, materialize.stored = 0, []
     return materialize
 
 
@@ -63,3 +64,11 @@ def test_a_long_run_of_rollovers_takes_few_passes_and_a_cycle_has_no_root(spark,
     cycle = spark.range(7).selectExpr("5000 + id AS source", "5000 + (id + 1) % 7 AS target", "false AS from_root")
     assert rows(graph.nearest_roots(chain.union(cycle), counting)) == [(n, n, 0) for n in range(1, 2001)]
     assert counting.calls <= 14
+
+
+def test_a_ladder_is_jumped_and_settled_loans_are_not_written_again(spark, counting):
+    ladder = spark.range(80).selectExpr("id div 2 AS source", "source + 1 + id % 2 AS target", "id < 2 AS from_root")
+    settled = spark.range(1000, 11_000).selectExpr("-id AS source", "id AS target", "true AS from_root")
+    found = graph.nearest_roots(ladder.union(settled), counting)
+    assert rows(found.where("node < 1000")) == [(n, (n + 1) // 2, 0) for n in range(1, 42)]
+    assert counting.calls <= 8 and sum(stored.count() for stored in counting.stored[1:]) < 2000

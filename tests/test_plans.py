@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from loanloom.catalog import JOBS
+from loanloom.models.cases import charge_off_warnings
+from loanloom.sources.warehouse import Warehouse
 
-# Jobs that write nothing, so that their whole work shows in one plan.
+# Jobs that write nothing, so that their whole work shows in one plan, and two that stage only their loans.
 LAZY_JOBS = [name for name, job in JOBS.items() if not {"work_dir", "output_dir"} & set(job.__kwdefaults__ or ())]
+LAZY_JOBS += ["event_ledger", "report_restatement"]
 
 
 @pytest.fixture(scope="module")
@@ -30,11 +33,12 @@ def scans(plan: str, table: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
-def test_jobs_stay_in_the_jvm_join_on_keys_and_broadcast_only_the_calendar(plan_of, name):
+def test_jobs_stay_in_the_jvm_join_on_keys_and_broadcast_only_a_row_per_day(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
     for below_broadcast in plan.split("BroadcastExchange")[1:]:
-        assert re.search(r"FileScan parquet \[(\w+)", below_broadcast)[1] == "calendar_date"
+        is_by_day = re.search(r"HashAggregate\(keys=\[snapshot_date#\d+\],", below_broadcast.split("Exchange")[0])
+        assert is_by_day or re.search(r"FileScan parquet \[(\w+)", below_broadcast)[1] == "calendar_date"
 
 
 def test_month_ends_and_needed_columns_reach_the_archive_scan(plan_of):
@@ -53,5 +57,25 @@ def test_ranked_lists_are_cut_before_their_shuffle(plan_of, name):
 
 
 def test_all_windows_over_a_loans_timeline_share_one_shuffle_and_one_sort(plan_of):
-    above_the_archive = plan_of("delinquency_spells").partition("Union")[0]
+    above_the_archive = plan_of("delinquency_spells").partition("HashAggregate(keys=[loan_id")[0]
     assert above_the_archive.count("Exchange") == above_the_archive.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("name", ["delinquency_spells", "daily_portfolio_balance", "charge_off_exposure"])
+def test_timelines_read_the_balances_once_and_reduce_them_before_any_shuffle(plan_of, name):
+    plan = plan_of(name)
+    (wide_scan,) = (scan for scan in scans(plan, "loan_snapshots") if "principal_balance" in scan)
+    assert "Sample" not in plan and "partial_max_by" in plan.partition(wide_scan)[0].rpartition("Exchange")[2]
+
+
+def test_month_ends_reach_the_scan_of_roll_rates_and_warnings(spark, messy_dir, plan_of):
+    (scan,) = scans(plan_of("roll_rate_matrix"), "loan_snapshots")
+    assert "In(snapshot_date" in scan.partition("PushedFilters")[2]
+    read = Warehouse(spark, messy_dir).read
+    cases = charge_off_warnings(read("loan_snapshots"), read("applications"))
+    assert "In(snapshot_date" in spark._jvm.PythonSQLUtils.explainString(cases._jdf.queryExecution(), "formatted")
+
+
+def test_lead_records_are_scanned_twice_and_the_ledger_reads_its_staged_loans(plan_of):
+    assert len(scans(plan_of("lead_funnel"), "lead_records")) == 2
+    assert scans(plan_of("event_ledger"), "applications") == []
