@@ -1,4 +1,6 @@
-"""Accept a column or its name, as Spark's own functions do."""
+"""Small building blocks for column expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,17 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def states_along(steps: ColumnOrName, first: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """The array of `first` and of the state after each of the steps, where each state follows from the one before."""
+
+    def append_next(states: Column, step: Column) -> Column:
+        return F.array_append(states, advance(F.element_at(states, -1), step))
+
+    return F.aggregate(steps, F.array_append(F.slice(F.array(first), 1, 0), first), append_next)

@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.models import cases, evaluation, scorecard
+from loanloom.functions import labels
+from loanloom.models import cases, drift, evaluation, scorecard
+from loanloom.policy import MAIN_BOOK
 from loanloom.sources.warehouse import Warehouse
-from loanloom.storage.workspace import Workspace
+from loanloom.storage.workspace import Materialize, Workspace
 
 
 def _learn_and_score(
@@ -46,6 +48,19 @@ def first_payment_default_model(
     )
 
 
+def model_input_drift(
+    spark: SparkSession, source_dir: str, *, train_before: date = date(2019, 7, 1), work_dir: str | None = None
+) -> DataFrame:
+    """How far each later vintage has moved from the default model's training period, input by input."""
+    loans = Warehouse(spark, source_dir).read("applications").where(labels.in_book(MAIN_BOOK) & labels.is_funded())
+
+    def measure(materialize: Materialize) -> DataFrame:
+        counts = materialize(drift.value_counts(loans, train_before))
+        return drift.stability_index(materialize(drift.bin_counts(counts)))
+
+    return Workspace(spark, work_dir).iterate(measure, "model_input_drift")
+
+
 def default_score_calibration(
     spark: SparkSession,
     source_dir: str,

@@ -9,26 +9,32 @@ BLOCK = "block"
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, combine: Callable[[str], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str | Sequence[str],
+    combine: Callable[[str], Column],
 ) -> DataFrame:
-    """Add `running_<value>`: `combine(value)` over the group's rows up to and including this one.
+    """Add `running_<value>` for each value: `combine(value)` over the group's rows up to and including this one.
 
     `rows` must have a `block` column that never falls along `order`, and `combine` must be applicable to its
     own results, as `sum` and `min` are. Each block is then worked on separately, starting from one extra
     row that carries the result of all blocks before it.
     """
+    values = [value] if isinstance(value, str) else value
     earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, BLOCK)
-        .agg(combine(value).alias(value))
-        .select(*keys, BLOCK, combine(value).over(earlier_blocks).alias(value), F.lit(False).alias("_is_data"))
+        .agg(*(combine(name).alias(name) for name in values))
+        .withColumns({name: combine(name).over(earlier_blocks) for name in values})
+        .withColumn("_is_data", F.lit(False))
     )
     in_block = Window.partitionBy(*keys, BLOCK).orderBy("_is_data", *order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumn("_is_data", F.lit(True))
         .unionByName(carried, allowMissingColumns=True)
-        .withColumn(f"running_{value}", combine(value).over(so_far))
+        .withColumns({f"running_{name}": combine(name).over(so_far) for name in values})
         .where("_is_data")
         .drop("_is_data")
     )

@@ -102,6 +102,7 @@ CURE_INSTALLMENT = 4
 COMPLETED_DRAW_STATUS = 2
 ORIGINATION = "origination"
 ADVANCE = "advance"
+FEE = "fee"
 PAYMENT = "payment"
 WRITE_OFF = "write_off"
 

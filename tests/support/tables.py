@@ -101,6 +101,12 @@ def snapshot(loan_id: int, day: date | str, **changes) -> dict:
     } | changes
 
 
+def posting(loan_id: int, day: date | str | None, kind: str | None, amount) -> dict:
+    """A transaction. Later calls give greater ids."""
+    columns = ("transaction_id", "loan_id", "transaction_date", "transaction_type", "amount")
+    return dict(zip(columns, (next(_ids), loan_id, day, kind, amount)))
+
+
 def draw(loan_id: int, day: str, **changes) -> dict:
     """A current, completed draw that was posted as transaction 1."""
     return {

@@ -1,5 +1,6 @@
 """Every job that has a defining SQL statement returns exactly what that statement does."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -13,18 +14,17 @@ DEFINED_JOBS = [name for name in JOBS if name in SQL_FILES]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, messy_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark, messy_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run several at a time: on small tables a job mostly waits for its plan."""
-    folders = {
-        "sample": str(data_dir / "sf0.01"),
-        "messy": messy_dir,
-        "empty": write_warehouse(tmp_path_factory.mktemp("empty"), business_calendar=[]),
-    }
+    folders = {"messy": messy_dir, "empty": write_warehouse(tmp_path_factory.mktemp("empty"), business_calendar=[])}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = str(request.getfixturevalue("data_dir") / "sf0.01")
 
     def compare(name: str, tables: str) -> int:
         return assert_matches_sql(JOBS[name](spark, folders[tables]), name, folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case for case in selected if case["tables"] in folders]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -33,5 +33,7 @@ def comparisons(request, spark, data_dir, messy_dir, tmp_path_factory) -> Iterat
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_matches_its_sql(comparisons, name, tables):
+    if (name, tables) not in comparisons:
+        pytest.skip("TEST_DATA_DIR is not set")
     row_count = comparisons[name, tables].result()
     assert row_count > 0 or tables == "empty"
