@@ -65,6 +65,12 @@ class Container:
         """The length of its own blocks, without those of the containers below."""
         return sum(map(len, self.blocks))
 
+    @property
+    def is_link_list(self) -> bool:
+        """Whether it is an innermost container, other than an article, whose text is mostly links."""
+        is_mostly_links = self.links >= 3 and self.link_characters >= 0.7 * self.characters
+        return is_mostly_links and not self.seen and self.tag not in ("article", "main")
+
 
 class Page(HTMLParser):
     """The `containers` of a page, parents first, and its `blocks` in order, each with its container.
@@ -83,8 +89,7 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
         for container in self.containers[1:]:
-            is_link_list = container.links >= 3 and container.link_characters >= 0.7 * container.characters > 0
-            container.is_furniture |= container.parent.is_furniture or (is_link_list and not container.seen)
+            container.is_furniture |= container.parent.is_furniture or container.is_link_list
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
