@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 from statistics import median
 
 import pytest
@@ -10,7 +11,7 @@ from loanloom.plans.audits.jobs import loan_audit_sample
 from loanloom.plans.delinquency.jobs import approx_balance_quantiles, approx_delinquent_loans
 from loanloom.plans.marketing.jobs import approx_frequent_reject_reasons
 from tests.support.results import connect, rows
-from tests.support.tables import append_rows, lead, loan
+from tests.support.tables import append_rows, lead, loan, snapshot
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -90,3 +91,10 @@ def test_the_audit_sample_depends_on_the_seed_but_not_on_row_order(spark, wareho
     sample = rows(loan_audit_sample(spark, forward))
     assert len(sample) == 25
     assert sample == rows(loan_audit_sample(spark, backward)) != rows(loan_audit_sample(spark, forward, seed=1))
+
+
+def test_a_quantile_is_a_stored_amount_even_of_eighteen_digits(spark, warehouse):
+    amounts = list(map(Decimal, ["1234567890123456.78", "-9999999999999999.99", "9999999999999.99", "0.07"]))
+    archive = [snapshot(1, f"2020-01-0{day}", principal_balance=amount) for day, amount in enumerate(amounts, 1)]
+    quantiles = rows(approx_balance_quantiles(spark, warehouse(loan_snapshots=archive)))
+    assert [row[-3:] for row in quantiles] == [(amount,) * 3 for amount in amounts]

@@ -1,9 +1,11 @@
 """The planning model, on a portfolio whose future is known exactly and on held-out months."""
 
 from datetime import date
+from functools import reduce
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.dates import last_day_of
@@ -62,11 +64,38 @@ def test_a_steadily_growing_portfolio_is_continued(spark, warehouse):
     planned.unpersist()
 
 
-def test_held_out_months_are_forecast_within_fifteen_percent(spark, data_dir):
-    compared = forecast_backtest(spark, str(data_dir / "sf0.1"))
-    ratios = dict(rows(compared.groupBy("figure").agg(F.sum("forecast") / F.sum("actual"))))
+@pytest.fixture(scope="module")
+def backtest(spark, data_dir):
+    """The comparison of the last six months of the sample, and the history that it was made from."""
+    return forecast_backtest(spark, str(data_dir / "sf0.1")), spark.table("portfolio_history")
+
+
+def ratios_by(compared, *keys: str) -> list[tuple]:
+    return rows(compared.groupBy(*keys).agg(F.try_divide(F.sum("forecast"), F.sum("actual")), F.sum("forecast")))
+
+
+def test_held_out_months_are_forecast_within_fifteen_percent(backtest):
+    ratios = ratios_by(backtest[0], "figure")
+    assert [ratio for _, ratio, _ in ratios] == pytest.approx([1] * len(forecast.FIGURES), abs=0.16)
     for name in ("loans_funded", "amount_funded", "returning_loans", "paid_off", "charged_off_amount", "principal"):
-        assert ratios[name] == pytest.approx(1, abs=0.15), name
+        assert (name, pytest.approx(1, abs=0.15)) in [row[:2] for row in ratios]
+
+
+def test_every_figure_of_every_product_has_a_bounded_error(backtest):
+    # The small products have some seventy refinances or charge-offs in six months, which vary by 12% by chance alone.
+    bounds = {"refinance_loans": 0.3, "refinanced": 0.3, "charged_off": 0.2, "letters": 0.2, "leads_bought": 0.2}
+    ratios = ratios_by(backtest[0], "figure", "product")
+    assert len(ratios) == 3 * len(forecast.FIGURES)
+    for figure, product, ratio, planned in ratios:
+        assert planned == 0 if ratio is None else abs(ratio - 1) <= bounds.get(figure, 0.15), (figure, product)
+
+
+def test_over_many_starting_months_refinances_are_forecast_without_bias(backtest):
+    history = backtest[1]
+    plans = (forecast.project(history, last_day_of(REPORT_DATE, -back), 6, 12) for back in range(6, 37, 6))
+    compared = forecast.compare_with_actuals(reduce(DataFrame.unionByName, plans), history)
+    ratios = ratios_by(compared.where("figure = 'refinance_loans'"), "product")
+    assert [ratio for _, ratio, _ in ratios] == pytest.approx([1, 1, 1], abs=0.1)
 
 
 def test_a_dirty_warehouse_gives_a_whole_and_consistent_plan(spark, messy_dir):
