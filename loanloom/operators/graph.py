@@ -24,11 +24,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Every node's leader: whichever of itself and its neighbors comes first in a shuffled order."""
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Every node's leader: whichever of itself and its neighbors comes first, in an order shuffled by any seed."""
 
     def shuffled(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("position"), F.col(node).alias("node"))
+        position = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), node)
+        return F.struct(position.alias("position"), F.col(node).alias("node"))
 
     first = F.min(F.least(shuffled("node"), shuffled("neighbor")))
     return _both_ways(edges).groupBy("node").agg(first["node"].alias("component"))
@@ -45,15 +46,16 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, materialize: Materialize) -> DataFrame:
+def connected_components(edges: DataFrame, materialize: Materialize, ordered_passes: int = 0) -> DataFrame:
     """Each `node` that has an edge, and its `component`, which is named after one of the members.
 
     Uses randomized contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
     nodes merge into their leaders until no edge is left. A finished component takes no part in later passes.
+    The first `ordered_passes` follow the nodes' own order, which finishes a star around its smallest node at once.
     """
     merges = []
-    for seed in count():
-        merges.append(materialize(_leaders(edges, seed)))
+    for number in count():
+        merges.append(materialize(_leaders(edges, None if number < ordered_passes else number)))
         edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
