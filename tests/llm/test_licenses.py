@@ -47,7 +47,7 @@ def test_a_notice_is_found_at_the_end_of_a_long_text(spark, model):
 
 def test_a_prediction_without_the_templates_wording_is_not_confirmed(model):
     (((finding,),),) = model.describe([b"Licensed under the GNU General Public terms, version 3"])
-    assert (finding[2], finding[-1]) == ("apache", False)
+    assert (finding[2], finding[-1]) == ("gpl", False)
 
 
 def test_odd_rows_and_an_empty_table(spark, model):
