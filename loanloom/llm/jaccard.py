@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from loanloom.llm.batches import annotate, private_name, slices, utf8
 from loanloom.llm.parity import BAND_MASK, Similarity
-from loanloom.llm.tiles import across_chunks, verified_links, within_chunks
+from loanloom.llm.tiles import across_chunks, verified_links, verified_merges, within_chunks
 from loanloom.operators.graph import connected_components
 from loanloom.operators.joins import salted_join
 from loanloom.storage.workspace import Materialize, Workspace, releasing_shuffles
@@ -122,7 +122,7 @@ class _Join:
     def every_link(self) -> DataFrame:
         """All similar pairs of representatives."""
         plan = across_chunks(self.store(self.groups()), F.lit(True), self.chunk_shingles)
-        return self._compare(plan, every_link=True).distinct()
+        return verified_links(plan, self._suspect_texts, self.similarity).distinct()
 
     def components(self) -> DataFrame:
         """Each representative `node` that has a link, and its `component`.
@@ -131,14 +131,13 @@ class _Join:
         the groups of one family, and only the members outside that component are compared with everything.
         """
         plan = self.store(within_chunks(self.store(self.groups()), self.chunk_shingles))
-        components = self._connect(self._compare(plan, every_link=False))
+        components = self._connect(self._merges(plan))
         crowded = plan.where("is_crowded").select("group", "id", "size")
         if crowded.isEmpty():
             return components
         crowds = self.store(self._without_hopeless(self.store(self._crowds(crowded, components))))
-        strays = across_chunks(crowds, F.col("component") != F.col("group"), self.chunk_shingles)
-        known = components.toDF("source", "target")
-        return self._connect(self._compare(strays, every_link=False).select(*known.columns).union(known))
+        merges = self._merges(across_chunks(crowds, F.col("component") != F.col("group"), self.chunk_shingles))
+        return components if merges.isEmpty() else self._connect(merges.union(components))
 
     def _crowds(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
         """The members of the groups that are not yet one component, each group renamed after its largest one."""
@@ -160,7 +159,7 @@ class _Join:
         This keeps the many pages of one template, each with some words of its own, from being compared pair by pair.
         """
         similarity, percent, size = self.similarity, self.similarity.percent, F.col("size")
-        texts = crowds.select("group", "id").join(self.suspects.select("id", "text"), "id")
+        texts = crowds.select("group", "id").join(self._suspect_texts, "id")
         shingles = _explode_keys(texts, lambda text: [(similarity.shingles(text).view(np.int64), 0)])
         own_shingles = (
             _holders(shingles, "group")
@@ -179,11 +178,15 @@ class _Join:
         similarity = self.similarity
         return _explode_keys(texts, lambda text: similarity.block_keys(similarity.shingles(text)))
 
-    def _compare(self, plan: DataFrame, *, every_link: bool) -> DataFrame:
-        return verified_links(plan, self.suspects.select("id", "text"), self.similarity, every_link=every_link)
+    @property
+    def _suspect_texts(self) -> DataFrame:
+        return self.suspects.select("id", "text")
 
-    def _connect(self, links: DataFrame) -> DataFrame:
-        return self.store(connected_components(self.store(links.select("source", "target")), self.store))
+    def _merges(self, plan: DataFrame) -> DataFrame:
+        return self.store(verified_merges(plan, self._suspect_texts, self.similarity))
+
+    def _connect(self, merges: DataFrame) -> DataFrame:
+        return self.store(connected_components(merges, self.store, ordered_passes=3))
 
 
 def _texts(documents: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -239,7 +242,7 @@ def similar_pairs(
     workspace = Workspace(documents.sparkSession, work_dir)
     with releasing_shuffles(workspace.spark), workspace.scratch() as store:
         links = _Join(_texts(documents, id_column, text), similarity, chunk_shingles, store).every_link()
-        return workspace.materialize(links.toDF("left_id", "right_id", "jaccard"))
+        return workspace.materialize(links)
 
 
 def drop_near_duplicates(

@@ -5,7 +5,7 @@ be connected with). A group is dealt into chunks by a hash of the id, and a tile
 each member its `tiles`: which two chunks meet, and in which of them the member stands.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ ANCHORS = 8
 
 SHINGLES_PER_BLOCK = 8
 
-_LINK = pa.schema([("source", pa.int64()), ("target", pa.int64()), ("jaccard", pa.float64())])
+_EDGE = pa.schema([("source", pa.int64()), ("target", pa.int64())])
+_LINK = pa.schema([("left_id", pa.int64()), ("right_id", pa.int64()), ("jaccard", pa.float64())])
 
 
 def _chunk_count(chunk_shingles: int, counted: Column | bool = True) -> Column:
@@ -70,36 +71,69 @@ def across_chunks(members: DataFrame, is_open: Column, chunk_shingles: int) -> D
     )
 
 
-def _links(tile: pa.Table, similarity: Similarity, every_link: bool) -> Iterator[dict]:
-    ids, component = tile["id"].to_pylist(), tile["component"].to_numpy().copy()
-    is_left, is_right = (tile["chunk"].to_numpy() == tile[side].to_numpy() for side in ("left", "right"))
-    sets = [similarity.shingles(text) for text in tile["text"].to_pylist()]
-    sizes = np.array([len(shingles) for shingles in sets])
-    blocks = int(sizes.mean()) // SHINGLES_PER_BLOCK + 1
-    sketches = np.stack([bit_words(shingles, blocks) for shingles in sets])
-    for row in np.flatnonzero(is_left):
-        is_right[row] = False
-        others = np.flatnonzero(is_right & (component != component[row]))
-        distances = hamming_distances(sketches[others], sketches[row])
-        candidates = others[similarity.permits(distances, sizes[others] + sizes[row])]
-        while len(candidates):
-            other, candidates = candidates[0], candidates[1:]
-            if jaccard := similarity.verified_jaccard(sets[row], sets[other]):
-                yield {"source": min(ids[row], ids[other]), "target": max(ids[row], ids[other]), "jaccard": jaccard}
-                if not every_link:
-                    component[component == component[other]] = component[row]
-                    candidates = candidates[component[candidates] != component[row]]
-
-
-def verified_links(plan: DataFrame, texts: DataFrame, similarity: Similarity, *, every_link: bool) -> DataFrame:
-    """Carry out a plan: filter each tile's pairs by the Hamming distance of their sketches, and verify the rest.
-
-    Gives `source`, `target` and `jaccard`; a link that several tiles find comes several times. Without `every_link`,
-    members that are already connected are not compared, so a tile gives fewer links than it has members.
-    """
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_links(tile.sort_by("id"), similarity, every_link)), _LINK)
+class _Tile:
+    """The sets and sketches of the members of one tile."""
+
+    def __init__(self, members: pa.Table, similarity: Similarity):
+        self.similarity = similarity
+        self.ids, self.components, chunks = (members[name].to_numpy() for name in ("id", "component", "chunk"))
+        self.is_left, self.is_right = (chunks == members[side].to_numpy() for side in ("left", "right"))
+        self.sets = [similarity.shingles(text) for text in members["text"].to_pylist()]
+        self.sizes = np.array([len(shingles) for shingles in self.sets])
+        blocks = int(self.sizes.mean()) // SHINGLES_PER_BLOCK + 1
+        self.sketches = np.stack([bit_words(shingles, blocks) for shingles in self.sets])
+
+    def links(self) -> pa.Table:
+        """All its similar pairs."""
+        links = [
+            dict(zip(_LINK.names, (*sorted(self.ids[[row, other]]), jaccard)))
+            for row, candidates in self._candidates(self.ids)
+            for other in candidates
+            if (jaccard := self.similarity.verified_jaccard(self.sets[row], self.sets[other]))
+        ]
+        return pa.Table.from_pylist(links, _LINK)
+
+    def merges(self) -> pa.Table:
+        """For each component that its similar pairs connect with a smaller one, the smallest."""
+        merged = self.components.copy()
+        for row, candidates in self._candidates(merged):
+            while len(candidates):
+                other, candidates = candidates[0], candidates[1:]
+                if self.similarity.verified_jaccard(self.sets[row], self.sets[other]):
+                    smaller, greater = sorted(merged[[row, other]])
+                    merged[merged == greater] = smaller
+                    candidates = candidates[merged[candidates] != smaller]
+        edges = np.stack([self.components, merged])[:, self.components != merged]
+        return pa.table(list(edges), _EDGE)
+
+    def _candidates(self, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each left member, the right ones with another label that the Hamming distance does not rule out."""
+        is_waiting = self.is_right.copy()
+        for row in np.flatnonzero(self.is_left):
+            is_waiting[row] = False
+            others = np.flatnonzero(is_waiting & (labels != labels[row]))
+            distances = hamming_distances(self.sketches[others], self.sketches[row])
+            yield row, others[self.similarity.permits(distances, self.sizes[others] + self.sizes[row])]
+
+
+def _in_each_tile(
+    plan: DataFrame, texts: DataFrame, similarity: Similarity, work: Callable[[_Tile], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    def in_tile(members: pa.Table) -> pa.Table:
+        return work(_Tile(members, similarity))
 
     placed = plan.join(texts, "id").select("group", "id", "component", "text", F.inline("tiles"))
-    return placed.groupBy("group", "left", "right").applyInArrow(link_tile, from_arrow_schema(_LINK))
+    return placed.groupBy("group", "left", "right").applyInArrow(in_tile, from_arrow_schema(schema))
+
+
+def verified_links(plan: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Carry out a plan for all similar pairs: `left_id`, `right_id` and `jaccard`, once for each tile that has them."""
+    return _in_each_tile(plan, texts, similarity, _Tile.links, _LINK)
+
+
+def verified_merges(plan: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Carry out a plan for connections alone: a component `source` belongs with the smaller component `target`.
+
+    Members that are already connected are not compared, and a tile gives fewer rows than it has members.
+    """
+    return _in_each_tile(plan, texts, similarity, _Tile.merges, _EDGE)

@@ -79,14 +79,14 @@ def test_pairs_are_all_links_between_distinct_sets_including_ties(spark):
 
 
 def test_neither_a_large_family_nor_a_shared_template_is_compared_pair_by_pair(spark, monkeypatch):
-    dice, compare, placements = Random(2), jaccard.verified_links, []
+    dice, compare, placements = Random(2), jaccard.verified_merges, []
     original, template = " ".join(words(dice, 100)), " ".join(words(dice, 100))
 
-    def counting(plan, *arguments, **options):
+    def counting(plan, *arguments):
         placements.append(plan.agg(F.sum(F.size("tiles"))).first()[0] or 0)
-        return compare(plan, *arguments, **options)
+        return compare(plan, *arguments)
 
-    monkeypatch.setattr(jaccard, "verified_links", counting)
+    monkeypatch.setattr(jaccard, "verified_merges", counting)
     texts = [f"{original} {n}" for n in range(600)]
     texts += [template + "".join(f" {n}x{word}" for word in range(12)) for n in range(600)]
     classes = jaccard.near_duplicate_classes(documents(spark, texts), Similarity(4, 85), chunk_shingles=20_000)
