@@ -30,6 +30,9 @@ from loanloom.storage.workspace import Materialize, Workspace, releasing_shuffle
 
 CHUNK_SHINGLES = 500_000
 
+# A list of up to this many ids, some 64 MB as a hash table, is sent to the texts. Texts are shuffled to a longer one.
+MOST_BROADCAST_IDS = 2_000_000
+
 # Gives arrays of 64-bit keys for a text, each with the number of its keys that are spare.
 _KeysOf = Callable[[bytes], Iterable[tuple[np.ndarray, int]]]
 
@@ -52,6 +55,12 @@ def _explode_keys(texts: DataFrame, keys_of: _KeysOf) -> DataFrame:
     return texts.mapInArrow(explode, f"{carried.toNullable().toDDL()}, key long, spare long")
 
 
+def _id_list(stored: DataFrame, name: str) -> DataFrame:
+    """The first column of a stored table under that name, to select texts by."""
+    ids = stored.select(stored[0].alias(name))
+    return F.broadcast(ids) if stored.count() <= MOST_BROADCAST_IDS else ids
+
+
 def _holders(keys: DataFrame, *within: str) -> DataFrame:
     return keys.groupBy(*within, "key").agg(F.count("*").alias("holders"), F.min("id").alias("first_holder"))
 
@@ -101,7 +110,7 @@ class _Join:
         representatives = self.membership.where(F.col("id") == F.col("representative")).select("*", F.inline("bands"))
         wanted = representatives.join(own_blocks, ["id", "band"], "left").where(unproven)
         wanted = self.store(wanted.select("id", "text_hash", "size").distinct())
-        hashed = self.texts.withColumn("text_hash", F.xxhash64("text"))
+        hashed = self.texts.join(_id_list(wanted, "id"), "id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
         return self.store(hashed.join(wanted, ["id", "text_hash"]).distinct())
 
     def groups(self) -> DataFrame:
@@ -262,9 +271,8 @@ def drop_near_duplicates(
     is_kept, is_repeated = key == F.col("component_id"), F.col("n_rows") > 1
 
     def filtered(condition: Column, how: str) -> DataFrame:
-        # Stored, the ids have a true size, by which Spark decides whether the corpus must be shuffled at all.
         listed = private_name("listed")
-        ids = workspace.materialize(classes.where(condition).select(key.alias(listed)))
+        ids = _id_list(workspace.materialize(classes.where(condition).select(key)), listed)
         return documents.join(ids, key == F.col(listed), how)
 
     kept = filtered(~is_kept | is_repeated, "left_anti")
