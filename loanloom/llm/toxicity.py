@@ -114,16 +114,16 @@ def _vocabulary(sample: DataFrame, all_clean: int, all_toxic: int) -> tuple[np.n
     return buckets, freedom / freedom.max(initial=1e-9)
 
 
-def _train(bags: SparseMatrix, labels: np.ndarray, freedom: np.ndarray, prior: np.ndarray) -> list[np.ndarray]:
-    targets, scale = np.eye(2)[labels], freedom[:, None]
+def _train(bags: SparseMatrix, labels: np.ndarray, freedom: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    targets, scale, importance = np.eye(2)[labels], freedom[:, None], 0.5 / counts[labels, None]
 
     def gradients(embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, ...]:
-        errors = (softmax(bags @ (scale * embeddings @ weights) + bias) - targets) / max(len(labels), 1)
+        errors = (softmax(bags @ (scale * embeddings @ weights) + bias) - targets) * importance
         by_ngram = scale * (bags.transposed @ errors)
         return by_ngram @ weights.T + PENALTY * embeddings, embeddings.T @ by_ngram + PENALTY * weights, errors.sum(0)
 
     random = np.random.default_rng(0)
-    start = random.normal(0, 0.01, (len(freedom), DIMENSIONS)), random.normal(0, 0.3, (DIMENSIONS, 2)), np.log(prior)
+    start = random.normal(0, 0.01, (len(freedom), DIMENSIONS)), random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2)
     embeddings, weights, bias = descend(gradients, start, STEPS, rate=0.05)
     return [_TRAINING_SCALE * scale * embeddings, weights, bias]
 
@@ -139,14 +139,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a bounded sample of the documents that `labels` (the id, and `toxic`: 0 or 1) covers.
 
-    Null labels are ignored. Without toxic examples, every text gets the same score.
+    Both classes weigh the same, however rare toxic texts are. Null labels are ignored. Without any example, every text
+    scores one half.
     """
     labels = labels.select(id_column, (F.col("toxic").cast("int") > 0).alias("label"))
     with Workspace(documents.sparkSession, work_dir).scratch() as store:
         sample = store(training_sample(documents, labels, sample_size, id_column, text))
         # One imagined text of each kind keeps all shares positive.
-        prior = [count + 1 for count in sample.agg(*(F.count_if(F.col("label") == kind) for kind in (0, 1))).first()]
-        buckets, freedom = _vocabulary(sample, *prior)
+        counts = [count + 1 for count in sample.agg(*(F.count_if(F.col("label") == kind) for kind in (0, 1))).first()]
+        buckets, freedom = _vocabulary(sample, *counts)
 
         def start() -> Describe:
             column_of = np.zeros(2**BUCKET_BITS, np.int32)
@@ -154,13 +155,13 @@ def fit_toxicity(
 
             def count_known(texts: list[bytes]) -> Iterator[tuple]:
                 for bag in map(subwords, texts):
-                    counts = np.bincount(column_of.take(bag))[1:]
-                    yield np.flatnonzero(counts), counts[counts > 0] * (_TRAINING_SCALE / (len(bag) + PADDING_NGRAMS))
+                    uses = np.bincount(column_of.take(bag))[1:]
+                    yield np.flatnonzero(uses), uses[uses > 0] * (_TRAINING_SCALE / (len(bag) + PADDING_NGRAMS))
 
             return count_known
 
         bags, sample_labels = collect_features(sample, start, len(buckets))
-    return ToxicityModel(buckets, *_train(bags, sample_labels, freedom, np.array(prior)))
+    return ToxicityModel(buckets, *_train(bags, sample_labels, freedom, np.array(counts)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
