@@ -38,12 +38,10 @@ PREFIX_LENGTH = 4
 STEM_LENGTH = 5
 
 _TOKEN = re.compile(r"\w+|[^\w\s]|\n")
-_SHAPES = (
-    *("gap", "line end", "mark", "lower"),
-    *("initial", "title", "upper", "mixed", "long mixed"),
-    *("digits", "more digits", "long digits", "code", "longer code", "long code"),
-)
-_FIRST_NOTABLE_SHAPE = _SHAPES.index("initial")
+_PLAIN_SHAPES = ("gap", "line end", "mark", "lower")
+_CAPITALIZED_SHAPES = ("initial", "title", "upper", "mixed", "long mixed")
+_NUMBERED_SHAPES = ("digits", "more digits", "long digits", "code", "longer code", "long code")
+_SHAPES = _PLAIN_SHAPES + _CAPITALIZED_SHAPES + _NUMBERED_SHAPES
 
 _WORD, _SHAPE, _PREFIX, _SPELLING, _STEM = range(5)
 
@@ -196,7 +194,7 @@ class Tagger:
 
     def _attributes(self, token: str) -> bytes:
         folded, shape = token.casefold(), _SHAPES.index(_shape(token))
-        is_notable = shape >= _FIRST_NOTABLE_SHAPE and len(token) > 2
+        is_notable = shape >= len(_PLAIN_SHAPES) and len(token) > 2
         spelling = crc32(folded.encode()) if is_notable else 0
         stem = crc32(folded[:STEM_LENGTH].encode()) if is_notable and token.isalpha() else spelling
         return pack("5I", self.words.get(folded, 0), shape, self.prefixes.get(token[:PREFIX_LENGTH], 0), spelling, stem)

@@ -64,8 +64,11 @@ def _outlines(pages: list[bytes]) -> Iterator[tuple]:
         below = _branch_totals(page, lambda container: container.characters)
         nodes = [
             (
-                *(node.key, node.parent and node.parent.key, node.depth),
-                *(stable_hash(",".join(node.layout)), below[node]),
+                node.key,
+                node.parent and node.parent.key,
+                node.depth,
+                stable_hash(",".join(node.layout)),
+                below[node],
                 [(stable_hash(text), len(text) * count) for text, count in Counter(node.blocks).items()],
             )
             for node in page.containers
