@@ -1,7 +1,7 @@
 """Jobs that find what the reports would silently drop, double or misread."""
 
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +72,8 @@ def version_overlap_audit(
         for table, key in VERSIONED_TABLES.items()
     ]
     rows, workspace = reduce(DataFrame.unionByName, versions), Workspace(spark, work_dir)
-    conflicts = overlaps.conflicting_versions(rows, ["entity_id", "table_name"], clock, workspace.materialize)
+    compute = partial(overlaps.conflicting_versions, rows, ["entity_id", "table_name"], clock)
+    conflicts = workspace.iterate(compute, "version_conflicts")
     return conflicts.select("table_name", "entity_id", "version_count", "conflict_pairs", "current_versions")
 
 

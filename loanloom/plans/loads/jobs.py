@@ -69,10 +69,11 @@ def lead_extract_load(
     if extract_dir is None:
         extract_dir = workspace.new_path("lead_extract")
         extract.write_extract(Warehouse(spark, source_dir).read("leads"), extract_dir)
-    # Parsing all columns once also makes sure that both tables agree on which lines are unreadable.
-    judged = workspace.materialize(extract.judge_rows(extract.read_extract(spark, extract_dir)))
-    workspace.stage(extract.quarantined_rows(judged), "lead_quarantine")
-    return workspace.stage(extract.sound_rows(judged), "lead_versions")
+    with workspace.scratch() as materialize:
+        # Parsing all columns once also makes sure that both tables agree on which lines are unreadable.
+        judged = materialize(extract.judge_rows(extract.read_extract(spark, extract_dir)))
+        workspace.stage(extract.quarantined_rows(judged), "lead_quarantine")
+        return workspace.stage(extract.sound_rows(judged), "lead_versions")
 
 
 def receivables_incremental_refresh(

@@ -1,6 +1,7 @@
 """The planning model that the cohort reports feed, and the check of how well it would have done."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +10,12 @@ from loanloom.operators import draws, forecast, receivables
 from loanloom.plans.main_book.book import MainBook
 from loanloom.policy import CLOCK, REPORT_DATE
 from loanloom.sources.warehouse import Warehouse
-from loanloom.storage.workspace import Workspace
+from loanloom.storage.workspace import Materialize, Workspace
 
 
-def _stage_history(book: MainBook, workspace: Workspace) -> DataFrame:
-    require_month_ends(book.report_date)
-    loans = workspace.materialize(book.loans())
-    history = forecast.portfolio_history(
+def _history(book: MainBook, materialize: Materialize) -> DataFrame:
+    loans = materialize(book.loans())
+    return forecast.portfolio_history(
         loans,
         book.warehouse.read("retention_links"),
         receivables.receivable_entries(book.balances(), loans),
@@ -23,7 +23,11 @@ def _stage_history(book: MainBook, workspace: Workspace) -> DataFrame:
         book.mailings(),
         book.lead_master(),
     )
-    return workspace.stage(history, "portfolio_history")
+
+
+def _stage_history(book: MainBook, workspace: Workspace) -> DataFrame:
+    require_month_ends(book.report_date)
+    return workspace.iterate(partial(_history, book), "portfolio_history")
 
 
 def portfolio_forecast(

@@ -61,7 +61,7 @@ class Warehouse:
 
     def files(self, table: str) -> dict[str, int]:
         """The size of each of the table's files, by its name inside the warehouse. No file is opened."""
-        listed = self.spark.read.format("binaryFile").load(self._path(table)).select("path", "length").toLocalIterator()
+        listed = self.spark.read.format("binaryFile").load(self._path(table)).select("path", "length").collect()
         root = self.folder.qualified_path(f"{table}.parquet")
         return {f"{table}.parquet{path.removeprefix(root)}": size for path, size in listed}
 
