@@ -19,7 +19,6 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -140,11 +139,11 @@ def _windows(texts: DataFrame, tokenizer: bytes, end_id: int, longest: int) -> D
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, window_bytes = text_encoder(tokenizer), id_bytes([end_id]), longest * ID_BYTES
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], TOKENIZED_BYTES)):
-            encoded = pc.binary_join_element_wise(encode(part["text"].cast(pa.binary())), end, b"")
-            for rows in slices(encoded):
+            encoded = (ids + end for ids in encode(part["text"].cast(pa.binary())))
+            for rows in slices(part["text"]):
                 windows = [
                     (doc_id, len(ids) // ID_BYTES, at // ID_BYTES, ids[at : at + window_bytes])
-                    for doc_id, ids in zip(part["doc_id"][rows].to_pylist(), encoded[rows].to_pylist())
+                    for doc_id, ids in zip(part["doc_id"][rows].to_pylist(), encoded)
                     for at in range(0, len(ids), window_bytes)
                 ]
                 yield _record_batch(windows, _WINDOW)

@@ -1,7 +1,7 @@
 """Read tokenizer files, and turn texts into token ids."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 from struct import pack
@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loanloom.llm.batches import decode
+from loanloom.llm.batches import decode, slices
 
 # Token ids travel as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-# Turns an array of UTF-8 texts into the array of their ids.
-Encode = Callable[[pa.Array], pa.Array]
+# Gives the ids of each of an array of UTF-8 texts.
+Encode = Callable[[pa.Array], Iterator[bytes]]
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
 _PLAIN_WORD = f"^(?P<letters>[{_LATIN_LETTERS}]+)(?P<rest>[.,;:!?#$%&*]*)$"
@@ -44,14 +44,21 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def _library_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    encodings = (tokenizer.encode(decode(text.as_py()), add_special_tokens=False) for text in texts.view(pa.binary()))
-    return pa.array([id_bytes(encoding.ids) for encoding in encodings], pa.binary())
+def _library_ids(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    for text in texts.view(pa.binary()):
+        yield id_bytes(tokenizer.encode(decode(text.as_py()), add_special_tokens=False).ids)
 
 
 def _once_each(encode: Encode, texts: pa.Array) -> pa.Array:
     distinct = texts.dictionary_encode()
-    return encode(distinct.dictionary).take(distinct.indices)
+    return pa.array(list(encode(distinct.dictionary)), pa.binary()).take(distinct.indices)
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+    """Each text as the numbers of its words, and the distinct words."""
+    words = pc.ascii_split_whitespace(texts.view(pa.string()))
+    distinct = words.flatten().dictionary_encode()
+    return pa.ListArray.from_arrays(words.offsets, distinct.indices), distinct.dictionary
 
 
 class _WordEncoder:
@@ -61,10 +68,13 @@ class _WordEncoder:
         self.tokenizer = tokenizer
         self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts.view(pa.string()))
-        ids = _once_each(self._encode_words, words.flatten())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        numbered, words = _numbered_words(texts)
+        pa.default_memory_pool().release_unused()
+        word_ids = self._encode_words(words)
+        for part in (numbered[rows] for rows in slices(texts)):
+            offsets = pc.subtract(part.offsets, part.offsets[0])
+            yield from pc.binary_join(pa.ListArray.from_arrays(offsets, word_ids.take(part.flatten())), b"").to_pylist()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A run of Latin letters is one pre-token, so it skips the library's costly normalizing and splitting."""
@@ -74,9 +84,9 @@ class _WordEncoder:
         rest_ids = _once_each(partial(_library_ids, self.tokenizer), pc.coalesce(rest, words))
         return pc.binary_join_element_wise(letter_ids, rest_ids, b"")
 
-    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
+    def _merge(self, pre_tokens: pa.Array) -> Iterator[bytes]:
         merged = map(self.tokenizer.model.tokenize, pre_tokens.to_numpy(zero_copy_only=False))
-        return pa.array([id_bytes([token.id for token in tokens]) for tokens in merged], pa.binary())
+        return (id_bytes([token.id for token in tokens]) for tokens in merged)
 
     def _as_the_model_sees(self, letter: str) -> str:
         normalized = self.tokenizer.normalizer.normalize_str(letter)
@@ -91,6 +101,6 @@ def text_encoder(content: bytes) -> Encode:
     tokenizer = load_tokenizer(content)
     if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer:
         words, probe = _WordEncoder(tokenizer), pa.array([_PROBE.encode()])
-        if words.encode(probe) == _library_ids(tokenizer, probe):
+        if list(words.encode(probe)) == list(_library_ids(tokenizer, probe)):
             return words.encode
     return partial(_library_ids, tokenizer)

@@ -50,7 +50,7 @@ def test_the_encoder_agrees_with_the_library(tokenizer_dir, name):
     parts = [*"aAéÉßÿµİΣς's.,!&7-_ \t\n\x1c\x85\xa0́ 東📱\x00", "the", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(4000)] + ODD_TEXTS[1:6]
     encoded = text_encoder(read_tokenizer_file(name))(pa.array([text.encode() for text in texts]))
-    assert encoded.to_pylist() == [id_bytes(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert list(encoded) == [id_bytes(library.encode(text, add_special_tokens=False).ids) for text in texts]
 
 
 def test_documents_and_sequences_can_be_put_together_again(spark, tokenizer_dir):
