@@ -127,7 +127,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, size: SampleSize, i
 
 
 def collect_features(sample: DataFrame, start: Callable[[], Describe], width: int) -> tuple[SparseMatrix, np.ndarray]:
-    """The matrix and labels of a training sample. Tasks describe each text by its columns and their values."""
+    """The matrix and labels of a training sample, in id order. Tasks describe each text by columns and values."""
     features = annotate(sample, "text", "columns array<long>, values array<double>", start)
     compact = F.col("columns").cast("array<int>"), F.col("values").cast("array<float>")
     table = features.select("id", "label", *compact).toArrow().sort_by("id")

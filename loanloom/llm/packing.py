@@ -168,8 +168,8 @@ def pack_documents(
     `context_size`, a `step_id` and a `rank`. Sequence and step ids are unique but not consecutive.
 
     Every token of every row lies in exactly one piece: a null or empty text is `end_id` alone, a repeated row is
-    packed again, and a null id stays null. Other columns are ignored. The result does not depend on the order or
-    partitioning of the input; pieces of equal length are taken in the order of their ids.
+    packed again in the same shard, and a null id stays null. Other columns are ignored. The result does not depend on
+    the order or partitioning of the input; pieces of equal length are taken in the order of their ids.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text).alias("text"))
     shards = ceil((texts.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 1) / shard_bytes)

@@ -9,9 +9,10 @@ clearly commoner in toxic texts get an embedding of their own, the more freely t
 share the zero vector.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from math import fsum, log
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Describe, annotate, decode, utf8
 from loanloom.llm.fitting import SampleSize, SparseMatrix, collect_features, descend, sigmoid, softmax, training_sample
-from loanloom.llm.shingles import ODD_MULTIPLIER
+from loanloom.llm.shingles import ODD_MULTIPLIER, shingle_set, spaced_words
 from loanloom.storage.workspace import Workspace
 
 LONGEST_NGRAM = 7
@@ -36,6 +37,9 @@ PADDING_NGRAMS = 500
 # Training sees bags as counts per thousand n-grams, which brings the parameters to a scale of about one.
 _TRAINING_SCALE = 1000
 
+# Votes are added up as whole numbers, so that the order of the rows cannot change the vocabulary.
+_PARTS_OF_A_VOTE = 4096
+
 
 def subwords(text: bytes) -> np.ndarray:
     """The hash bucket of every n-gram, from three characters up, of the case-folded words with their outer spaces."""
@@ -76,21 +80,39 @@ class ToxicityModel:
         return score
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for batch in batches:
-        for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            # An assignment by index counts a repeated bucket once.
-            counts[label][subwords(text.as_py())] += 1
-    seen = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch([seen, counts[0][seen], counts[1][seen]], ["bucket", "clean", "toxic"])
+def _extreme_shingles(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    for text in texts:
+        shingles = shingle_set(spaced_words(text) or [b""], 3).view(np.int64)
+        yield shingles[0], shingles[-1]
+
+
+def _votes(sample: DataFrame) -> tuple[dict, np.ndarray]:
+    """Each sampled id's weight as a witness, and the total of each label.
+
+    Near copies share their least or greatest shingle hash, and then share one vote. Otherwise every n-gram of a toxic
+    text that was posted a thousand times would look toxic, and crowd the real ones out of the vocabulary.
+    """
+    rows = annotate(sample, "text", "least long, greatest long", lambda: _extreme_shingles).drop("text").collect()
+    holders = Counter((row.label, shingle) for row in rows for shingle in {row.least, row.greatest})
+    votes = {row.id: 1 / max(holders[row.label, row.least], holders[row.label, row.greatest]) for row in rows}
+    return votes, np.array([fsum(votes[row.id] for row in rows if row.label == label) for label in (0, 1)])
 
 
-def _vocabulary(sample: DataFrame, all_clean: int, all_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(sample: DataFrame, votes: dict, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that get an embedding, by the G-test on the texts that have them, and the freedom of each."""
+    # One imagined text of each kind keeps all shares positive.
+    all_clean, all_toxic = (totals + 1).tolist()
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            # An assignment by index counts a repeated bucket once.
+            counts[row["label"]][subwords(row["text"])] += int(votes[row["id"]] * _PARTS_OF_A_VOTE)
+        seen = np.flatnonzero(counts[0] | counts[1])
+        yield pa.record_batch([seen, counts[0][seen], counts[1][seen]], ["bucket", "clean", "toxic"])
 
     def entropy(clean: Column, toxic: Column) -> Column:
-        total, *parts = (count * F.log(F.greatest(count, F.lit(1))) for count in (clean + toxic, clean, toxic))
+        total, *parts = (count * F.log(F.greatest(count, F.lit(1e-9))) for count in (clean + toxic, clean, toxic))
         return total - parts[0] - parts[1]
 
     clean, toxic, toxic_share = F.col("clean"), F.col("toxic"), all_toxic / (all_clean + all_toxic)
@@ -98,10 +120,10 @@ def _vocabulary(sample: DataFrame, all_clean: int, all_toxic: int) -> tuple[np.n
     evidence = 2 * (whole - entropy(clean, toxic) - entropy(all_clean - clean, all_toxic - toxic))
     ratio = F.log((toxic + toxic_share) / all_toxic) - F.log((clean + 1 - toxic_share) / all_clean)
     best = (
-        sample.select(utf8("text").alias("text"), "label")
-        .mapInArrow(_count_texts, "bucket long, clean int, toxic int")
+        sample.select("id", "label", utf8("text").alias("text"))
+        .mapInArrow(count_texts, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
+        .agg(*((F.sum(label) / _PARTS_OF_A_VOTE).alias(label) for label in ("clean", "toxic")))
         .select("bucket", evidence.alias("evidence"), ratio.alias("ratio"))
         .where((F.col("ratio") > 0) & (F.col("evidence") > 0))
         .orderBy(F.desc("evidence"), "bucket")
@@ -114,11 +136,11 @@ def _vocabulary(sample: DataFrame, all_clean: int, all_toxic: int) -> tuple[np.n
     return buckets, freedom / freedom.max(initial=1e-9)
 
 
-def _train(bags: SparseMatrix, labels: np.ndarray, freedom: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    targets, scale, importance = np.eye(2)[labels], freedom[:, None], 0.5 / counts[labels, None]
+def _train(bags: SparseMatrix, labels: np.ndarray, importance: np.ndarray, freedom: np.ndarray) -> list[np.ndarray]:
+    targets, scale = np.eye(2)[labels], freedom[:, None]
 
     def gradients(embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, ...]:
-        errors = (softmax(bags @ (scale * embeddings @ weights) + bias) - targets) * importance
+        errors = (softmax(bags @ (scale * embeddings @ weights) + bias) - targets) * importance[:, None]
         by_ngram = scale * (bags.transposed @ errors)
         return by_ngram @ weights.T + PENALTY * embeddings, embeddings.T @ by_ngram + PENALTY * weights, errors.sum(0)
 
@@ -145,9 +167,8 @@ def fit_toxicity(
     labels = labels.select(id_column, (F.col("toxic").cast("int") > 0).alias("label"))
     with Workspace(documents.sparkSession, work_dir).scratch() as store:
         sample = store(training_sample(documents, labels, sample_size, id_column, text))
-        # One imagined text of each kind keeps all shares positive.
-        counts = [count + 1 for count in sample.agg(*(F.count_if(F.col("label") == kind) for kind in (0, 1))).first()]
-        buckets, freedom = _vocabulary(sample, *counts)
+        votes, totals = _votes(sample)
+        buckets, freedom = _vocabulary(sample, votes, totals)
 
         def start() -> Describe:
             column_of = np.zeros(2**BUCKET_BITS, np.int32)
@@ -161,7 +182,8 @@ def fit_toxicity(
             return count_known
 
         bags, sample_labels = collect_features(sample, start, len(buckets))
-    return ToxicityModel(buckets, *_train(bags, sample_labels, freedom, np.array(counts)))
+    importance = np.array([votes[key] for key in sorted(votes)]) / (2 * totals[sample_labels])
+    return ToxicityModel(buckets, *_train(bags, sample_labels, importance, freedom))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:

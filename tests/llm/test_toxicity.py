@@ -29,6 +29,17 @@ def test_held_out_texts_and_unseen_misspellings_are_recognized(spark):
     assert predicted[200:400] == [number % 5 == 0 for number in range(200)] and sum(predicted[400:]) >= 27
 
 
+def test_a_toxic_text_with_many_near_copies_does_not_crowd_out_other_insults(spark):
+    dice = Random(2)
+    spam = prose(dice, 300) + " dimwit"
+    texts = [prose(dice, 5) + " numbskull numbskull" * (number % 10 == 0) for number in range(300)]
+    corpus = documents(spark, texts + [f"{spam} {number}" for number in range(100)])
+    labels = [(number, int(number % 10 == 0 or number >= 300)) for number in range(100, 400)]
+    scored = records(score_toxicity(corpus, fit_toxicity(corpus, table(spark, LABELS, labels))))
+    clean = [row["score"] for row in scored[:100] if row["doc_id"] % 10]
+    assert min(row["score"] for row in scored[:100:10]) > max(0.5, *clean)
+
+
 def test_odd_rows_and_labels(spark):
     odd = odd_documents(spark, "score", "label", "toxic")
     model = fit_toxicity(odd, table(spark, LABELS, [(0, 0), (1, None), (3, 1), (3, 1), (6, 0), (None, 1), (99, 1)]))
