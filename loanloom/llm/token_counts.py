@@ -19,6 +19,9 @@ from loanloom.llm.tokenization import load_tokenizer, read_tokenizer_file
 
 _SPACE_MARK = "▁"
 
+# Pre-tokens that go through the merges together. A merge needs many times the memory of its input.
+_MERGED_AT_ONCE = 64
+
 
 class PieceVocabulary:
     """A SentencePiece model. Its pre-tokens are runs of spaces, each with the word that follows."""
@@ -88,7 +91,8 @@ def _count(vocabulary: Vocabulary, whole_tokens: frozenset[str], texts: list[byt
         pre_tokens, others = vocabulary.split(decode(text))
         rest = list(filterfalse(whole_tokens.__contains__, pre_tokens))
         whole = len(pre_tokens) - len(rest)
-        yield whole + vocabulary.merged_count(rest) + others, whole
+        runs = (rest[at : at + _MERGED_AT_ONCE] for at in range(0, len(rest), _MERGED_AT_ONCE))
+        yield whole + sum(map(vocabulary.merged_count, runs)) + others, whole
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, *, text: str = "text") -> DataFrame:
