@@ -138,6 +138,7 @@ MAIN_BOOK = {
         "loan_state expected_loans",
         "months_ahead = 2",
     ),
+    "snapshot_gap_audit": Case([("main", 4, JAN, DEC, FEB, 500)]),
     "stream_lead_volume": Case(
         [(datetime(2020, 1, day, hour), 4, 3, 0.75) for day, hour in [(9, 12), (9, 18), (10, 0), (10, 6)]],
         "window_start lead_count purchased purchase_rate",
