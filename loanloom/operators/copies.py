@@ -41,8 +41,8 @@ def count_copies(condition: Column) -> Column:
     return total(F.when(condition, F.col(COPIES)))
 
 
-def expand(rows: DataFrame) -> DataFrame:
-    """Every row `copies` times, which must be at least once.
+def expand(rows: DataFrame, number_as: str | None = None) -> DataFrame:
+    """Every row `copies` times, which must be at least once. A column `number_as` counts a row's copies from 0.
 
     Copies are dealt out in chunks before they are made, so that no task makes all of a hot row's.
     """
@@ -50,10 +50,10 @@ def expand(rows: DataFrame) -> DataFrame:
     offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
     spread = F.hash("_offset", *(name for name, kind in rows.dtypes if not kind.startswith("decimal")))
     chunks = rows.withColumn("_offset", F.explode(offsets)).withColumn("_spread", spread)
-    size = F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
+    last = F.least(copies, F.col("_offset") + COPIES_PER_CHUNK) - 1
     return (
         chunks.hint("rebalance", "_spread")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+        .withColumn(number_as or "_copy", F.explode(F.sequence("_offset", last)))
         .drop(COPIES, "_offset", "_spread", "_copy")
     )
 

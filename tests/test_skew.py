@@ -62,6 +62,13 @@ def test_expanding_undoes_collapsing_and_spreads_a_hot_rows_copies(cluster_like)
     assert largest_task_share(expanded) < 0.15
 
 
+def test_expanded_copies_can_be_numbered(spark):
+    counts = [1, 2 * copies.COPIES_PER_CHUNK + 1]
+    counted = spark.range(1).select(F.posexplode(F.lit(counts)).alias("key", copies.COPIES))
+    expected = [(key, number) for key, count in enumerate(counts) for number in range(count)]
+    assert rows(copies.expand(counted, number_as="number")) == expected
+
+
 def test_a_leads_records_are_counted_instead_of_multiplied_out(spark, warehouse):
     kinds = ("parsed", "underwriting", "activity", "application")
     records = [record(1, kind, effective=ALWAYS, asserted=ALWAYS) for kind in kinds] * 1000
