@@ -25,6 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.llm.batches import slices, utf8
 from loanloom.llm.tokenization import ID_BYTES, id_bytes, read_tokenizer_file, text_encoder
+from loanloom.operators.copies import collapse, expand
+from loanloom.storage.workspace import Workspace
 
 # The text that one task packs at a time.
 SHARD_BYTES = 8 * 2**20
@@ -41,6 +43,7 @@ def _long_fields(*names: str) -> list[tuple[str, pa.DataType]]:
 
 
 _WINDOW = pa.schema([*_long_fields("doc_id", "doc_tokens", "start"), ("ids", pa.binary())])
+_NUMBERED_WINDOW = pa.schema([*_WINDOW, *_long_fields("copy")])
 _PIECE = pa.schema([*_WINDOW, *_long_fields("length", "sequence_id", "offset", "context_size", "step_id", "rank")])
 
 
@@ -141,14 +144,35 @@ def _windows(texts: DataFrame, tokenizer: bytes, end_id: int, longest: int) -> D
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], TOKENIZED_BYTES)):
             encoded = (ids + end for ids in encode(part["text"].cast(pa.binary())))
             for rows in slices(part["text"]):
+                doc_ids, copies = (part[name][rows].to_pylist() for name in ("doc_id", "copy"))
                 windows = [
-                    (doc_id, len(ids) // ID_BYTES, at // ID_BYTES, ids[at : at + window_bytes])
-                    for doc_id, ids in zip(part["doc_id"][rows].to_pylist(), encoded)
+                    (doc_id, len(ids) // ID_BYTES, at // ID_BYTES, ids[at : at + window_bytes], copy)
+                    for doc_id, copy, ids in zip(doc_ids, copies, encoded)
                     for at in range(0, len(ids), window_bytes)
                 ]
-                yield _record_batch(windows, _WINDOW)
+                yield _record_batch(windows, _NUMBERED_WINDOW)
 
-    return texts.mapInArrow(tokenize, from_arrow_schema(_WINDOW))
+    return texts.mapInArrow(tokenize, from_arrow_schema(_NUMBERED_WINDOW))
+
+
+def _plan_shards(texts: DataFrame, shard_bytes: int, work_dir: str | None) -> tuple[int, DataFrame]:
+    """The number of shards, and the texts with a `copy` number that deals equal rows to one shard after another.
+
+    A hash cannot tell equal rows apart. So those whose repeats would fill a quarter of a shard are counted and made
+    anew with numbers; all other rows are copy 0, and stay where they are.
+    """
+    hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    row_bytes = F.length("text").cast("long") + _BYTES_PER_ROW
+    sizes = hashed.groupBy("row_hash").agg(
+        F.sum(row_bytes).alias("bytes"), (F.sum(row_bytes) - F.max(row_bytes) > shard_bytes / 4).alias("is_crowded")
+    )
+    total, has_crowds = sizes.agg(F.sum("bytes"), F.bool_or("is_crowded")).first()
+    shards, first_copy = ceil((total or 1) / shard_bytes), F.lit(0).cast("long")
+    if not has_crowds:
+        return shards, texts.withColumn("copy", first_copy)
+    crowds = Workspace(texts.sparkSession, work_dir).materialize(sizes.where("is_crowded").select("row_hash"))
+    ordinary, crowded = (hashed.join(crowds, "row_hash", how).drop("row_hash") for how in ("left_anti", "left_semi"))
+    return shards, ordinary.withColumn("copy", first_copy).unionByName(expand(collapse(crowded), number_as="copy"))
 
 
 def pack_documents(
@@ -160,6 +184,7 @@ def pack_documents(
     id_column: str = "doc_id",
     text: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document, whose tokens are those of a JSON tokenizer followed by `end_id`.
 
@@ -168,17 +193,18 @@ def pack_documents(
     `context_size`, a `step_id` and a `rank`. Sequence and step ids are unique but not consecutive.
 
     Every token of every row lies in exactly one piece: a null or empty text is `end_id` alone, a repeated row is
-    packed again in the same shard, and a null id stays null. Other columns are ignored. The result does not depend on
+    packed as often as it occurs, and a null id stays null. Other columns are ignored. The result does not depend on
     the order or partitioning of the input; pieces of equal length are taken in the order of their ids.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text).alias("text"))
-    shards = ceil((texts.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 1) / shard_bytes)
-    windows = _windows(texts, read_tokenizer_file(tokenizer_file), end_id, layout.tiers[-1])
+    shards, numbered = _plan_shards(texts, shard_bytes, work_dir)
+    windows = _windows(numbered, read_tokenizer_file(tokenizer_file), end_id, layout.tiers[-1])
 
     def pack(shard: pa.Table) -> pa.Table:
         return pa.table(_record_batch(list(_pack_shard(shard, layout)), _PIECE))
 
-    sharded = windows.withColumn("shard", F.pmod(F.xxhash64(*_WINDOW.names), F.lit(shards)))
+    first_shard = F.pmod(F.xxhash64(*_WINDOW.names), F.lit(shards))
+    sharded = windows.withColumn("shard", (first_shard + F.col("copy")) % shards).drop("copy")
     return sharded.groupBy("shard").applyInArrow(pack, from_arrow_schema(_PIECE))
 
 

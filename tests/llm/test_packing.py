@@ -1,6 +1,6 @@
 """Packed pieces give back every document's tokens, and sequences are full."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from loanloom.llm.jobs import PACKING_TOKENIZER
 from loanloom.llm.packing import Layout, assemble_sequences, attention_cost, balance_steps, pack_documents, pack_tiers
 from loanloom.llm.tokenization import id_bytes, read_tokenizer_file, text_encoder
-from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, records
+from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, records, table
 
 TIERS = (16, 32, 64, 128)
 
@@ -78,6 +78,27 @@ def test_documents_and_sequences_can_be_put_together_again(spark, tokenizer_dir)
         assert row["ids"] == b"".join(ids).ljust(4 * row["context_size"], b"\0")
 
 
+@pytest.mark.parametrize("repeated_id", [-1, None])
+def test_a_row_that_is_half_of_the_corpus_is_dealt_to_all_shards(spark, tokenizer_dir, repeated_id):
+    dice, library = Random(4), Tokenizer.from_file(f"{tokenizer_dir}/{PACKING_TOKENIZER}")
+    rows = [(number, prose(dice, 2)) for number in range(1500)] + [(repeated_id, prose(dice, 2))] * 1500
+    corpus, expected = table(spark, "doc_id long, text string", rows), Counter()
+    for doc_id, text in rows:
+        expected[doc_id] += len(library.encode(text, add_special_tokens=False).ids) + 1
+
+    def pack(texts):
+        pieces = records(pack_documents(texts, PACKING_TOKENIZER, 2, Layout(TIERS, 2, 128), shard_bytes=50_000))
+        return sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"]))
+
+    pieces, by_document, by_shard = pack(corpus), Counter(), Counter()
+    for piece in pieces:
+        by_document[piece["doc_id"]] += piece["length"]
+        by_shard[piece["sequence_id"] >> 32] += piece["length"]
+    assert by_document == expected
+    assert len(by_shard) > 10 and max(by_shard.values()) < 1.5 * min(by_shard.values())
+    assert pack(corpus.repartition(5)) == pieces
+
+
 def test_odd_rows_and_an_empty_table(spark, tokenizer_dir):
     pieces = records(pack_documents(odd_documents(spark, "start", "ids", "shard"), PACKING_TOKENIZER, 2))
     packed = {number: sum(row["length"] for row in pieces if row["doc_id"] == number) for number in (0, 1, 3, 6, None)}
