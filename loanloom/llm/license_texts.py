@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from random import Random
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # The usual names of each family's licences.
 NAMES = {
@@ -13,7 +14,13 @@ NAMES = {
     "isc": ("ISC License",),
     "mpl": ("Mozilla Public License", "MPL-2.0"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL-3.0", "GPL-2.0", "GPL v3", "GPL v2"),
-    "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "LGPL-3.0", "LGPL-2.1"),
+    "lgpl": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-3.0",
+        "LGPL-2.1",
+    ),
     "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
     "cc-by": ("CC BY", "Creative Commons Attribution"),
     "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
@@ -26,7 +33,7 @@ NAMES = {
         "Creative Commons Attribution-NonCommercial-ShareAlike",
     ),
     "public-domain": ("CC0 1.0", "Creative Commons Zero", "Public Domain Dedication"),
-    "proprietary": (),
+    PROPRIETARY: (),
 }
 
 # Telling sentences from each family's licence texts and standard notices.
@@ -34,6 +41,8 @@ PASSAGES = {
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or "
+        "sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
         "SPDX-License-Identifier: MIT",
     ),
     "apache": (
@@ -54,7 +63,7 @@ PASSAGES = {
         "This work is dedicated to the public domain.",
         "This work is in the public domain.",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Alle Rechte vorbehalten.",
         "Tous droits réservés.",
@@ -64,8 +73,9 @@ PASSAGES = {
     ),
 }
 
-# Ways to grant a named licence.
+# Ways to grant a named licence. The name alone is the title of its full text.
 GRANTS = (
+    "{}",
     "Licensed under {}",
     "Released under {}",
     "This work is licensed under {}",
@@ -73,6 +83,9 @@ GRANTS = (
     "Distributed under the terms of {}",
     "Use of this source code is governed by {}",
     "This program is free software: you can redistribute it and/or modify it under the terms of {}",
+    "This library is free software; you can redistribute it and/or modify it under the terms of {} as published by the "
+    "Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "You should have received a copy of {} along with this program.",
     "SPDX-License-Identifier: {}",
     "License: {}",
 )
@@ -84,6 +97,7 @@ MENTIONS = (
     "What is the difference between this and {}?",
     "This work is not licensed under {}",
     "A short history of {}",
+    "It is compatible with {}",
 )
 
 # Ordinary prose that uses the same words.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import annotate, decode
 from loanloom.llm.fitting import SparseMatrix, minimize, softmax
-from loanloom.llm.license_texts import OTHER_NAMES, TEMPLATES, UNKNOWN, example_paragraphs
+from loanloom.llm.license_texts import OTHER_NAMES, PROPRIETARY, TEMPLATES, UNKNOWN, example_paragraphs
 from loanloom.llm.shingles import bare_words
 
 PENALTY = 0.1
@@ -32,7 +32,9 @@ LEAST_SIMILARITY = 0.8
 # A paragraph with fewer bigrams than this cannot pass for an excerpt of a long template.
 _SHORTEST_EXCERPT = 8
 
-_PARAGRAPH = re.compile(r"[^\n]+")
+# A line runs on into the next if it is as long as hard-wrapped lines are and stops in the middle of a sentence.
+_WRAPPED_LINE = r"[^\n]{40,120}(?<![.!?\r])\r?\n(?=[^\w\n]*\w)"
+_PARAGRAPH = re.compile(rf"(?:{_WRAPPED_LINE})*[^\n]+")
 _FINDING = "struct<start: long, end: long, family: string, probability: double, similarity: double, confirmed: boolean>"
 
 Examples = Iterable[tuple[str, str]]
@@ -141,20 +143,21 @@ def fit_standard_licenses() -> LicenseModel:
 
 
 def scan_licenses(documents: DataFrame, model: LicenseModel, *, text: str = "text") -> DataFrame:
-    """Classify every line of every text, and add three columns.
+    """Classify every paragraph of every text, and add three columns. A paragraph is a line, or a run of wrapped ones.
 
-    - `findings`: the lines that probably state a licence, with `start` and `end` in code points, `family`,
+    - `findings`: the paragraphs that probably state a licence, with `start` and `end` in code points, `family`,
       `probability`, the `similarity` to the family's templates, and whether that `confirmed` it.
     - `licenses`: the sorted distinct confirmed families.
-    - `license`: the most probable of them, the last by name on a tie; `unknown` if there is none, as in a null or
-      empty text.
+    - `license`: the first that the text grants, since later ones tend to be cited or to cover bundled parts. It is
+      `proprietary` only if rights are reserved and none granted, and `unknown` without any confirmed finding, as in a
+      null or empty text.
     """
     scanned = annotate(documents, text, f"findings array<{_FINDING}>", lambda: model.describe)
-    confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-    ranked = F.transform(confirmed, lambda finding: F.struct(finding["probability"], finding["family"].alias("family")))
+    confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
+    granted = F.array_remove(confirmed, PROPRIETARY)
     return scanned.withColumns(
         {
-            "licenses": F.sort_array(F.array_distinct(confirmed["family"])),
-            "license": F.coalesce(F.array_max(ranked)["family"], F.lit(UNKNOWN)),
+            "licenses": F.sort_array(F.array_distinct(confirmed)),
+            "license": F.coalesce(F.get(granted, 0), F.get(confirmed, 0), F.lit(UNKNOWN)),
         }
     )

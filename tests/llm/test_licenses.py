@@ -1,6 +1,7 @@
 """Licence statements are classified, calibrated and confirmed. The notices here are made up for the tests."""
 
 from random import Random
+from textwrap import fill
 
 import numpy as np
 import pytest
@@ -45,6 +46,27 @@ def test_a_notice_is_found_at_the_end_of_a_long_text(spark, model):
     assert both["licenses"] == ["mit", "proprietary"]
 
 
+def test_a_wrapped_notice_is_one_paragraph_wherever_its_lines_break(spark, model):
+    notice = (
+        "Frobnicate is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, version 3."
+    )
+    wrapped = [
+        fill(notice, width, initial_indent=margin, subsequent_indent=margin).replace("\n", line_end)
+        for width in range(56, 121, 2)
+        for margin, line_end in (("", "\n"), (" * ", "\r\n"))
+    ]
+    scanned = records(scan_licenses(documents(spark, [f"Title\n{text}\n\nimport sys" for text in wrapped]), model))
+    found = [[(finding["start"], finding["end"], row["license"]) for finding in row["findings"]] for row in scanned]
+    assert found == [[(6, 6 + len(text), "lgpl")] for text in wrapped]
+
+
+def test_the_first_grant_is_the_licence_even_after_a_reservation_of_rights(spark, model):
+    text = "Copyright Example Ltd. All rights reserved.\nLicense: BSD-3-Clause\nLicense: Apache-2.0"
+    (scanned,) = records(scan_licenses(documents(spark, [text]), model))
+    assert (scanned["license"], scanned["licenses"]) == ("bsd", ["apache", "bsd", "proprietary"])
+
+
 def test_a_prediction_without_the_templates_wording_is_not_confirmed(model):
     (((finding,),),) = model.describe([b"Licensed under the GNU General Public terms, version 3"])
     assert (finding[2], finding[-1]) == ("gpl", False)
