@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Incremental and iterative jobs repeat their plans; keep their generated classes compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Few rows can still make hundreds of daily files. Write those on all cores, and list them in a few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64kb",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
