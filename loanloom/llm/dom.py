@@ -11,13 +11,15 @@ from xxhash import xxh3_64_intdigest
 _SILENT = frozenset("title script style noscript template svg iframe object canvas select textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Elements within a line. One that lacks its end tag ends with the block around it.
+_INLINE = frozenset("a span ins b i em strong small sup label button".split())
+
 # Block elements: those that always are a container, those that lay out a page but not an article, and the others.
 _SECTIONS = frozenset("main article section div header footer nav aside form menu dialog".split())
 _GRIDS = frozenset("ul ol dl table td center".split())
-_PARAGRAPHS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 li dt dd tr th caption pre blockquote figure figcaption address details summary".split()
-)
-_BLOCKS = _SECTIONS | _GRIDS | _PARAGRAPHS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+_PARAGRAPHS = frozenset("p li dt dd tr th caption pre blockquote figure figcaption address details summary".split())
+_BLOCKS = _SECTIONS | _GRIDS | _HEADINGS | _PARAGRAPHS
 
 # The open elements that a start tag ends.
 _ENDS = {
@@ -29,14 +31,16 @@ _ENDS = {
 
 # Tags, and words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("footer nav aside form menu dialog".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
-    "breadcrumbs pagination masthead footer contentinfo sidebar complementary widget related share social cookie "
-    "cookies consent notice alert popup modal dialog newsletter subscribe search comment comments replies".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner nav navbar navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar "
+    "complementary widget related share social cookie cookies consent notice alert popup modal dialog newsletter "
+    "subscribe search comment comments replies".split()
 )
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 def stable_hash(text: str) -> int:
@@ -84,32 +88,36 @@ class Page(HTMLParser):
         self.blocks: list[tuple[Container, str]] = []
         self.has_titled_article = False
         self._open, self._open_tags = [("body", self.containers[0])], Counter()
-        self._text, self._silent_tag, self._silent_depth, self._in_link = [], None, 0, False
+        self._text, self._silent_tag, self._open_in_silence, self._in_link = [], None, Counter(), False
+        self._acquitted: set[Container] = set()
         self.feed(_ENDLESS_REFERENCE.sub("�", html))
-        self.close()
+        # Browsers drop markup that never ends. The base class would try it again from every "<", in quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
+        self._acquit_unmarked_article()
         for container in self.containers[1:]:
             container.is_furniture |= container.parent.is_furniture or container.is_link_list
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
-        if self._silent_depth:
-            self._silent_depth += tag == self._silent_tag
+        if self._silent_tag:
+            self._open_in_silence[tag] += 1
         elif tag == "hr":
             self._end_block()
         elif tag in _VOID:
             self._text.append(" " * (tag == "br"))
         elif tag in _BLOCKS:
             self._start_block(tag, attributes)
-        elif tag in _SILENT or (tag == "span" and _is_hidden(attributes)):
-            self._silent_tag, self._silent_depth = tag, 1
+        elif tag in _SILENT or (tag in _INLINE and (_is_hidden(attributes) or _is_advert(attributes))):
+            self._silent_tag, self._open_in_silence = tag, Counter([tag])
         elif tag == "a":
             self._in_link = True
             self._open[-1][1].links += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._silent_depth:
-            self._silent_depth -= tag == self._silent_tag
+        if self._silent_tag:
+            self._end_in_silence(tag)
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
@@ -118,7 +126,7 @@ class Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._silent_depth:
+        if not self._silent_tag:
             self._text.append(data)
             self._open[-1][1].link_characters += len(data) * self._in_link
 
@@ -126,12 +134,23 @@ class Page(HTMLParser):
         """Read `<![...>` as a comment, as browsers do. The base class refuses those that it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def _end_in_silence(self, tag: str) -> None:
+        if self._open_in_silence[tag]:
+            self._open_in_silence[tag] -= 1
+            if not self._open_in_silence[self._silent_tag]:
+                self._silent_tag = None
+        elif self._silent_tag in _INLINE and self._open_tags[tag]:
+            self._silent_tag = None
+            self.handle_endtag(tag)
+
     def _start_block(self, tag: str, attributes: dict) -> None:
         self._end_block()
         while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
             self._close_innermost()
         container = self._open[-1][1]
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+        # The id of an article's heading, as in "related-work", only repeats its words.
+        naming = ("class", "role") if tag in _HEADINGS and container.in_article else ("class", "id", "role")
+        names = " ".join(filter(None, map(attributes.get, naming)))
         # Numbers in names, as in "post-1234", differ between pages of one make.
         signature = " ".join([tag, *_NAME_WORD.findall(_STATE_CLASS.sub("", names))]).lower() if names else tag
         container.layout.append(signature)
@@ -155,11 +174,18 @@ class Page(HTMLParser):
 
     def _acquit(self, container: Container | None, is_title: bool) -> None:
         """A wrapper around the main element or the first article's title is no furniture, whatever its name says."""
-        while container and not self.has_titled_article:
+        while container and container not in self._acquitted and not self.has_titled_article:
             container.is_furniture &= container.tag in _FURNITURE_TAGS - {"form"}
+            self._acquitted.add(container)
             container = container.parent
         self.has_titled_article |= is_title
 
+    def _acquit_unmarked_article(self) -> None:
+        """Acquit the wrappers around the page's longest text, if that has a title and is not itself marked."""
+        longest = max(self.containers, key=lambda container: container.characters)
+        if not longest.is_furniture and any(child.split()[0] == "h1" for child in longest.layout):
+            self._acquit(longest, is_title=False)
+
     def _close_innermost(self) -> str:
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1
@@ -174,4 +200,9 @@ class Page(HTMLParser):
 
 
 def _is_hidden(attributes: dict) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").lower().replace(" ", "")
+
+
+def _is_advert(attributes: dict) -> bool:
+    names = _STATE_CLASS.sub("", attributes.get("class") or "")
+    return not _ADVERT_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))

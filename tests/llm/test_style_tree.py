@@ -1,6 +1,7 @@
 """Templates are learned from a host's pages and removed, and articles come out whole. The pages are made up."""
 
 from random import Random
+from time import process_time
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,12 +69,27 @@ def test_odd_pages_and_an_empty_table(spark):
         ("<![odd[x]]>a<svg><svg>b</svg>c</svg>d<script>e", ["ad"]),
         ("a&#" + "9" * 5000 + ";", ["a�"]),
         ("<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><p>See <a>this</a>.", ["See this."]),
+        ("<p>a <3 b</p><a href='c", ["a <3 b"]),
+        ("<p>Fish & chips &amp", ["Fish & chips &"]),
+        ("<div class=cookie><button><div>OK</div></div><p>a", ["a"]),
+        ("<div><textarea></div>a</textarea></div>b", ["b"]),
+        ("<p>a <span class=topAd><span>b</span>c</span> <i style='DISPLAY: none'>d</i><b class=comment>e", ["a e"]),
+        ("<article><h2 id=related-work>a</h2><h2 class=related>b</h2></article>", ["a"]),
+        ("<form><div class=menu>a</div><div class=sidebar-wrap><div><h1>b</h1><p>c</div></div></form>", ["b", "c"]),
+        ("<aside><div><h1>a</h1><p>b</div></aside>c", ["c"]),
     ],
 )
 def test_broken_markup_and_link_lists(html, blocks):
     assert [text for node, text in Page(html).blocks if not node.is_furniture] == blocks
 
 
+@pytest.mark.parametrize("markup", ["<a ", '<a b="c>" ', "<!-- ", "<div><main></main>"])
+def test_endless_markup_takes_linear_time(markup):
+    start = process_time()
+    assert [text for _, text in Page("<p>kept</p>" + markup * 30_000).blocks] == ["kept"]
+    assert process_time() - start < 10
+
+
 def test_random_tag_soup_never_breaks_the_parser():
     dice, tags = Random(2), "p div main article h1 li td tr body html form span a br select".split()
     parts = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{}/>", "<{} class=ad id hidden>")]
