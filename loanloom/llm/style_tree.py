@@ -15,25 +15,21 @@ no importance either.
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.llm.batches import annotate, decode, private_name
 from loanloom.llm.dom import Container, Page, stable_hash
 from loanloom.operators.joins import salted_join
-from loanloom.storage.workspace import Materialize, Workspace
+from loanloom.storage.workspace import Materialize, Workspace, releasing_shuffles
 
 LOW_IMPORTANCE = 0.5
 
 # The weight of what lies below a node against its own presentation, to the power of its number of layouts.
 ATTENUATION = 0.9
 
-# A node can be template only if this many distinct pages, and this share of its host's, have it. A host therefore has
-# at most a hundred times as many such nodes as its average page, however many pages it has.
+# A node can be template only if this many distinct pages have it, however many pages its host has.
 LEAST_PAGES = 3
-LEAST_SHARE = 0.01
 
 # Whatever holds this share of a page's important text is its main text, even on a host that is mostly copies.
 MAIN_TEXT_SHARE = 1 / 3
@@ -41,8 +37,6 @@ MAIN_TEXT_SHARE = 1 / 3
 _OUTLINE = """digest long, nodes array<struct<
     node: long, parent: long, depth: int, layout: long, below: long, blocks: array<struct<block: long, length: long>>
 >>"""
-_DULL_NODE = pa.struct([("node", pa.int64()), ("branch", pa.float64()), ("content", pa.float64())])
-_STYLE = pa.schema([("host", pa.string()), ("dull_nodes", pa.list_(_DULL_NODE))])
 
 
 def host_of(url: str) -> Column:
@@ -78,7 +72,7 @@ def _outlines(pages: list[bytes]) -> Iterator[tuple]:
 
 
 def _merged_nodes(outlines: DataFrame) -> DataFrame:
-    """The nodes that are common on their host, with their own importances. Every count is combined before a shuffle."""
+    """The nodes that recur on their host, with their own importances. Every count is combined before a shuffle."""
     nodes = outlines.select("host", F.inline("nodes"))
     count, pages, length = F.col("count"), F.col("pages"), F.col("length")
     layouts = (
@@ -100,47 +94,86 @@ def _merged_nodes(outlines: DataFrame) -> DataFrame:
         .groupBy("host", "node")
         .agg(F.sum(length).alias("length"), (F.sum(length * F.log(count)) / F.sum(length)).alias("text_repeats"))
     )
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
-    merged = salted_join(layouts.join(contents, ["host", "node"], "left"), hosts, ["host"], "inner")
-    return merged.where(pages >= LEAST_SHARE * F.col("host_pages")).select(
-        *("host", "node", "parent", "depth", "layouts", "below"),
+    return layouts.join(contents, ["host", "node"], "left").select(
+        *("host", "node", "parent", "depth", "below"),
+        (ATTENUATION ** F.col("layouts")).alias("weight"),
         F.coalesce(length, F.lit(0)).alias("length"),
         (1 - F.col("layout_repeats") / F.log(pages)).alias("presentation"),
         F.coalesce(1 - F.col("text_repeats") / F.log(pages), F.lit(1.0)).alias("content"),
     )
 
 
-def _dull_nodes(tree: pa.Table) -> pa.Table:
-    dull_length, dull_nodes = Counter(), []
-    for node in tree.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist():
-        # Text in rare nodes, which are not in the tree, counts as fully important.
-        below = 1 - (dull_length[node["node"]] + node["length"] * (1 - node["content"])) / node["below"]
-        weight = ATTENUATION ** node["layouts"]
-        branch = (1 - weight) * node["presentation"] + weight * below
-        dull_length[node["parent"]] += node["below"] * (1 - branch)
-        if min(branch, node["content"]) < LOW_IMPORTANCE:
-            dull_nodes.append((node["node"], round(branch, 9), round(node["content"], 9)))
-    return pa.Table.from_pylist([{"host": tree["host"][0].as_py(), "dull_nodes": dull_nodes}], _STYLE)
+def _pass_up(tree: DataFrame) -> DataFrame:
+    """Add each node's `dull` length to that of its `ancestor`, then point it at the ancestor twice as far up.
+
+    `between` is the product of the weights of the nodes between the two.
+    """
+    dull, weight, between = F.col("dull"), F.col("weight"), F.col("between")
+    passed = tree.groupBy("host", F.col("ancestor").alias("node")).agg(F.sum(between * dull).alias("passed"))
+    onward = tree.select("host", "node", "ancestor", weight * between).toDF("host", "ancestor", "next", "beyond")
+    linked = salted_join(tree, onward, ["host", "ancestor"], "left", spread_by=["node"])
+    return linked.join(passed, ["host", "node"], "left").select(
+        *("host", "node", "below", "content", "weight"),
+        F.col("next").alias("ancestor"),
+        (between * F.col("beyond")).alias("between"),
+        (dull + weight * F.coalesce("passed", F.lit(0.0))).alias("dull"),
+    )
+
+
+def _dull_nodes(merged: DataFrame, store: Materialize) -> DataFrame:
+    """The nodes whose branch or content has low importance.
+
+    The dull length of a branch, its text's length times its lack of importance, is a part of its own plus its weight
+    times those of its children. That sum is linear, so each pass doubles the number of levels that it covers.
+    """
+    below, weight, content = F.col("below"), F.col("weight"), F.col("content")
+    # Text in nodes that do not recur, and so are not in the tree, counts as fully important.
+    own = (1 - weight) * below * (1 - F.col("presentation")) + weight * F.col("length") * (1 - content)
+    tree = merged.withColumns({"ancestor": F.col("parent"), "between": F.lit(1.0), "dull": own})
+    for _ in range((merged.agg(F.max("depth")).first()[0] or 0).bit_length()):
+        tree = store(_pass_up(tree))
+    branch = 1 - F.col("dull") / below
+    importances = tree.select("host", "node", F.round(branch, 9).alias("branch"), F.round(content, 9).alias("content"))
+    return importances.where(F.least("branch", "content") < LOW_IMPORTANCE)
 
 
 def _styles(pages: DataFrame, store: Materialize) -> DataFrame:
     outlines = annotate(pages.where(F.col("host").isNotNull()), "html", _OUTLINE, lambda: _outlines)
     distinct = store(outlines.groupBy("host", "digest").agg(F.max("nodes").alias("nodes")))
-    return _merged_nodes(distinct).groupBy("host").applyInArrow(_dull_nodes, from_arrow_schema(_STYLE))
+    return _dull_nodes(store(_merged_nodes(distinct)), store)
 
 
 def learn_site_styles(
     pages: DataFrame, *, url: str = "url", html: str = "html", work_dir: str | None = None
 ) -> DataFrame:
-    """Per `host`, the `dull_nodes` of its style tree, each with its `branch` and `content` importance.
+    """A row for each dull `node` of each `host`'s style tree, with its `branch` and `content` importance.
 
     Copies of a page count once, and pages without a host not at all. The result is stored and can serve later crawls.
     """
     workspace = Workspace(pages.sparkSession, work_dir)
-    with workspace.scratch() as store:
+    with releasing_shuffles(pages.sparkSession), workspace.scratch() as store:
         return workspace.materialize(_styles(pages.select(host_of(url), html).toDF("host", "html"), store))
 
 
+def _nodes_with_text(pages: list[bytes]) -> Iterator[tuple[list[int]]]:
+    for page in map(Page, map(decode, pages)):
+        below = _branch_totals(page, lambda container: container.characters)
+        yield ([node.key for node in page.containers if below[node]],)
+
+
+def _dull_nodes_by_page(pages: DataFrame, styles: DataFrame) -> DataFrame:
+    """Each distinct page, as its host and the hash of its markup, with the dull nodes that it has itself."""
+    parsed = annotate(pages.where(F.col("host").isNotNull()), "html", "nodes array<long>", lambda: _nodes_with_text)
+    return (
+        parsed.select("host", F.xxhash64("html").alias("markup"), "nodes")
+        .select("host", "markup", F.explode("nodes").alias("node"))
+        .join(styles.select("host", "node", "branch", "content"), ["host", "node"])
+        .groupBy("host", "markup")
+        .agg(F.collect_set(F.struct("node", "branch", "content")).alias("dull_nodes"))
+        .select(F.struct("host", "markup"), "dull_nodes")
+    )
+
+
 def _main_text(page: Page, dull_nodes: list[dict] | None) -> tuple[str, int, int]:
     branch, content = ({node["node"]: node[kind] for node in dull_nodes or ()} for kind in ("branch", "content"))
 
@@ -173,8 +206,10 @@ def extract_main_text(pages: DataFrame, styles: DataFrame, *, url: str = "url",
     by blank lines. Where a page marks its article, only that remains. A null or empty page gives the empty text, and
     one whose URL has no host in `styles` is cleaned by its own markup alone.
     """
-    host, dull_nodes = private_name("host"), private_name("dull_nodes")
-    # Spark broadcasts the stored styles if their size allows, and otherwise splits the join of a crowded host.
-    styled = pages.join(styles.select(*_STYLE.names).toDF(host, dull_nodes), host_of(url) == F.col(host), "left")
+    page, dull_nodes = private_name("page"), private_name("dull_nodes")
+    by_page = _dull_nodes_by_page(pages.select(host_of(url), html).toDF("host", "html"), styles).toDF(page, dull_nodes)
+    # As one struct, the key gives the lookup a shuffle of its own, so Spark can split the join of a much copied page.
+    key = F.struct(host_of(url).alias("host"), F.xxhash64(html).alias("markup"))
+    styled = pages.join(by_page, key == F.col(page), "left")
     schema = "text string, n_removed_blocks long, n_template_blocks long"
-    return annotate(styled, html, schema, lambda: _main_texts, dull_nodes).drop(host, dull_nodes)
+    return annotate(styled, html, schema, lambda: _main_texts, dull_nodes).drop(page, dull_nodes)

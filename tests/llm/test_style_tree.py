@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.llm.dom import Page
-from loanloom.llm.style_tree import extract_main_text, learn_site_styles
+from loanloom.llm.style_tree import ATTENUATION, extract_main_text, learn_site_styles
 from tests.llm.support import prose, records, table
 
 PAGES = "page_id long, url string, html string"
@@ -45,6 +45,31 @@ def test_entropy_alone_removes_a_template_but_not_an_article_that_is_often_copie
     assert {row["n_template_blocks"] for row in results} == {6} and alone["n_template_blocks"] == 0
 
 
+def test_the_template_of_a_small_section_goes_however_large_its_host_is(spark):
+    dice, url = Random(3), "https://example.com/"
+    articles = [(prose(dice, 1), prose(dice, 8)) for _ in range(5)]
+    section = [
+        (url, f"<div class=garden>{UNMARKED.format(title=title, paragraphs=f'<p>{text}', visit=n)}</div>")
+        for n, (title, text) in enumerate(articles)
+    ]
+    others = [prose(dice, 3) for _ in range(1000)]
+    results = extracted(spark, section + [(url, f"<div class=story>{text}</div>") for text in others])
+    assert [row["text"] for row in results] == [*map("\n\n".join, articles), *others]
+    assert results[:5] == extracted(spark, section)
+
+
+def test_importance_rises_through_every_level_of_a_deep_tree(spark):
+    pages = [(n, "https://example.com/", "<div>same" * 16 + f"<div>{str(n) * 500}") for n in range(3)]
+    *wrappers, _ = Page(pages[0][2]).containers
+    # All layouts are alike, so only the innermost text has importance, which fades with each level.
+    expected, length, important = {}, 500, ATTENUATION * 500
+    for node in reversed(wrappers):
+        length, important = length + node.characters, ATTENUATION * important
+        expected[node.key] = important / length
+    styles = learn_site_styles(table(spark, PAGES, pages))
+    assert {row.node: row.branch for row in styles.collect()} == pytest.approx(expected)
+
+
 def test_odd_pages_and_an_empty_table(spark):
     url, long_text = "https://example.com/", "word " * 100_000 + "end"
     cases = {
