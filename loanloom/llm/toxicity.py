@@ -4,14 +4,14 @@ A text is the bag of its words' character n-grams. Their embeddings are averaged
 toxic from clean; embeddings and softmax are trained together. A misspelling that was never seen still shares most of
 its n-grams, and so most of its vector, with the word that it disguises.
 
-A few abusive words decide the label of a long text. To learn that from few labels, only the n-grams that are most
-clearly commoner in toxic texts get an embedding of their own, the more freely the stronger the evidence. All others
-share the zero vector.
+Every n-gram of the training sample gets an embedding. A few abusive words decide the label of a long text; to learn
+that from few labels, an embedding moves the more freely the more clearly its n-gram leans to either label.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from math import fsum, log
 
 import numpy as np
@@ -20,13 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Describe, annotate, decode, utf8
-from loanloom.llm.fitting import SampleSize, SparseMatrix, collect_features, descend, sigmoid, softmax, training_sample
+from loanloom.llm.fitting import SampleSize, SparseMatrix, descend, sigmoid, training_sample
 from loanloom.llm.shingles import ODD_MULTIPLIER, shingle_set, spaced_words
 from loanloom.storage.workspace import Workspace
 
 LONGEST_NGRAM = 7
 BUCKET_BITS = 22
-VOCABULARY = 4096
 DIMENSIONS = 8
 PENALTY = 1e-4
 STEPS = 200
@@ -40,10 +39,16 @@ _TRAINING_SCALE = 1000
 # Votes are added up as whole numbers, so that the order of the rows cannot change the vocabulary.
 _PARTS_OF_A_VOTE = 4096
 
+# Training takes the words' letters and the embeddings in blocks of this many, which fit a processor's cache.
+_BLOCK = 8192
 
-def subwords(text: bytes) -> np.ndarray:
-    """The hash bucket of every n-gram, from three characters up, of the case-folded words with their outer spaces."""
-    spaced = f" {' '.join(decode(text).casefold().split())} "
+
+def _words(text: bytes) -> list[str]:
+    return decode(text).casefold().split()
+
+
+def _buckets_by_length(words: Sequence[str]) -> list[np.ndarray]:
+    spaced = f" {' '.join(words)} "
     characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
     is_letter = characters != ord(" ")
     hashes = (characters[:-1] * ODD_MULTIPLIER + characters[1:]) * ODD_MULTIPLIER
@@ -52,7 +57,12 @@ def subwords(text: bytes) -> np.ndarray:
         hashes = (hashes[:-1] + characters[length - 1 :]) * ODD_MULTIPLIER
         in_one_word = in_one_word[:-1] & is_letter[length - 2 : -1]
         found.append((hashes >> (64 - BUCKET_BITS)).astype(np.int32)[in_one_word])
-    return np.concatenate(found)
+    return found
+
+
+def subwords(text: bytes) -> np.ndarray:
+    """The hash bucket of every n-gram, from three characters up, of the case-folded words with their outer spaces."""
+    return np.concatenate(_buckets_by_length(_words(text)))
 
 
 @dataclass(frozen=True)
@@ -90,7 +100,7 @@ def _votes(sample: DataFrame) -> tuple[dict, np.ndarray]:
     """Each sampled id's weight as a witness, and the total of each label.
 
     Near copies share their least or greatest shingle hash, and then share one vote. Otherwise every n-gram of a toxic
-    text that was posted a thousand times would look toxic, and crowd the real ones out of the vocabulary.
+    text that was posted a thousand times would look toxic, and drown the real ones.
     """
     rows = annotate(sample, "text", "least long, greatest long", lambda: _extreme_shingles).drop("text").collect()
     holders = Counter((row.label, shingle) for row in rows for shingle in {row.least, row.greatest})
@@ -99,7 +109,7 @@ def _votes(sample: DataFrame) -> tuple[dict, np.ndarray]:
 
 
 def _vocabulary(sample: DataFrame, votes: dict, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that get an embedding, by the G-test on the texts that have them, and the freedom of each."""
+    """Every bucket of the sample, and the freedom of its embedding by the G-test on the texts that have it."""
     # One imagined text of each kind keeps all shares positive.
     all_clean, all_toxic = (totals + 1).tolist()
 
@@ -107,7 +117,7 @@ def _vocabulary(sample: DataFrame, votes: dict, totals: np.ndarray) -> tuple[np.
         counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
         for row in (row for batch in batches for row in batch.to_pylist()):
             # An assignment by index counts a repeated bucket once.
-            counts[row["label"]][subwords(row["text"])] += int(votes[row["id"]] * _PARTS_OF_A_VOTE)
+            counts[row["label"]][subwords(row["text"])] += max(1, int(votes[row["id"]] * _PARTS_OF_A_VOTE))
         seen = np.flatnonzero(counts[0] | counts[1])
         yield pa.record_batch([seen, counts[0][seen], counts[1][seen]], ["bucket", "clean", "toxic"])
 
@@ -119,35 +129,85 @@ def _vocabulary(sample: DataFrame, votes: dict, totals: np.ndarray) -> tuple[np.
     whole = entropy(F.lit(all_clean), F.lit(all_toxic))
     evidence = 2 * (whole - entropy(clean, toxic) - entropy(all_clean - clean, all_toxic - toxic))
     ratio = F.log((toxic + toxic_share) / all_toxic) - F.log((clean + 1 - toxic_share) / all_clean)
-    best = (
+    # Among all buckets, chance alone reaches about this much evidence; more than that adds nothing.
+    leaning = F.abs(F.least(evidence, F.lit(2 * log(2**BUCKET_BITS))) * ratio)
+    vocabulary = (
         sample.select("id", "label", utf8("text").alias("text"))
         .mapInArrow(count_texts, "bucket long, clean int, toxic int")
         .groupBy("bucket")
         .agg(*((F.sum(label) / _PARTS_OF_A_VOTE).alias(label) for label in ("clean", "toxic")))
-        .select("bucket", evidence.alias("evidence"), ratio.alias("ratio"))
-        .where((F.col("ratio") > 0) & (F.col("evidence") > 0))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(VOCABULARY)
+        .select(F.col("bucket").cast("int"), leaning.cast("float"))
         .toArrow()
+        .sort_by("bucket")
     )
-    buckets, evidences, ratios = (column.to_numpy() for column in best.columns)
-    # Among all buckets, chance alone reaches about this much evidence; more than that adds nothing.
-    freedom = np.minimum(evidences, 2 * log(2**BUCKET_BITS)) * ratios
+    buckets, freedom = (column.to_numpy() for column in vocabulary.columns)
     return buckets, freedom / freedom.max(initial=1e-9)
 
 
-def _train(bags: SparseMatrix, labels: np.ndarray, importance: np.ndarray, freedom: np.ndarray) -> list[np.ndarray]:
-    targets, scale = np.eye(2)[labels], freedom[:, None]
-
-    def gradients(embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, ...]:
-        errors = (softmax(bags @ (scale * embeddings @ weights) + bias) - targets) * importance[:, None]
-        by_ngram = scale * (bags.transposed @ errors)
-        return by_ngram @ weights.T + PENALTY * embeddings, embeddings.T @ by_ngram + PENALTY * weights, errors.sum(0)
+class _Bags:
+    """The matrix of texts by buckets, kept as two factors so that each distinct word is spelled out only once."""
+
+    def __init__(self, texts: list[bytes], buckets: np.ndarray):
+        words = sorted(sorted({word for text in texts for word in _words(text)}), key=len)
+        column_of = np.zeros(2**BUCKET_BITS, np.int32)
+        column_of[buckets] = np.arange(len(buckets))
+        self.width = len(buckets)
+        self.uses = self._count(texts, words)
+        self.spellings = [column_of.take(block) for block in self._spell(words)]
+        ngrams = np.array([len(block) for block in self.spellings for _ in range(block.shape[1])])
+        self.scale = _TRAINING_SCALE / (self.uses @ ngrams + PADDING_NGRAMS)
+
+    @staticmethod
+    def _spell(words: list[str]) -> Iterator[np.ndarray]:
+        """Blocks of buckets with a column for each word. Words of one length have equally many n-grams."""
+        for length, group in groupby(words, len):
+            alike, step = list(group), _BLOCK // length + 1
+            for part in (alike[start : start + step] for start in range(0, len(alike), step)):
+                yield np.vstack([found.reshape(len(part), -1).T for found in _buckets_by_length(part)])
+
+    @staticmethod
+    def _count(texts: list[bytes], words: list[str]) -> SparseMatrix:
+        number_of = {word: number for number, word in enumerate(words)}
+        counts = (
+            (row, number_of[word], count)
+            for row, text in enumerate(texts)
+            for word, count in Counter(_words(text)).items()
+        )
+        return SparseMatrix(*np.fromiter(counts, (np.int32, 3)).T, (len(texts), len(words)))
+
+    def by_text(self, of_bucket: np.ndarray) -> np.ndarray:
+        """The matrix times a value for each bucket."""
+        of_word = [of_bucket.take(block).sum(0) for block in self.spellings]
+        return self.scale * (self.uses @ np.concatenate([np.zeros(0), *of_word]))
+
+    def by_bucket(self, of_text: np.ndarray) -> np.ndarray:
+        """The transposed matrix times a value for each text."""
+        of_word = (self.uses.transposed @ (self.scale * of_text)).astype(np.float32)
+        sums = np.zeros(self.width, np.float32)
+        for block in self.spellings:
+            np.add.at(sums, block.ravel(), np.tile(of_word[: block.shape[1]], len(block)))
+            of_word = of_word[block.shape[1] :]
+        return sums
+
+
+def _train(bags: _Bags, labels: np.ndarray, importance: np.ndarray, freedom: np.ndarray) -> list[np.ndarray]:
+    # A softmax over two labels depends only on the difference of their logits.
+    sides, cuts = np.array([-1.0, 1.0]), range(_BLOCK, len(freedom), _BLOCK)
+
+    def gradients(weights: np.ndarray, bias: np.ndarray, *embeddings: np.ndarray) -> Iterator[np.ndarray]:
+        toward_toxic = (weights @ sides).astype(np.float32)
+        logits = bags.by_text(freedom * np.concatenate([block @ toward_toxic for block in embeddings])) + bias @ sides
+        errors = (sigmoid(logits) - labels) * importance
+        blocks = list(zip(np.split(freedom * bags.by_bucket(errors), cuts), embeddings))
+        yield np.outer(sum(by_ngram @ block for by_ngram, block in blocks), sides) + PENALTY * weights
+        yield errors.sum() * sides
+        yield from (np.outer(by_ngram, toward_toxic) + PENALTY * block for by_ngram, block in blocks)
 
     random = np.random.default_rng(0)
-    start = random.normal(0, 0.01, (len(freedom), DIMENSIONS)), random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2)
-    embeddings, weights, bias = descend(gradients, start, STEPS, rate=0.05)
-    return [_TRAINING_SCALE * scale * embeddings, weights, bias]
+    start = [random.normal(0, 0.01, (len(part), DIMENSIONS)).astype(np.float32) for part in np.split(freedom, cuts)]
+    start = [random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2), *start]
+    weights, bias, *embeddings = descend(gradients, start, STEPS, rate=0.05)
+    return [_TRAINING_SCALE * freedom[:, None] * np.concatenate(embeddings), weights, bias]
 
 
 def fit_toxicity(
@@ -169,19 +229,8 @@ def fit_toxicity(
         sample = store(training_sample(documents, labels, sample_size, id_column, text))
         votes, totals = _votes(sample)
         buckets, freedom = _vocabulary(sample, votes, totals)
-
-        def start() -> Describe:
-            column_of = np.zeros(2**BUCKET_BITS, np.int32)
-            column_of[buckets] = np.arange(1, len(buckets) + 1)
-
-            def count_known(texts: list[bytes]) -> Iterator[tuple]:
-                for bag in map(subwords, texts):
-                    uses = np.bincount(column_of.take(bag))[1:]
-                    yield np.flatnonzero(uses), uses[uses > 0] * (_TRAINING_SCALE / (len(bag) + PADDING_NGRAMS))
-
-            return count_known
-
-        bags, sample_labels = collect_features(sample, start, len(buckets))
+        examples = sample.select("id", "label", utf8("text").alias("text")).toArrow().sort_by("id")
+    bags, sample_labels = _Bags(examples["text"].to_pylist(), buckets), examples["label"].to_numpy()
     importance = np.array([votes[key] for key in sorted(votes)]) / (2 * totals[sample_labels])
     return ToxicityModel(buckets, *_train(bags, sample_labels, importance, freedom))
 

@@ -40,6 +40,20 @@ def test_a_toxic_text_with_many_near_copies_does_not_crowd_out_other_insults(spa
     assert min(row["score"] for row in scored[:100:10]) > max(0.5, *clean)
 
 
+def test_rare_insults_and_clean_words_are_learned_beside_hundreds_of_common_insults(spark):
+    dice = Random(3)
+    common = ["".join(dice.choices("bcfgjkm", k=8)) for _ in range(400)]
+    rare = ["".join(dice.choices("pqvwxz", k=8)) for _ in range(10)]
+    toxic = [f"{prose(dice, 1)} {insult}" for insult in common * 8 + rare * 4]
+    texts = toxic + [prose(dice, 1) + " thanks" * (number % 2) for number in range(len(toxic))]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), table(spark, LABELS, labels))
+    scored = records(score_toxicity(documents(spark, ["", "thanks", *rare]), model))
+    empty, kind, *rude = (row["score"] for row in scored)
+    assert kind < empty < min(rude)
+    assert set(model.buckets) == set(subwords(" ".join(texts).encode()))
+
+
 def test_odd_rows_and_labels(spark):
     odd = odd_documents(spark, "score", "label", "toxic")
     model = fit_toxicity(odd, table(spark, LABELS, [(0, 0), (1, None), (3, 1), (3, 1), (6, 0), (None, 1), (99, 1)]))
