@@ -80,13 +80,13 @@ class Workspace:
         """A path under the name that no run has used before."""
         return self.folder.path(f"{name}/{uuid4().hex}")
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write an unnamed intermediate and read it back.
 
         This cuts the lineage in a way that outlives executors, and gives Spark true sizes to plan with.
         """
         path = self.new_path("scratch")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     @contextmanager
