@@ -17,6 +17,9 @@ SLICE_BYTES = 256 * 1024
 # Takes a list of UTF-8 texts, and one for each further input column, and gives a tuple of values for each text.
 Describe = Callable[..., Iterable[tuple]]
 
+# Takes an Arrow array for each input column, and gives the new columns of one run of those rows after another.
+DescribeBatch = Callable[..., Iterable[Iterable]]
+
 
 class Memo(dict):
     """The results of a function for recently seen short words. Looking a word up computes it if need be."""
@@ -47,6 +50,11 @@ def utf8(column: str | Column) -> Column:
     return text_or_empty(column).cast("binary")
 
 
+def digest_of(column: str | Column) -> Column:
+    """Sixteen bytes that stand for a text in joins, with null read as the empty text."""
+    return F.unhex(F.md5(utf8(column)))
+
+
 def decode(text: bytes) -> str:
     """The characters of a text. Malformed UTF-8 becomes replacement characters."""
     return text.decode(errors="replace")
@@ -64,22 +72,38 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def annotate(rows: DataFrame, text: str, schema: str, start: Callable[[], Describe], *inputs: str) -> DataFrame:
+def annotate_batches(rows: DataFrame, schema: str, start: Callable[[], DescribeBatch], *inputs: Column) -> DataFrame:
     """Add the columns of `schema` to every row, without a shuffle.
 
-    `start` runs once in each task, where it may load a model, and returns the function that describes texts.
+    `start` runs once in each task, where it may load a model, and returns the function that describes the inputs.
     """
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
-    def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def describe_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         describe = start()
-        for columns in map(pa.StructArray.flatten, batches):
-            for part in slices(columns[0]):
-                yield pa.array(list(describe(*(column[part].to_pylist() for column in columns))), arrow_type)
+        for batch in batches:
+            for part in describe(*batch.flatten()):
+                typed = (pa.array(values, field.type) for values, field in zip(part, arrow_type))
+                yield pa.StructArray.from_arrays(list(typed), type=arrow_type)
 
     # Unless it is marked like this, a filter on one of the new columns makes Spark run the function twice.
-    function = F.arrow_udf(describe_texts, fields).asNondeterministic()
+    function = F.arrow_udf(describe_batches, fields).asNondeterministic()
     result = private_name("result")
-    described = rows.withColumn(result, function(F.struct(utf8(text), *inputs)))
+    described = rows.withColumn(result, function(F.struct(*inputs)))
     return described.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
+
+
+def annotate(rows: DataFrame, text: str, schema: str, start: Callable[[], Describe], *inputs: Column) -> DataFrame:
+    """Like `annotate_batches`, for a function that takes a slice of texts as a list and gives a row for each."""
+
+    def start_on_batches() -> DescribeBatch:
+        describe = start()
+
+        def describe_batch(*columns: pa.Array) -> Iterator[Iterable]:
+            for part in slices(columns[0]):
+                yield zip(*describe(*(column[part].to_pylist() for column in columns)))
+
+        return describe_batch
+
+    return annotate_batches(rows, schema, start_on_batches, utf8(text), *inputs)

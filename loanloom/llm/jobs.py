@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.llm.alignment import ALIGNMENT, align_tokens
 from loanloom.llm.batches import utf8
 from loanloom.llm.decontamination import find_benchmark_items
 from loanloom.llm.jaccard import near_duplicate_classes
@@ -12,20 +13,39 @@ from loanloom.llm.parity import Similarity
 from loanloom.llm.pii import PATTERN_KINDS, find_personal_data, fit_standard_tagger
 from loanloom.llm.quality import QualityModel, fit_quality, grade_quality
 from loanloom.llm.style_tree import extract_main_text, learn_site_styles
+from loanloom.llm.token_bytes import read_tokenizer
 from loanloom.llm.token_counts import count_tokens
+from loanloom.llm.token_links import count_links, identity_map, score_links
 from loanloom.llm.toxicity import fit_toxicity, score_toxicity
+from loanloom.llm.url_filters import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
+from loanloom.llm.whitening import exact_deviation, fit_whitening, identity_error, is_usable, whiten
+from loanloom.storage.workspace import Workspace
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 2
 CONTEXT_LIMIT = 4096
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+# Embeddings are whitened as fixed-point numbers with so many steps per unit, counted from that zero.
+STEPS_PER_UNIT = 64
+FIXED_POINT_ZERO = 1_000_000
+WHITENED_COMPONENTS = 32
+
 # The grades that the two labels give a document, from worst to best. A readable one is well-formed but toxic.
 GRADES = JUNK, READABLE, CLEAN = range(3)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `pages`, `labels` and `benchmark`."""
+    """One of `documents`, `pages`, `labels`, `benchmark` and `embeddings`."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
@@ -126,3 +146,43 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_toxicity(documents, fit_toxicity(documents, _training_labels(spark, source_dir)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def url_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A verdict on every page's URL. The URLs that the rules decide teach the models that judge the others."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, URL_RULES, fit_url_model(apply_rules(pages, URL_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "probability")
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    a, b = map(read_tokenizer, ALIGNED_TOKENIZERS)
+    identity, sizes = identity_map(a, b), ("doc_id", "n_a", "n_b", "n_groups")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(read_table(spark, source_dir, "documents"), a, b).select(*sizes, digest, *ALIGNMENT)
+    with Workspace(spark).scratch() as store:
+        stored = store(aligned, compression="zstd")
+        scored = score_links(stored, count_links(stored, identity), identity)
+    return scored.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_whitening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A row for each leading component of each usable embedding, with figures by which to judge the whitening."""
+
+    def fixed_point(entry: Column) -> Column:
+        return F.try_add(F.floor(entry.cast("double") * STEPS_PER_UNIT), F.lit(FIXED_POINT_ZERO))
+
+    usable = read_table(spark, source_dir, "embeddings").where(is_usable("embedding"))
+    vectors = usable.select("vec_id", F.transform("embedding", fixed_point).alias("embedding"))
+    model, position = fit_whitening(vectors, WHITENED_COMPONENTS), F.col("pos")
+    whitened = whiten(vectors, model).withColumn("deviation", exact_deviation(model))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (position + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[position].alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
