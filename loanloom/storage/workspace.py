@@ -1,8 +1,8 @@
 """The shared folder in which a job keeps its tables, checkpoints and models."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -30,25 +30,32 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs in a single process may do without. It gets a temporary folder, removed on exit.
     """
     context = spark.sparkContext
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-        return configured
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _process_folder().name
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """The session has these settings for the actions within the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark drops each query's shuffle files as it ends, not at some later garbage collection.
 
     This suits a chain of stored steps, which then needs the disk of its largest step instead of that of all.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 class Workspace:
