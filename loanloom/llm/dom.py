@@ -1,15 +1,27 @@
 """Read a page into its tree of containers and its blocks of text."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from loanloom.llm.markup import DOUBTED, describe_element, is_advert, is_hidden
+
+# The elements by which a page marks its main text.
+ARTICLE_TAGS = ("article", "main")
+
+# Only these headings can be the title of a page. A smaller rank is the better claim.
+TITLE_RANKS = {"h1": 1, "h2": 2}
+UNTITLED = 3
+
 # Elements whose content is never shown as running text.
 _SILENT = frozenset("title script style noscript template svg iframe object canvas select textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_CONTROLS = frozenset("input select textarea button".split())
 
 # Elements within a line. One that lacks its end tag ends with the block around it.
 _INLINE = frozenset("a span ins b i em strong small sup label button".split())
@@ -21,6 +33,10 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _PARAGRAPHS = frozenset("p li dt dd tr th caption pre blockquote figure figcaption address details summary".split())
 _BLOCKS = _SECTIONS | _GRIDS | _HEADINGS | _PARAGRAPHS
 
+# Blocks that name what follows them, and blocks in which links are part of the prose.
+_LABELS = frozenset("h2 h3 h4 h5 h6 dt th caption".split())
+_PROSE = _HEADINGS | {"p", "blockquote"}
+
 # The open elements that a start tag ends.
 _ENDS = {
     "li": {"li"},
@@ -29,16 +45,6 @@ _ENDS = {
     "tr": {"tr", "td", "th"},
 }
 
-# Tags, and words in a class, id or role, by which pages mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("footer nav aside form menu dialog".split())
-_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner nav navbar navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar "
-    "complementary widget related share social cookie cookies consent notice alert popup modal dialog newsletter "
-    "subscribe search comment comments replies".split()
-)
-_STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 
@@ -48,59 +54,87 @@ def stable_hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False)
 class Container:
-    """An element that holds blocks. Its `key` stands for its path, and so is the same on pages of the same make."""
+    """An element that holds blocks. Its `key` stands for its site and path, so pages of one make share it."""
 
     key: int
     tag: str
-    parent: "Container | None" = field(default=None, repr=False)
-    depth: int = 0
-    is_furniture: bool = False
+    signature: str = ""
+    parent: "Container | None" = None
+    credit: float = 1.0
     in_article: bool = False
-    layout: list[str] = field(default_factory=list)
-    seen: Counter = field(default_factory=Counter)
-    blocks: list[str] = field(default_factory=list)
-    links: int = 0
+    title: int = UNTITLED
+    holds_title: bool = False
     link_characters: int = 0
+    is_record: bool | None = None
+    layout: list[str] = field(default_factory=list)
+    children: dict[str, list["Container"]] = field(default_factory=dict)
+    # Its distinct blocks, each with whether it is a label.
+    texts: dict[str, bool] = field(default_factory=dict)
 
     @property
-    def characters(self) -> int:
-        """The length of its own blocks, without those of the containers below."""
-        return sum(map(len, self.blocks))
+    def length(self) -> int:
+        """The characters of its own distinct blocks."""
+        return sum(map(len, self.texts))
+
+    @cached_property
+    def mould(self) -> int:
+        """What it has in common with siblings of the same name that are made of the same kinds of element."""
+        return stable_hash(",".join([self.signature, *sorted(set(self.layout))]))
+
+    def near_texts(self) -> set[str]:
+        """The blocks, other than labels, of itself and its children."""
+        family = [self, *(child for alike in self.children.values() for child in alike)]
+        return {text for member in family for text, is_label in member.texts.items() if not is_label}
 
-    @property
-    def is_link_list(self) -> bool:
-        """Whether it is an innermost container, other than an article, whose text is mostly links."""
-        is_mostly_links = self.links >= 3 and self.link_characters >= 0.7 * self.characters
-        return is_mostly_links and not self.seen and self.tag not in ("article", "main")
+
+class Block(NamedTuple):
+    """A run of text between two block elements, with its white space collapsed."""
+
+    container: Container
+    text: str
+    is_label: bool
+
+
+def _find_records(siblings: list[Container]) -> None:
+    """Siblings of one mould are records, such as comments or teasers, if they repeat a block such as "Reply"."""
+    moulds = defaultdict(list)
+    for sibling in siblings:
+        moulds[sibling.mould].append((sibling, sibling.near_texts()))
+    for alike in (alike for alike in moulds.values() if len(alike) > 1):
+        holders = Counter(text for _, texts in alike for text in texts)
+        for sibling, texts in alike:
+            sibling.is_record = len(texts) > 1 and 2 * max(map(holders.get, texts)) > len(alike)
 
 
 class Page(HTMLParser):
-    """The `containers` of a page, parents first, and its `blocks` in order, each with its container.
+    """The `containers` of a page on a `site`, parents first, and its `blocks` in order.
 
     Parsing is as forgiving as a browser's: end tags may be missing or stray, and the page may break off anywhere.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, site: str = ""):
         super().__init__()
-        self.containers = [Container(0, "body")]
-        self.blocks: list[tuple[Container, str]] = []
-        self.has_titled_article = False
+        self.containers = [Container(stable_hash(site), "body")]
+        self.blocks: list[Block] = []
         self._open, self._open_tags = [("body", self.containers[0])], Counter()
         self._text, self._silent_tag, self._open_in_silence, self._in_link = [], None, Counter(), False
-        self._acquitted: set[Container] = set()
+        self._form: Container | None = None
         self.feed(_ENDLESS_REFERENCE.sub("�", html))
         # Browsers drop markup that never ends. The base class would try it again from every "<", in quadratic time.
         if not _MARKUP_START.match(self.rawdata):
             self.close()
         self._end_block()
-        self._acquit_unmarked_article()
-        for container in self.containers[1:]:
-            container.is_furniture |= container.parent.is_furniture or container.is_link_list
+        for siblings in (alike for container in self.containers for alike in container.children.values()):
+            if len(siblings) > 1:
+                _find_records(siblings)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
+        # A form without anything to fill in or press is a mere wrapper.
+        if tag in _CONTROLS and self._open_tags["form"] and not is_hidden(attributes):
+            self._form.credit = min(self._form.credit, DOUBTED)
         if self._silent_tag:
             self._open_in_silence[tag] += 1
         elif tag == "hr":
@@ -109,11 +143,10 @@ class Page(HTMLParser):
             self._text.append(" " * (tag == "br"))
         elif tag in _BLOCKS:
             self._start_block(tag, attributes)
-        elif tag in _SILENT or (tag in _INLINE and (_is_hidden(attributes) or _is_advert(attributes))):
+        elif tag in _SILENT or (attrs and tag in _INLINE and (is_hidden(attributes) or is_advert(attributes))):
             self._silent_tag, self._open_in_silence = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = True
-            self._open[-1][1].links += 1
+            self._in_link = self._open[-1][0] not in _PROSE
 
     def handle_endtag(self, tag: str) -> None:
         if self._silent_tag:
@@ -128,7 +161,8 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._silent_tag:
             self._text.append(data)
-            self._open[-1][1].link_characters += len(data) * self._in_link
+            if self._in_link:
+                self._open[-1][1].link_characters += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as a comment, as browsers do. The base class refuses those that it does not know."""
@@ -147,45 +181,24 @@ class Page(HTMLParser):
         self._end_block()
         while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
             self._close_innermost()
-        container = self._open[-1][1]
-        # The id of an article's heading, as in "related-work", only repeats its words.
-        naming = ("class", "role") if tag in _HEADINGS and container.in_article else ("class", "id", "role")
+        container = parent = self._open[-1][1]
+        # The id of a heading only repeats its words.
+        naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
         names = " ".join(filter(None, map(attributes.get, naming)))
-        # Numbers in names, as in "post-1234", differ between pages of one make.
-        signature = " ".join([tag, *_NAME_WORD.findall(_STATE_CLASS.sub("", names))]).lower() if names else tag
-        container.layout.append(signature)
-        is_hidden = _is_hidden(attributes)
-        if names or is_hidden or tag in _SECTIONS or (tag in _GRIDS and not container.in_article):
-            container = self._add_container(container, signature, is_hidden)
-        if (tag == "main" and not container.parent.in_article) or (tag == "h1" and container.in_article):
-            self._acquit(container, is_title=tag == "h1")
+        signature, role, credit = describe_element(tag, names, parent.in_article)
+        credit *= not is_hidden(attributes)
+        parent.layout.append(signature)
+        if credit < 1 or tag in _SECTIONS or (tag in _GRIDS and not parent.in_article):
+            alike = parent.children.setdefault(signature, [])
+            key = stable_hash(f"{parent.key} {signature} {len(alike)}")
+            container = Container(key, role, signature, parent, credit, parent.in_article or role in ARTICLE_TAGS)
+            alike.append(container)
+            self.containers.append(container)
+        if tag == "form":
+            self._form = container
         self._open.append((tag, container))
         self._open_tags[tag] += 1
 
-    def _add_container(self, parent: Container, signature: str, is_hidden: bool) -> Container:
-        parent.seen[signature] += 1
-        tag, *words = signature.split()
-        in_article = parent.in_article or tag in ("article", "main")
-        is_marked = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        is_furniture = is_hidden or is_marked or ("header" in (tag, *words) and not in_article)
-        key = stable_hash(f"{parent.key} {signature} {parent.seen[signature]}")
-        self.containers.append(Container(key, tag, parent, parent.depth + 1, is_furniture, in_article))
-        return self.containers[-1]
-
-    def _acquit(self, container: Container | None, is_title: bool) -> None:
-        """A wrapper around the main element or the first article's title is no furniture, whatever its name says."""
-        while container and container not in self._acquitted and not self.has_titled_article:
-            container.is_furniture &= container.tag in _FURNITURE_TAGS - {"form"}
-            self._acquitted.add(container)
-            container = container.parent
-        self.has_titled_article |= is_title
-
-    def _acquit_unmarked_article(self) -> None:
-        """Acquit the wrappers around the page's longest text, if that has a title and is not itself marked."""
-        longest = max(self.containers, key=lambda container: container.characters)
-        if not longest.is_furniture and any(child.split()[0] == "h1" for child in longest.layout):
-            self._acquit(longest, is_title=False)
-
     def _close_innermost(self) -> str:
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1
@@ -193,16 +206,10 @@ class Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            container = self._open[-1][1]
-            container.blocks.append(text)
-            self.blocks.append((container, text))
+            tag, container = self._open[-1]
+            container.texts[text] = tag in _LABELS
+            container.title = min(container.title, TITLE_RANKS.get(tag, UNTITLED))
+            self.blocks.append(Block(container, text, tag in _LABELS))
+            while tag in TITLE_RANKS and container and not container.holds_title:
+                container.holds_title, container = True, container.parent
         self._text, self._in_link = [], False
-
-
-def _is_hidden(attributes: dict) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").lower().replace(" ", "")
-
-
-def _is_advert(attributes: dict) -> bool:
-    names = _STATE_CLASS.sub("", attributes.get("class") or "")
-    return not _ADVERT_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))

@@ -12,7 +12,7 @@ from loanloom.llm.packing import pack_documents
 from loanloom.llm.parity import Similarity
 from loanloom.llm.pii import PATTERN_KINDS, find_personal_data, fit_standard_tagger
 from loanloom.llm.quality import QualityModel, fit_quality, grade_quality
-from loanloom.llm.style_tree import extract_main_text, learn_site_styles
+from loanloom.llm.style_tree import extract_main_text, learn_site_styles, parse_pages
 from loanloom.llm.token_bytes import read_tokenizer
 from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.token_links import count_links, identity_map, score_links
@@ -134,7 +134,7 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page, and how many of its blocks were removed."""
-    pages = read_table(spark, source_dir, "pages")
+    pages = parse_pages(read_table(spark, source_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     extracted = extract_main_text(pages, learn_site_styles(pages))
     return extracted.select("page_id", "url", "text", n_chars, "n_removed_blocks", "n_template_blocks")

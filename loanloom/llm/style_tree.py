@@ -1,42 +1,44 @@
 """Extract the main text of web pages with site style trees (Yi, Liu and Li, 2003).
 
-The pages of a host are merged into one tree, in which containers with the same path are one node. A template looks
-and reads the same on every page, and so has little entropy:
+Every page is parsed once, into stored blocks of text. The pages of a host are then merged into one tree, in which
+containers with the same path are one node. A template looks and reads the same on every page, so it has little entropy:
 
-- A node's presentation importance is the entropy of the layouts of its children, to the base of its number of pages.
-- Its content importance is one minus the mean entropy with which its blocks of text are spread over those pages.
-- A branch's importance blends its presentation with the importance of all text below it, from the leaves up.
+- A node's presentation importance is the entropy of the layouts of its children.
+- A block's importance is its information: the logarithm of one over the share of the node's pages that have it.
+- A node's content importance is the mean importance of its blocks, by length.
 
-Branches and contents of low importance are removed from each page. Entropy cannot see noise that changes from page to
-page, such as reader comments, nor anything on a host with few pages. So containers that a page marks as furniture have
-no importance either.
+Pages with the same nodes have the same shape. Each shape is weighed once, see `pruning`, and its branches and blocks
+of low importance are removed from all its pages.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import annotate, decode, private_name
+from loanloom.functions.columns import let
+from loanloom.llm.batches import annotate, annotate_batches, decode, private_name
 from loanloom.llm.dom import Container, Page, stable_hash
+from loanloom.llm.lookups import broadcast_if_small
+from loanloom.llm.markup import DOUBTED
+from loanloom.llm.pruning import LOW_IMPORTANCE, TEMPLATE_SHARE, weigh_shape
 from loanloom.operators.joins import salted_join
 from loanloom.storage.workspace import Materialize, Workspace, releasing_shuffles
 
-LOW_IMPORTANCE = 0.5
+# Entropy is taken to the base of the node's pages, up to this many. So a template weighs the same on any larger host.
+FULL_VARIETY = 16
 
-# The weight of what lies below a node against its own presentation, to the power of its number of layouts.
-ATTENUATION = 0.9
-
-# A node can be template only if this many distinct pages have it, however many pages its host has.
-LEAST_PAGES = 3
-
-# Whatever holds this share of a page's important text is its main text, even on a host that is mostly copies.
-MAIN_TEXT_SHARE = 1 / 3
-
-_OUTLINE = """digest long, nodes array<struct<
-    node: long, parent: long, depth: int, layout: long, below: long, blocks: array<struct<block: long, length: long>>
->>"""
+_DOM = """dom struct<
+    shape: long,
+    digest: long,
+    nodes: array<struct<
+        node: long, parent: int, tag: string, credit: double, title: int, mould: long,
+        length: long, links: long, layout: long, is_record: boolean
+    >>,
+    blocks: array<struct<owner: int, text: string, labelled: int>>
+>"""
+_VERDICTS = "verdicts array<struct<importance: double, by_entropy: double, template: array<long>>>"
 
 
 def host_of(url: str) -> Column:
@@ -45,171 +47,179 @@ def host_of(url: str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _branch_totals(page: Page, own: Callable[[Container], float]) -> Counter:
-    totals = Counter()
+def _with_text(page: Page) -> dict[Container, int]:
+    """Numbers for the root and for the containers that have text somewhere below them."""
+    wanted = {page.containers[0]}
     for container in reversed(page.containers):
-        totals[container] += own(container)
-        totals[container.parent] += totals[container]
-    return totals
-
-
-def _outlines(pages: list[bytes]) -> Iterator[tuple]:
-    for page in map(Page, map(decode, pages)):
-        below = _branch_totals(page, lambda container: container.characters)
-        nodes = [
-            (
-                node.key,
-                node.parent and node.parent.key,
-                node.depth,
-                stable_hash(",".join(node.layout)),
-                below[node],
-                [(stable_hash(text), len(text) * count) for text, count in Counter(node.blocks).items()],
-            )
-            for node in page.containers
-            if below[node]
-        ]
-        yield stable_hash("\n".join(text for node, text in page.blocks if not node.is_furniture)), nodes
+        if container.texts or container in wanted:
+            wanted.update((container, container.parent))
+    return {container: number for number, container in enumerate(filter(wanted.__contains__, page.containers))}
 
 
-def _merged_nodes(outlines: DataFrame) -> DataFrame:
-    """The nodes that recur on their host, with their own importances. Every count is combined before a shuffle."""
-    nodes = outlines.select("host", F.inline("nodes"))
-    count, pages, length = F.col("count"), F.col("pages"), F.col("length")
-    layouts = (
-        nodes.groupBy("host", "node", "parent", "depth", "layout")
-        .agg(F.count("*").alias("count"), F.sum("below").alias("below"))
-        .groupBy("host", "node", "parent", "depth")
-        .agg(
-            F.sum(count).alias("pages"),
-            F.count("*").alias("layouts"),
-            F.sum("below").alias("below"),
-            (F.sum(count * F.log(count)) / F.sum(count)).alias("layout_repeats"),
-        )
-        .where(pages >= LEAST_PAGES)
-    )
-    contents = (
-        nodes.select("host", "node", F.inline("blocks"))
-        .groupBy("host", "node", "block")
-        .agg(F.count("*").alias("count"), F.sum(length).alias("length"))
-        .groupBy("host", "node")
-        .agg(F.sum(length).alias("length"), (F.sum(length * F.log(count)) / F.sum(length)).alias("text_repeats"))
-    )
-    return layouts.join(contents, ["host", "node"], "left").select(
-        *("host", "node", "parent", "depth", "below"),
-        (ATTENUATION ** F.col("layouts")).alias("weight"),
-        F.coalesce(length, F.lit(0)).alias("length"),
-        (1 - F.col("layout_repeats") / F.log(pages)).alias("presentation"),
-        F.coalesce(1 - F.col("text_repeats") / F.log(pages), F.lit(1.0)).alias("content"),
-    )
+def _digest(page: Page) -> int:
+    """Of the blocks that might be main text, so that the copies of an article match whatever adverts they carry."""
+    aside = set()
+    for container in page.containers:
+        if container.parent in aside or container.credit <= DOUBTED * (not container.holds_title):
+            aside.add(container)
+    return stable_hash("\n".join(block.text for block in page.blocks if block.container not in aside))
 
 
-def _pass_up(tree: DataFrame) -> DataFrame:
-    """Add each node's `dull` length to that of its `ancestor`, then point it at the ancestor twice as far up.
+def _dom(page: Page) -> tuple:
+    """A label, such as a heading, has the number of the block that it labels, and any other block its own."""
+    numbers, labelled = _with_text(page), list(range(len(page.blocks)))
+    for number in reversed(range(len(page.blocks) - 1)):
+        block, following = page.blocks[number], page.blocks[number + 1].container
+        if block.is_label and block.container in (following, following.parent):
+            labelled[number] = labelled[number + 1]
+    styles = [(at.key, numbers.get(at.parent), at.tag, at.credit, at.title, at.mould) for at in numbers]
+    figures = [(at.length, at.link_characters, stable_hash(str(at.layout)), at.is_record) for at in numbers]
+    shape = stable_hash(str([(*style, bool(at.texts)) for style, at in zip(styles, numbers)]))
+    blocks = [(numbers[block.container], block.text, target) for block, target in zip(page.blocks, labelled)]
+    return shape, _digest(page), [style + own for style, own in zip(styles, figures)], blocks
 
-    `between` is the product of the weights of the nodes between the two.
-    """
-    dull, weight, between = F.col("dull"), F.col("weight"), F.col("between")
-    passed = tree.groupBy("host", F.col("ancestor").alias("node")).agg(F.sum(between * dull).alias("passed"))
-    onward = tree.select("host", "node", "ancestor", weight * between).toDF("host", "ancestor", "next", "beyond")
-    linked = salted_join(tree, onward, ["host", "ancestor"], "left", spread_by=["node"])
-    return linked.join(passed, ["host", "node"], "left").select(
-        *("host", "node", "below", "content", "weight"),
-        F.col("next").alias("ancestor"),
-        (between * F.col("beyond")).alias("between"),
-        (dull + weight * F.coalesce("passed", F.lit(0.0))).alias("dull"),
-    )
 
+def _parse(pages: list[bytes], hosts: list[bytes | None]) -> Iterator[tuple]:
+    for html, host in zip(map(decode, pages), hosts):
+        yield (_dom(Page(html, decode(host) if host else html)),)
 
-def _dull_nodes(merged: DataFrame, store: Materialize) -> DataFrame:
-    """The nodes whose branch or content has low importance.
 
-    The dull length of a branch, its text's length times its lack of importance, is a part of its own plus its weight
-    times those of its children. That sum is linear, so each pass doubles the number of levels that it covers.
-    """
-    below, weight, content = F.col("below"), F.col("weight"), F.col("content")
-    # Text in nodes that do not recur, and so are not in the tree, counts as fully important.
-    own = (1 - weight) * below * (1 - F.col("presentation")) + weight * F.col("length") * (1 - content)
-    tree = merged.withColumns({"ancestor": F.col("parent"), "between": F.lit(1.0), "dull": own})
-    for _ in range((merged.agg(F.max("depth")).first()[0] or 0).bit_length()):
-        tree = store(_pass_up(tree))
-    branch = 1 - F.col("dull") / below
-    importances = tree.select("host", "node", F.round(branch, 9).alias("branch"), F.round(content, 9).alias("content"))
-    return importances.where(F.least("branch", "content") < LOW_IMPORTANCE)
+def parse_pages(pages: DataFrame, *, url: str = "url", html: str = "html", work_dir: str | None = None) -> DataFrame:
+    """Replace the column `html` by `dom`, the page's containers and blocks, and store the rows.
 
-
-def _styles(pages: DataFrame, store: Materialize) -> DataFrame:
-    outlines = annotate(pages.where(F.col("host").isNotNull()), "html", _OUTLINE, lambda: _outlines)
-    distinct = store(outlines.groupBy("host", "digest").agg(F.max("nodes").alias("nodes")))
-    return _dull_nodes(store(_merged_nodes(distinct)), store)
-
-
-def learn_site_styles(
-    pages: DataFrame, *, url: str = "url", html: str = "html", work_dir: str | None = None
-) -> DataFrame:
-    """A row for each dull `node` of each `host`'s style tree, with its `branch` and `content` importance.
-
-    Copies of a page count once, and pages without a host not at all. The result is stored and can serve later crawls.
+    A null page is an empty one, and a page whose URL has no host is a site of its own.
     """
-    workspace = Workspace(pages.sparkSession, work_dir)
-    with releasing_shuffles(pages.sparkSession), workspace.scratch() as store:
-        return workspace.materialize(_styles(pages.select(host_of(url), html).toDF("host", "html"), store))
+    parsed = annotate(pages, html, _DOM, lambda: _parse, host_of(url).cast("binary"))
+    return Workspace(pages.sparkSession, work_dir).materialize(parsed.drop(*{html} - {"dom"}), compression="zstd")
 
 
-def _nodes_with_text(pages: list[bytes]) -> Iterator[tuple[list[int]]]:
-    for page in map(Page, map(decode, pages)):
-        below = _branch_totals(page, lambda container: container.characters)
-        yield ([node.key for node in page.containers if below[node]],)
+def _importance(information: Column) -> Column:
+    pages = F.col("pages")
+    scaled = F.try_divide(information, F.log(F.least(pages, F.lit(FULL_VARIETY))))
+    return F.when(pages > 1, F.least(scaled, F.lit(1.0))).otherwise(1.0)
 
 
-def _dull_nodes_by_page(pages: DataFrame, styles: DataFrame) -> DataFrame:
-    """Each distinct page, as its host and the hash of its markup, with the dull nodes that it has itself."""
-    parsed = annotate(pages.where(F.col("host").isNotNull()), "html", "nodes array<long>", lambda: _nodes_with_text)
+def _merged_nodes(outlines: DataFrame) -> DataFrame:
+    count, is_record = F.col("count"), F.col("is_record")
+    totals = {
+        "count": F.count("*"),
+        "length": F.sum("length"),
+        "links": F.sum("links"),
+        "as_record": F.count_if(is_record),
+        "with_twins": F.count(is_record),
+    }
     return (
-        parsed.select("host", F.xxhash64("html").alias("markup"), "nodes")
-        .select("host", "markup", F.explode("nodes").alias("node"))
-        .join(styles.select("host", "node", "branch", "content"), ["host", "node"])
-        .groupBy("host", "markup")
-        .agg(F.collect_set(F.struct("node", "branch", "content")).alias("dull_nodes"))
-        .select(F.struct("host", "markup"), "dull_nodes")
+        outlines.select(F.inline("nodes"))
+        .groupBy("node", "layout")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .groupBy("node")
+        .agg(
+            F.sum(count).alias("pages"),
+            *((F.sum(name) / F.sum(count)).alias(name) for name in ("length", "links")),
+            F.try_divide(F.sum("as_record"), F.sum("with_twins")).alias("records"),
+            (F.log(F.sum(count)) - F.sum(count * F.log(count)) / F.sum(count)).alias("presentation"),
+        )
+        .withColumn("presentation", F.round(_importance(F.col("presentation")), 9))
     )
 
 
-def _main_text(page: Page, dull_nodes: list[dict] | None) -> tuple[str, int, int]:
-    branch, content = ({node["node"]: node[kind] for node in dull_nodes or ()} for kind in ("branch", "content"))
+def _styles(parsed: DataFrame, store: Materialize) -> DataFrame:
+    def hashed(block: Column) -> Column:
+        node, text = F.col("dom.nodes")[block["owner"]]["node"], block["text"]
+        return F.struct(node.alias("node"), F.xxhash64(text).alias("block"), F.length(text).alias("characters"))
+
+    outline = F.struct("dom.nodes", F.transform("dom.blocks", hashed).alias("blocks"))
+    copies = F.xxhash64(F.col("dom.nodes")[0]["node"], "dom.digest").alias("page")
+    distinct = parsed.select(copies, outline.alias("outline")).groupBy("page").agg(F.max("outline").alias("outline"))
+    outlines = store(distinct.select("page", "outline.*"))
+    nodes, holders, pages = store(_merged_nodes(outlines)), F.col("holders"), F.col("pages")
+    # Sorting lets a page name each block once in linear time, however many it has.
+    once = let(F.sort_array("blocks"), lambda run: F.filter(run, lambda one, n: ~one.eqNullSafe(F.get(run, n - 1))))
+    blocks = outlines.select(F.inline(once)).groupBy("node", "block", "characters").agg(F.count("*").alias("holders"))
+    common = F.when(holders > TEMPLATE_SHARE * pages, F.struct("block", holders.alias("pages")))
+    dull_length = F.sum(F.col("characters") * holders / pages * (1 - _importance(F.log(pages / holders))))
+    # A block that one page has alone is fully important, and need not be joined.
+    repeats = (
+        salted_join(blocks.where(holders > 1), nodes.select("node", pages), ["node"], "inner")
+        .groupBy("node")
+        .agg(dull_length.alias("dull_length"), F.sort_array(F.collect_list(common)).alias("repeated"))
+    )
+    content = F.round(1 - F.coalesce(F.try_divide("dull_length", "length"), F.lit(0.0)), 9)
+    return nodes.join(repeats, "node", "left").withColumn("content", content).drop("dull_length")
+
 
-    def worth(node: Container) -> float:
-        return 0 if node.is_furniture else node.characters * content.get(node.key, 1)
+def learn_site_styles(parsed: DataFrame, *, work_dir: str | None = None) -> DataFrame:
+    """The style trees of all hosts of the parsed pages. The result is stored, and can serve later crawls too.
 
-    totals = _branch_totals(page, worth)
-    main_text, pruned, emptied = MAIN_TEXT_SHARE * totals[page.containers[0]], set(), set()
-    for node in page.containers:
-        if node.parent in pruned or (branch.get(node.key, 1) < LOW_IMPORTANCE and totals[node] < main_text):
-            pruned.add(node)
-        elif content.get(node.key, 1) < LOW_IMPORTANCE and worth(node) < main_text and node.tag != "article":
-            emptied.add(node)
-    important = [(node, text) for node, text in page.blocks if node not in pruned and node not in emptied]
-    kept = [text for node, text in important if not node.is_furniture]
-    article = [text for node, text in important if not node.is_furniture and node.in_article]
-    if article and (page.has_titled_article or sum(map(len, article)) >= MAIN_TEXT_SHARE * sum(map(len, kept))):
-        kept = article
-    return "\n\n".join(kept), len(page.blocks) - len(kept), len(page.blocks) - len(important)
+    A `node` has its number of `pages`, its `presentation` and `content` importance, the blocks that nearly all its
+    pages have `repeated`, the mean `length` of its text and `links`, and how often it is one of a list of `records`.
+    Copies of a page count once.
+    """
+    workspace = Workspace(parsed.sparkSession, work_dir)
+    with releasing_shuffles(workspace.spark), workspace.scratch() as store:
+        return workspace.materialize(_styles(parsed, store))
+
+
+def _verdicts_by_shape(parsed: DataFrame, styles: DataFrame) -> DataFrame:
+    # A node that the trees lack is weighed as if its page were the only one.
+    own = F.col("own")
+    defaults = {
+        "pages": 1,
+        "length": own["length"],
+        "links": own["links"],
+        "records": own["is_record"].eqNullSafe(True).cast("double"),
+        "presentation": 1.0,
+        "content": 1.0,
+        "repeated": [],
+    }
+    known = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
+    known["length"] = F.when(own["length"] > 0, F.greatest(known["length"], F.lit(1.0))).otherwise(0.0)
+    node = F.struct("own.parent", "own.tag", "own.credit", "own.title", "own.mould", *known)
+    shapes = (
+        parsed.groupBy("dom.shape")
+        .agg(F.max("dom.nodes").alias("nodes"))
+        .select("shape", F.posexplode("nodes").alias("number", "own"))
+        .join(styles, own["node"] == F.col("node"), "left")
+        .withColumns(known)
+        .groupBy("shape")
+        .agg(F.sort_array(F.collect_list(F.struct("number", node.alias("node"))))["node"].alias("nodes"))
+    )
 
+    def weigh(nodes: pa.ListArray) -> Iterator[list]:
+        yield [[weigh_shape(shape.as_py()) for shape in nodes]]
 
-def _main_texts(pages: list[bytes], styles: list[list[dict] | None]) -> Iterator[tuple]:
-    return map(_main_text, map(Page, map(decode, pages)), styles)
+    return annotate_batches(shapes, _VERDICTS, lambda: weigh, F.col("nodes")).drop("nodes")
 
 
-def extract_main_text(pages: DataFrame, styles: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """Add `text`, `n_removed_blocks`, and `n_template_blocks`, how many of those the host's style tree removed.
+def extract_main_text(parsed: DataFrame, styles: DataFrame, *, work_dir: str | None = None) -> DataFrame:
+    """Replace `dom` by `text`, `n_removed_blocks`, and `n_template_blocks`, how many of those entropy alone removed.
 
     The text is the remaining blocks in page order, with character references decoded and white space collapsed, joined
-    by blank lines. Where a page marks its article, only that remains. A null or empty page gives the empty text, and
-    one whose URL has no host in `styles` is cleaned by its own markup alone.
+    by blank lines. A heading stays with the block that it heads. A null or empty page gives the empty text, and one
+    whose host is not in `styles` is weighed by its own markup alone.
     """
-    page, dull_nodes = private_name("page"), private_name("dull_nodes")
-    by_page = _dull_nodes_by_page(pages.select(host_of(url), html).toDF("host", "html"), styles).toDF(page, dull_nodes)
-    # As one struct, the key gives the lookup a shuffle of its own, so Spark can split the join of a much copied page.
-    key = F.struct(host_of(url).alias("host"), F.xxhash64(html).alias("markup"))
-    styled = pages.join(by_page, key == F.col(page), "left")
-    schema = "text string, n_removed_blocks long, n_template_blocks long"
-    return annotate(styled, html, schema, lambda: _main_texts, dull_nodes).drop(page, dull_nodes)
+    shape, verdicts, judged = map(private_name, ("shape", "verdicts", "judged"))
+    stored = Workspace(parsed.sparkSession, work_dir).materialize(_verdicts_by_shape(parsed, styles))
+    by_shape = broadcast_if_small(stored, F.size("verdicts") + F.size(F.flatten("verdicts.template")))
+
+    def judge(block: Column) -> Column:
+        verdict = F.col(verdicts)[block["owner"]]
+        is_dull = (verdict["by_entropy"] < LOW_IMPORTANCE) | F.array_contains(verdict.template, F.xxhash64(block.text))
+        return F.struct((verdict["importance"] >= LOW_IMPORTANCE).alias("in_branch"), is_dull.alias("is_dull"))
+
+    def stays(block: Column, number: Column) -> Column:
+        own, labelled = F.col(judged)[number], F.col(judged)[block["labelled"]]
+        return own["in_branch"] & (~own["is_dull"] | (labelled["in_branch"] & ~labelled["is_dull"]))
+
+    def is_template(block: Column, number: Column) -> Column:
+        return F.col(judged)[number]["is_dull"] & ~stays(block, number)
+
+    kept = F.filter("dom.blocks", stays)
+    added = {
+        "text": F.array_join(kept["text"], "\n\n"),
+        "n_removed_blocks": (F.size("dom.blocks") - F.size(kept)).cast("long"),
+        "n_template_blocks": F.size(F.filter("dom.blocks", is_template)).cast("long"),
+    }
+    weighed = parsed.join(by_shape.toDF(shape, verdicts), F.col("dom.shape") == F.col(shape))
+    weighed = weighed.withColumn(judged, F.transform("dom.blocks", judge))
+    return weighed.withColumns(added).drop("dom", shape, verdicts, judged)

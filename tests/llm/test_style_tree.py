@@ -1,13 +1,17 @@
 """Templates are learned from a host's pages and removed, and articles come out whole. The pages are made up."""
 
+from collections import Counter, defaultdict
+from math import log
 from random import Random
 from time import process_time
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.llm.dom import Page
-from loanloom.llm.style_tree import ATTENUATION, extract_main_text, learn_site_styles
+from loanloom.llm import jobs
+from loanloom.llm.dom import UNTITLED, Page
+from loanloom.llm.pruning import ATTENUATION, weigh_shape
+from loanloom.llm.style_tree import FULL_VARIETY, extract_main_text, learn_site_styles, parse_pages
 from tests.llm.support import prose, records, table
 
 PAGES = "page_id long, url string, html string"
@@ -25,15 +29,66 @@ MARKED = """<head><title>T</title><style>p{}</style><script>var t="</p>";</scrip
 <aside>More</aside><div>Elsewhere</div><footer>&copy; Example</footer></form>"""
 
 
+# Markup around a story with a title and the paragraphs a, b and c, and the blocks that must remain of it. The text of
+# x, y and z, like that of the story, differs from page to page, and z is several times as long as the whole story.
+STORY, WHOLE = "<h2>{title}</h2><p>{a}<p>{b}<p>{c}</p>", "{title}|{a}|{b}|{c}"
+COMMENT = "<div class=k2><p>{title}!<p>%s<div><a href=#>Reply</a></div></div>"
+SITES = {
+    f'<article class="post comments-open">{STORY}</article>': WHOLE,
+    '<div class="story social-policy"><h1>{title}</h1><p>{a}</div><div class=ad>{x}</div>': "{title}|{a}",
+    f'<div class="story comments">{STORY}</div><div class=comments>{{z}}</div>': WHOLE,
+    f"<form><input name=q><div class=menu>{{x}}</div>{STORY}</form>": WHOLE,
+    f"<div>{STORY}<form><p>{{x}}<button>Send</button></form></div>": WHOLE,
+    "<article><h1>{title}</h1><section id=binary-search><p>{a}</section><p>{z}</article>": "{title}|{a}|{z}",
+    "<div><p>{z}<p class=sources><a>{a}</a> <a>{b}</a> <a>{c}</a></div>": "{z}|{a} {b} {c}",
+    "<article><p>{a}<ul><li><a>{b}</a><li><a>{c}</a></ul></article>": "{a}|{b}|{c}",
+    "<article><p>{a}<p>{b}<p>{c}</article><div>{x}</div>": "{a}|{b}|{c}",
+    "<article><p>{a}<p>{b}<p>{c}</article><div>{z}</div>": "{a}|{b}|{c}",
+    "<article><p>body</p><div class=comments><h1>Comments</h1><p>{z}</div></article>": "body",
+    "<div><h1>{title}</h1><p>{a}</div><div id=comments><h2>Replies</h2><article>{z}</article></div>": "{title}|{a}",
+    f"<div>{STORY}</div><div>{COMMENT % '{x}'}{COMMENT % '{y}'}</div>": WHOLE,
+    f"<ul><li><a>{{x}}</a><li><a>{{y}}</a></ul><div>{STORY}</div>": WHOLE,
+    "<header><h1>{x}</h1></header><div><header><h1>{title}</h1></header><div>{a}</div></div>": "{title}|{a}",
+    "<article><p>{a}</article><article><p>{b}</article><div><article>{title}</article></div>": "{a}|{b}",
+    "<article><h2>Method</h2><p>{a}<table><tr><th>Day<th>Use<tr><td>{b}</table></article>": "Method|{a}|Day|Use|{b}",
+    "<header><h1>{title}</h1><p>{x}</header><div class=ad>{z}</div><article></article>": "",
+}
+
+# Sites that repeat something on every page, and the number of pages from which that shows.
+REPEATING_SITES = {
+    (f"<div>{STORY}<p>Subscribe to our letter today.</div>", 20): WHOLE,
+    (f"<article>{STORY}<p>Subscribe to our letter today.</article>", 20): WHOLE,
+    (f"<p>The Daily Example{STORY}<h3>Follow us</h3><p>We are everywhere.", 6): WHOLE,
+    (f"<div>The Daily Example</div><div>{STORY}</div><div>All of it is ours.</div>", 2): WHOLE,
+    ("<div>The Daily Example</div><div>{a}</div><div>All of it is ours.</div>", 2): "{a}",
+    (f"<article>{STORY}<p>The end.</article>", 3): WHOLE + "|The end.",
+    (f"<article><p>{'One story. ' * 50}<p>{{title}}</article>", 20): "One story. " * 49 + "One story.|{title}",
+}
+
+
 def extracted(spark, pages: list[tuple[str | None, str | None]]) -> list[dict]:
     rows = table(spark, PAGES, [(number, *page) for number, page in enumerate(pages)])
-    rows = rows.withColumns(dict.fromkeys(("host", "text", "nodes", "dull_nodes"), F.lit("extra")))
-    return records(extract_main_text(rows, learn_site_styles(rows)), "page_id")
+    parsed = parse_pages(rows.withColumns(dict.fromkeys(("shape", "text", "nodes", "dom", "a.b"), F.lit("extra"))))
+    return records(extract_main_text(parsed, learn_site_styles(parsed)), "page_id")
+
+
+def test_stories_stay_whole_and_what_surrounds_them_goes_on_hosts_of_any_size(spark):
+    dice, pages, expected = Random(4), [], []
+    sites = {(markup, size): blocks for markup, blocks in SITES.items() for size in (1, 2, 20)} | REPEATING_SITES
+    for host, ((markup, size), blocks) in enumerate(sites.items()):
+        for _ in range(size):
+            lengths = {"title": 20, "a": 150, "b": 150, "c": 150, "x": 90, "y": 90, "z": 1800}
+            texts = {name: prose(dice, 60)[:length] + "." for name, length in lengths.items()}
+            pages.append((f"https://{host}.example.com/", markup.format(**texts)))
+            expected.append((markup, size, blocks.format(**texts).replace("|", "\n\n")))
+    assert {case[:2] for case, row in zip(expected, extracted(spark, pages)) if row["text"] != case[2]} == set()
 
 
 def test_entropy_alone_removes_a_template_but_not_an_article_that_is_often_copied(spark):
     dice = Random(1)
-    articles = [[prose(dice, 1), *(prose(dice, 3) for _ in range(dice.randint(1, 5))), "The end."] for _ in range(20)]
+    articles = [[prose(dice, 1), *(prose(dice, 3) for _ in range(dice.randint(1, 5)))] for _ in range(20)]
+    for article in articles[1::2]:
+        article.append("The end.")
     articles += [[*articles[0], f"Update {number}."] for number in range(40)] + [articles[1]] * 10
     hosts = ["https://News.example.com/a", "http://user@news.example.com:80/b"]
     pages = [
@@ -58,16 +113,59 @@ def test_the_template_of_a_small_section_goes_however_large_its_host_is(spark):
     assert results[:5] == extracted(spark, section)
 
 
-def test_importance_rises_through_every_level_of_a_deep_tree(spark):
-    pages = [(n, "https://example.com/", "<div>same" * 16 + f"<div>{str(n) * 500}") for n in range(3)]
-    *wrappers, _ = Page(pages[0][2]).containers
-    # All layouts are alike, so only the innermost text has importance, which fades with each level.
-    expected, length, important = {}, 500, ATTENUATION * 500
-    for node in reversed(wrappers):
-        length, important = length + node.characters, ATTENUATION * important
-        expected[node.key] = important / length
-    styles = learn_site_styles(table(spark, PAGES, pages))
-    assert {row.node: row.branch for row in styles.collect()} == pytest.approx(expected)
+def test_importances_equal_those_of_a_plain_style_tree(spark):
+    dice = Random(5)
+
+    def branch(depth: int) -> str:
+        parts = [f"<p>{'w' * dice.choice([1, 1, 2, dice.randrange(3, 200)])}</p>" for _ in range(dice.randint(1, 3))]
+        return "".join(parts + [f"<div>{branch(depth - 1)}</div>" for _ in range(dice.randint(0, depth))])
+
+    pages = [(host, branch(3) + f"{n}") for host, size in (("a", 1), ("b", 5), ("c", 60)) for n in range(size)]
+    merged = defaultdict(list)
+    for container in (container for host, html in pages for container in Page(html, host).containers):
+        merged[container.key].append(container)
+
+    def importances(containers: list) -> tuple:
+        def scaled(information: float) -> float:
+            return min(1, information / log(min(size, FULL_VARIETY))) if size > 1 else 1
+
+        size, layouts = len(containers), Counter(tuple(container.layout) for container in containers)
+        blocks = Counter(text for container in containers for text in container.texts)
+        content = sum(len(text) * count * scaled(log(size / count)) for text, count in blocks.items())
+        presentation = scaled(sum(count / size * log(size / count) for count in layouts.values()))
+        return size, presentation, content / sum(map(len, blocks.elements()))
+
+    with_copies = [(0, f"https://{host}/", html) for host, html in pages + pages[::3]]
+    styles = learn_site_styles(parse_pages(table(spark, PAGES, with_copies))).collect()
+    expected = {node: pytest.approx(importances(containers), abs=1e-8) for node, containers in merged.items()}
+    assert {row.node: (row.pages, row.presentation, row.content) for row in styles} == expected
+
+
+def test_a_deep_branch_is_as_important_as_the_text_below_it_and_never_more_than_its_parent():
+    def node(parent: int | None, length: int, content: float) -> dict:
+        markup = {"parent": parent, "tag": "div", "credit": 1, "title": UNTITLED, "mould": length}
+        figures = {"pages": 9, "length": length, "links": 0, "records": 0, "presentation": 0, "content": content}
+        return markup | figures | {"repeated": []}
+
+    chain = [node(0, 4, 0), *(node(parent, 4, 0) for parent in range(2, 17)), node(17, 500, 1)]
+    root, main, *branch = weigh_shape([node(None, 0, 1), node(0, 900, 1), *chain])
+    assert (root.importance, main.importance) == (1, 1)
+    assert [verdict.importance for verdict in branch] == pytest.approx([ATTENUATION * 500 / 564] * 17)
+
+
+def test_the_job_depends_on_the_style_tree(spark, tmp_path, monkeypatch):
+    dice = Random(6)
+    articles = [(prose(dice, 1), prose(dice, 8)) for _ in range(8)]
+    pages = [UNMARKED.format(title=title, paragraphs=f"<p>{text}", visit=n) for n, (title, text) in enumerate(articles)]
+    stored = table(spark, PAGES, [(number, "https://example.com/", html) for number, html in enumerate(pages)])
+    stored.write.parquet(str(tmp_path / "pages.parquet"))
+
+    def texts() -> list[str]:
+        return [row["text"] for row in records(jobs.html_extraction(spark, str(tmp_path)), "page_id")]
+
+    assert texts() == list(map("\n\n".join, articles))
+    monkeypatch.setattr(jobs, "learn_site_styles", lambda parsed: learn_site_styles(parsed.limit(0)))
+    assert all(text.startswith("The Daily Example") for text in texts())
 
 
 def test_odd_pages_and_an_empty_table(spark):
@@ -86,9 +184,8 @@ def test_odd_pages_and_an_empty_table(spark):
     assert extracted(spark, []) == []
 
 
-@pytest.mark.parametrize(
-    ("html", "blocks"),
-    [
+def test_broken_markup_and_link_lists(spark):
+    cases = [
         ("a</div></p>b<hr>c", ["a", "b", "c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
         ("<![odd[x]]>a<svg><svg>b</svg>c</svg>d<script>e", ["ad"]),
@@ -102,16 +199,15 @@ def test_odd_pages_and_an_empty_table(spark):
         ("<article><h2 id=related-work>a</h2><h2 class=related>b</h2></article>", ["a"]),
         ("<form><div class=menu>a</div><div class=sidebar-wrap><div><h1>b</h1><p>c</div></div></form>", ["b", "c"]),
         ("<aside><div><h1>a</h1><p>b</div></aside>c", ["c"]),
-    ],
-)
-def test_broken_markup_and_link_lists(html, blocks):
-    assert [text for node, text in Page(html).blocks if not node.is_furniture] == blocks
+    ]
+    results = extracted(spark, [(None, html) for html, _ in cases])
+    assert [row["text"].split("\n\n") for row in results] == [blocks for _, blocks in cases]
 
 
 @pytest.mark.parametrize("markup", ["<a ", '<a b="c>" ', "<!-- ", "<div><main></main>"])
 def test_endless_markup_takes_linear_time(markup):
     start = process_time()
-    assert [text for _, text in Page("<p>kept</p>" + markup * 30_000).blocks] == ["kept"]
+    assert [block.text for block in Page("<p>kept</p>" + markup * 30_000).blocks] == ["kept"]
     assert process_time() - start < 10
 
 
