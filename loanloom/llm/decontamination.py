@@ -1,151 +1,163 @@
 """Find benchmark items inside documents by a size-partitioned MinHash containment search.
 
-MinHash values agree with the probability of the Jaccard index, which is tiny for a short item inside a long document.
-As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, 2016), items and documents are therefore partitioned by size, and
-each pair of partitions gets the signature length that its size bounds call for. Signatures use one-permutation
-hashing: the hash range is cut into `2 ** bits` bins and each bin keeps its minimum, so a longer signature costs no
-more hashing. An item and a document that agree in a bin are a candidate, and their containment is then counted exactly.
+The MinHash values of two sets agree with the probability of their Jaccard index, which is tiny for a short item inside
+a long document. So, as in containment MinHash (Koslicki and Zabeti, 2019), only an item is cut down to its least
+hashes, and a document is asked how many of those it has. As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, 2016),
+items are partitioned by size, and each partition gets the signature length that its upper bound calls for. Items of
+fewer words than a shingle form a partition for each length, and documents are shingled at those widths too.
+
+1. One pass over the corpus sketches each text by the shingles that a Bloom filter of all items lets through.
+2. Sketches are joined with signatures, and an item with enough agreeing hashes is a candidate.
+3. The filter hides no shingle of any item, so a candidate's containment is counted exactly on the sketch.
+
+Texts are neither shuffled nor stored for this, and the items never meet on the driver, however many there are.
 """
 
 from collections.abc import Iterator, Sequence
-from math import ceil, expm1
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import annotate, private_name, utf8
-from loanloom.llm.shingles import bare_words, overlap, shingle_set
-from loanloom.storage.workspace import Workspace
-
-# The chance of overlooking a pair whose containment is exactly at the threshold.
-MISS_PROBABILITY = 1e-9
-
-# Item text that one task indexes at a time.
-BLOCK_BYTES = 16 * 2**20
-
-_BYTES_PER_ITEM = 64
-
-
-def signature_bits(smallest_item: int, largest_union: int, percent: int) -> int:
-    """The fewest bits of bins with which one of the shingles that a match must share is the minimum of its bin."""
-    shared = -(-smallest_item * percent // 100)
-    for bits in range(1, 64):
-        load = largest_union / 2**bits
-        is_minimum = -expm1(-load) / load
-        if (1 - is_minimum) ** shared <= MISS_PROBABILITY:
-            return bits
-    return 64
-
-
-def _gaps(shingles: np.ndarray) -> np.ndarray:
-    """The bits in which each sorted hash differs from the one before. All are set for the first."""
-    gaps = ~np.zeros_like(shingles)
-    gaps[1:] = shingles[1:] ^ shingles[:-1]
-    return gaps
-
-
-def _is_bin_minimum(gaps: np.ndarray, bits: int) -> np.ndarray:
-    return gaps >= np.uint64(1 << (64 - bits))
-
-
-class _Partition:
-    """The signatures, at all lengths, of the items that have from `smallest` to under twice as many shingles."""
-
-    def __init__(self, smallest: int, sets: dict[int, np.ndarray], percent: int):
-        values = np.concatenate(list(sets.values()))
-        order = np.argsort(values)
-        self.values = values[order]
-        self.gaps = np.concatenate([_gaps(shingles) for shingles in sets.values()])[order]
-        self.items = np.repeat(np.array(list(sets), np.int32), list(map(len, sets.values())))[order]
-        self.bits = [signature_bits(smallest, 2**size_class + 2 * smallest, percent) for size_class in range(33)]
-
-    def candidates(self, shingles: np.ndarray, gaps: np.ndarray) -> set[int]:
-        """The items whose signature agrees with the document's in some bin."""
-        bits = self.bits[len(shingles).bit_length()]
-        signature = shingles[_is_bin_minimum(gaps, bits)]
-        starts = self.values.searchsorted(signature)
-        known = np.flatnonzero(self.values.take(starts, mode="clip") == signature)
-        found = set()
-        for entries in map(slice, starts[known], self.values.searchsorted(signature[known], "right")):
-            found.update(self.items[entries][_is_bin_minimum(self.gaps[entries], bits)].tolist())
-        return found
-
-
-class ItemIndex:
-    """A block of benchmark items, each an id and a UTF-8 text, indexed for containment search."""
-
-    def __init__(self, items: Sequence[tuple[object, bytes]], width: int, percent: int):
-        self.width, self.percent = width, percent
-        self.ids = [item_id for item_id, _ in items]
-        self.sets = [shingle_set(bare_words(text), width) for _, text in items]
-        by_size: dict[int, dict[int, np.ndarray]] = {}
-        for number, shingles in enumerate(self.sets):
-            if len(shingles):
-                by_size.setdefault(1 << (len(shingles).bit_length() - 1), {})[number] = shingles
-        self.partitions = [_Partition(smallest, sets, percent) for smallest, sets in by_size.items()]
-
-    def matches(self, text: bytes) -> list[tuple[object, float]]:
-        """The id and containment of each item that the text holds."""
-        shingles = shingle_set(bare_words(text), self.width)
-        gaps, found = _gaps(shingles), []
-        for partition in self.partitions:
-            for number in partition.candidates(shingles, gaps):
-                shared, size = overlap(self.sets[number], shingles), len(self.sets[number])
-                if 100 * shared >= self.percent * size:
-                    found.append((self.ids[number], shared / size))
-        return found
-
-    def describe(self, texts: list[bytes]) -> list[tuple]:
-        """The matches of each text, as a row of one column."""
-        return [(self.matches(text),) for text in texts]
-
-
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    total = items.agg(F.sum(F.length("text") + _BYTES_PER_ITEM)).first()[0] or 1
-    blocks = ceil(total / block_bytes)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct().collect()
-        yield [(item_id, bytes(text)) for item_id, text in rows]
+from loanloom.llm.batches import annotate, digest_of, private_name, text_or_empty
+from loanloom.llm.lookups import broadcast_if_small
+from loanloom.llm.shingles import ngram_hashes, shingle_set, unicode_words, word_hashes
+from loanloom.operators.joins import salted_join
+from loanloom.storage.workspace import Materialize, Workspace, releasing_shuffles
 
+# The filter has a cell of 64 bits for each shingle, up to this many. A fuller one only makes sketches longer.
+MOST_FILTER_CELLS = 2**23
 
-def find_benchmark_items(
+# A shingle sets one bit of its cell for each of these six-bit fields of its hash.
+_BIT_FIELDS = (0, 6, 12, 18)
+
+
+@dataclass(frozen=True)
+class _Sketcher:
+    """The `cells` of the items' Bloom filter, and the `widths` of their shingles."""
+
+    cells: np.ndarray
+    widths: Sequence[int]
+
+    @classmethod
+    def of_items(cls, items: DataFrame, most_cells: int) -> "_Sketcher":
+        total, widths = items.agg(F.sum("size"), F.collect_set("width")).first()
+        cells, shingle = np.zeros(min(most_cells, max(total or 0, 2**16)), np.int64), F.col("shingle")
+        places = (F.shiftright(shingle, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)
+        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+        shingles = items.select(F.explode("shingles").alias("shingle"))
+        filled = shingles.groupBy(F.shiftrightunsigned(shingle, 32) % len(cells)).agg(F.bit_or(bits)).toArrow()
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(cells.view(np.uint64), widths)
+
+    def describe(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray]]:
+        """The sketch of each text: all its shingles that some item has, and by chance a few more."""
+        for words in map(word_hashes, map(unicode_words, texts)):
+            shingles = np.concatenate([words[:0], *(ngram_hashes(words, width) for width in self.widths)])
+            cells = self.cells[(shingles >> 32) % len(self.cells)]
+            are_set = reduce(np.bitwise_and, (cells >> (shingles >> field & 63) for field in _BIT_FIELDS))
+            yield (sorted(set(shingles[are_set & 1 == 1].view(np.int64).tolist())),)
+
+
+def _item_sets(items: DataFrame, width: int) -> DataFrame:
+    """The distinct items that have words, each with a number as `item`, its `shingles`, their `size` and `width`."""
+
+    def shingle(texts: list[bytes]) -> Iterator[tuple]:
+        for words in map(unicode_words, texts):
+            yield shingle_set(words, width).view(np.int64), min(width, len(words))
+
+    distinct = items.select("item_id", text_or_empty("text").alias("text")).distinct()
+    sets = annotate(distinct, "text", "shingles array<long>, width int", lambda: shingle).where(F.col("width") > 0)
+    return sets.drop("text").withColumns({"size": F.size("shingles"), "item": F.monotonically_increasing_id()})
+
+
+def _may_lack(size: Column, percent: int) -> Column:
+    return F.call_function("div", size.cast("long") * (100 - percent), F.lit(100))
+
+
+def signature_length(size: Column, percent: int) -> Column:
+    """One hash more than a match may lack of the largest item in the partition, which ends at a power of two."""
+    largest = F.pow(2, F.length(F.bin(size - 1)))
+    return F.least(_may_lack(largest, percent) + 1, size)
+
+
+def _signatures(items: DataFrame, percent: int) -> DataFrame:
+    """A row for each `shingle` of each `item`'s signature, with how many of them any match has `needed`.
+
+    Shingles that several items share come last, so that a common instruction does not make candidates of them all.
+    """
+    shingles, length = items.select("item", "size", F.explode("shingles").alias("shingle")), F.col("length")
+    counted = salted_join(shingles, shingles.groupBy("shingle").count(), ["shingle"], "inner")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("count", "shingle"))
+    ranked = counted.withColumns({"rank": rank, "length": signature_length(F.col("size"), percent)})
+    needed = length - _may_lack(F.col("size"), percent)
+    return ranked.where(F.col("rank") <= length).select("shingle", "item", needed.alias("needed"))
+
+
+def _candidates(held: DataFrame, signatures: DataFrame) -> DataFrame:
+    agreeing = held.join(broadcast_if_small(signatures), "shingle").groupBy("digest", "item", "needed").count()
+    return agreeing.where(F.col("count") >= F.col("needed")).select("digest", "item")
+
+
+def _matches(texts: DataFrame, items: DataFrame, percent: int, most_cells: int, store: Materialize) -> DataFrame:
+    """The `digest` and `matches` of each distinct text that has any."""
+    sketcher = _Sketcher.of_items(items, most_cells)
+    sketched = annotate(texts, "text", "sketch array<long>", lambda: sketcher.describe).where(F.size("sketch") > 0)
+    sketches = store(sketched.select(digest_of("text").alias("digest"), "sketch").distinct())
+    held = sketches.select("digest", F.explode("sketch").alias("shingle"))
+    match = F.struct("item_id", (F.col("count") / F.col("size")).alias("containment"))
+    return (
+        _candidates(held, store(_signatures(items, percent)))
+        .join(broadcast_if_small(items, F.col("size")), "item")
+        .select("digest", "item", "item_id", "size", F.explode("shingles").alias("shingle"))
+        .join(held, ["digest", "shingle"], "left_semi")
+        .groupBy("digest", "item", "item_id", "size")
+        .count()
+        .where(F.col("size") - F.col("count") <= _may_lack(F.col("size"), percent))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    )
+
+
+def _search(
     documents: DataFrame,
     items: DataFrame,
+    text: str,
     *,
     width: int = 5,
     percent: int = 80,
-    text: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    most_filter_cells: int = MOST_FILTER_CELLS,
     work_dir: str | None = None,
-    output: str = "matches",
+) -> DataFrame:
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive and percent between 1 and 100")
+    workspace, texts = Workspace(documents.sparkSession, work_dir), documents.select(text).toDF("text")
+    with releasing_shuffles(workspace.spark), workspace.scratch() as store:
+        found = _matches(texts, store(_item_sets(items, width)), percent, most_filter_cells, store)
+        return broadcast_if_small(workspace.materialize(found), F.size("matches"))
+
+
+def find_benchmark_items(
+    documents: DataFrame, items: DataFrame, *, text: str = "text", output: str = "matches", **search
 ) -> DataFrame:
     """Add the column `output`: the sorted `item_id` and `containment` of the `items` (`item_id`, `text`) in each text.
 
-    A document holds an item if it has at least `percent` of the item's distinct `width`-word shingles, ignoring case
-    and punctuation. An item of fewer words matches only a document of just those words; a null or empty one matches
-    nothing. Repeated items count once, and an item may lack an id.
+    A document holds an item if it has at least `percent` (80) of the item's distinct shingles of `width` (5) words,
+    ignoring case and punctuation. An item of fewer words must occur whole, and one without words matches nothing. No
+    match is missed. Repeated items count once, and an item may lack an id. A null or empty text has no matches.
 
-    The corpus is never shuffled. Tasks get the items in blocks of about `block_bytes`; every block after the first
-    costs a stored pass over the corpus.
+    `most_filter_cells` sets the memory of a task and never changes the result. The search is stored in `work_dir`.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive and percent between 1 and 100")
-    items = items.select("item_id", utf8("text").alias("text"))
-    match_type = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, containment: double>>"
-    found, so_far = private_name("found"), private_name("so_far")
-    documents = documents.withColumn(so_far, F.array().cast(match_type))
-    for number, block in enumerate(_item_blocks(items, block_bytes)):
-        if number:
-            documents = Workspace(documents.sparkSession, work_dir).materialize(documents)
-        searched = annotate(
-            documents, text, f"{found} {match_type}", lambda block=block: ItemIndex(block, width, percent).describe
-        )
-        documents = searched.withColumn(so_far, F.concat(so_far, found)).drop(found)
-    return documents.withColumn(output, F.sort_array(so_far)).drop(so_far)
-
-
-def drop_contaminated(documents: DataFrame, items: DataFrame, **search) -> DataFrame:
+    digest, found = private_name("digest"), private_name("found")
+    matches = _search(documents, items, text, **search).toDF(digest, found)
+    joined = documents.join(matches, digest_of(text) == F.col(digest), "left")
+    return joined.withColumn(output, F.coalesce(found, F.array())).drop(digest, found)
+
+
+def drop_contaminated(documents: DataFrame, items: DataFrame, *, text: str = "text", **search) -> DataFrame:
     """The rows that hold no benchmark item, unchanged. Takes the options of `find_benchmark_items`."""
-    matches = private_name("matches")
-    return find_benchmark_items(documents, items, output=matches, **search).where(F.size(matches) == 0).drop(matches)
+    digest = private_name("digest")
+    contaminated = _search(documents, items, text, **search).select(F.col("digest").alias(digest))
+    return documents.join(contaminated, digest_of(text) == F.col(digest), "left_anti")

@@ -1,5 +1,7 @@
 """Words and runs of words as 64-bit hashes. Equal hashes are taken for equal words."""
 
+import re
+import unicodedata
 from collections.abc import Sequence
 from string import punctuation
 
@@ -11,6 +13,11 @@ from loanloom.llm.batches import decode
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
+_ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_BEYOND_LATIN = re.compile("[^\0-\x7fÀ-ÖØ-öø-ɏ]+")
+
+# How Unicode's names begin for the characters of scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 
 def spaced_words(text: bytes) -> list[bytes]:
@@ -23,6 +30,25 @@ def bare_words(text: bytes) -> list[bytes]:
     return decode(text).casefold().encode().translate(_PUNCTUATION_TO_SPACE).split()
 
 
+class _Spacing(dict):
+    """A translation table: a space for what is no letter, mark or digit, and spaces around what is a word by itself."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code) if unicodedata.category(chr(code))[0] in "LMN" else " "
+        is_a_word = unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+        return self.setdefault(code, f" {character} " if is_a_word else character)
+
+
+_SPACING = _Spacing()
+
+
+def unicode_words(text: bytes) -> list[bytes]:
+    """The case-folded runs of letters, marks and digits after NFKC. In unspaced scripts, every character is a word."""
+    folded = unicodedata.normalize("NFKC", decode(text)).casefold()
+    spaced = _BEYOND_LATIN.sub(lambda run: run[0].translate(_SPACING), folded)
+    return spaced.encode().translate(_ASCII_SIGNS_TO_SPACE).split()
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """One hash per word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))

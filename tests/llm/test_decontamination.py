@@ -1,51 +1,110 @@
 """The containment search finds what checking every item against every document does."""
 
+import unicodedata
 from random import Random
 
 import pytest
+import regex
+from pyspark.sql import functions as F
 
-from loanloom.llm.decontamination import drop_contaminated, find_benchmark_items, signature_bits
-from loanloom.llm.shingles import bare_words
+from loanloom.llm import decontamination, lookups
+from loanloom.llm.decontamination import drop_contaminated, find_benchmark_items, signature_length
 from tests.llm.support import documents, odd_documents, records, table, words
 
 ITEMS = "item_id long, text string"
 
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+WORD = regex.compile(rf"[{UNSPACED}]|(?:(?![{UNSPACED}])[\p{{L}}\p{{M}}\p{{N}}])+")
 
-def shingles(text: str) -> set:
-    split = bare_words(text.encode())
-    return {tuple(split[at : at + 5]) for at in range(max(len(split) - 4, 1))}
 
+def plain_matches(texts: list[str], items: list[str]) -> list[list[dict]]:
+    def split(text: str) -> list[str]:
+        return WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
-@pytest.mark.parametrize("block_bytes", [10**6, 4000])
-def test_matches_equal_exact_containment(spark, block_bytes):
+    def runs(sequence: list[str], width: int) -> set:
+        return set(zip(*(sequence[at:] for at in range(width))))
+
+    item_sets = [runs(item, min(5, len(item))) for item in map(split, items)]
+    text_sets = (set().union(*(runs(text, width) for width in range(1, 6))) for text in map(split, texts))
+    shares = ([len(item & held) / len(item) for item in item_sets] for held in text_sets)
+    return [[{"item_id": n, "containment": share} for n, share in enumerate(row) if share >= 0.8] for row in shares]
+
+
+def found_matches(spark, texts: list[str], items: list[str], **search) -> list[list[dict]]:
+    found = find_benchmark_items(documents(spark, texts), table(spark, ITEMS, enumerate(items)), **search)
+    return [row["matches"] for row in records(found)]
+
+
+@pytest.mark.parametrize(("most_filter_cells", "most_broadcast"), [(2**16, 10**6), (1, 0)])
+def test_matches_equal_exact_containment(spark, monkeypatch, most_filter_cells, most_broadcast):
     dice = Random(1)
-    items = [" ".join(words(dice, length)) for length in (5, 6, 9, 14, 29, 54, 120, 700)]
+    items = [" ".join(words(dice, length)) for length in (5, 6, 9, 14, 29, 54, 120, 700, 1, 2, 3, 4, 20, 36)]
     texts = []
     for item in items:
         for surrounding in (0, 30, 20_000):
-            for missing in (0, 1, len(item.split()) // 4):
+            for missing in (0, 1, (len(item.split()) - 4) // 5, len(item.split()) // 4):
                 shouted = "!! ".join(item.upper().split()[missing:])
-                texts.append(" ".join([*words(dice, surrounding // (1 + 20 * missing)), shouted, "end"]))
-    item_sets = list(map(shingles, items))
-    shares = ([len(item & held) / len(item) for item in item_sets] for held in map(shingles, texts))
-    expected = [[{"item_id": n, "containment": c} for n, c in enumerate(row) if c >= 0.8] for row in shares]
-    benchmark = table(spark, ITEMS, enumerate(items))
-    found = find_benchmark_items(documents(spark, texts), benchmark, block_bytes=block_bytes)
-    assert [row["matches"] for row in records(found)] == expected
+                texts.append(" ".join([*words(dice, surrounding // (1 + 20 * abs(missing))), shouted, "end"]))
+    expected = plain_matches(texts, items)
+    monkeypatch.setattr(lookups, "MOST_BROADCAST", most_broadcast)
+    assert found_matches(spark, texts, items, most_filter_cells=most_filter_cells) == expected
     assert [] in expected and [{"item_id": 2, "containment": 0.8}] in expected
 
 
-def test_signatures_grow_with_the_document_and_shrink_with_the_item():
-    assert signature_bits(512, 2**14, 80) < signature_bits(8, 2**14, 80) > signature_bits(8, 2**8, 80)
+def test_short_items_typographic_marks_and_unspaced_scripts(spark):
+    items = [
+        *("Photosynthesis", "Moby Dick", "capital of Peru", "Who wrote Moby Dick?"),
+        *("It's six words long - \"really\"", "日本で一番高い山は何ですか。", "ﬁnal Ｑ１ café", "เมืองหลวงของไทย"),
+    ]
+    cases = {
+        "A quiz asked: “Who wrote Moby‑Dick?” Nobody knew.": [1, 3],
+        "Who wrote about Dick Moby, and the photosynthesised capital of Perugia?": [],
+        "PHOTOSYNTHESIS—the «capital\xa0of Peru»": [0, 2],
+        "She said ‘it’s six words long – “really”’ and left.": [4],
+        "昨日のクイズで日本で一番高い山は何ですかと聞かれた。": [5],
+        "日本で一番長い川は何ですか。": [],
+        "the final q1 café, คำถามคือเมืองหลวงของไทยอยู่ที่ไหน": [6, 7],
+    }
+    found = found_matches(spark, list(cases), items)
+    assert found == plain_matches(list(cases), items)
+    assert [[match["item_id"] for match in matches] for matches in found] == list(cases.values())
+
+
+def test_a_large_benchmark_costs_one_pass_and_its_common_instruction_no_candidates(spark, monkeypatch):
+    dice, sketched, candidates = Random(2), spark.sparkContext.accumulator(0), []
+    instruction = " ".join(words(dice, 30))
+    items = [f"{instruction} {' '.join(words(dice, 30))}" for _ in range(3000)]
+    texts = [f"{instruction} {' '.join(words(dice, 40))}" for _ in range(200)] + [items[7]]
+    sketch, pair_up = decontamination._Sketcher.describe, decontamination._candidates
+
+    def counting_texts(sketcher, batch):
+        sketched.add(len(batch))
+        return sketch(sketcher, batch)
+
+    def counting_pairs(*sides):
+        candidates.append(pair_up(*sides).count())
+        return pair_up(*sides)
+
+    monkeypatch.setattr(decontamination._Sketcher, "describe", counting_texts)
+    monkeypatch.setattr(decontamination, "_candidates", counting_pairs)
+    assert found_matches(spark, texts, items) == [[]] * 200 + [[{"item_id": 7, "containment": 1.0}]]
+    assert (sketched.value, candidates) == (len(texts), [1])
+
+
+def test_items_of_one_size_partition_share_a_short_signature(spark):
+    sizes = spark.range(1, 200).select("id", signature_length(F.col("id"), 80))
+    lengths = dict(map(tuple, sizes.collect()))
+    assert all(size // 5 < length <= max(1, 0.45 * size) for size, length in lengths.items())
+    assert {lengths[size] for size in range(65, 129)} == {26}
 
 
 def test_odd_rows_and_odd_items(spark):
-    odd = odd_documents(spark, "matches", "item_id")
+    odd = odd_documents(spark, "matches", "item_id", "digest", "sketch")
     phrase = "long text long text long"
-    items = table(spark, ITEMS, [(1, None), (2, ""), (3, "X"), (3, "X"), (None, phrase), (5, "id")])
+    items = table(spark, ITEMS, [(1, None), (2, ""), (3, "X"), (3, "X"), (None, phrase), (5, "id"), (6, "?!")])
     found = [[match["item_id"] for match in row["matches"]] for row in records(find_benchmark_items(odd, items))]
-    assert found == [[], [], [], [3], [3], [3], [], [None], [], []]
-    assert records(drop_contaminated(odd, items)) == [row for row in records(odd) if row["doc_id"] not in (3, 4, 6)]
+    assert found == [[], [], [], [3], [3], [3], [], [None], [], [5]]
+    assert records(drop_contaminated(odd, items)) == [row for row, ids in zip(records(odd), found) if not ids]
 
 
 def test_empty_tables(spark):
