@@ -4,13 +4,17 @@ A multinomial logistic regression on word unigrams and bigrams classifies every
 `unknown`, for prose and for licences outside the families. A temperature and an offset for that class are calibrated
 on held-out paragraphs, among them licences that training never saw. A prediction is then confirmed by comparing the
 paragraph with the family's templates.
+
+A paragraph may state several licences. Any that speaks of one is therefore read again sentence by sentence. Where the
+templates of several families align with one sentence, it is classified once for each, with the others taken out.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import chain, compress, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,6 +39,8 @@ _SHORTEST_EXCERPT = 8
 # A line runs on into the next if it is as long as hard-wrapped lines are and stops in the middle of a sentence.
 _WRAPPED_LINE = r"[^\n]{40,120}(?<![.!?\r])\r?\n(?=[^\w\n]*\w)"
 _PARAGRAPH = re.compile(rf"(?:{_WRAPPED_LINE})*[^\n]+")
+_SENTENCE_END = re.compile(r"(?<=[.!?;])\s+(?=[A-Z])")
+_CONJUNCTIONS = (b"and", b"or")
 _FINDING = "struct<start: long, end: long, family: string, probability: double, similarity: double, confirmed: boolean>"
 
 Examples = Iterable[tuple[str, str]]
@@ -55,36 +61,84 @@ def _features(paragraphs: Iterable[list[bytes]], columns: Mapping) -> SparseMatr
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The calibrated classifier, whose first family is `unknown`, and the bigrams of each family's templates."""
+    """The calibrated classifier, whose first family is `unknown`, and the words of each family's templates."""
 
     families: Sequence[str]
     columns: Mapping
     weights: np.ndarray
     bias: np.ndarray
-    templates: Mapping[str, Sequence[frozenset]]
+    templates: Mapping[str, Sequence[list[bytes]]]
 
     def probabilities(self, paragraphs: Iterable[str]) -> np.ndarray:
         """A row of family probabilities for each paragraph."""
-        return softmax(_features(map(_words, paragraphs), self.columns) @ self.weights + self.bias)
+        return self._classify(_features(map(_words, paragraphs), self.columns))
 
-    def similarity(self, paragraph: str, family: str) -> float:
-        """The greatest share of a template's bigrams that the paragraph has, or of its own that a template has."""
-        bigrams = set(pairwise(_words(paragraph)))
+    def similarity(self, words: list[bytes], family: str) -> float:
+        """The greatest share of a template's bigrams that the words have, or of their own that a template has."""
+        bigrams, templates = set(pairwise(words)), (set(pairwise(template)) for template in self.templates[family])
         size = max(len(bigrams), _SHORTEST_EXCERPT)
-        return max(len(bigrams & template) / min(len(template) or 1, size) for template in self.templates[family])
+        return max(len(bigrams & template) / min(len(template) or 1, size) for template in templates)
 
     def describe(self, texts: list[bytes]) -> Iterator[tuple]:
         """The findings of each text, as a row of one column."""
         paragraphs = [(row, match) for row, text in enumerate(texts) for match in _PARAGRAPH.finditer(decode(text))]
-        probabilities = self.probabilities(match[0] for _, match in paragraphs)[:, 1:]
+        features = _features((_words(match[0]) for _, match in paragraphs), self.columns)
+        is_likely = self._classify(features)[:, 0] <= 1 - LEAST_PROBABILITY
         findings = [[] for _ in texts]
-        for number, column in zip(*np.nonzero(probabilities >= LEAST_PROBABILITY)):
-            (row, match), family = paragraphs[number], self.families[column + 1]
-            similarity = self.similarity(match[0], family)
-            evidence = probabilities[number, column], similarity, similarity >= LEAST_SIMILARITY
-            findings[row].append((*match.span(), family, *evidence))
+        for row, match in compress(paragraphs, is_likely | (features @ self._opens_template > 1)):
+            findings[row] += ((*match.span(), *finding) for finding in self._findings(match[0]))
         return zip(findings)
 
+    def _classify(self, features: SparseMatrix) -> np.ndarray:
+        return softmax(features @ self.weights + self.bias)
+
+    def _findings(self, paragraph: str) -> list[tuple[str, float, float, bool]]:
+        """Each family that a part of the paragraph confirms, in order, and that which the whole is classified as."""
+        parts = [reading for sentence in _SENTENCE_END.split(paragraph) for reading in self._readings(_words(sentence))]
+        readings, found = [*parts, _words(paragraph)], {}
+        probabilities = self._classify(_features(readings, self.columns))
+        for number, column in zip(*np.nonzero(probabilities[:, 1:] >= LEAST_PROBABILITY)):
+            family = self.families[column + 1]
+            similarity = self.similarity(readings[number], family)
+            if (is_confirmed := similarity >= LEAST_SIMILARITY) or number == len(parts):
+                found.setdefault(family, (probabilities[number, column + 1], similarity, is_confirmed))
+        return [(family, *evidence) for family, evidence in found.items()]
+
+    def _readings(self, words: list[bytes]) -> list[list[bytes]]:
+        """The sentence once for each family that it names, with that family's template in place of all names."""
+        rest, named, place, at = [], {}, 0, 0
+        while at < len(words):
+            length, family, template = max(self._aligned(words, at), default=(1, None, None))
+            if family:
+                named.setdefault(family, template)
+            else:
+                rest.append(words[at])
+                place += not named
+            at += length
+        return [rest[:place] + template + rest[place:] for template in named.values()] if len(named) > 1 else [words]
+
+    def _aligned(self, words: list[bytes], at: int) -> Iterator[tuple[int, str, list[bytes]]]:
+        """The templates that start at a word, with their length. In a list, as in "MIT or ...", a name may be short."""
+        is_listed = any(word in _CONJUNCTIONS for word in words[max(at - 2, 0) : at + 2])
+        for family, template in self._by_first_word.get(words[at], ()):
+            if words[at : at + len(template)] == template:
+                yield len(template), family, template
+            elif is_listed and template[1:] == [b"license"]:
+                yield 1, family, template
+
+    @cached_property
+    def _by_first_word(self) -> dict[bytes, list[tuple[str, list[bytes]]]]:
+        index = {}
+        for family, templates in self.templates.items():
+            for template in filter(None, templates):
+                index.setdefault(template[0], []).append((family, template))
+        return index
+
+    @cached_property
+    def _opens_template(self) -> np.ndarray:
+        openings = {tuple(template[:2]) for templates in self.templates.values() for template in templates}
+        return np.array([ngram in openings for ngram in self.columns], float)
+
 
 def _cross_entropy(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
     probabilities = softmax(logits)
@@ -132,8 +186,8 @@ def fit_licenses(training: Examples, held_out: Examples, templates: Mapping[str,
     weights, bias = _regress(*encode(training))
     features, targets = encode(held_out)
     factor, offsets = _calibrate(features @ weights + bias, targets)
-    bigrams = {family: [frozenset(pairwise(_words(text))) for text in texts] for family, texts in templates.items()}
-    return LicenseModel(families, columns, factor * weights, factor * bias + offsets, bigrams)
+    wording = {family: list(map(_words, texts)) for family, texts in templates.items()}
+    return LicenseModel(families, columns, factor * weights, factor * bias + offsets, wording)
 
 
 def fit_standard_licenses() -> LicenseModel:
@@ -145,8 +199,8 @@ def fit_standard_licenses() -> LicenseModel:
 def scan_licenses(documents: DataFrame, model: LicenseModel, *, text: str = "text") -> DataFrame:
     """Classify every paragraph of every text, and add three columns. A paragraph is a line, or a run of wrapped ones.
 
-    - `findings`: the paragraphs that probably state a licence, with `start` and `end` in code points, `family`,
-      `probability`, the `similarity` to the family's templates, and whether that `confirmed` it.
+    - `findings`: each `family` that a paragraph probably states, in the order of the text, with the paragraph's `start`
+      and `end` in code points, the `probability`, the `similarity` to the templates, and whether that `confirmed` it.
     - `licenses`: the sorted distinct confirmed families.
     - `license`: the first that the text grants, since later ones tend to be cited or to cover bundled parts. It is
       `proprietary` only if rights are reserved and none granted, and `unknown` without any confirmed finding, as in a

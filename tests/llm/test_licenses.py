@@ -1,5 +1,7 @@
 """Licence statements are classified, calibrated and confirmed. The notices here are made up for the tests."""
 
+import re
+from math import exp
 from random import Random
 from textwrap import fill
 
@@ -77,3 +79,29 @@ def test_odd_rows_and_an_empty_table(spark, model):
     assert [(row["license"], row["licenses"], row["findings"]) for row in scanned] == [("unknown", [], [])] * 10
     assert scan_licenses(documents(spark, [None]), model).first().license == "unknown"
     assert scan_licenses(documents(spark, []), model).isEmpty()
+
+
+def test_every_licence_of_a_paragraph_is_reported_in_order(spark, model):
+    cases = {
+        "Released under the MIT License. Images are licensed under CC BY-NC 4.0.": ["mit", "cc-by-nc"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache"],
+        "MIT OR Apache-2.0": ["mit", "apache"],
+        "License: Apache-2.0 OR MIT": ["apache", "mit"],
+        "Available under the MPL-2.0, the GNU GPL or the GNU LGPL.": ["mpl", "gpl", "lgpl"],
+        "All rights reserved. Licensed under the BSD License.": ["proprietary", "bsd"],
+        "Licensed under the ISC License. It is compatible with the GNU General Public License.": ["isc"],
+        "We discussed the MIT License and the GNU GPL at length": [],
+        "Licensed under CC BY-NC-SA 4.0. See CC BY-NC for more.": ["cc-by-nc"],
+    }
+    scanned = records(scan_licenses(documents(spark, cases), model))
+    assert [[found["family"] for found in row["findings"]] for row in scanned] == list(cases.values())
+    assert [row["licenses"] for row in scanned] == list(map(sorted, cases.values()))
+    assert [row["license"] for row in scanned[:6]] == ["mit", "mit", "mit", "apache", "mpl", "bsd"]
+
+
+@pytest.mark.parametrize("notice", NOTICES)
+def test_probabilities_equal_those_of_a_plain_classifier(model, notice):
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", notice.lower().encode())
+    rows = [model.columns[ngram] for ngram in {*words, *zip(words, words[1:])} if ngram in model.columns]
+    odds = [exp(bias + sum(model.weights[row, family] for row in rows)) for family, bias in enumerate(model.bias)]
+    assert model.probabilities([notice])[0] == pytest.approx([share / sum(odds) for share in odds])
