@@ -1,8 +1,9 @@
 """Small corpora for the tests. All their text is made up."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,3 +43,14 @@ def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:
 
 def records(result: DataFrame, by: str = "doc_id") -> list[dict]:
     return result.toArrow().sort_by(by).to_pylist()
+
+
+def numeric_gradient(loss: Callable[[], float], array: np.ndarray, step: float = 1e-6) -> np.ndarray:
+    """By central differences, changing the array that the loss reads in place."""
+    gradient = np.zeros_like(array)
+    for at, value in list(np.ndenumerate(array)):
+        for sign in (1, -1):
+            array[at] = value + sign * step
+            gradient[at] += sign * loss() / (2 * step)
+        array[at] = value
+    return gradient

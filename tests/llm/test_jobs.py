@@ -3,11 +3,13 @@
 import html
 import re
 from hashlib import sha256
+from struct import pack
 from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from loanloom.llm import jobs
 from loanloom.llm.pii import pattern_spans
@@ -40,7 +42,12 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, folder):
 def test_packing_leaves_almost_no_padding(spark, folder, tokenizer_dir):
     pieces = jobs.sequence_packing(spark, folder).toArrow().to_pandas()
     by_document, by_sequence = pieces.groupby("doc_id"), pieces.groupby("sequence_id")
-    assert by_document.length.sum().equals(by_document.doc_tokens.max()) and pieces.ids_crc32.between(0, 2**32).all()
+    assert by_document.length.sum().equals(by_document.doc_tokens.max())
+    library = Tokenizer.from_file(f"{tokenizer_dir}/{jobs.PACKING_TOKENIZER}")
+    texts = column(folder, "documents", "text")
+    ids = {key: [*library.encode(text, add_special_tokens=False).ids, 2] for key, text in texts.items()}
+    for piece in pieces.itertuples():
+        assert piece.ids_crc32 == crc32(pack(f"<{piece.length}I", *ids[piece.doc_id][piece.start :][: piece.length]))
     assert 0 <= (by_sequence.context_size.max() - by_sequence.length.sum()).sum() < jobs.CONTEXT_LIMIT
 
 

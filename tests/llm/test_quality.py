@@ -1,13 +1,15 @@
 """The ordinal model recovers known parameters and grades held-out texts."""
 
+from math import exp, log
 from random import Random
 
 import numpy as np
 import pytest
 
+from loanloom.llm import quality
 from loanloom.llm.fitting import SampleSize, SparseMatrix, training_sample
 from loanloom.llm.quality import fit_cumulative_link, fit_quality, grade_quality, select_by_quality
-from tests.llm.support import documents, odd_documents, prose, records, table
+from tests.llm.support import documents, numeric_gradient, odd_documents, prose, records, table
 from tests.support.results import rows
 
 RATINGS = "doc_id long, grade int"
@@ -53,3 +55,31 @@ def test_odd_rows_without_usable_ratings_and_an_empty_table(spark):
     assert records(select_by_quality(odd, model, lowest_grade=1)) == records(odd)[3:]
     empty = documents(spark, [])
     assert grade_quality(empty, fit_quality(empty, table(spark, RATINGS, [(1, 1)]), grades=3)).isEmpty()
+
+
+def test_the_loss_and_its_gradient_equal_a_plain_likelihood(monkeypatch):
+    columns, ratings, objectives = [[0, 1], [1], [], [0, 2], [2]], [2, 0, 1, 3, 1], []
+    monkeypatch.setattr(quality, "minimize", lambda objective, start, _: objectives.append(objective) or start)
+    fit_cumulative_link(SparseMatrix.of_ones(columns, 3), np.array(ratings), grades=4)
+    point = np.random.default_rng(3).normal(size=6)
+
+    def plain_loss() -> float:
+        first, second, third, *weights = point
+        cuts, total = [first, first + exp(second), first + exp(second) + exp(third)], 0
+        for row, rating in zip(columns + [[]] * 4, [*ratings, *range(4)]):
+            tails = [1, *(1 / (1 + exp(cut - sum(weights[column] for column in row))) for cut in cuts), 0]
+            total -= log(tails[rating] - tails[rating + 1])
+        return (total + quality.PENALTY / 2 * sum(weight**2 for weight in weights)) / 9
+
+    loss, gradient = objectives[0](point)
+    assert [loss, *gradient] == pytest.approx([plain_loss(), *numeric_gradient(plain_loss, point)], abs=1e-7)
+
+
+def test_tails_equal_a_plain_sum_and_exactly_one_half_is_enough(spark):
+    texts, weights = [prose(Random(5), 9), "AAA 123 !!"], np.random.default_rng(4).normal(size=2**quality.FEATURE_BITS)
+    graded = records(grade_quality(documents(spark, texts), quality.QualityModel(weights, np.array([-1, 0.5]))))
+    for row, text in zip(graded, texts):
+        score = sum(weights[column] * value for column, value in zip(*quality.text_features(text.encode())))
+        assert row["tail_probabilities"] == pytest.approx([1 / (1 + exp(cut - score)) for cut in (-1, 0.5)])
+    undecided = quality.QualityModel(0 * weights, np.array([0, 1e-9]))
+    assert [select_by_quality(documents(spark, texts), undecided, grade).count() for grade in (1, 2)] == [2, 0]
