@@ -1,64 +1,40 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) that labels the tokens of whole documents.
 
-Each token has a potential from its own and its neighbors' words and shapes, and chain edges join neighbors. Skip edges
-join distant mentions: every repeat of a notable token to its clearest mention, and that to the clearest token with the
-same stem, so there are never more edges than tokens. All edges of a kind share one potential. Loopy belief propagation
-then carries the evidence of one mention, such as "Dr. Okafor", to the bare ones elsewhere in the document.
+A token is outside any entity, or begins or continues one of some kind. Plain lower-case words are always outside; each
+other token has a potential from its features, and chain edges join neighbors. Skip edges join distant mentions: every
+repeat of a notable token to its clearest mention, and that to the clearest token with the same stem, so there are never
+more edges than tokens. All edges of a kind share one potential. Loopy belief propagation then carries the evidence of
+one mention, such as "Dr. Okafor", to the bare ones elsewhere in the document.
 """
 
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from math import prod
-from struct import pack
+from itertools import islice
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 
-from loanloom.llm.batches import Memo
 from loanloom.llm.fitting import descend, softmax
+from loanloom.llm.lexicon import Lexicon
 from loanloom.llm.shingles import starts_run
+from loanloom.llm.token_features import SHAPE_FEATURE, TOKEN, OpenTokens, TokenReader
 
 # Always as many, so that a document's labels do not depend on those that it is batched with.
 SWEEPS = 6
 
-# A corpus has far less personal data than the training texts, so an entity needs these log odds over none.
-LEAST_LOG_ODDS = 2.5
+# A corpus has far less personal data than training texts, so even before calibration an entity needs these log odds.
+LEAST_LOG_ODDS = 1.5
 
-STEPS = 50
-PENALTY = 0.03
+STEPS = 60
+PENALTY = 0.7
 
-# A word or prefix gets weights of its own if this many training texts have it.
-LEAST_TEXTS = 8
+# A feature gets weights of its own if this many training tokens have it.
+LEAST_TOKENS = 5
 
-PREFIX_LENGTH = 4
-STEM_LENGTH = 5
+IMPOSSIBLE = -1e4
 
-_TOKEN = re.compile(r"\w+|[^\w\s]|\n")
-_PLAIN_SHAPES = ("gap", "line end", "mark", "lower")
-_CAPITALIZED_SHAPES = ("initial", "title", "upper", "mixed", "long mixed")
-_NUMBERED_SHAPES = ("digits", "more digits", "long digits", "code", "longer code", "long code")
-_SHAPES = _PLAIN_SHAPES + _CAPITALIZED_SHAPES + _NUMBERED_SHAPES
-
-_WORD, _SHAPE, _PREFIX, _SPELLING, _STEM = range(5)
-
-# What feeds a token's potential. Each feature combines some attributes of the tokens at some offsets.
-_FEATURES = (
-    *([(_WORD, offset)] for offset in (-3, -2, -1, 0, 1)),
-    [(_PREFIX, 0)],
-    [(_SHAPE, 0)],
-    [(_SHAPE, 1)],
-    [(_SHAPE, -1), (_SHAPE, 0)],
-    [(_WORD, -2), (_SHAPE, -1)],
-    [(_WORD, -3), (_SHAPE, -1)],
-)
-
-# Empty tokens that stand between documents. They are wider than any window, and never part of an entity.
-_GAP = [""] * 3
-_IMPOSSIBLE = -1e4
+# Label 0 is outside. Each kind then has one label that begins an entity and one that continues it.
+_BEGINS, _CONTINUES = slice(1, None, 2), slice(2, None, 2)
 
 
 class Span(NamedTuple):
@@ -69,47 +45,16 @@ class Span(NamedTuple):
     end: int
 
 
-def _shape(token: str) -> str:
-    if token.isalpha():
-        if token == token.lower():
-            return "lower"
-        if token.isupper():
-            return "initial" if len(token) == 1 else "upper"
-        return "title" if token.istitle() else "mixed" if len(token) < 16 else "long mixed"
-    if token.isdigit():
-        return "digits" if len(token) < 5 else "more digits" if len(token) < 12 else "long digits"
-    if len(token) < 2:
-        return {"": "gap", "\n": "line end"}.get(token, "mark")
-    if not any(map(str.isdigit, token)):
-        return "lower"
-    return "code" if len(token) < 8 else "longer code" if len(token) < 16 else "long code"
-
-
-@dataclass(frozen=True)
-class _Tokens:
-    """The tokens of some documents, end to end, with the weight rows of each.
-
-    The `notable` ones have keys for their spelling and stem, which no token of another document shares.
-    """
-
-    starts: np.ndarray
-    is_gap: np.ndarray
-    features: list[np.ndarray]
-    notable: np.ndarray
-    spellings: np.ndarray
-    stems: np.ndarray
-
-
-class _Edges:
+class Edges:
     """All edges of one kind, with the log messages last sent to their first and second ends."""
 
-    def __init__(self, first: slice | np.ndarray, second: slice | np.ndarray, weight: np.ndarray | None = None):
-        self.ends, self.weight, self.messages = (first, second), weight, (0, 0)
+    def __init__(self, first: np.ndarray, second: np.ndarray, weight: np.ndarray | float = 1.0):
+        self.ends, self.weight, self.messages = (first, second), np.float32(weight), (0, 0)
 
     def opinions(self, beliefs: np.ndarray) -> Iterator[np.ndarray]:
         """For both ends, their relative beliefs without what came over the edge itself."""
         for end, message in zip(self.ends, self.messages):
-            logs = beliefs[:, end] - message
+            logs = beliefs.take(end, axis=1) - message
             logs -= logs.max(0)
             # The floor keeps the exponentials out of the slow subnormal range.
             yield np.exp(np.maximum(logs, -50, out=logs), out=logs)
@@ -117,34 +62,34 @@ class _Edges:
     def send(self, beliefs: np.ndarray, factor: np.ndarray, totals: np.ndarray) -> None:
         """Send new messages both ways, and add them to the `totals` of the tokens."""
         first, second = self.opinions(beliefs)
-        to_first, to_second = self.messages = np.log(factor @ second), np.log(factor.T @ first)
-        totals[:, self.ends[1]] += to_second
-        if self.weight is None:
-            totals[:, self.ends[0]] += to_first
-        else:
-            to_first *= self.weight
-            for total, message in zip(totals, to_first):
-                np.add.at(total, self.ends[0], message)
+        self.messages = np.log(factor @ second) * self.weight, np.log(factor.T @ first)
+        for end, messages in zip(self.ends, self.messages):
+            for total, message in zip(totals, messages):
+                np.add.at(total, end, message)
 
 
-def _stars(positions: np.ndarray, keys: np.ndarray, clarity: np.ndarray) -> tuple[_Edges, np.ndarray]:
+def _stars(positions: np.ndarray, keys: np.ndarray, clarity: np.ndarray) -> tuple[Edges, np.ndarray]:
     """Edges from the clearest position of each key to its others, and which of the given ones those hubs are."""
     order = np.lexsort((-clarity[positions], keys))
     is_hub = starts_run(keys[order])
     star = (np.cumsum(is_hub) - 1)[~is_hub]
     # Repeats are no independent witnesses: however many there are, their hub hears their average.
     weight = 1 / np.bincount(star)[star]
-    return _Edges(positions[order[is_hub]][star], positions[order[~is_hub]], weight), order[is_hub]
+    return Edges(positions[order[is_hub]][star], positions[order[~is_hub]], weight), order[is_hub]
+
+
+def _own_potentials(tokens: OpenTokens, rows: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    own = np.ascontiguousarray(sum(weights.take(of_feature, axis=0) for of_feature in rows).T)
+    own[_CONTINUES, ~tokens.follows_open] = IMPOSSIBLE
+    return own
 
 
-def _propagate(tokens: _Tokens, weights: np.ndarray, potentials: np.ndarray) -> tuple[np.ndarray, list[_Edges]]:
+def propagate(tokens: OpenTokens, own: np.ndarray, potentials: np.ndarray) -> tuple[np.ndarray, list[Edges]]:
     """Sum-product message passing. Gives the tokens' log beliefs, a row per label, and the three kinds of edges."""
-    own = np.ascontiguousarray(sum(weights.take(rows, axis=0) for rows in tokens.features).T)
-    own[1:, tokens.is_gap] = _IMPOSSIBLE
-    clarity = own[1:].max(0, initial=_IMPOSSIBLE) - own[0]
+    clarity, followers = own[1:].max(0, initial=IMPOSSIBLE) - own[0], np.flatnonzero(tokens.follows_open)
     repeated, hubs = _stars(tokens.notable, tokens.spellings, clarity)
     similar, _ = _stars(tokens.notable[hubs], tokens.stems[hubs], clarity)
-    beliefs, graph = own, [_Edges(slice(None, -1), slice(1, None)), repeated, similar]
+    beliefs, graph = own, [Edges(followers - 1, followers), repeated, similar]
     for _ in range(SWEEPS):
         totals = own.copy()
         for edges, factor in zip(graph, np.exp(potentials)):
@@ -155,110 +100,113 @@ def _propagate(tokens: _Tokens, weights: np.ndarray, potentials: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field. Label 0 is outside any entity, and the `kinds` follow.
+    """A trained field, which reports the entities whose clearest token has more than its kind's `least_log_odds`.
 
-    `words` and `prefixes` number the known ones from 1. `potentials` holds the log potentials of the chain, of
-    repeated tokens and of similar tokens.
+    `weights` has a row for each of the sorted `features`, and a last one of zeros for all others. `potentials` holds
+    the log potentials of the chain, of repeated tokens and of similar tokens.
     """
 
     kinds: Sequence[str]
-    words: dict[str, int]
-    prefixes: dict[str, int]
-    weights: np.ndarray | None = None
-    potentials: np.ndarray | None = None
+    lexicon: Lexicon
+    features: np.ndarray
+    weights: np.ndarray
+    potentials: np.ndarray
+    least_log_odds: Mapping[str, float]
 
     def start(self) -> Callable[[Sequence[str]], Iterator[list[Span]]]:
         """A function from texts to the entities in each, in order. It remembers the tokens that it has seen."""
-        known = Memo(self._attributes)
+        reader = TokenReader(self.lexicon)
 
         def tag(texts: Sequence[str]) -> Iterator[list[Span]]:
-            tokens = self._tokens(texts, known)
-            beliefs, _ = _propagate(tokens, self.weights, self.potentials)
-            beliefs[0] += LEAST_LOG_ODDS
-            in_entity = beliefs[1:].max(0, initial=_IMPOSSIBLE) > beliefs[0]
-            for text, own in zip(texts, map(slice, tokens.starts, tokens.starts[1:])):
-                yield list(self._spans(text, beliefs[:, own].argmax(0))) if in_entity[own].any() else []
+            found = [[] for _ in texts]
+            for document, log_odds, kind, first, last in self.entities(reader.read(texts)):
+                if log_odds > self.least_log_odds[kind]:
+                    found[document].append((kind, first, last))
+            return map(_spans, texts, found)
 
         return tag
 
-    def _values(self, attribute: int) -> int:
-        return {_WORD: len(self.words) + 1, _SHAPE: len(_SHAPES), _PREFIX: len(self.prefixes) + 1}[attribute]
-
-    def _free_rows(self) -> np.ndarray:
-        """Which weight rows are trained. Those of unknown words are not, so a rare word starts out like them."""
-        is_free = []
-        for (first, _), *others in _FEATURES:
-            is_known = (np.arange(self._values(first)) > 0) | (first == _SHAPE)
-            is_free.append(np.tile(is_known, prod(self._values(attribute) for attribute, _ in others)))
-        return np.concatenate(is_free)
-
-    def _attributes(self, token: str) -> bytes:
-        folded, shape = token.casefold(), _SHAPES.index(_shape(token))
-        is_notable = shape >= len(_PLAIN_SHAPES) and len(token) > 2
-        spelling = crc32(folded.encode()) if is_notable else 0
-        stem = crc32(folded[:STEM_LENGTH].encode()) if is_notable and token.isalpha() else spelling
-        return pack("5I", self.words.get(folded, 0), shape, self.prefixes.get(token[:PREFIX_LENGTH], 0), spelling, stem)
-
-    def _tokens(self, texts: Sequence[str], known: Memo) -> _Tokens:
-        packed = [b"".join(map(known.__getitem__, _TOKEN.findall(text) + _GAP)) for text in texts]
-        attributes = np.frombuffer(b"".join(packed), np.uint32).reshape(-1, 5).T.astype(np.int64, order="C")
-        lengths = [len(tokens) // len(known[""]) for tokens in packed]
-        features, first_row = [], 0
-        for feature in _FEATURES:
-            rows, stride = first_row, 1
-            for attribute, offset in feature:
-                rows = rows + np.roll(attributes[attribute], -offset) * stride
-                stride *= self._values(attribute)
-            features.append(rows)
-            first_row += stride
-        starts, notable = np.cumsum([0, *lengths]), np.flatnonzero(attributes[_SPELLING])
-        keys = attributes[_SPELLING:, notable] + (starts.searchsorted(notable, "right") << 32)
-        return _Tokens(starts, attributes[_SHAPE] == 0, features, notable, *keys)
-
-    def _spans(self, text: str, labels: np.ndarray) -> Iterator[Span]:
-        for label, run in groupby(zip(labels.tolist(), _TOKEN.finditer(text)), key=lambda pair: pair[0]):
-            if label:
-                tokens = [token for _, token in run]
-                yield Span(self.kinds[label - 1], tokens[0].start(), tokens[-1].end())
-
-    def _labels(self, text: str, spans: Sequence[Span]) -> list[int]:
-        label_at = {at: self.kinds.index(kind) + 1 for kind, start, end in spans for at in range(start, end)}
-        return [label_at.get(token.start(), 0) for token in _TOKEN.finditer(text)] + [0] * len(_GAP)
-
-
-def _frequent(texts: Sequence[str], form: Callable[[str], str]) -> dict[str, int]:
-    counts = Counter(value for text in texts for value in set(map(form, _TOKEN.findall(text))) if value)
-    frequent = sorted(value for value, count in counts.items() if count >= LEAST_TEXTS)
-    return {value: number for number, value in enumerate(frequent, 1)}
-
-
-def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
+    def own_potentials(self, tokens: OpenTokens) -> np.ndarray:
+        """The log potentials that the tokens have by their features, a row per label."""
+        return _own_potentials(tokens, [_rows(self.features, keys) for keys in tokens.features], self.weights)
+
+    def entities(self, tokens: OpenTokens) -> Iterator[tuple[int, float, str, int, int]]:
+        """The document, log odds, kind, and first and last token of every run that is likelier an entity than not."""
+        beliefs, _ = propagate(tokens, self.own_potentials(tokens), self.potentials)
+        log_odds = np.vstack([beliefs[:1], np.logaddexp(beliefs[_BEGINS], beliefs[_CONTINUES])]) - beliefs[0]
+        inside = np.flatnonzero(log_odds.max(0) > 0)
+        kinds = log_odds[:, inside].argmax(0)
+        continues = beliefs[2 * kinds, inside] > beliefs[2 * kinds - 1, inside]
+        firsts = np.flatnonzero(~continues | starts_run(kinds) | (np.diff(inside, prepend=-2) > 1))
+        # Mentions of one stem stand or fall together, so the threshold is applied to their clearest.
+        mentions, _, among_notable = np.intersect1d(inside, tokens.notable, True, return_indices=True)
+        stems = np.unique_inverse(tokens.stems[among_notable]).inverse_indices
+        clearest = np.zeros((len(stems), len(log_odds)), log_odds.dtype)
+        np.maximum.at(clearest, stems, log_odds[:, mentions].T)
+        log_odds[:, mentions] = clearest[stems].T
+        for run, kind in zip(np.split(inside, firsts[1:]), kinds[firsts]):
+            first, last = tokens.positions[run[[0, -1]]].tolist()
+            yield tokens.documents[run[0]], float(log_odds[kind, run].max()), self.kinds[kind - 1], first, last
+
+
+def _rows(features: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places = features.searchsorted(keys)
+    return np.where(np.append(features, np.uint64(0))[places] == keys, places, len(features)).astype(np.int32)
+
+
+def _spans(text: str, entities: Sequence[tuple[str, int, int]]) -> list[Span]:
+    spans, tokens, passed = [], TOKEN.finditer(text), 0
+    for kind, first, last in entities:
+        if words := [token for token in islice(tokens, first - passed, last + 1 - passed) if token[0][0].isalnum()]:
+            spans.append(Span(kind, words[0].start(), words[-1].end()))
+        passed = last + 1
+    return spans
+
+
+def _labels(text: str, spans: Sequence[Span], kinds: Sequence[str]) -> list[int]:
+    label_at = {at: 2 * kinds.index(kind) + 1 + (at > start) for kind, start, end in spans for at in range(start, end)}
+    return [label_at.get(token.start(), 0) for token in TOKEN.finditer(text)]
+
+
+def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]], lexicon: Lexicon = Lexicon.of()) -> Tagger:
     """Train on texts with their entities, by the likelihood gradient with the beliefs in place of true marginals."""
-    texts = [text for text, _ in examples]
     kinds = sorted({span.kind for _, spans in examples for span in spans})
-    prefixes = _frequent(texts, lambda token: token[:PREFIX_LENGTH] if len(token) > 3 * PREFIX_LENGTH else "")
-    tagger = Tagger(kinds, _frequent(texts, str.casefold), prefixes)
-    tokens = tagger._tokens(texts, Memo(tagger._attributes))
-    labels = np.concatenate([tagger._labels(*example) for example in examples])
-    truth = np.eye(len(kinds) + 1, dtype=np.float32)[:, labels]
-    all_features, is_free = np.concatenate(tokens.features), tagger._free_rows()
+    tokens = TokenReader(lexicon).read([text for text, _ in examples])
+    labelled = [_labels(*example, kinds) for example in examples]
+    labels = np.array([labelled[document][at] for document, at in zip(tokens.documents, tokens.positions)], int)
+    # An entity that a plain word interrupts begins anew after it.
+    labels -= (labels > 0) & (labels % 2 == 0) & ~tokens.follows_open
+    truth = np.eye(2 * len(kinds) + 1, dtype=np.float32).take(labels, axis=1)
+    keys, counts = np.unique(tokens.features, return_counts=True)
+    features = keys[counts >= LEAST_TOKENS]
+    rows, kind_of = _rows(features, tokens.features).astype(np.intp), (np.arange(len(truth)) + 1) // 2
 
     def gradients(weights: np.ndarray, potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        beliefs, graph = _propagate(tokens, weights, potentials)
-        errors = np.tile(softmax(beliefs, axis=0) - truth, len(tokens.features))
-        by_weight = np.stack([np.bincount(all_features, row, len(weights)) for row in errors], axis=1)
-        by_potential = []
+        beliefs, graph = propagate(tokens, _own_potentials(tokens, rows, weights), potentials)
+        errors = (softmax(beliefs, axis=0) - truth).astype(float)
+        by_weight = np.stack([np.bincount(rows.ravel(), np.tile(row, len(rows)), len(weights)) for row in errors], 1)
+        by_weight[-1], by_potential = 0, []
         for edges, factor in zip(graph, np.exp(potentials)):
             first, second = edges.opinions(beliefs)
             expected = factor * ((first / (first * (factor @ second)).sum(0)) @ second.T)
             by_potential.append(expected - truth[:, edges.ends[0]] @ truth[:, edges.ends[1]].T)
-        # A skip edge only penalizes disagreement, both ways alike, so that repetition alone never makes an entity.
-        by_potential[1:] = [(skip + skip.T) * (1 - np.eye(len(truth))) for skip in by_potential[1:]]
-        return (by_weight + PENALTY * weights) * is_free[:, None], np.array(by_potential) + PENALTY * potentials
-
-    weights = np.zeros((len(is_free), len(truth)), np.float32)
-    potentials = np.zeros((3, len(truth), len(truth)), np.float32)
-    # Starting with nearly every token outside keeps the first gradients from dwarfing all later ones.
-    weights[:, 0] = 0.4
-    weights, potentials = descend(gradients, (weights, potentials), STEPS, rate=0.8)
-    return replace(tagger, weights=weights, potentials=potentials)
+        # A skip edge only penalizes another kind, both ways alike, so that repetition alone never makes an entity.
+        by_potential[1:] = [(skip + skip.T) * (kind_of != kind_of[:, None]) for skip in by_potential[1:]]
+        return by_weight + PENALTY * weights, np.array(by_potential) + PENALTY * potentials
+
+    start = [np.zeros(shape, np.float32) for shape in ((len(features) + 1, len(truth)), (3, len(truth), len(truth)))]
+    # No token gets a kind that no token of its shape ever had.
+    is_seen = np.zeros((len(features) + 1, len(kinds) + 1), bool)
+    is_seen[rows[SHAPE_FEATURE], kind_of[labels]] = is_seen[:, 0] = is_seen[-1] = True
+    start[0][rows[SHAPE_FEATURE]] = IMPOSSIBLE * ~is_seen[rows[SHAPE_FEATURE]][:, kind_of]
+    thresholds = dict.fromkeys(kinds, LEAST_LOG_ODDS)
+    return Tagger(kinds, lexicon, features, *descend(gradients, start, STEPS, rate=0.6), thresholds)
+
+
+def calibrate(tagger: Tagger, clean_pages: Sequence[str], false_alarms: float) -> Tagger:
+    """Raise each kind's threshold until it is found on at most that share of some held-out pages without entities."""
+    clearest = {kind: [least] * (len(clean_pages) + 1) for kind, least in tagger.least_log_odds.items()}
+    for page, log_odds, kind, *_ in tagger.entities(TokenReader(tagger.lexicon).read(clean_pages)):
+        clearest[kind][page] = max(clearest[kind][page], log_odds)
+    allowed = int(false_alarms * len(clean_pages))
+    return replace(tagger, least_log_odds={kind: sorted(odds)[-1 - allowed] for kind, odds in clearest.items()})

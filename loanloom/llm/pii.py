@@ -6,15 +6,21 @@ conditional random field adds what only context reveals: names, secrets and othe
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import Describe, annotate, decode, private_name
-from loanloom.llm.crf import Span, Tagger, fit_tagger
-from loanloom.llm.pii_examples import annotated_examples
+from loanloom.llm.crf import Span, Tagger, calibrate, fit_tagger
+from loanloom.llm.lexicon import Lexicon
+from loanloom.llm.natural_text import library_pages
+from loanloom.llm.pii_examples import annotated_examples, standard_lexicon
 
-TRAINING_TEXTS = 1200
+TRAINING_TEXTS = 1000
+
+# The share of clean, natural pages on which the standard tagger may find something.
+FALSE_ALARMS = 0.005
 
 _NOT_DIGIT = re.compile("[^0-9]")
 
@@ -59,9 +65,15 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def fit_standard_tagger() -> Tagger:
-    """A tagger of `name`, `number` and `secret`, trained on made-up texts. Use `fit_tagger` for annotated real ones."""
-    return fit_tagger(list(annotated_examples(TRAINING_TEXTS, seed=1)))
+@cache
+def fit_standard_tagger(lexicon: Lexicon | None = None) -> Tagger:
+    """A tagger of `name`, `number` and `secret`, trained on made-up ones and calibrated on natural English and code.
+
+    Give a `standard_lexicon` with longer lists of names to find more, or use `fit_tagger` on annotated real texts.
+    Training takes some seconds, once in a process.
+    """
+    tagger = fit_tagger(list(annotated_examples(TRAINING_TEXTS, seed=1)), lexicon or standard_lexicon())
+    return calibrate(tagger, library_pages(is_held_out=True), FALSE_ALARMS)
 
 
 def _all_spans(text: str, tagged: list[Span]) -> list[Span]:

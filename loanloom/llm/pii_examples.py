@@ -1,138 +1,233 @@
-"""Made-up annotated texts, from which a tagger learns the contexts and shapes of personal data.
+"""Annotated texts for the standard tagger: made-up personal data amid natural code, English and invented words.
 
-Names are random syllables, like the words around them, so that only context can tell them apart. Every name and
-secret here is generated.
+Every person and secret here is generated. Many names are spliced from two others, so that the tagger also learns to
+tell names that no list has, by their context and by how little they look like words.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from functools import cache
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
+from loanloom.llm import pii_words as words
 from loanloom.llm.crf import Span
+from loanloom.llm.lexicon import Lexicon
+from loanloom.llm.natural_text import library_pages, lower_case_words
+from loanloom.llm.token_features import PARTICLES
+
+# Phrases with slots, which `_Writer` fills.
+INTRODUCTIONS = (
+    *["{title} {surname}", "{title} {person}", "Dear {anyone},"] * 2,
+    *("Hi {given},", "my name is {anyone}", "My name is {person}", "Name: {person}\n", "From: {person}\n"),
+    *("please contact {anyone}", "written by {person}", "signed by {person}", "Regards,\n{anyone}\n"),
+)
+ABOUT_PEOPLE = (
+    *("{person} {deed} {text}.", "{person} {encounter} {person} {text}.", '"{Text}," {deed} {person}.'),
+    *("{Text} {encounter} {person} in {place}.", "{Opener} {person} {deed} {text}.", "{person}'s {text}."),
+    *("The {role}, {person}, {text}.", "{person}, a {role} at {body}, {deed} {text}.", "{person} and {person} {text}."),
+    *("According to {person}, {text}.", "{person} was born in {place}.", "Thanks to {person} for {text}."),
+    *("{Opener} {role} {given} {deed} {text}.", "{Text} {encounter} {given} on {date}.", "{person} {past} {text}."),
+    *("{Text} to {person}.", "{Text} with {person}, {text}.", "{Text} by {person} on {date}.", "{person} is {text}."),
+    *("{Opener} {role} {person} {text}.", "{Text}, {person}, {text}.", "{Word} {person} {text}.", "{Text} {person}."),
+    *["{Text} {person} {text}.", "{person} {text}.", "{Text} {opener} {person} {opener} {text}."] * 2,
+)
+ABOUT_THINGS = (
+    *("{Text} in {place}.", "{Text} from {place} to {place}.", "{place} is {text}.", "{Text} {body} {text}."),
+    *("The {body} {deed} {text}.", "{body} {past} {text} on {date}.", "{heading}\n", "{Text} {heading}, {text}."),
+    *("{Text} the {term} {term} {text}.", "{Text} in {term} {term}, {place}.", "{Text} {term} {text}."),
+    *("{Opener} {term} {text}.", "{Text} {term} {Word} {text}.", "{Word} {term} {text}.", "{term}, {term} and {term}."),
+    *("{heading}: {heading}\n", "{Opener} {place} {text}.", "{Text} {Word} {letter}. {Text}.", "{date} {date}\n"),
+    *("{date} {date} {date} {date} {date}\n", "{heading} {heading} {opener} {heading}\n"),
+    *("{term} {text}.", "{Text} at {namesake}.", "{Text} {letter}.{letter}.{letter}. {text}."),
+)
+SECRETS = (
+    *("password={secret}", "password: {secret}", "the password is {secret}", 'password = "{secret}"', "{key}", "{key}"),
+    *('token = "{secret}"', "token: {secret}", "secret={secret}", "api_key={secret}", 'api_key = "{secret}"'),
+    "Bearer {secret}",
+)
+NUMBERS = ("account number {number}", "account no. {number}", "passport number: {number}", "SSN: {number}", "{serial}")
 
-# What introduces each kind of data, and what follows it.
-CONTEXTS = {
-    "name": (
-        ("Mr. ", ""),
-        ("Mrs. ", ""),
-        ("Ms. ", ""),
-        ("Dr. ", ""),
-        ("Herr ", ""),
-        ("Frau ", ""),
-        ("Madame ", ""),
-        ("Monsieur ", ""),
-        ("Señor ", ""),
-        ("Señora ", ""),
-        ("Dear ", ","),
-        ("my name is ", ""),
-        ("Name: ", "\n"),
-        ("please contact ", ""),
-        ("written by ", ""),
-        ("signed by ", ""),
-        ("Regards, ", "\n"),
-    ),
-    "secret": (
-        ("password=", ""),
-        ("password: ", ""),
-        ("the password is ", ""),
-        ('password = "', '"'),
-        ('token = "', '"'),
-        ("token: ", ""),
-        ("secret=", ""),
-        ("api_key=", ""),
-        ('api_key = "', '"'),
-        ("Bearer ", ""),
-    ),
-    "number": (("account number ", ""), ("account no. ", ""), ("passport number: ", ""), ("SSN: ", ""), ("SSN ", "")),
-}
-
-# Published prefixes of access keys, which need no introduction.
-KEY_PREFIXES = ("AKIA", "ghp_", "AIza")
-
-# The words of the contexts where they introduce nothing.
+# The words of those contexts where they introduce nothing.
 HARMLESS = (
     *("my name is not", "please contact the", "written by a", "signed by all", "dear to", "the name of", "Regards."),
-    *("the password is not", "a token of", "the secret to", "account of", "number of", "no.", "x = y", 'a "word"'),
+    *("the password is not", "a token of", "the secret to", "account of", "number of", "no.", 'a "word"', "Dear {Word},"),
+    *("password = {Word}", "token: {Word}", "name: {Word}", "name = {term}", "the {office} of {place}"),
+    *("{office} {text}", '{word} "{code}"', '{word} = "{code}"', "{word}={code}", "{word}: {code}"),
+    *("[A-Za-z]+", "{letter} - {Word}", "{letter}-{Word}", "Dear {Role},"),
 )
 
-_COMMON_WORDS = "the of and to a in is it that was for on are as with by this be from or at no".split()
-_SYLLABLES = [consonant + vowel for consonant in "bdfghklmnprstvwz" for vowel in ("a", "e", "i", "o", "u", "an", "er")]
+# Published prefixes of access keys, which need no introduction.
+KEY_PREFIXES = ("AKIA", "ghp_", "AIza")
+
+_KINDS = {
+    **dict.fromkeys(("person", "known_person", "given", "surname", "anyone"), "name"),
+    **dict.fromkeys(("secret", "key"), "secret"),
+    **dict.fromkeys(("number", "serial"), "number"),
+}
+_SYLLABLES = [first + rest for first in ("", "th", *"bdfghklmnprstw") for rest in "a e i o u an er in on es".split()]
+_PLAIN_WORDS = re.compile("(?<= )[a-z]+(?: [a-z]+){3,6}(?= )")
 
 # A run of text, with its kind if it is personal data.
 _Part = tuple[str, str | None]
 
 
-def _word(random: Random, syllables: int = 3) -> str:
-    return "".join(random.choices(_SYLLABLES, k=random.randint(syllables - 1, syllables + 1)))
-
-
-def _characters(random: Random, alphabet: str, *lengths: int) -> str:
-    return "".join(random.choices(alphabet, k=random.choice(lengths)))
-
-
-def _introduced(random: Random, kind: str, value: str) -> list[_Part]:
-    before, after = random.choice(CONTEXTS[kind])
-    return [(before, None), (value, kind), (after, None)]
-
-
-def _later_mentions(random: Random, word: str, kind: str | None) -> list[list[_Part]]:
-    forms = random.choices((word, word.upper(), word + "s"), (8, 1, 2), k=random.randint(0, 4))
-    return [[(form, kind)] for form in forms]
-
-
-def _insertions(random: Random) -> Iterator[list[_Part]]:
-    """The personal data of one text, and as much that only looks like it."""
-    for is_mentioned_again in (True, False):
-        given, family = _word(random).title(), _word(random, 4).title()
-        yield _introduced(random, "name", random.choice((family, f"{given} {family}")))
-        yield from _later_mentions(random, family, "name") * is_mentioned_again
-    yield from _later_mentions(random, _word(random, 4).title(), None)
-    if random.random() < 0.4:
-        secret = _characters(random, random.choice((hexdigits[:16], ascii_letters + digits)), 6, 10, 18, 32, 40)
-        yield _introduced(random, "secret", secret)
-        yield from [[(secret, "secret")]] * random.randint(0, 1)
-    if random.random() < 0.2:
-        tail = _characters(random, random.choice((ascii_uppercase, ascii_letters)) + random.choice(("", digits)), 16)
-        yield [(random.choice(KEY_PREFIXES) + tail, "secret")]
-    if random.random() < 0.2:
-        grouped = "-".join(_characters(random, digits, length) for length in (3, 2, 4))
-        yield _introduced(random, "number", random.choice((grouped, _characters(random, digits, 7, 9, 11))))
-    if random.random() < 0.15:
-        yield [(_characters(random, digits, 12, 16, 19), "number")]
-    yield [(random.choice(HARMLESS), None)]
-    figures = (_characters(random, digits, 1, 2, 4, 6) for _ in range(random.randint(1, 3)))
-    yield [(random.choice(".-").join(figures), None)]
-    repeats = random.randint(2, 12)
-    checksum, stutter = _characters(random, hexdigits[:16], 4, 10, 32), " ".join([_word(random).title()] * repeats)
-    yield [(random.choice((checksum, stutter, _word(random, 7).upper(), random.choice(ascii_uppercase))), None)]
-    for length in (1, random.randint(2, 4)):
-        capitalized = [random.choice((str.title, str.title, str.upper))(_word(random, 2)) for _ in range(length)]
-        yield [(random.choice((" ", " ", "")).join(capitalized), None)]
-
-
-def _prose(random: Random) -> Iterator[list[_Part]]:
-    for _ in range(7):
-        words = [random.choice((_word(random), random.choice(_COMMON_WORDS))) for _ in range(random.randint(3, 7))]
-        words[0] = words[0].title()
-        words[-1] += random.choice((".", ".", ".\n", ",", ":", "!"))
-        is_shouted = random.random() < 0.1
-        yield from ([(word.upper() if is_shouted else word, None)] for word in words)
+class _Sources:
+    """What is drawn from natural text: `lines`, runs of plain words, and the ordinary words with some rarer ones."""
+
+    def __init__(self):
+        pages = library_pages(is_held_out=False)
+        counts = lower_case_words(pages)
+        self.lines = [line for page in pages for line in page.split("\n") if line != line.lower() and len(line) < 120]
+        self.runs = [run for page in pages for run in _PLAIN_WORDS.findall(page)]
+        self.ordinary = [word for word, count in counts.items() if count > 1 or len(word) > 6] + words.EVERYDAY_WORDS
+        self.past = [word for word in self.ordinary if word.endswith("ed")]
+        self.vocabulary = [*counts, *words.EVERYDAY_WORDS]
+
+
+_sources = cache(_Sources)
+
+
+def standard_lexicon(
+    given_names: Sequence[str] = words.GIVEN_NAMES, family_names: Sequence[str] = words.FAMILY_NAMES
+) -> Lexicon:
+    """The word lists, and as ordinary words those that natural text writes in lower case."""
+    places = [word for place in words.PLACES for word in place.split() if word.lower() not in _sources().ordinary]
+    context = (words.SHORT_TITLES, words.TITLES, words.ROLES, words.DEEDS, words.ENCOUNTERS, words.FUNCTION_WORDS)
+    things = (places, words.NAMED_THINGS, words.CALENDAR_WORDS)
+    return Lexicon.of(_sources().ordinary, *context, *things, given_names, family_names)
+
+
+class _Writer:
+    """Fills the slots of phrases at random."""
+
+    def __init__(self, seed: int):
+        self.random, self.sources = Random(seed), _sources()
+        pick, characters = self.random.choice, self.characters
+        self.slots = {
+            "title": lambda: pick((pick(words.SHORT_TITLES) + pick((".", ".", "")), pick(words.TITLES))),
+            "office": lambda: pick(words.TITLES),
+            "role": lambda: pick(words.ROLES),
+            "deed": lambda: pick(words.DEEDS),
+            "encounter": lambda: pick(words.ENCOUNTERS),
+            "past": lambda: pick(self.sources.past),
+            "opener": lambda: pick(words.FUNCTION_WORDS),
+            "word": lambda: pick(self.sources.vocabulary),
+            "text": lambda: pick(self.sources.runs),
+            "letter": lambda: pick(ascii_uppercase),
+            "date": lambda: pick(words.CALENDAR_WORDS),
+            "place": lambda: pick((pick(words.PLACES), pick(words.PLACES), self.term())),
+            "body": lambda: f"{pick((self.heading(), pick(words.PLACES), self.term()))} {pick(words.NAMED_THINGS)}",
+            "namesake": lambda: f"{pick(words.GIVEN_NAMES + words.FAMILY_NAMES)} {pick(words.NAMED_THINGS)}",
+            "code": lambda: self.code(4, 6, 10, 32),
+            "heading": self.heading,
+            "term": self.term,
+            "person": self.person,
+            "known_person": lambda: f"{pick(words.GIVEN_NAMES)} {pick(words.FAMILY_NAMES)}",
+            "given": lambda: pick(words.GIVEN_NAMES),
+            "surname": lambda: pick((*[self.surname()] * 7, pick(self.sources.ordinary).title())),
+            "anyone": lambda: pick((self.person(), self.surname(), pick(words.GIVEN_NAMES))),
+            "secret": lambda: self.code(6, 10, 18, 32, 40),
+            "key": lambda: pick(KEY_PREFIXES) + characters(ascii_uppercase + pick(("", digits, digits * 2)), 16, 36),
+            "number": lambda: pick(("-".join(characters(digits, n) for n in (3, 2, 4)), characters(digits, 7, 9, 11))),
+            "serial": lambda: characters(digits, 12, 16, 19),
+        }
+
+    def characters(self, alphabet: str, *lengths: int) -> str:
+        return "".join(self.random.choices(alphabet, k=self.random.choice(lengths)))
+
+    def code(self, *lengths: int) -> str:
+        alphabet = self.random.choice((hexdigits[:16], ascii_letters + digits))
+        return self.characters(alphabet, *lengths)[1:] + self.random.choice(digits)
+
+    def invented(self) -> str:
+        return "".join(self.random.choices(_SYLLABLES, k=self.random.randint(1, 4)))
+
+    def spliced(self, names: Sequence[str]) -> str:
+        first, second = self.random.sample(names, 2)
+        return (first[: len(first) // 2 + 1] + second[len(second) // 3 :]).replace("'", "").title()
+
+    def term(self) -> str:
+        return self.random.choice((self.invented().title(), self.spliced(self.sources.ordinary)))
+
+    def heading(self) -> str:
+        return " ".join(self.random.choices(self.sources.vocabulary, k=self.random.randint(1, 3))).title()
+
+    def surname(self) -> str:
+        known, new = self.random.choice(words.FAMILY_NAMES), self.spliced(words.FAMILY_NAMES)
+        forms = (known, new, self.term(), f"{new}-{known}", f"O'{new}", f"Mc{new}")
+        return self.random.choices(forms, (7, 10, 7, 1, 1, 1))[0]
+
+    def person(self) -> str:
+        pick, known = self.random.choice, self.random.choice(words.GIVEN_NAMES)
+        new, initial = pick((*[self.spliced(words.GIVEN_NAMES)] * 2, self.term())), pick(ascii_uppercase) + "."
+        if self.random.random() < 0.07:
+            return f"{known} {pick((pick(self.sources.ordinary).title(), pick(words.GIVEN_NAMES)))}"
+        first = self.random.choices((known, new, f"{known}-{new}", f"{initial} {pick('JKR')}."), (16, 24, 1, 1))[0]
+        middle = pick((initial, initial, pick(words.GIVEN_NAMES), new, "van", "de", "von", "van der", "da"))
+        return " ".join([first, *[middle] * (self.random.random() < 0.15), self.surname()])
+
+    def fill(self, phrases: Sequence[str]) -> list[_Part]:
+        """One of the phrases. A slot with a capital letter gets one too."""
+        parts = []
+        for number, piece in enumerate(re.split("[{}]", self.random.choice(phrases))):
+            value = self.slots[piece.lower()]() if number % 2 else piece
+            is_capital = number % 2 and piece.istitle()
+            parts.append((value.capitalize() if is_capital else value, _KINDS.get(piece) if number % 2 else None))
+        return parts
+
+    def gibberish(self) -> str:
+        """A sentence of no known language. Now and then its first word happens to be somebody's name."""
+        pick = self.random.choice
+        first = pick(words.GIVEN_NAMES + words.FAMILY_NAMES) if self.random.random() < 0.2 else self.invented().title()
+        if self.random.random() < 0.08:
+            first = f"{pick((self.invented().title(), pick(ascii_uppercase) + '.'))} {self.invented().title()}"
+        rest = [self.invented(), self.invented(), self.invented(), pick(words.FUNCTION_WORDS), "the", pick(PARTICLES)]
+        sentence = " ".join([first, *self.random.sample(rest, pick(range(5)))]) + pick((".", ".", ".\n", ",", "!"))
+        return sentence.upper() if self.random.random() < 0.1 else sentence
+
+    def decoy(self) -> str:
+        """Something that only looks like personal data."""
+        figures = self.random.choice(".-").join(self.characters(digits, 1, 2, 4, 6) for _ in range(3))
+        fraction = f"{self.characters(digits, 1, 2)}.{self.characters(digits, 6, 13, 16)}"
+        identifier = "-".join(self.characters(digits * 3 + "abcdef", length) for length in (8, 4, 4, 4, 12))
+        stutter = " ".join([self.term()] * self.random.randint(2, 12))
+        return self.random.choice((figures, figures[:4], fraction, identifier, self.slots["code"](), stutter))
+
+    def mentions(self, word: str, kind: str | None) -> Iterator[list[_Part]]:
+        """Bare mentions, which nothing but an earlier one can explain."""
+        forms = (word, word.upper(), word + "s") if word.isalpha() else [word] * 3
+        for form in self.random.choices(forms, (8, 1, 2), k=self.random.randint(0, 9)):
+            before = self.fill(("", "{Text} ", "{Text} the ", "{Text}, and "))
+            yield [*before, (form, kind), *self.fill((" {text}.", ".", " in {place}.", f" {self.invented()}."))]
+
+    def phrases(self) -> Iterator[list[_Part]]:
+        """The phrases of one text."""
+        surname = self.surname()
+        yield [*self.fill(("{title} ", "{Text} {title} ")), (surname, "name"), *self.fill((" {text}.", "."))]
+        yield from self.mentions(surname, "name")
+        yield from self.mentions(self.random.choice((self.term(), self.spliced(words.FAMILY_NAMES))), None)
+        yield from map(self.fill, [ABOUT_PEOPLE] * 5 + [ABOUT_THINGS] * 3)
+        for phrases in (INTRODUCTIONS, HARMLESS, SECRETS, self.random.choice((NUMBERS, ["{known_person}"]))):
+            parts = self.fill(phrases)
+            before, after = (self.random.choice(("", self.invented(), "{text}")) for _ in range(2))
+            yield [*self.fill([f"{before} "]), *parts, *self.fill([f" {after}.".replace(" .", ".")])]
+            if phrases is SECRETS and self.random.random() < 0.1:
+                yield from self.mentions(*parts[1])
+                yield from self.mentions(self.slots["code"](), None)
+        yield [(" ".join(self.gibberish() for _ in range(8)), None)]
+        yield [(f"{self.decoy()} {self.invented()}.", None)]
+        yield [("\n".join(["", *self.random.choices(self.sources.lines, k=10), ""]), None)]
 
 
 def annotated_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     """Texts with their names, secrets and identifying numbers."""
-    random = Random(seed)
+    writer = _Writer(seed)
     for _ in range(count):
-        phrases, insertions = list(_prose(random)), list(_insertions(random))
-        places = random.sample(range(len(phrases) + 1), len(insertions))
-        for place, insertion in sorted(zip(places, insertions), reverse=True):
-            ending = random.choice((".", ",", " " + random.choice(_COMMON_WORDS), " " + _word(random)))
-            phrases.insert(place, [*insertion, (ending, None)])
-        text, spans = "", []
-        for phrase in phrases:
-            for part, kind in phrase:
-                if kind:
-                    spans.append(Span(kind, len(text), len(text) + len(part)))
-                text += part
-            text += " "
+        phrases, text, spans = list(writer.phrases()), "", []
+        writer.random.shuffle(phrases)
+        for part, kind in (part for phrase in phrases for part in (*phrase, (" ", None))):
+            if kind:
+                spans.append(Span(kind, len(text), len(text) + len(part)))
+            text += part
         yield text, spans

@@ -1,14 +1,23 @@
 """Patterns, the tagger and redaction. All names, addresses, numbers and passwords here are made up for the tests."""
 
 import re
+import sysconfig
+import tracemalloc
 from dataclasses import replace
+from itertools import product
+from pathlib import Path
+from pydoc_data.topics import topics
 from random import Random
 
 import numpy as np
+import pytest
 
-from loanloom.llm.crf import Span
+from loanloom.llm.crf import Span, calibrate, fit_tagger, propagate
+from loanloom.llm.fitting import softmax
 from loanloom.llm.pii import find_personal_data, pattern_spans, redact, redact_personal_data
 from loanloom.llm.pii_examples import annotated_examples
+from loanloom.llm.token_features import TokenReader
+from tests.llm.sentences import WITH_NAMES, WITHOUT_NAMES
 from tests.llm.support import documents, odd_documents, prose, records
 
 
@@ -86,3 +95,61 @@ def test_odd_rows_and_an_empty_table(spark, tagger):
     assert [row["spans"] for row in records(find_personal_data(odd, tagger))] == [[]] * 10
     assert records(redact_personal_data(odd, tagger)) == records(odd)
     assert find_personal_data(documents(spark, []), tagger).isEmpty()
+
+
+def test_names_in_hand_written_sentences_are_found_whole(tagger):
+    wanted = [re.findall(r"\[(.*?)]", sentence) for sentence in WITH_NAMES]
+    found = [entities(tagger, re.sub("[][]", "", sentence)) for sentence in WITH_NAMES]
+    right = sum(len(set(names) & set(spans)) for names, spans in zip(wanted, found))
+    assert found[:2] == [["John Smith", "Angela Merkel"], ["O'Brien"]]
+    assert right >= 0.9 * sum(map(len, wanted)) and right >= 0.95 * sum(map(len, found))
+    assert [name for sentence in WITHOUT_NAMES for name in entities(tagger, sentence)] == []
+
+
+def test_natural_english_and_code_outside_the_training_text_are_left_alone(tagger):
+    library = Path(sysconfig.get_path("stdlib"))
+    sources = [path.read_text("utf-8") for name in ("asyncio", "importlib") for path in (library / name).glob("*.py")]
+    code = [source[at : at + 3000] for source in sources for at in range(0, len(source), 3000)]
+    english = [page for page in topics.values() if "Von Neumann" not in page]
+    for pages in (english, code):
+        assert sum(map(bool, tagger.start()(pages))) < 0.01 * len(pages)
+
+
+def test_calibration_raises_a_threshold_just_enough(tagger):
+    pages = ["Dr. Okafor left.", "My name is Maria Keller.", "Nothing here."]
+    found = [list(map(len, calibrate(tagger, pages, share).start()(pages))) for share in (0, 0.4, 0.7)]
+    assert found == [[0, 0, 0], [0, 1, 0], [1, 1, 0]]
+
+
+@pytest.mark.parametrize(
+    ("text", "edges", "tolerance"),
+    [
+        ("Ada Okafor and Okafor", [[(0, 1)], [(1, 2)], []], 1e-5),
+        ("Ada Okafor and Okafors Mill", [[(0, 1), (2, 3)], [], [(1, 2)]], 1e-5),
+        ("Ada Okafor and Ada Okafor", [[(0, 1), (2, 3)], [(0, 2), (1, 3)], []], 0.01),
+    ],
+)
+def test_beliefs_equal_enumeration_on_trees_and_nearly_on_a_loop(tagger, text, edges, tolerance):
+    tokens, dice = TokenReader(tagger.lexicon).read([text]), np.random.default_rng(1)
+    own, potentials = dice.normal(size=(5, len(tokens.positions))), dice.normal(0, 0.5, (3, 5, 5))
+    potentials[1:] += potentials[1:].transpose(0, 2, 1)
+    marginals = np.zeros_like(own)
+    for labels in product(range(5), repeat=own.shape[1]):
+        paired = sum(potentials[kind, labels[a], labels[b]] for kind in range(3) for a, b in edges[kind])
+        marginals[labels, range(len(labels))] += np.exp(paired + own[labels, range(len(labels))].sum())
+    beliefs, _ = propagate(tokens, own, potentials)
+    assert softmax(beliefs, axis=0) == pytest.approx(marginals / marginals.sum(0), abs=tolerance)
+
+
+def test_begin_labels_keep_neighboring_entities_apart():
+    text = "to Ada Okafor Ben Keller today"
+    own_tagger = fit_tagger([(text, [Span("name", 3, 13), Span("name", 14, 24)])] * 9)
+    assert entities(own_tagger, text) == ["Ada Okafor", "Ben Keller"]
+
+
+def test_a_huge_text_is_tagged_whole_in_a_few_times_its_size(tagger):
+    text = "Dr. Okafor said so. " + (prose(Random(4), 400) + " ") * 100 + "Then we saw Okafor."
+    tracemalloc.start()
+    found, (_, peak) = entities(tagger, text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == ["Okafor"] * 2 and len(text) > 2e6 and peak < 20 * len(text)
