@@ -6,7 +6,8 @@
 3. The remaining suspects are joined on equal blocks, band by band, each leaving out its commonest spare ones. Buckets
    with the same smallest holder merge into a group, so that a family of near copies forms a few groups, not one for
    every block.
-4. Groups are compared in tiles: by Hamming distance first, then exactly.
+4. Groups are compared in tiles: sketches by Hamming distance first, then the texts of the survivors exactly.
+5. Groups too large for a tile, and not yet connected, lose their common shingles and are split; see `crowds`.
 
 No step is probabilistic, and none caps a bucket. Every step is stored in the shared folder.
 """
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from loanloom.llm.batches import annotate, private_name, slices, utf8
+from loanloom.llm.crowds import crowd_merges
 from loanloom.llm.parity import BAND_MASK, Similarity
-from loanloom.llm.tiles import across_chunks, verified_links, verified_merges, within_chunks
+from loanloom.llm.tiles import across_chunks, surviving, tile_sketch, verified_links, verified_merges, within_chunks
 from loanloom.operators.graph import connected_components
 from loanloom.operators.joins import salted_join
 from loanloom.storage.workspace import Materialize, Workspace, releasing_shuffles
@@ -65,6 +67,14 @@ def _holders(keys: DataFrame, *within: str) -> DataFrame:
     return keys.groupBy(*within, "key").agg(F.count("*").alias("holders"), F.min("id").alias("first_holder"))
 
 
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Rename each group after the smallest that it shares a member with, so that a family makes one crowd, not many."""
+    first = F.min("group").over(Window.partitionBy("id"))
+    names = members.withColumn("first", first).groupBy("group").agg(F.min("first").alias("crowd"))
+    renamed = salted_join(members, names, ["group"], "inner")
+    return renamed.select(F.col("crowd").alias("group"), "id", "size", "component").distinct()
+
+
 @dataclass(frozen=True)
 class _Join:
     """The steps of one join over `texts` (`id`, `text`). Each is computed and stored when first needed."""
@@ -136,42 +146,54 @@ class _Join:
     def components(self) -> DataFrame:
         """Each representative `node` that has a link, and its `component`.
 
-        Only groups of more than one chunk need a second look. Each is named after its largest component, which merges
-        the groups of one family, and only the members outside that component are compared with everything.
+        Only groups of more than one chunk need a second look.
         """
         plan = self.store(within_chunks(self.store(self.groups()), self.chunk_shingles))
-        components = self._connect(self._merges(plan))
+        survivors = surviving(plan, self._sketches(), self.similarity)
+        components = self._connect(self.store(verified_merges(survivors, self._suspect_texts, self.similarity)))
         crowded = plan.where("is_crowded").select("group", "id", "size")
         if crowded.isEmpty():
             return components
-        crowds = self.store(self._without_hopeless(self.store(self._crowds(crowded, components))))
-        merges = self._merges(across_chunks(crowds, F.col("component") != F.col("group"), self.chunk_shingles))
+        labelled = crowded.join(components.withColumnRenamed("node", "id"), "id", "left")
+        crowds = self._unsettled(labelled.withColumn("component", F.coalesce("component", "id")))
+        if not crowds.isEmpty():
+            crowds = self._unsettled(self._without_hopeless(self.store(_merge_overlapping(crowds))))
+        if crowds.isEmpty():
+            return components
+        merges = self.store(crowd_merges(self._held_shingles(crowds), self.chunk_shingles, self.store))
         return components if merges.isEmpty() else self._connect(merges.union(components))
 
-    def _crowds(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
-        """The members of the groups that are not yet one component, each group renamed after its largest one."""
-        labelled = crowded.join(components.withColumnRenamed("node", "id"), "id", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-        cores = (
-            labelled.groupBy("group", "component")
-            .count()
-            .groupBy("group")
-            .agg(F.max(F.struct("count", "component"))["component"].alias("core"), F.count("*").alias("components"))
-            .where(F.col("components") > 1)
-        )
-        renamed = salted_join(labelled, cores, ["group"], "inner")
-        return renamed.select(F.col("core").alias("group"), "id", "size", "component").distinct()
+    def _sketches(self) -> DataFrame:
+        similarity = self.similarity
+
+        def sketch(texts: list[bytes]) -> Iterator[tuple[bytes]]:
+            return zip(map(tile_sketch, map(similarity.shingles, texts)))
+
+        return annotate(self._suspect_texts, "text", "sketch binary", lambda: sketch).drop("text")
+
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of the groups that are not yet one component, with the number of `members` of their group."""
+        is_divided = F.min("component") < F.max("component")
+        groups = members.groupBy("group").agg(F.when(is_divided, F.count("*")).alias("members")).dropna()
+        return self.store(salted_join(members, groups, ["group"], "inner"))
+
+    def _held_shingles(self, crowds: DataFrame) -> DataFrame:
+        """Similar sets share at least percent / (100 + percent) of the sum of their sizes."""
+        percent, weight = self.similarity.percent, F.lit(100 + self.similarity.percent).cast("long")
+        return self._shingles(crowds).withColumns({"need": 2 * percent * F.col("size"), "weight": weight})
+
+    def _shingles(self, members: DataFrame) -> DataFrame:
+        similarity, texts = self.similarity, members.join(self._suspect_texts, "id")
+        return _explode_keys(texts, lambda text: [(similarity.shingles(text).view(np.int64), 0)])
 
     def _without_hopeless(self, crowds: DataFrame) -> DataFrame:
         """Leave out the members that share too few shingles with their whole crowd to be similar to any one in it.
 
         This keeps the many pages of one template, each with some words of its own, from being compared pair by pair.
         """
-        similarity, percent, size = self.similarity, self.similarity.percent, F.col("size")
-        texts = crowds.select("group", "id").join(self._suspect_texts, "id")
-        shingles = _explode_keys(texts, lambda text: [(similarity.shingles(text).view(np.int64), 0)])
+        percent, size = self.similarity.percent, F.col("size")
         own_shingles = (
-            _holders(shingles, "group")
+            _holders(self._shingles(crowds.select("group", "id")), "group")
             .where(F.col("holders") == 1)
             .groupBy("group", F.col("first_holder").alias("id"))
             .agg(F.count("*").alias("own"))
@@ -191,9 +213,6 @@ class _Join:
     def _suspect_texts(self) -> DataFrame:
         return self.suspects.select("id", "text")
 
-    def _merges(self, plan: DataFrame) -> DataFrame:
-        return self.store(verified_merges(plan, self._suspect_texts, self.similarity))
-
     def _connect(self, merges: DataFrame) -> DataFrame:
         return self.store(connected_components(merges, self.store, ordered_passes=3))
 

@@ -71,6 +71,32 @@ def across_chunks(members: DataFrame, is_open: Column, chunk_shingles: int) -> D
     )
 
 
+def tile_sketch(shingles: np.ndarray) -> bytes:
+    """A set's bit words. Their number is a power of two, so that any two sketches can be folded to one length."""
+    return bit_words(shingles, 1 << (len(shingles) // SHINGLES_PER_BLOCK).bit_length()).tobytes()
+
+
+def surviving(plan: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """A plan within chunks, with each member only in the tiles where its `sketch` leaves it a partner.
+
+    Sketches are a fraction of the size of texts, so texts travel only to where they are needed.
+    """
+
+    def in_tile(members: pa.Table) -> pa.Table:
+        sizes, own = members["size"].to_numpy(), [np.frombuffer(s, np.uint64) for s in members["sketch"].to_pylist()]
+        blocks, survives = min(map(len, own)), np.zeros(len(own), bool)
+        folded = np.stack([np.bitwise_xor.reduce(sketch.reshape(blocks, -1), axis=1) for sketch in own])
+        for row in range(len(own)):
+            if not survives[row]:
+                is_near = similarity.permits(hamming_distances(folded, folded[row]), sizes + sizes[row])
+                survives |= is_near & (is_near.sum() > 1)
+        return members.filter(survives).select(["group", "id", "component", "chunk"])
+
+    placed = plan.join(sketches, "id").select("group", "id", "component", "size", "sketch", F.inline("tiles"))
+    kept = placed.groupBy("group", "chunk").applyInArrow(in_tile, "group long, id long, component long, chunk long")
+    return kept.withColumn("tiles", F.array(_tile(F.col("chunk"), F.col("chunk")))).drop("chunk")
+
+
 class _Tile:
     """The sets and sketches of the members of one tile."""
 

@@ -1,5 +1,7 @@
 """The parity-sketch join finds exactly the links and classes that comparing all pairs does."""
 
+from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanloom.catalog import defining_sql
-from loanloom.llm import jaccard, jobs
+from loanloom.llm import crowds, jaccard, jobs
 from loanloom.llm.parity import Similarity, bit_words, hamming_distances
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, table, words
 from tests.support.results import rows
@@ -78,20 +80,51 @@ def test_pairs_are_all_links_between_distinct_sets_including_ties(spark):
     assert 0.85 in expected.values() and rows(pairs) == [(*pair, expected[pair]) for pair in sorted(expected)]
 
 
-def test_neither_a_large_family_nor_a_shared_template_is_compared_pair_by_pair(spark, monkeypatch):
-    dice, compare, placements = Random(2), jaccard.verified_merges, []
-    original, template = " ".join(words(dice, 100)), " ".join(words(dice, 100))
+@pytest.fixture
+def placements(monkeypatch) -> Counter:
+    """How many sketches, texts and lists of features have been put into tiles."""
+    counts = Counter()
 
-    def counting(plan, *arguments):
-        placements.append(plan.agg(F.sum(F.size("tiles"))).first()[0] or 0)
+    def counting(kind: str, compare, plan, *arguments):
+        counts[kind] += plan.agg(F.sum(F.size("tiles"))).first()[0] or 0
         return compare(plan, *arguments)
 
-    monkeypatch.setattr(jaccard, "verified_merges", counting)
+    monkeypatch.setattr(jaccard, "surviving", partial(counting, "sketches", jaccard.surviving))
+    monkeypatch.setattr(jaccard, "verified_merges", partial(counting, "texts", jaccard.verified_merges))
+    monkeypatch.setattr(crowds, "compare_features", partial(counting, "features", crowds.compare_features))
+    return counts
+
+
+def test_doubling_a_template_family_about_doubles_the_work_and_loses_no_link(spark, placements):
+    dice, work = Random(3), []
+    template, choices = words(dice, 200), np.random.default_rng(3).integers(0, 12, (2000, 10))
+    # Some pages differ from an earlier one in up to three slots, which is similar, or in four, which just is not.
+    for page in range(20, len(choices), 20):
+        kept = dice.sample(range(10), dice.choice([6, 7, 8]))
+        choices[page, kept] = choices[dice.randrange(page), kept]
+    filled = ([f"{at}={row[at // 20]}" if at % 20 == 9 else w for at, w in enumerate(template)] for row in choices)
+    texts = list(map(" ".join, filled))
+    for size in (1000, 2000):
+        placements.clear()
+        family = documents(spark, texts[:size])
+        classes = jaccard.near_duplicate_classes(family, Similarity(4, 85), chunk_shingles=30_000)
+        expected = np.arange(size)
+        for linked in np.argwhere((choices[:size, None] != choices[:size]).sum(2) <= 3):
+            expected[np.isin(expected, expected[linked])] = expected[linked].min()
+        assert rows(classes, "doc_id", "component_id") == list(enumerate(expected))
+        assert placements["texts"] < size and 0 < placements["features"] < 10 * size
+        work.append(placements.total())
+    assert work[1] < 2.4 * work[0]
+
+
+def test_neither_a_large_family_nor_a_shared_template_is_compared_pair_by_pair(spark, placements):
+    dice = Random(2)
+    original, template = " ".join(words(dice, 100)), " ".join(words(dice, 100))
     texts = [f"{original} {n}" for n in range(600)]
     texts += [template + "".join(f" {n}x{word}" for word in range(12)) for n in range(600)]
     classes = jaccard.near_duplicate_classes(documents(spark, texts), Similarity(4, 85), chunk_shingles=20_000)
     assert rows(classes, "doc_id", "component_id") == [(n, 0 if n < 600 else n) for n in range(1200)]
-    assert placements[0] < 4 * len(texts) and placements[1] == 0
+    assert placements["texts"] <= placements["sketches"] < 4 * len(texts) and placements["features"] == 0
 
 
 def test_odd_rows(spark):
