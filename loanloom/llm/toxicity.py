@@ -6,12 +6,15 @@ its n-grams, and so most of its vector, with the word that it disguises.
 
 Every n-gram of the training sample gets an embedding. A few abusive words decide the label of a long text; to learn
 that from few labels, an embedding moves the more freely the more clearly its n-gram leans to either label.
+
+Training takes sparse steps: a few texts are spelled out at a time, and only the embeddings that they use are touched.
+The optimizer keeps no state per embedding, so the one table, 128 MB if every bucket is in use, is all that is held.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import lru_cache, partial
 from math import fsum, log
 
 import numpy as np
@@ -19,16 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.batches import Describe, annotate, decode, utf8
-from loanloom.llm.fitting import SampleSize, SparseMatrix, descend, sigmoid, training_sample
-from loanloom.llm.shingles import ODD_MULTIPLIER, shingle_set, spaced_words
+from loanloom.llm.batches import annotate, decode, utf8
+from loanloom.llm.fitting import SampleSize, SparseMatrix, sigmoid, training_sample
+from loanloom.llm.shingles import ODD_MULTIPLIER, shingle_set, spaced_words, starts_run
 from loanloom.storage.workspace import Workspace
 
 LONGEST_NGRAM = 7
 BUCKET_BITS = 22
 DIMENSIONS = 8
-PENALTY = 1e-4
-STEPS = 200
+STEPS = 800
+TEXTS_PER_STEP = 16
+
+# The length of the first step of the embeddings, of the softmax's weights and of its bias.
+RATES = (3.0, 0.5, 0.5)
 
 # Zero vectors that join every bag, so that one chance n-gram cannot dominate a text of a few words.
 PADDING_NGRAMS = 500
@@ -39,8 +45,8 @@ _TRAINING_SCALE = 1000
 # Votes are added up as whole numbers, so that the order of the rows cannot change the vocabulary.
 _PARTS_OF_A_VOTE = 4096
 
-# Training takes the words' letters and the embeddings in blocks of this many, which fit a processor's cache.
-_BLOCK = 8192
+# A softmax over two labels depends only on the difference of their logits.
+_SIDES = np.array([-1.0, 1.0])
 
 
 def _words(text: bytes) -> list[str]:
@@ -74,20 +80,16 @@ class ToxicityModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def scorer(self) -> Describe:
-        """A function from texts to their probability of being toxic.
-
-        The softmax is linear in the average, so each embedding is multiplied by it once, beforehand.
-        """
+    def folded(self) -> np.ndarray:
+        """What each bucket adds to the log odds. The softmax is linear in the average, so it can be applied first."""
         toward_toxic = np.zeros(2**BUCKET_BITS, np.float32)
-        toward_toxic[self.buckets] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        toward_toxic[self.buckets] = self.embeddings @ (self.weights @ _SIDES).astype(np.float32)
+        return toward_toxic
 
-        def score(texts: list[bytes]) -> Iterator[tuple[float]]:
-            for bag in map(subwords, texts):
-                average = toward_toxic.take(bag).sum(dtype=float) / (len(bag) + PADDING_NGRAMS)
-                yield (float(sigmoid(average + self.bias[1] - self.bias[0])),)
 
-        return score
+def _scores(toward_toxic: np.ndarray, bias: float, texts: list[bytes]) -> Iterator[tuple[float]]:
+    for bag in map(subwords, texts):
+        yield (float(sigmoid(toward_toxic.take(bag).sum(dtype=float) / (len(bag) + PADDING_NGRAMS) + bias)),)
 
 
 def _extreme_shingles(texts: list[bytes]) -> Iterator[tuple[int, int]]:
@@ -144,70 +146,62 @@ def _vocabulary(sample: DataFrame, votes: dict, totals: np.ndarray) -> tuple[np.
     return buckets, freedom / freedom.max(initial=1e-9)
 
 
-class _Bags:
-    """The matrix of texts by buckets, kept as two factors so that each distinct word is spelled out only once."""
-
-    def __init__(self, texts: list[bytes], buckets: np.ndarray):
-        words = sorted(sorted({word for text in texts for word in _words(text)}), key=len)
-        column_of = np.zeros(2**BUCKET_BITS, np.int32)
-        column_of[buckets] = np.arange(len(buckets))
-        self.width = len(buckets)
-        self.uses = self._count(texts, words)
-        self.spellings = [column_of.take(block) for block in self._spell(words)]
-        ngrams = np.array([len(block) for block in self.spellings for _ in range(block.shape[1])])
-        self.scale = _TRAINING_SCALE / (self.uses @ ngrams + PADDING_NGRAMS)
-
-    @staticmethod
-    def _spell(words: list[str]) -> Iterator[np.ndarray]:
-        """Blocks of buckets with a column for each word. Words of one length have equally many n-grams."""
-        for length, group in groupby(words, len):
-            alike, step = list(group), _BLOCK // length + 1
-            for part in (alike[start : start + step] for start in range(0, len(alike), step)):
-                yield np.vstack([found.reshape(len(part), -1).T for found in _buckets_by_length(part)])
-
-    @staticmethod
-    def _count(texts: list[bytes], words: list[str]) -> SparseMatrix:
-        number_of = {word: number for number, word in enumerate(words)}
-        counts = (
-            (row, number_of[word], count)
-            for row, text in enumerate(texts)
-            for word, count in Counter(_words(text)).items()
-        )
-        return SparseMatrix(*np.fromiter(counts, (np.int32, 3)).T, (len(texts), len(words)))
-
-    def by_text(self, of_bucket: np.ndarray) -> np.ndarray:
-        """The matrix times a value for each bucket."""
-        of_word = [of_bucket.take(block).sum(0) for block in self.spellings]
-        return self.scale * (self.uses @ np.concatenate([np.zeros(0), *of_word]))
-
-    def by_bucket(self, of_text: np.ndarray) -> np.ndarray:
-        """The transposed matrix times a value for each text."""
-        of_word = (self.uses.transposed @ (self.scale * of_text)).astype(np.float32)
-        sums = np.zeros(self.width, np.float32)
-        for block in self.spellings:
-            np.add.at(sums, block.ravel(), np.tile(of_word[: block.shape[1]], len(block)))
-            of_word = of_word[block.shape[1] :]
-        return sums
-
-
-def _train(bags: _Bags, labels: np.ndarray, importance: np.ndarray, freedom: np.ndarray) -> list[np.ndarray]:
-    # A softmax over two labels depends only on the difference of their logits.
-    sides, cuts = np.array([-1.0, 1.0]), range(_BLOCK, len(freedom), _BLOCK)
-
-    def gradients(weights: np.ndarray, bias: np.ndarray, *embeddings: np.ndarray) -> Iterator[np.ndarray]:
-        toward_toxic = (weights @ sides).astype(np.float32)
-        logits = bags.by_text(freedom * np.concatenate([block @ toward_toxic for block in embeddings])) + bias @ sides
-        errors = (sigmoid(logits) - labels) * importance
-        blocks = list(zip(np.split(freedom * bags.by_bucket(errors), cuts), embeddings))
-        yield np.outer(sum(by_ngram @ block for by_ngram, block in blocks), sides) + PENALTY * weights
-        yield errors.sum() * sides
-        yield from (np.outer(by_ngram, toward_toxic) + PENALTY * block for by_ngram, block in blocks)
-
-    random = np.random.default_rng(0)
-    start = [random.normal(0, 0.01, (len(part), DIMENSIONS)).astype(np.float32) for part in np.split(freedom, cuts)]
-    start = [random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2), *start]
-    weights, bias, *embeddings = descend(gradients, start, STEPS, rate=0.05)
-    return [_TRAINING_SCALE * freedom[:, None] * np.concatenate(embeddings), weights, bias]
+class Batch:
+    """Some texts with their `labels` and `shares` of the loss. A text's bag is its distinct rows and their counts.
+
+    Only the `rows` of the embeddings that the texts use take part in a step.
+    """
+
+    def __init__(self, bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, shares: np.ndarray):
+        used = np.concatenate([rows for rows, _ in bags])
+        values = np.concatenate([_TRAINING_SCALE * counts / (counts.sum() + PADDING_NGRAMS) for _, counts in bags])
+        texts = np.repeat(np.arange(len(bags)), [len(rows) for rows, _ in bags])
+        # Sorting rows and places as one number is several times faster than sorting one by the other.
+        entries = np.sort(used.astype(np.int64) << 32 | np.arange(len(used)))
+        order, is_new = entries & 0xFFFFFFFF, starts_run(entries >> 32)
+        self.rows, self.labels, self.shares = entries[is_new] >> 32, labels, shares
+        self.bags = SparseMatrix(texts[order], np.cumsum(is_new) - 1, values[order], (len(bags), len(self.rows)))
+
+    def gradients(self, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
+        """Of the log loss, by the embeddings of the `rows` and by the softmax."""
+        toward_toxic = (weights @ _SIDES).astype(embeddings.dtype)
+        errors = (sigmoid(self.bags @ (embeddings @ toward_toxic) + bias @ _SIDES) - self.labels) * self.shares
+        by_row = (self.bags.transposed @ errors).astype(embeddings.dtype)
+        return [np.outer(by_row, toward_toxic), np.outer(by_row @ embeddings, _SIDES), errors.sum() * _SIDES]
+
+
+def _draws(importance: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The texts of each step. Systematic sampling draws every text as often as its importance asks, to within one."""
+    points = (np.arange(STEPS * TEXTS_PER_STEP) + 0.5) / (STEPS * TEXTS_PER_STEP) * importance.sum()
+    drawn = np.cumsum(importance).searchsorted(points)
+    return random.permutation(drawn[drawn < len(importance)]).reshape(-1, TEXTS_PER_STEP)
+
+
+def train(
+    texts: Sequence[bytes], labels: np.ndarray, importance: np.ndarray, buckets: np.ndarray, freedom: np.ndarray
+) -> ToxicityModel:
+    """Descend at a falling rate, scaled for each of the three arrays by the length of all its gradients so far."""
+    random, row_of = np.random.default_rng(0), np.zeros(2**BUCKET_BITS, np.int32)
+    row_of[buckets] = np.arange(len(buckets), dtype=np.int32)
+    embeddings = np.zeros((len(buckets), DIMENSIONS), np.float32)
+    weights, bias, squares = random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2), np.full(len(RATES), 1e-20)
+
+    # The few texts of a rare label are drawn all the time, and stay spelled out.
+    @lru_cache(4 * TEXTS_PER_STEP)
+    def bag(number: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(row_of[subwords(texts[number])], return_counts=True)
+
+    for step, (drawn, times) in enumerate(map(np.unique_counts, _draws(importance, random))):
+        batch = Batch(list(map(bag, drawn)), labels[drawn], times / TEXTS_PER_STEP)
+        used, free = embeddings.take(batch.rows, axis=0), freedom[batch.rows, None]
+        gradients = batch.gradients(used, weights, bias)
+        gradients[0] *= free
+        squares += [np.square(gradient).sum() for gradient in gradients]
+        strides = ((1 - step / STEPS) * np.divide(RATES, np.sqrt(squares))).tolist()
+        embeddings[batch.rows] = used - strides[0] * free * gradients[0]
+        weights -= strides[1] * gradients[1]
+        bias -= strides[2] * gradients[2]
+    return ToxicityModel(buckets, embeddings, _TRAINING_SCALE * weights, bias)
 
 
 def fit_toxicity(
@@ -230,11 +224,15 @@ def fit_toxicity(
         votes, totals = _votes(sample)
         buckets, freedom = _vocabulary(sample, votes, totals)
         examples = sample.select("id", "label", utf8("text").alias("text")).toArrow().sort_by("id")
-    bags, sample_labels = _Bags(examples["text"].to_pylist(), buckets), examples["label"].to_numpy()
-    importance = np.array([votes[key] for key in sorted(votes)]) / (2 * totals[sample_labels])
-    return ToxicityModel(buckets, *_train(bags, sample_labels, importance, freedom))
+    sample_labels = examples["label"].to_numpy()
+    importance = np.array([votes[key] for key in sorted(votes)]) / totals[sample_labels]
+    return train(examples["text"].to_pylist(), sample_labels, importance, buckets, freedom)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
-    """Add `score`, the probability that the text is toxic. A null or empty text is scored by the bias alone."""
-    return annotate(documents, text, "score double", model.scorer)
+    """Add `score`, the probability that the text is toxic. A null or empty text is scored by the bias alone.
+
+    Tasks are sent the folded model, which has 16 MB whatever it was trained on.
+    """
+    folded, bias = documents.sparkSession.sparkContext.broadcast(model.folded()), float(model.bias @ _SIDES)
+    return annotate(documents, text, "score double", lambda: partial(_scores, folded.value, bias))

@@ -1,11 +1,15 @@
 """Subword embeddings carry over to held-out texts and to misspellings. The insults are made up for the tests."""
 
+import tracemalloc
+from math import exp
 from random import Random
 
+import numpy as np
 import pytest
 
-from loanloom.llm.toxicity import fit_toxicity, score_toxicity, subwords
-from tests.llm.support import documents, odd_documents, prose, records, table
+from loanloom.llm import jobs, toxicity
+from loanloom.llm.toxicity import BUCKET_BITS, PADDING_NGRAMS, ToxicityModel, fit_toxicity, score_toxicity, subwords
+from tests.llm.support import documents, numeric_gradient, odd_documents, prose, records, table
 
 LABELS = "doc_id long, toxic int"
 INSULTS = {"blockhead": "bl0ckheads", "numbskull": "NUMBSKULLL", "dimwit": "dimwitt"}
@@ -66,3 +70,49 @@ def test_nothing_to_learn_from_gives_even_odds(spark):
     model = fit_toxicity(documents(spark, []), table(spark, LABELS, []))
     assert score_toxicity(documents(spark, ["any text"]), model).first().score == pytest.approx(0.5)
     assert score_toxicity(documents(spark, []), model).isEmpty()
+
+
+def plain_score(vectors: list, weights, bias) -> float:
+    mean = [sum(vector[axis] for vector in vectors) / (len(vectors) + PADDING_NGRAMS) for axis in range(len(weights))]
+    clean, toxic = (exp(sum(m * row[side] for m, row in zip(mean, weights)) + bias[side]) for side in (0, 1))
+    return toxic / (clean + toxic)
+
+
+def test_scores_equal_a_plain_softmax_over_the_mean_embedding(spark):
+    dice, texts = np.random.default_rng(1), ["", "you dimwit", "Dimwit dimwit é", prose(Random(4), 20)]
+    buckets = np.unique(subwords(" ".join(texts).encode()))[::2]
+    model = ToxicityModel(buckets, dice.normal(0, 9, (len(buckets), 3)), dice.normal(size=(3, 2)), dice.normal(size=2))
+    embedding = dict(zip(buckets, model.embeddings))
+    bags = ([embedding.get(bucket, [0] * 3) for bucket in subwords(text.encode())] for text in texts)
+    scores = [row["score"] for row in records(score_toxicity(documents(spark, texts), model))]
+    assert scores == pytest.approx([plain_score(bag, model.weights, model.bias) for bag in bags])
+
+
+def test_the_gradients_of_a_step_equal_numeric_ones():
+    dice, bags, labels = np.random.default_rng(2), [[0, 0, 2], [], [1, 2, 3, 3]], [1, 0, 0]
+    arrays = [dice.normal(0, 0.3, shape) for shape in ((4, 3), (3, 2), 2)]
+
+    def loss() -> float:
+        scores = (plain_score([1000 * arrays[0][row] for row in bag], *arrays[1:]) for bag in bags)
+        return -np.mean([np.log(score if label else 1 - score) for score, label in zip(scores, labels)])
+
+    batch = toxicity.Batch([np.unique_counts(np.array(bag, int)) for bag in bags], np.array(labels), np.ones(3) / 3)
+    for gradient, array in zip(batch.gradients(*arrays), arrays):
+        assert gradient == pytest.approx(numeric_gradient(loss, array), abs=1e-7)
+
+
+def test_with_every_bucket_in_use_training_holds_little_more_than_one_table():
+    texts, size = [prose(Random(number), 1).encode() for number in range(50)], 2**BUCKET_BITS
+    vocabulary = np.arange(size, dtype=np.int32), np.ones(size, np.float32)
+    tracemalloc.start()
+    model = toxicity.train(texts, np.arange(50) % 2, np.ones(50), *vocabulary)
+    folded, (_, peak) = model.folded(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * model.embeddings.nbytes and folded.nbytes == 16 * 2**20
+
+
+def test_the_job_calls_a_score_of_exactly_one_half_toxic(spark, tmp_path):
+    documents(spark, ["any text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
+    scored = jobs.toxicity_scores(spark, str(tmp_path)).first()
+    assert (scored.score, scored.predicted) == (0.5, 1)
