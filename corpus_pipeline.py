@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return the columns that they were given.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,11 @@ from loanloom.llm.packing import pack_documents
 from loanloom.llm.parity import Similarity
 from loanloom.llm.pii import fit_standard_tagger, redact_personal_data
 from loanloom.llm.quality import select_by_quality
-from loanloom.storage.workspace import Workspace, releasing_shuffles
+from loanloom.llm.stages import code_fingerprint, files_fingerprint, run_stages
+from loanloom.llm.tokenization import read_tokenizer_file
+from loanloom.storage.workspace import Workspace
+
+SOURCES = ("documents", "labels", "benchmark")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +39,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count `n_chars` anew. Every row stays, and a null text stays null."""
-    return redact_personal_data(docs, fit_standard_tagger()).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders, and count any `n_chars` anew. All rows stay, and null texts stay null."""
+    redacted = redact_personal_data(docs, fit_standard_tagger())
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,17 +60,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None, keep_stages: bool = False) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written as Parquet and read again by the next stage.
 
-    Given the `work_dir` of a run that was stopped, this resumes after its last finished stage.
+    Given the `work_dir` of a run that was stopped, this resumes after its last finished stage, unless a source table,
+    the tokenizer or the code has changed since. A stage's result is removed once the next is stored, unless
+    `keep_stages` is set.
     """
-    workspace = Workspace(spark, work_dir)
-    docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            result = workspace.table(name)
-            if not result.exists:
-                result.overwrite(stage(spark, docs, sf_dir))
-            docs = result.read()
-    return docs
+    inputs = {name: files_fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in SOURCES}
+    inputs["tokenizer"] = sha256(read_tokenizer_file(PACKING_TOKENIZER)).hexdigest()
+    inputs["code"] = code_fingerprint(__file__)
+    documents = read_table(spark, sf_dir, "documents")
+    return run_stages(Workspace(spark, work_dir), STAGES, documents, sf_dir, inputs, keep_stages)

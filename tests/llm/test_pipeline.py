@@ -1,11 +1,13 @@
 """Every stage's decisions reach the packed tokens. The documents and the address in them are made up."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from loanloom.llm.stages import stored_results
 from tests.llm.support import documents, odd_documents, prose, records, table
 from tests.support.results import rows
 
@@ -22,16 +24,22 @@ def write_tables(spark, folder, corpus, labels=(), items=()) -> str:
     return str(folder)
 
 
+def result_of(workspace, stage: str):
+    (result,) = stored_results(workspace, stage)
+    return result.read()
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, workspace, work_dir, monkeypatch):
     dice = Random(1)
     item, clean = prose(dice, 4), [prose(dice, 20) for _ in range(60)]
     junk = [prose(dice, 20).upper().replace(" ", "!! ") for _ in range(20)]
     planted = [clean[0], clean[1] + " More.", f"{prose(dice, 90)} {item}", prose(dice, 20) + " Ask a@example.com now."]
     labels = [(number, int(number < 60), 0) for number in range(0, 80, 2)]
-    folder = write_tables(spark, tmp_path, documents(spark, clean + junk + planted), labels, [item])
-    pieces = records(corpus_pipeline.run(spark, folder, work_dir=work_dir))
+    corpus = documents(spark, clean + junk + planted).withColumn("n_chars", F.length("text"))
+    folder = write_tables(spark, tmp_path, corpus, labels, [item])
+    pieces = records(corpus_pipeline.run(spark, folder, work_dir=work_dir, keep_stages=True))
 
-    stored = {name: records(workspace.table(name).read()) for name, _ in corpus_pipeline.STAGES}
+    stored = {name: records(result_of(workspace, name)) for name, _ in corpus_pipeline.STAGES}
     kept = [sorted({row["doc_id"] for row in result}) for result in stored.values()]
     assert kept == [[*range(60), *rest] for rest in ([80, 81, 82, 83], [82, 83], [83], [83], [83])]
     *untouched, redacted = stored["pii"]
@@ -44,8 +52,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, workspace,
 
 def test_odd_rows_and_extra_columns_pass_through(spark, tmp_path, workspace, work_dir):
     odd = odd_documents(spark, "matches", "spans", "component_id", "quality").withColumn("n_chars", F.lit(0))
-    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, odd, [(3, None, None)]), work_dir=work_dir)
-    redacted = workspace.table("pii").read()
+    folder = write_tables(spark, tmp_path, odd, [(3, None, None)])
+    pieces = corpus_pipeline.run(spark, folder, work_dir=work_dir, keep_stages=True)
+    redacted = result_of(workspace, "pii")
     assert redacted.columns == odd.columns
     assert rows(redacted, "doc_id", "spans") == [(number, "extra") for number in (3, 5, 6, 7, None)]
     assert rows(pieces.select("doc_id").distinct()) == [(3,), (5,), (6,), (7,), (None,)]
@@ -53,3 +62,57 @@ def test_odd_rows_and_extra_columns_pass_through(spark, tmp_path, workspace, wor
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", [3, 3, 4, 5, 6, 7, None]),
+        ("near_duplicates", [0, 1, 2, 3, 5, 6, 7, None]),
+        ("decontamination", [0, 1, 2, 3, 3, 4, 5, 7, None]),
+        ("pii", [0, 1, 2, 3, 3, 4, 5, 6, 7, None]),
+        ("packing", [0, 1, 2, 3, 3, 4, 5, 6, 7, None]),
+    ],
+)
+def test_every_stage_takes_null_empty_and_repeated_rows(spark, tmp_path, name, kept):
+    odd = odd_documents(spark, "digest", "start", "id")
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd, write_tables(spark, tmp_path, odd, items=["long text"]))
+    if name == "packing":
+        result = result.where(F.col("start") == 0)
+    else:
+        assert result.dtypes == odd.dtypes
+    assert [row["doc_id"] for row in records(result)] == kept
+
+
+def test_a_run_resumes_only_on_the_same_input_and_releases_only_its_own_stages(spark, tmp_path, work_dir, monkeypatch):
+    calls, broken = [], {"c"}
+
+    def stage(name: str):
+        def apply(_spark, docs, _folder):
+            calls.append(name)
+            if name in broken:
+                raise InterruptedError
+            return docs.withColumn("text", F.concat("text", F.lit(name)))
+
+        return name, apply
+
+    def run() -> tuple[list, str]:
+        calls.clear()
+        return rows(corpus_pipeline.run(spark, folder, work_dir=work_dir), "text"), "".join(calls)
+
+    def on_disk() -> str:
+        return "".join(sorted(path.parent.name for path in Path(work_dir).glob("*/*")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+    folder = write_tables(spark, tmp_path / "tables", documents(spark, ["1"]))
+    with pytest.raises(InterruptedError):
+        run()
+    assert on_disk() == "b"
+    broken.clear()
+    assert (run(), run(), on_disk()) == (([("1abc",)], "c"), ([("1abc",)], ""), "bc")
+    documents(spark, ["2"]).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    assert (run(), on_disk()) == (([("2abc",)], "abc"), "bcc")
+    table(spark, "item_id long, text string", [(1, "new")]).write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    assert run()[1] == "abc"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "ac")))
+    assert run() == ([("2ac",)], "ac")
