@@ -34,7 +34,7 @@ def snapshot_archive_load(
     some `months`, only those months are loaded and replaced.
     """
     warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
-    warehouse.check("loan_snapshots")
+    warehouse.check("loan_snapshots", remember_in=workspace)
     received, month_ends = warehouse.read("loan_snapshots"), [last_day_of(day) for day in months]
     if month_ends:
         in_month = (F.col("snapshot_date").between(end.replace(day=1), end) for end in month_ends)

@@ -51,9 +51,9 @@ def month_end_close(
     `output_dir` to resume: reports that are there already are not computed again.
     """
     warehouse = Warehouse(spark, source_dir)
-    warehouse.check(*SCHEMAS)
     output = Workspace(spark, output_dir).folder
     staging_dir = output.path("_staging")
+    warehouse.check(*SCHEMAS, remember_in=Workspace(spark, staging_dir))
 
     main_book = [Publication(output, name, report_date, clock=clock) for name in MAIN_BOOK_LAYOUTS]
     second_book = Publication(output, "second_book_cohort_report", second_book_report_date, clock=clock)

@@ -1,37 +1,21 @@
 """Read the warehouse tables from a folder that holds each as `<name>.parquet`, a file or a folder."""
 
-from collections.abc import Collection, Iterator
-from functools import partial, reduce
-from operator import or_
-from urllib.parse import unquote
+from collections.abc import Collection
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from loanloom.concurrency import concurrently
-from loanloom.sources import schemas
+from loanloom.sources.footers import one_file_per_layout
 from loanloom.sources.schemas import SCHEMAS
 from loanloom.storage.files import Folder
 from loanloom.storage.table import no_rows
+from loanloom.storage.workspace import Workspace
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-# For each type, a value that real data hardly ever has. The schema check has Spark read a missing column as this.
-_UNLIKELY = {
-    schemas.ID: "-9223372036854775807L",
-    schemas.INT: "-2147483647",
-    schemas.TEXT: "'\U0010ffff'",
-    schemas.BOOLEAN: "true",
-    schemas.DATE: "DATE '9999-12-30'",
-    schemas.INSTANT: "TIMESTAMP_NTZ '9999-12-30'",
-    schemas.MONEY: "-9999999999999999.98",
-    schemas.RATE: "-99999.9998",
-    schemas.RANGE: "named_struct('lower', TIMESTAMP_NTZ '9999-12-30', 'upper', TIMESTAMP_NTZ '9999-12-29')",
-}
-
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -61,7 +45,7 @@ class Warehouse:
 
     def files(self, table: str) -> dict[str, int]:
         """The size of each of the table's files, by its name inside the warehouse. No file is opened."""
-        listed = self.spark.read.format("binaryFile").load(self._path(table)).select("path", "length").collect()
+        listed = self._listing(table).select("path", "length").collect()
         root = self.folder.qualified_path(f"{table}.parquet")
         return {f"{table}.parquet{path.removeprefix(root)}": size for path, size in listed}
 
@@ -87,51 +71,35 @@ class Warehouse:
         """The declared tables that the folder holds."""
         return [table for table in SCHEMAS if self.folder.exists(f"{table}.parquet")]
 
-    def check(self, *tables: str, every_file: bool = True) -> None:
-        """Raise a `SchemaError` that names every missing or mistyped column of the tables.
+    def check(self, *tables: str, every_file: bool = True, remember_in: Workspace | None = None) -> None:
+        """Raise a `SchemaError` that names every missing or mistyped column of the tables. Only footers are read.
 
-        Without this check Spark reads a missing column as nulls. Extra columns are allowed. Unless `every_file`
-        is set, one file stands for its table.
+        Without this check Spark reads a missing column as nulls. Extra columns are allowed. Unless `every_file` is
+        set, one file stands for its table. Files that have passed are noted in the workspace `remember_in`, and are
+        not opened again until they or the declared schema change.
         """
-        findings = concurrently(self.spark, *(partial(self._schema_problems, table, every_file) for table in tables))
-        problems = [problem for found in findings for problem in found]
-        if problems:
+        listings = concurrently(self.spark, *(partial(self._listing, table) for table in tables if every_file))
+        several = {table: files for table, files in zip(tables, listings) if len(files.inputFiles()) > 1}
+        passed = {table: remember_in.table(f"_checked/{table}") for table in several if remember_in}
+        new = several | {table: several[table].subtract(log.read()) for table, log in passed.items() if log.exists}
+        findings = concurrently(self.spark, *(partial(self._problems, table, new.get(table)) for table in tables))
+        if problems := [problem for found in findings for problem in found]:
             raise SchemaError("; ".join(problems))
+        for table, log in passed.items():
+            log.overwrite(several[table])
 
-    def _schema_problems(self, table: str, every_file: bool) -> list[str]:
-        try:
-            problems = _mismatches(table, self.spark.read.parquet(self._path(table), mergeSchema=every_file))
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE" not in str(error):
-                raise
-            return [f"the files of {table} disagree on the type of a column"]
-        if problems or not every_file or len(self.read(table).inputFiles()) < 2:
-            return problems
-        for path in self._suspect_files(table):
+    def _problems(self, table: str, files: DataFrame | None) -> list[str]:
+        if files is None:
+            return _mismatches(table, self.spark.read.parquet(self._path(table)))
+        for path in one_file_per_layout(files):
             if problems := _mismatches(table, self.spark.read.option("basePath", self._path(table)).parquet(path)):
-                return [f"{problem} in {path}" for problem in problems]
+                return [f"the files of {table} disagree with its schema: {problem} in {path}" for problem in problems]
         return []
 
-    def _suspect_files(self, table: str) -> Iterator[str]:
-        """The files in which some column has nothing but its unlikely value, as a missing one would.
-
-        A merged schema has every column that any file has, so it cannot tell. Executors rule sound files out by the
-        statistics in their footers. Only times and flags, for which that is not possible, are read.
-        """
-        fields = [(field, _UNLIKELY[field.dataType]) for field in SCHEMAS[table]]
-        marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": value}) for field, value in fields]
-        rows = self.spark.read.schema(StructType(marked)).parquet(self._path(table))
-        by_footer, by_rows = [F.lit(False)], [F.lit(False)]
-        for field, value in fields:
-            is_unlikely = F.col(field.name).eqNullSafe(F.expr(value))
-            if field.dataType in (schemas.INSTANT, schemas.RANGE, schemas.BOOLEAN):
-                by_rows.append(F.bool_and(is_unlikely))
-            else:
-                by_footer.append(is_unlikely)
-        file = F.col("_metadata.file_path").alias("file")
-        read = rows.groupBy(file).agg(reduce(or_, by_rows).alias("is_suspect")).where("is_suspect").select("file")
-        suspects = rows.where(reduce(or_, by_footer)).select(file).union(read).distinct()
-        return (unquote(row.file) for row in suspects.toLocalIterator())
+    def _listing(self, table: str) -> DataFrame:
+        """A row for each file, which changes with the file and with the table's declared schema."""
+        version = F.xxhash64("modificationTime", F.lit(SCHEMAS[table].simpleString())).alias("version")
+        return self.spark.read.format("binaryFile").load(self._path(table)).select("path", "length", version)
 
     def _path(self, table: str) -> str:
         return self.folder.path(f"{table}.parquet")
