@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Gives the next state from a state and a step.
+Advance = Callable[[Column, Column], Column]
+
+STEPS_PER_BLOCK = 128
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -18,10 +23,30 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def states_along(steps: ColumnOrName, first: Column, advance: Callable[[Column, Column], Column]) -> Column:
-    """The array of `first` and of the state after each of the steps, where each state follows from the one before."""
-
+def _scan(steps: Column, first: Column, advance: Advance) -> Column:
     def append_next(states: Column, step: Column) -> Column:
         return F.array_append(states, advance(F.element_at(states, -1), step))
 
     return F.aggregate(steps, F.array_append(F.slice(F.array(first), 1, 0), first), append_next)
+
+
+def states_along(steps: ColumnOrName, first: Column, advance: Advance) -> Column:
+    """The array of `first` and of the state after each of the steps, where each state follows from the one before.
+
+    Appending to an array copies it. So the state is first carried from block to block, and each block then lists its
+    own states.
+    """
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(STEPS_PER_BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start, STEPS_PER_BLOCK))
+
+    def within(block: Column, opening: Column) -> Column:
+        return F.slice(_scan(block, opening, advance), 2, STEPS_PER_BLOCK)
+
+    def across(blocks: Column) -> Column:
+        but_last = F.slice(blocks, 1, F.size(blocks) - 1)
+        openings = _scan(but_last, first, lambda opening, block: F.aggregate(block, opening, advance))
+        return F.concat(F.array(first), F.flatten(F.zip_with(blocks, openings, within)))
+
+    return let(let(as_column(steps), cut), across)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from math import ceil, log
 from random import Random
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +154,13 @@ def test_drift_equals_the_index_worked_out_bin_by_bin(spark, warehouse):
 def test_dirty_tables_give_unique_keys(spark, messy_dir, job):
     keys = [row[:2] for row in rows(job(spark, messy_dir))]
     assert len(keys) == len(set(keys)) > 0
+
+
+def test_a_hundred_thousand_payments_take_seconds_and_carry_their_balance_across_blocks(spark, warehouse):
+    count = 100_000
+    terms = {"first_payment_date": "2020-01-16", "loan_term_in_days": count, "loan_number_of_payments": count}
+    folder = warehouse(applications=[loan(**terms, effective_apr=0, payment_amount="0.01")])
+    start = monotonic()
+    schedule = rows(jobs.amortization_schedule(spark, folder), "payment_number", "balance")
+    assert schedule == [(number, Decimal(count - number) / 100) for number in range(1, count + 1)]
+    assert monotonic() - start < 60
