@@ -10,6 +10,7 @@ import loanloom.models.jobs
 import loanloom.plans.audits.jobs
 import loanloom.plans.borrowers.jobs
 import loanloom.plans.delinquency.jobs
+import loanloom.plans.finance.jobs
 import loanloom.plans.income.jobs
 import loanloom.plans.loads.jobs
 import loanloom.plans.main_book.jobs
@@ -36,6 +37,7 @@ _JOB_MODULES = (
     loanloom.plans.vintages.jobs,
     loanloom.plans.vintages.planning,
     loanloom.plans.income.jobs,
+    loanloom.plans.finance.jobs,
     loanloom.plans.delinquency.jobs,
     loanloom.plans.audits.jobs,
     loanloom.plans.loads.jobs,

@@ -41,3 +41,10 @@ def positive_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
 def whole_quotient(numerator: ColumnOrName, denominator: int) -> Column:
     """Integer division that truncates toward zero."""
     return F.call_function("div", as_column(numerator), F.lit(denominator))
+
+
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """`amount` times `part` over `whole`, none of them negative, rounded half up to cents with no rounding before."""
+    amount, part, whole = ((value * 100).cast("decimal(18,0)") for value in (amount, part, whole))
+    cents = F.call_function("div", amount * part + whole_quotient(whole, 2), whole)
+    return (cents.cast("decimal(20,0)") / 100).cast("decimal(20,2)")

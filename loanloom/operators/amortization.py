@@ -18,8 +18,15 @@ def _installment(number: Column, day: Column, interest: Column, principal: Colum
     )
 
 
-def schedules(applications: DataFrame) -> DataFrame:
-    """One row per payment of every funded loan with sound terms, at its `effective_apr`.
+def has_schedule() -> Column:
+    """Whether an application is a funded loan with sound terms."""
+    amounts = (F.col("loan_actual_amount") > 0) & (F.col("payment_amount") > 0) & (F.col("effective_apr") >= 0)
+    starts_in_term = F.datediff("first_payment_date", "loan_funded_date").between(1, F.col("loan_term_in_days"))
+    return labels.is_funded() & amounts & (F.col("loan_number_of_payments") > 0) & starts_in_term
+
+
+def installments() -> Column:
+    """The array of a loan's payments at its `effective_apr`, each with its `day` after funding and the `balance` left.
 
     Due dates are spread evenly from the first payment to maturity. A payment covers the interest since the one before,
     and the rest repays principal, never less than nothing nor more than is owed. The last one clears the balance.
@@ -38,11 +45,21 @@ def schedules(applications: DataFrame) -> DataFrame:
 
         return let(simple_interest(owed, F.col("effective_apr"), day - before["day"]), pay)
 
-    has_terms = (amount > 0) & (F.col("payment_amount") > 0) & (count > 0) & (F.col("effective_apr") >= 0)
     states = states_along(F.sequence(F.lit(1), count), _installment(zero, zero, zero, zero, amount), next_installment)
+    return F.slice(states, 2, count)
+
+
+def scheduled_balance(schedule: Column, day: Column) -> Column:
+    """What a loan owes by its `installments` once those that are due by the day are paid."""
+    due = F.filter(schedule, lambda payment: payment["day"] <= F.datediff(day, "loan_funded_date"))
+    return F.coalesce(F.array_min(due["balance"]), F.col("loan_actual_amount"))
+
+
+def schedules(applications: DataFrame) -> DataFrame:
+    """One row for each of the `installments` of every loan that has a schedule."""
     return (
-        applications.where(labels.is_funded() & has_terms & first_day.between(1, term))
-        .select("application_number", "loan_funded_date", F.inline(F.slice(states, 2, count)))
+        applications.where(has_schedule())
+        .select("application_number", "loan_funded_date", F.inline(installments()))
         .withColumn("payment", F.col("interest") + F.col("principal"))
         .select(
             "application_number",

@@ -33,19 +33,29 @@ def _state_name(name: str) -> Column:
     return F.get(F.lit(list(STATES)), name)
 
 
-def month_end_moves(snapshots: DataFrame, report_date: date) -> DataFrame:
-    """Open loans per book and month end, by state and by their state a month later, null if unknown."""
+def loan_moves(snapshots: DataFrame, report_date: date) -> DataFrame:
+    """A row per open loan and `month_end`: its `from_state` and `principal_balance`, and those a month later.
+
+    States are positions in `STATES`. Where the later one is unknown, `to_state` and `next_balance` are null.
+    """
     month_ends = snapshots.where(is_month_end_in_scan("snapshot_date") & (F.col("snapshot_date") <= report_date))
-    states = corrected(month_ends.withColumn("from_state", _state()), ["from_state", "principal_balance"])
-    is_followed = F.lead("snapshot_date").over(timeline()) == month_end_after("snapshot_date", 1)
+    kept = ["from_state", "principal_balance"]
+    states = corrected(month_ends.withColumn("from_state", _state()), kept)
+    day, state, balance = (F.lead(name).over(timeline()) for name in ("snapshot_date", *kept))
+    is_followed = (day == month_end_after("snapshot_date", 1)) & state.isNotNull()
     return (
-        states.withColumn("to_state", F.when(is_followed, F.lead("from_state").over(timeline())))
+        states.withColumns({"to_state": F.when(is_followed, state), "next_balance": F.when(is_followed, balance)})
         .where(F.col("from_state") < len(OPEN_STATES))
-        .groupBy("book", F.col("snapshot_date").alias("month_end"), "from_state", "to_state")
-        .agg(F.count("*").alias("loans"), money_total("principal_balance").alias("principal"))
+        .withColumnRenamed("snapshot_date", "month_end")
     )
 
 
+def month_end_moves(snapshots: DataFrame, report_date: date) -> DataFrame:
+    """Open loans per book and month end, by state and by their state a month later, null if unknown."""
+    moves = loan_moves(snapshots, report_date).groupBy("book", "month_end", "from_state", "to_state")
+    return moves.agg(F.count("*").alias("loans"), money_total("principal_balance").alias("principal"))
+
+
 def roll_rate_matrix(moves: DataFrame) -> DataFrame:
     """The observed transitions, each with its share of all that left the same state that month."""
     leaving = F.sum("loans").over(Window.partitionBy("book", "month_end", "from_state"))
