@@ -87,13 +87,17 @@ class _Aligner:
 
     def describe(self, texts: pa.BinaryArray) -> Iterator[list]:
         """The columns of `_SCHEMA`, a slice of texts at a time."""
-        for batch in (texts[rows] for rows in slices(texts, WORD_TABLE_BYTES)):
-            words, starts = _split_words(batch)
-            parts = [self._align(words.dictionary[rows]) for rows in slices(words.dictionary, _ALIGNED_AT_ONCE)]
-            table = pa.concat_batches(parts or [self._align(words.dictionary)])
-            for rows in slices(batch):
-                offsets = starts[rows.start : rows.stop + 1]
-                yield _whole_texts(table.take(words.indices[offsets[0] : offsets[-1]]), offsets - offsets[0])
+        for rows in slices(texts, WORD_TABLE_BYTES):
+            yield from self._describe_by_words(texts[rows])
+            pa.default_memory_pool().release_unused()
+
+    def _describe_by_words(self, texts: pa.BinaryArray) -> Iterator[list]:
+        words, starts = _split_words(texts)
+        parts = (self._align(words.dictionary[rows]) for rows in slices(words.dictionary, _ALIGNED_AT_ONCE))
+        table = pa.concat_batches(list(parts) or [self._align(words.dictionary)])
+        for rows in slices(texts):
+            offsets = starts[rows.start : rows.stop + 1]
+            yield _whole_texts(table.take(words.indices[offsets[0] : offsets[-1]]), offsets - offsets[0])
 
     def _align(self, words: pa.BinaryArray) -> pa.RecordBatch:
         """A row for each word. Those that a tokenizer misspells are found by halving, and get nulls."""

@@ -18,7 +18,7 @@ from loanloom.llm.batches import annotate_batches, private_name, slices
 from loanloom.llm.lookups import MOST_BROADCAST, split_by_use
 from loanloom.llm.token_bytes import SpellingTokenizer
 from loanloom.operators.joins import salted_join
-from loanloom.storage.workspace import Workspace
+from loanloom.storage.workspace import Workspace, configured
 
 # A row of a slice and two ids fit one long.
 ID_BITS = 21
@@ -30,6 +30,9 @@ _WIDE_GROUP = 1024
 # A task adds up its irregular pairs whenever it has gathered this many.
 _PAIRS_HELD = 2_000_000
 
+# An alignment is several times the size of its text, so Spark's usual batches of rows would be huge.
+_SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "64", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _SCORES = ("n_links", "n_best", "count_sum")
 
 
@@ -97,7 +100,7 @@ def count_links(aligned: DataFrame, identity: np.ndarray, *, work_dir: str | Non
     workspace, total = Workspace(aligned.sparkSession, work_dir), F.sum("count").alias("n_documents")
     schema = "pair array<long>, count array<long>, vector array<long>"
     partner = F.from_json(F.lit(str(identity.tolist())), "array<int>")[F.col("a_id")]
-    with workspace.scratch() as store:
+    with configured(workspace.spark, _SMALL_BATCHES), workspace.scratch() as store:
         by_task = store(aligned.select(*ALIGNMENT).mapInArrow(count_in_task, schema))
         entries = by_task.select(F.posexplode("vector").alias("a_id", "count")).where(F.col("count") > 0)
         exact = entries.groupBy("a_id").agg(total).select("a_id", partner.alias("b_id"), F.lit(True), "n_documents")
@@ -174,6 +177,7 @@ def score_links(
     known = _KnownCounts.collect(link_counts, common, identity)
     schema = f"{' long, '.join(_SCORES)} long, {rest} array<struct<pair: long, links: long, best: long>>"
     scored = annotate_batches(aligned, schema, lambda: known.describe, *map(F.col, ALIGNMENT)).drop(*ALIGNMENT)
-    # Once they are stored, the numbers of the rows survive any retry.
-    scored = Workspace(spark, work_dir).materialize(scored.withColumn(row, F.monotonically_increasing_id()))
+    with configured(spark, _SMALL_BATCHES):
+        # Once they are stored, the numbers of the rows survive any retry.
+        scored = Workspace(spark, work_dir).materialize(scored.withColumn(row, F.monotonically_increasing_id()))
     return (scored if rare is None else _with_rare_pairs(scored, row, rest, rare)).drop(row, rest)
