@@ -23,7 +23,7 @@ from loanloom.llm.token_features import SHAPE_FEATURE, TOKEN, OpenTokens, TokenR
 SWEEPS = 6
 
 # A corpus has far less personal data than training texts, so even before calibration an entity needs these log odds.
-LEAST_LOG_ODDS = 1.5
+LEAST_LOG_ODDS = 1.0
 
 STEPS = 60
 PENALTY = 0.7
@@ -143,6 +143,8 @@ class Tagger:
         stems = np.unique_inverse(tokens.stems[among_notable]).inverse_indices
         clearest = np.zeros((len(stems), len(log_odds)), log_odds.dtype)
         np.maximum.at(clearest, stems, log_odds[:, mentions].T)
+        # Initials and other tiny tokens do not make an entity by themselves.
+        log_odds[:] = 0
         log_odds[:, mentions] = clearest[stems].T
         for run, kind in zip(np.split(inside, firsts[1:]), kinds[firsts]):
             first, last = tokens.positions[run[[0, -1]]].tolist()

@@ -31,6 +31,7 @@ ABOUT_PEOPLE = (
     *("{Text} to {person}.", "{Text} with {person}, {text}.", "{Text} by {person} on {date}.", "{person} is {text}."),
     *("{Opener} {role} {person} {text}.", "{Text}, {person}, {text}.", "{Word} {person} {text}.", "{Text} {person}."),
     *["{Text} {person} {text}.", "{person} {text}.", "{Text} {opener} {person} {opener} {text}."] * 2,
+    *("{person} {word} a {text}.", "{person} {past} the {text}.", "{Text} from {person} {past} {text}."),
 )
 ABOUT_THINGS = (
     *("{Text} in {place}.", "{Text} from {place} to {place}.", "{place} is {text}.", "{Text} {body} {text}."),
@@ -191,7 +192,7 @@ class _Writer:
         figures = self.random.choice(".-").join(self.characters(digits, 1, 2, 4, 6) for _ in range(3))
         fraction = f"{self.characters(digits, 1, 2)}.{self.characters(digits, 6, 13, 16)}"
         identifier = "-".join(self.characters(digits * 3 + "abcdef", length) for length in (8, 4, 4, 4, 12))
-        stutter = " ".join([self.term()] * self.random.randint(2, 12))
+        stutter = " ".join([self.term()] * 2)
         return self.random.choice((figures, figures[:4], fraction, identifier, self.slots["code"](), stutter))
 
     def mentions(self, word: str, kind: str | None) -> Iterator[list[_Part]]:

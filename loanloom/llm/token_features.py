@@ -17,18 +17,19 @@ from loanloom.llm.shingles import ODD_MULTIPLIER
 PREFIX_LENGTH = 4
 STEM_LENGTH = 5
 
-# A name such as O'Brien, a word, the end of a contraction, any other sign, or the end of a line.
-TOKEN = re.compile(r"[OD]['’][A-Z][a-z]\w*|\w+|\b['’][A-Za-z]{1,2}\b|[^\w\s]|\n")
+# A name such as O'Brien, a decimal figure, a word, the end of a contraction, any other sign, or a break.
+TOKEN = re.compile(r"[OD]['’][A-Z][a-z]\w*|[0-9]+\.[0-9]+|\w+|\b['’][A-Za-z]{1,2}\b|[^\w\s]|\n[ \t]*|[ \t]{2,}|\t")
 
 # What may stand between the parts of a name or number.
 PARTICLES = "al bin da de del der di du la van von".split()
 _JOINERS = {".": "stop", "-": "hyphen", **dict.fromkeys(PARTICLES, "particle")}
 
-_PLAIN_SHAPES = ("gap", "line end", "mark", "lower", "stop", "hyphen", "particle")
+_PLAIN_SHAPES = ("gap", "break", "mark", "lower", "stop", "hyphen", "particle")
 _CAPITALIZED_SHAPES = ("initial", "title", "upper", "long upper", "mixed", "long mixed")
-_NUMBERED_SHAPES = ("digits", "more digits", "long digits", "short code", "code", "longer code", "long code")
-_SHAPES = {name: number for number, name in enumerate(_PLAIN_SHAPES + _CAPITALIZED_SHAPES + _NUMBERED_SHAPES)}
-_CLAN_PREFIX = re.compile("(?:[OD]['’]|Ma?c)(?=[A-Z][a-z])")
+_DIGIT_SHAPES = ("digits", "more digits", "long digits", "endless digits")
+_CODE_SHAPES = ("short code", "code", "longer code", "long code")
+_SHAPES = {name: at for at, name in enumerate(_PLAIN_SHAPES + _CAPITALIZED_SHAPES + _DIGIT_SHAPES + _CODE_SHAPES)}
+_CLAN_PREFIX = re.compile("(?:[OD]['’]|Ma?c)(?=[A-Z].)")
 
 # A token's look is its shape together with the lexicon's group of its word.
 _ATTRIBUTES = np.dtype([("word", "<u4"), ("stem", "<u4"), ("prefix", "<u2"), ("look", "<u2"), ("shape", "u1")])
@@ -55,10 +56,12 @@ SHAPE_FEATURE = 0
 _GAP_TOKENS = 3
 
 # Tokens are listed for a piece of text at a time, since as strings they take many times its memory.
-_PIECE = re.compile(r"(?s).{1,65536}\S*")
+_PIECE = re.compile(r"(?s).{1,65536}\s*\S*")
 
 
 def _shape(token: str) -> str:
+    if token.isspace():
+        return "break"
     if token in _JOINERS:
         return _JOINERS[token]
     if token.isalpha():
@@ -68,12 +71,12 @@ def _shape(token: str) -> str:
             return "initial" if len(token) == 1 else "title"
         return ("long " if len(token) >= 16 else "") + ("upper" if token.isupper() else "mixed")
     if token.isdigit():
-        return "digits" if len(token) < 5 else "more digits" if len(token) < 12 else "long digits"
+        return _DIGIT_SHAPES[bisect((5, 12, 20), len(token))]
     if len(token) < 2:
-        return {"": "gap", "\n": "line end"}.get(token, "mark")
-    if not any(map(str.isdigit, token)):
+        return "mark" if token else "gap"
+    if "." in token or not any(map(str.isdigit, token)):
         return "lower"
-    return ("short code", "code", "longer code", "long code")[bisect((6, 8, 16), len(token))]
+    return _CODE_SHAPES[bisect((6, 8, 16), len(token))]
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,7 @@ class TokenReader:
         packed = [b"".join(self._pieces(text)) for text in texts]
         starts = np.cumsum([0, *map(len, packed)]) // _ATTRIBUTES.itemsize
         tokens = np.frombuffer(b"".join(packed), _ATTRIBUTES)
-        places = np.flatnonzero(_is_open(tokens["shape"]))
+        places = np.flatnonzero(_is_open(tokens["shape"], tokens["word"]))
         documents, own = starts.searchsorted(places, "right") - 1, tokens[places]
 
         def near(attribute: str, offset: int) -> np.ndarray:
@@ -132,7 +135,7 @@ class TokenReader:
 
     def _attributes(self, token: str) -> bytes:
         folded = token.casefold()
-        word = crc32(folded.encode())
+        word = crc32(folded.strip().encode())
         if token.islower() and token.isalpha() and token not in _JOINERS:
             return self.pack(word, 0, 0, self.lexicon.plain_group(folded) << 8 | _SHAPES["lower"], _SHAPES["lower"])
         clan = _CLAN_PREFIX.match(token)
@@ -144,7 +147,10 @@ class TokenReader:
         return self.pack(word, stem, prefix, group << 8 | shape, shape)
 
 
-def _is_open(shapes: np.ndarray) -> np.ndarray:
-    is_marked, is_joiner = shapes >= len(_PLAIN_SHAPES), shapes >= _SHAPES["stop"]
+def _is_open(shapes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    # A token that stands three times in a row is filler.
+    is_amid_echoes = (words == np.roll(words, 1)) & (words == np.roll(words, -1))
+    is_filler = is_amid_echoes | np.roll(is_amid_echoes, 1) | np.roll(is_amid_echoes, -1)
+    is_marked, is_joiner = (shapes >= len(_PLAIN_SHAPES)) & ~is_filler, (shapes >= _SHAPES["stop"]) & ~is_filler
     before, after = (np.roll(is_marked | (is_joiner & np.roll(is_marked, side)), side) for side in (1, -1))
     return is_marked | (is_joiner & before & after)

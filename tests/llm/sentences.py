@@ -37,6 +37,26 @@ The patient, [Harold Finch], was discharged on Monday.
 Nobody had heard from [Siobhan Gallagher] since June.
 [Michael Brown] scored twice.
 The contract names [Yolanda Esposito] as the buyer.
+The keynote was given by [Helena Marchetti] on the second day.
+[Oscar Lindgren] missed the last bus home.
+We spoke to [Amara Nwosu] about the delay.
+Please forward this to [Daniel Fitzgerald].
+The house was sold to [Irene Papadopoulos] last spring.
+Mr. [Abernathy] refused to comment.
+[Rajesh Venkataraman] runs a bakery in Leeds.
+A letter from [Colette Girard] arrived this morning.
+The coach praised [Marcus Oyelaran] for his patience.
+[Jessica Tran] and [Bartholomew Pike] were married in May.
+Her lawyer, [Desmond Achterberg], filed the appeal.
+According to [Mehmet Kaya], prices will fall.
+The painting is attributed to [Frida Halvorsen].
+[Thomas Whitaker] has left the company.
+Tickets can be collected from [Nora Galvin] at the desk.
+The study, led by [Xiaoming Zhou], took four years.
+I sat next to [Patrick Dunleavy] on the flight.
+Judge [Kessler] dismissed the claim.
+[Valentina Rojas] won the final in straight sets.
+The keys were handed to [Edwin Mbeki].
 """.strip().split("\n")
 
 WITHOUT_NAMES = """
