@@ -10,7 +10,7 @@ from random import Random
 
 from loanloom import policy
 from loanloom.functions.dates import month_ends_between
-from tests.support.tables import calendar
+from tests.support.tables import calendar, loan, snapshot
 
 # Two loan numbers lie in other blocks of ids than the rest, so that sharded tables get several partitions.
 LOANS = [*range(-1, 25), 3 << 20, 5 << 20]
@@ -194,6 +194,16 @@ def _lead_record(dice: _Dice) -> dict:
     }
 
 
+def _repaying_loans() -> dict[str, list[dict]]:
+    """Loans with a schedule and consecutive month ends, which chance alone hardly ever gives."""
+    terms = {"loan_funded_date": "2019-11-15", "first_payment_date": "2019-11-30"}
+    applications = [loan(900 + n, **terms, loan_term_in_days=days) for n, days in enumerate((46, 77, 400))]
+    balances = {"2019-10-31": 1000, "2019-11-30": "333.33", "2019-12-31": 900, "2020-01-31": -1, "2020-02-29": None}
+    snapshots = [snapshot(900 + n, day, principal_balance=owed) for n in range(3) for day, owed in balances.items()]
+    numbered = [row | {"snapshot_id": number} for number, row in enumerate(snapshots, 9000)]
+    return {"applications": applications, "loan_snapshots": numbered}
+
+
 def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of all twelve tables. The calendar lacks a month end and an ordinary day."""
     dice = _Dice(seed)
@@ -202,7 +212,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     rates = [{"loan_num": number, "annualpercentrate": 2.5} for number in LOANS[::2]]
     links = [dice.loan_key() | dice.loan_key("retention_") for _ in range(55)]
     snapshot_keys = ("snapshot_id", "book", "loan_id", "snapshot_date", "archived_at")
-    return {
+    tables = {
         "applications": dice.table([_application(dice, n) for n in range(400)], ("application_number", "book"), False),
         "duplicate_flags": dice.table(flags, ("application_number",)),
         "fallback_rates": dice.table(rates, ("loan_num",), False),
@@ -216,3 +226,4 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
         "leads": dice.table([_lead(dice) for _ in range(200)], ("lead_id",)),
         "lead_records": dice.table([_lead_record(dice) for _ in range(500)], ("lead_id", "record_type")),
     }
+    return tables | {name: tables[name] + rows for name, rows in _repaying_loans().items()}
