@@ -90,7 +90,7 @@ def parse_pages(pages: DataFrame, *, url: str = "url", html: str = "html", work_
     A null page is an empty one, and a page whose URL has no host is a site of its own.
     """
     parsed = annotate(pages, html, _DOM, lambda: _parse, host_of(url).cast("binary"))
-    return Workspace(pages.sparkSession, work_dir).materialize(parsed.drop(*{html} - {"dom"}), compression="zstd")
+    return Workspace(pages.sparkSession, work_dir).materialize(parsed.drop(*{html} - {"dom"}))
 
 
 def _importance(information: Column) -> Column:
