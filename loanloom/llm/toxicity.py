@@ -19,6 +19,7 @@ from math import fsum, log
 
 import numpy as np
 import pyarrow as pa
+from numpy.linalg import norm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,9 @@ _PARTS_OF_A_VOTE = 4096
 # A softmax over two labels depends only on the difference of their logits.
 _SIDES = np.array([-1.0, 1.0])
 
+# An embedding as a single item, which is written back much faster than its entries are.
+_WHOLE_ROW = np.dtype((np.void, 4 * DIMENSIONS))
+
 
 def _words(text: bytes) -> list[str]:
     return decode(text).casefold().split()
@@ -163,11 +167,11 @@ class Batch:
         self.bags = SparseMatrix(texts[order], np.cumsum(is_new) - 1, values[order], (len(bags), len(self.rows)))
 
     def gradients(self, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        """Of the log loss, by the embeddings of the `rows` and by the softmax."""
+        """Of the log loss: by the embeddings of the `rows`, as two factors of an outer product, then the softmax."""
         toward_toxic = (weights @ _SIDES).astype(embeddings.dtype)
         errors = (sigmoid(self.bags @ (embeddings @ toward_toxic) + bias @ _SIDES) - self.labels) * self.shares
         by_row = (self.bags.transposed @ errors).astype(embeddings.dtype)
-        return [np.outer(by_row, toward_toxic), np.outer(by_row @ embeddings, _SIDES), errors.sum() * _SIDES]
+        return [by_row, toward_toxic, np.outer(by_row @ embeddings, _SIDES), errors.sum() * _SIDES]
 
 
 def _draws(importance: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -193,14 +197,16 @@ def train(
 
     for step, (drawn, times) in enumerate(map(np.unique_counts, _draws(importance, random))):
         batch = Batch(list(map(bag, drawn)), labels[drawn], times / TEXTS_PER_STEP)
-        used, free = embeddings.take(batch.rows, axis=0), freedom[batch.rows, None]
-        gradients = batch.gradients(used, weights, bias)
-        gradients[0] *= free
-        squares += [np.square(gradient).sum() for gradient in gradients]
+        used, free = embeddings.take(batch.rows, axis=0), freedom.take(batch.rows)
+        by_row, direction, by_weight, by_bias = batch.gradients(used, weights, bias)
+        squares += np.square([norm(free * by_row) * norm(direction), norm(by_weight), norm(by_bias)])
         strides = ((1 - step / STEPS) * np.divide(RATES, np.sqrt(squares))).tolist()
-        embeddings[batch.rows] = used - strides[0] * free * gradients[0]
-        weights -= strides[1] * gradients[1]
-        bias -= strides[2] * gradients[2]
+        by_row *= strides[0] * free**2
+        for column, share in zip(used.T, direction):
+            column -= share * by_row
+        embeddings.view(_WHOLE_ROW).put(batch.rows, used.view(_WHOLE_ROW))
+        weights -= strides[1] * by_weight
+        bias -= strides[2] * by_bias
     return ToxicityModel(buckets, embeddings, _TRAINING_SCALE * weights, bias)
 
 

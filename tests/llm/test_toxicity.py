@@ -97,7 +97,8 @@ def test_the_gradients_of_a_step_equal_numeric_ones():
         return -np.mean([np.log(score if label else 1 - score) for score, label in zip(scores, labels)])
 
     batch = toxicity.Batch([np.unique_counts(np.array(bag, int)) for bag in bags], np.array(labels), np.ones(3) / 3)
-    for gradient, array in zip(batch.gradients(*arrays), arrays):
+    by_row, direction, *by_softmax = batch.gradients(*arrays)
+    for gradient, array in zip([np.outer(by_row, direction), *by_softmax], arrays, strict=True):
         assert gradient == pytest.approx(numeric_gradient(loss, array), abs=1e-7)
 
 
