@@ -23,7 +23,7 @@ from loanloom.llm.token_features import SHAPE_FEATURE, TOKEN, OpenTokens, TokenR
 SWEEPS = 6
 
 # A corpus has far less personal data than training texts, so even before calibration an entity needs these log odds.
-LEAST_LOG_ODDS = 1.0
+LEAST_LOG_ODDS = 2.0
 
 STEPS = 60
 PENALTY = 0.7

@@ -52,8 +52,8 @@ NUMBERS = ("account number {number}", "account no. {number}", "passport number:
 # The words of those contexts where they introduce nothing.
 HARMLESS = (
     *("my name is not", "please contact the", "written by a", "signed by all", "dear to", "the name of", "Regards."),
-    *("the password is not", "a token of", "the secret to", "account of", "number of", "no.", 'a "word"', "Dear {Word},"),
-    *("password = {Word}", "token: {Word}", "name: {Word}", "name = {term}", "the {office} of {place}"),
+    *("the password is not", "a token of", "the secret to", "account of", "number of", "no.", 'a "word"'),
+    *("Dear {Word},", "password = {Word}", "token: {Word}", "name: {Word}", "name = {term}", "the {office} of {place}"),
     *("{office} {text}", '{word} "{code}"', '{word} = "{code}"', "{word}={code}", "{word}: {code}"),
     *("[A-Za-z]+", "{letter} - {Word}", "{letter}-{Word}", "Dear {Role},"),
 )

@@ -32,14 +32,14 @@ Watson Weber White Williams Wilson Wong Wood Wright Wu Yamamoto Yang Yilmaz Youn
 # Countries, regions and cities, and the words for their people and languages.
 PLACES = """
 Africa, America, Amsterdam, Argentina, Asia, Atlantic, Australia, Beijing, Berlin, Boston, Brazil, Britain,
-Buenos Aires, Cairo, California, Cambridge, Canada, Chicago, China, Egypt, El Salvador, England, Europe, Florida, France,
-Germany, Greece, Hong Kong, India, Indonesia, Iran, Ireland, Israel, Italy, Japan, Kenya, Kuala Lumpur, Las Vegas,
-London, Los Angeles, Madrid, Mexico, Monte Carlo, Moscow, New Delhi, New Jersey, New Orleans, New York, New Zealand,
-Nigeria, North Carolina, Norway, Oxford, Pacific, Pakistan, Paris, Poland, Portugal, Puerto Rico, Rio de Janeiro, Rome,
-Russia, San Francisco, Santa Fe, São Paulo, Saudi Arabia, Scotland, Seattle, Sierra Leone, South Korea, Spain, Sri Lanka,
-Sweden, Switzerland, Sydney, Tel Aviv, Texas, Tokyo, Toronto, Turkey, Ukraine, United Kingdom, United States, Vienna,
-African, American, Arabic, Asian, British, Chinese, Dutch, English, European, French, German, Greek, Indian, Italian,
-Japanese, Latin, Roman, Russian, Spanish
+Buenos Aires, Cairo, California, Cambridge, Canada, Chicago, China, Egypt, El Salvador, England, Europe, Florida,
+France, Germany, Greece, Hong Kong, India, Indonesia, Iran, Ireland, Israel, Italy, Japan, Kenya, Kuala Lumpur,
+Las Vegas, London, Los Angeles, Madrid, Mexico, Monte Carlo, Moscow, New Delhi, New Jersey, New Orleans, New York,
+New Zealand, Nigeria, North Carolina, Norway, Oxford, Pacific, Pakistan, Paris, Poland, Portugal, Puerto Rico,
+Rio de Janeiro, Rome, Russia, San Francisco, Santa Fe, São Paulo, Saudi Arabia, Scotland, Seattle, Sierra Leone,
+South Korea, Spain, Sri Lanka, Sweden, Switzerland, Sydney, Tel Aviv, Texas, Tokyo, Toronto, Turkey, Ukraine,
+United Kingdom, United States, Vienna, African, American, Arabic, Asian, British, Chinese, Dutch, English, European,
+French, German, Greek, Indian, Italian, Japanese, Latin, Roman, Russian, Spanish
 """.replace("\n", " ").strip().split(", ")
 
 # Words that end the name of an organization, a place or a thing.
