@@ -164,6 +164,8 @@ def _ratios(urls: DataFrame, model: UrlModel) -> DataFrame:
     """The `ratio` of each of the distinct rows, with the `digest` of its `url` in place of that."""
     keyed = urls.withColumns({"digest": digest_of("url"), "predicted": F.length("url") + 1})
     keys, position = keyed.drop("url").columns, F.col("position")
+    # A URL grows into hundreds of n-grams. Spark would not foresee that, and give few tasks too many URLs.
+    keyed = keyed.repartition(int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     # The empty context precedes every symbol but the start.
     lengths = F.sequence((position == 1).cast("int"), F.least(position, F.lit(model.order + 1)))
     grams = _positions(keyed).withColumn("length", F.explode(lengths)).withColumn("gram", _ending_here(F.col("length")))
