@@ -18,7 +18,7 @@ from loanloom.llm.token_counts import count_tokens
 from loanloom.llm.token_links import count_links, identity_map, score_links
 from loanloom.llm.toxicity import fit_toxicity, score_toxicity
 from loanloom.llm.url_filters import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
-from loanloom.llm.whitening import exact_deviation, fit_whitening, identity_error, is_usable, whiten
+from loanloom.llm.whitening import exact_deviation, fit_whitening, identity_error, whiten
 from loanloom.storage.workspace import Workspace
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -168,13 +168,17 @@ def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def embedding_whitening(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A row for each leading component of each usable embedding, with figures by which to judge the whitening."""
+    """A row for each leading component of each usable embedding, with figures by which to judge the whitening.
+
+    An entry that is too large for a fixed-point number makes its vector unusable, like one that is not finite.
+    """
 
     def fixed_point(entry: Column) -> Column:
-        return F.try_add(F.floor(entry.cast("double") * STEPS_PER_UNIT), F.lit(FIXED_POINT_ZERO))
+        steps = F.floor(entry.cast("double") * STEPS_PER_UNIT)
+        return F.when(F.abs(entry) < 2.0**62 / STEPS_PER_UNIT, steps + FIXED_POINT_ZERO)
 
-    usable = read_table(spark, source_dir, "embeddings").where(is_usable("embedding"))
-    vectors = usable.select("vec_id", F.transform("embedding", fixed_point).alias("embedding"))
+    embeddings = read_table(spark, source_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("embedding"))
     model, position = fit_whitening(vectors, WHITENED_COMPONENTS), F.col("pos")
     whitened = whiten(vectors, model).withColumn("deviation", exact_deviation(model))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(

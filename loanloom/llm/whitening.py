@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -46,31 +47,53 @@ def _mean(count: int, sums: Sequence[int | float]) -> np.ndarray:
     return np.array([total / count for total in sums])
 
 
-def is_usable(vector: str) -> Column:
-    """Whether a vector has entries, all of them finite numbers. Never null."""
-    is_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return ((F.size(vector) > 0) & is_finite).eqNullSafe(True)
+def _usable_lengths(vectors: pa.ListArray) -> np.ndarray:
+    """The length of each vector, or -1 if it is null or empty or has an entry that is null or not finite."""
+    lengths = np.array(vectors.value_lengths().fill_null(0))
+    flawed = np.flatnonzero(~np.asarray(pc.is_finite(vectors.flatten()).fill_null(False)))
+    lengths[np.cumsum(lengths).searchsorted(flawed, side="right")] = 0
+    return np.where(lengths > 0, lengths, -1)
 
 
-def _fitting(vector: str, dimension: int) -> Column:
-    """The vector as doubles, or null unless it is usable and has that many entries."""
-    return F.when(is_usable(vector) & (F.size(vector) == dimension), F.col(vector).cast("array<double>"))
+def _as_rows(vectors: pa.ListArray, length: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), length)
 
 
-def _centred(vectors: pa.ListArray, centre: np.ndarray) -> np.ndarray:
-    """A row for each vector that is not null."""
-    return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, len(centre)) - centre
+def _centred(vectors: pa.ListArray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are usable and as long as the centre, and a row for each of those."""
+    fits = _usable_lengths(vectors) == len(centre)
+    return fits, _as_rows(vectors.filter(fits), len(centre)) - centre
+
+
+def _doubles(vector: str) -> Column:
+    return F.col(vector).cast("array<double>")
+
+
+def _exact_sums(entries: np.ndarray) -> pa.Array:
+    """The upper and lower halves of the longs are summed apart, so that nothing overflows."""
+    upper, lower = (half.sum(0).tolist() for half in (entries >> 32, entries & 2**32 - 1))
+    return pa.array([(high << 32) + low for high, low in zip(upper, lower)], pa.decimal128(38, 0))
 
 
 def _count_and_sums(rows: DataFrame, vector: str) -> tuple[int, list[int | float]]:
     """Of the usable vectors that have the commonest length, or the shortest of equally common ones."""
     is_whole = isinstance(rows.select(vector).schema[0].dataType.elementType, IntegralType)
+    entry, total = ("long", "decimal(38,0)") if is_whole else ("double", "double")
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = _usable_lengths(batch[0])
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                entries = _as_rows(batch[0].filter(lengths == length), length)
+                sums = pa.ListArray.from_arrays([0, length], _exact_sums(entries) if is_whole else entries.sum(0))
+                yield pa.record_batch({"length": [length], "count": [len(entries)], "sums": sums})
+
     commonest = (
-        rows.where(is_usable(vector))
-        .select(F.size(vector).alias("length"), F.posexplode(vector).alias("axis", "entry"))
+        rows.select(F.col(vector).cast(f"array<{entry}>"))
+        .mapInArrow(sum_batches, f"length long, count long, sums array<{total}>")
+        .select("length", "count", F.posexplode("sums").alias("axis", "sum"))
         .groupBy("length", "axis")
-        .agg(F.count("*").alias("count"), F.sum(F.col("entry").cast("decimal(28,0)" if is_whole else "double")))
-        .toDF("length", "axis", "count", "sum")
+        .agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
         .groupBy("length", "count")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("sums"))
         .orderBy(F.desc("count"), "length")
@@ -89,12 +112,12 @@ def _covariance(rows: DataFrame, vector: str, centre: np.ndarray) -> np.ndarray:
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size, size))
         for batch in batches:
-            extended = np.pad(_centred(batch[0], centre), ((0, 0), (0, 1)), constant_values=1)
+            extended = np.pad(_centred(batch[0], centre)[1], ((0, 0), (0, 1)), constant_values=1)
             products += extended.T @ extended
         cells = np.flatnonzero(np.triu(products))
         yield pa.record_batch([cells, products.ravel()[cells]], ["cell", "product"])
 
-    partial_sums = rows.select(_fitting(vector, len(centre))).mapInArrow(sum_products, "cell long, product double")
+    partial_sums = rows.select(_doubles(vector)).mapInArrow(sum_products, "cell long, product double")
     cells, sums = partial_sums.groupBy("cell").sum("product").toArrow().columns
     upper = np.zeros((size, size))
     upper.flat[cells.to_numpy()] = sums.to_numpy()
@@ -121,12 +144,11 @@ def whiten(embeddings: DataFrame, model: Whitening, *, vector: str = "embedding"
     mean, projection = model.mean, model.components.T / np.sqrt(model.variances)
 
     def project(vectors: pa.ListArray) -> Iterator[list[pa.Array]]:
-        is_present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        offsets = np.append(0, np.cumsum(is_present)) * projection.shape[1]
-        entries = (_centred(vectors, mean) @ projection).ravel()
-        yield [pa.ListArray.from_arrays(offsets, entries, mask=vectors.is_null())]
+        fits, centred = _centred(vectors, mean)
+        offsets = np.append(0, np.cumsum(fits)) * projection.shape[1]
+        yield [pa.ListArray.from_arrays(offsets, (centred @ projection).ravel(), mask=pa.array(~fits))]
 
-    return annotate_batches(embeddings, "whitened array<double>", lambda: project, _fitting(vector, len(mean)))
+    return annotate_batches(embeddings, "whitened array<double>", lambda: project, _doubles(vector))
 
 
 def identity_error(embeddings: DataFrame, model: Whitening, *, vector: str = "embedding") -> float:

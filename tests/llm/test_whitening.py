@@ -87,6 +87,22 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     assert len(result.columns) == 7 and result.collect() == []
 
 
+def test_sums_of_longs_are_exact_beyond_a_long_and_skip_flawed_vectors(spark):
+    sound = [[2**63 - 1, -(2**63), -1], [2**63 - 2, -(2**63) + 5, 2**32]] * 3
+    model = fit_whitening(embeddings(spark, [None, [None, 1, 1], [], *sound, [1, 1, None], [7]], "long"), 1)
+    assert (model.count, model.sums) == (6, list(map(sum, zip(*sound))))
+
+
+def test_the_job_gives_the_same_rows_with_unusable_vectors_among_the_sound_ones(spark, tmp_path):
+    sound = np.random.default_rng(2).normal(size=(9, 2)).tolist()
+    odd = [None, [], *([0.5, entry] for entry in (None, np.nan, np.inf, -np.inf, 1e30, -1e30))]
+    results = []
+    for name, vectors in (("sound", sound), ("mixed", sound + odd)):
+        embeddings(spark, vectors, "float").write.parquet(str(tmp_path / name / "embeddings.parquet"))
+        results.append(np.array(sorted(jobs.embedding_whitening(spark, str(tmp_path / name)).collect())))
+    assert results[0].shape == (18, 7) and results[1] == pytest.approx(results[0], abs=1e-9)
+
+
 def test_deviations_are_exact_or_null(spark):
     stored = embeddings(spark, [[2**60 + 1], [2**60 + 2], [2**60 + 6]], "long")
     far = embeddings(spark, [[0]], "long")
