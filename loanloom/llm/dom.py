@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from loanloom.llm.markup import DOUBTED, describe_element, is_advert, is_hidden
+from loanloom.llm.markup import CHAPTER, DOUBTED, describe_element, is_advert, is_anchor_of, is_hidden
 
 # The elements by which a page marks its main text.
 ARTICLE_TAGS = ("article", "main")
@@ -19,7 +19,10 @@ TITLE_RANKS = {"h1": 1, "h2": 2}
 UNTITLED = 3
 
 # Elements whose content is never shown as running text.
-_SILENT = frozenset("title script style noscript template svg iframe object canvas select textarea button".split())
+_SILENT = frozenset(
+    "title script style noscript noframes template svg iframe object canvas video audio select datalist textarea "
+    "button".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = frozenset("input select textarea button".split())
 
@@ -64,6 +67,8 @@ class Container:
     parent: "Container | None" = None
     credit: float = 1.0
     in_article: bool = False
+    # Its id, if nothing else speaks against it.
+    doubted_id: str | None = None
     title: int = UNTITLED
     holds_title: bool = False
     link_characters: int = 0
@@ -192,6 +197,10 @@ class Page(HTMLParser):
             alike = parent.children.setdefault(signature, [])
             key = stable_hash(f"{parent.key} {signature} {len(alike)}")
             container = Container(key, role, signature, parent, credit, parent.in_article or role in ARTICLE_TAGS)
+            if 0 < credit < CHAPTER and (tag == "section" or parent.in_article):
+                other_names = " ".join(filter(None, map(attributes.get, ("class", "role"))))
+                if describe_element(tag, other_names, parent.in_article)[2] == 1:
+                    container.doubted_id = attributes.get("id")
             alike.append(container)
             self.containers.append(container)
         if tag == "form":
@@ -207,6 +216,9 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             tag, container = self._open[-1]
+            opens_it = container.doubted_id and tag in _HEADINGS and not container.texts
+            if opens_it and container.tag != "form" and is_anchor_of(container.doubted_id, text):
+                container.credit = CHAPTER
             container.texts[text] = tag in _LABELS
             container.title = min(container.title, TITLE_RANKS.get(tag, UNTITLED))
             self.blocks.append(Block(container, text, tag in _LABELS))

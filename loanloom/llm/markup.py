@@ -8,16 +8,20 @@ from loanloom.llm.batches import Memo
 # The credit of an element that is plainly named as page furniture. An element without any mark has a credit of 1.
 DOUBTED = 0.1
 
+# The credit of a chapter whose heading happens to name furniture. It is high enough for the entropy to decide.
+CHAPTER = 0.8
+
 # Elements that by their definition are not part of the main text.
 _FURNITURE_TAGS = frozenset("footer nav aside menu dialog".split())
 
 # Words by which a class, id or role names furniture, and words that only say where or how something is laid out.
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
 _HEADER_WORDS = frozenset("header masthead".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+_VARYING_WORDS = _ADVERT_WORDS | frozenset("comment comments replies".split())
+_FURNITURE_WORDS = _VARYING_WORDS | frozenset(
     "banner nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo sidebar complementary "
     "widget related share sharing social cookie cookies consent notice alert popup modal dialog newsletter subscribe "
-    "signup search comment comments replies".split()
+    "signup search".split()
 )
 _LAYOUT_WORDS = frozenset(
     "wrap wrapper container box bar block area section panel slot unit list item items links buttons form thread left "
@@ -61,6 +65,12 @@ def describe_element(tag: str, names: str, in_article: bool) -> tuple[str, str,
     return _DESCRIPTIONS[in_article][f"{tag} {names}"]
 
 
+def is_anchor_of(name: str, heading: str) -> bool:
+    """Whether an id merely spells a heading. Adverts and comments vary as much as chapters do, so theirs never do."""
+    words = _NAME_WORD.findall(name.lower())
+    return words == _NAME_WORD.findall(heading.lower()) and _VARYING_WORDS.isdisjoint(words)
+
+
 def is_hidden(attributes: dict) -> bool:
     """Whether a browser would not show the element."""
     style = (attributes.get("style") or "").lower().replace(" ", "")

@@ -40,6 +40,12 @@ SITES = {
     f"<form><input name=q><div class=menu>{{x}}</div>{STORY}</form>": WHOLE,
     f"<div>{STORY}<form><p>{{x}}<button>Send</button></form></div>": WHOLE,
     "<article><h1>{title}</h1><section id=binary-search><p>{a}</section><p>{z}</article>": "{title}|{a}|{z}",
+    f"<article>{STORY}<section id=cookies><h2>3. Cookies</h2><p>{{x}}</section></article>": WHOLE + "|3. Cookies|{x}",
+    f"<div>{STORY}<section id=search><h3>Search</h3><p>{{x}}</section></div>": WHOLE + "|Search|{x}",
+    f"<article>{STORY}<section id=comments><h2>Comments</h2><p>{{x}}</section></article>": WHOLE,
+    f"<article>{STORY}<div id=related><h2>Related</h2><ul><li><a>{{x}}</a><li><a>{{y}}</a></ul></div></article>": WHOLE,
+    f"<article>{STORY}<div id=search class=widget><h2>Search</h2><p>{{x}}</div></article>": WHOLE,
+    f"<article>{STORY}<video><source src=a.mp4><p>{{x}}</p></video></article>": WHOLE,
     "<div><p>{z}<p class=sources><a>{a}</a> <a>{b}</a> <a>{c}</a></div>": "{z}|{a} {b} {c}",
     "<article><p>{a}<ul><li><a>{b}</a><li><a>{c}</a></ul></article>": "{a}|{b}|{c}",
     "<article><p>{a}<p>{b}<p>{c}</article><div>{x}</div>": "{a}|{b}|{c}",
@@ -58,6 +64,7 @@ SITES = {
 REPEATING_SITES = {
     (f"<div>{STORY}<p>Subscribe to our letter today.</div>", 20): WHOLE,
     (f"<article>{STORY}<p>Subscribe to our letter today.</article>", 20): WHOLE,
+    (f"<article>{STORY}<section id=newsletter><h2>Newsletter</h2><p>Join us today.</section></article>", 2): WHOLE,
     (f"<p>The Daily Example{STORY}<h3>Follow us</h3><p>We are everywhere.", 6): WHOLE,
     (f"<div>The Daily Example</div><div>{STORY}</div><div>All of it is ours.</div>", 2): WHOLE,
     ("<div>The Daily Example</div><div>{a}</div><div>All of it is ours.</div>", 2): "{a}",
