@@ -8,9 +8,10 @@ from textwrap import fill
 import numpy as np
 import pytest
 
-from loanloom.llm.license_texts import example_paragraphs
-from loanloom.llm.licenses import fit_standard_licenses, scan_licenses
-from tests.llm.support import documents, odd_documents, prose, records
+from loanloom.llm import licenses
+from loanloom.llm.license_texts import TEMPLATES, example_paragraphs
+from loanloom.llm.licenses import fit_licenses, fit_standard_licenses, scan_licenses
+from tests.llm.support import documents, numeric_gradient, odd_documents, prose, records
 
 NOTICES = {
     "Released under the MIT License.": "mit",
@@ -105,3 +106,18 @@ def test_probabilities_equal_those_of_a_plain_classifier(model, notice):
     rows = [model.columns[ngram] for ngram in {*words, *zip(words, words[1:])} if ngram in model.columns]
     odds = [exp(bias + sum(model.weights[row, family] for row in rows)) for family, bias in enumerate(model.bias)]
     assert model.probabilities([notice])[0] == pytest.approx([share / sum(odds) for share in odds])
+
+
+def test_the_gradients_of_training_and_calibration_equal_numeric_ones(monkeypatch):
+    dice, gradients = np.random.default_rng(1), []
+
+    def probe(objective, start: np.ndarray, steps: int) -> np.ndarray:
+        point = dice.normal(size=start.shape) / 2
+        gradients.append((objective(point)[1], numeric_gradient(lambda: objective(point)[0], point)))
+        return point
+
+    monkeypatch.setattr(licenses, "minimize", probe)
+    fit_licenses(NOTICES.items(), NOTICES.items(), TEMPLATES)
+    assert len(gradients) == 2
+    for stated, numeric in gradients:
+        assert np.abs(numeric).max() > 1e-3 and stated == pytest.approx(numeric, abs=1e-7)
