@@ -6,7 +6,7 @@ finds its own state from its day's opening and running sums. Even the suspense a
 it has days.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom import policy
@@ -15,8 +15,7 @@ from loanloom.functions.columns import let, states_along
 from loanloom.functions.dates import month_end_after
 from loanloom.functions.interest import BALANCE, simple_interest
 from loanloom.functions.numbers import MONEY_TOTAL, money_total, positive_ratio, total
-from loanloom.operators.joins import salted_join
-from loanloom.operators.running import BLOCK, with_running
+from loanloom.operators.joins import has_null
 
 # The order in which a day's postings are applied.
 POSTING_ORDER = (policy.ORIGINATION, policy.ADVANCE, policy.FEE, policy.PAYMENT, policy.WRITE_OFF)
@@ -25,6 +24,7 @@ POSTING_COLUMNS = ("transaction_id", "loan_id", "transaction_date", "transaction
 DUE = ("fees_due", "interest_due", "principal_due")
 
 _LOAN_DAY = ["loan_id", "transaction_date"]
+_BLOCK = [*_LOAN_DAY, "transaction_type", "id_span"]
 _IDS_PER_BLOCK_BITS = 20
 
 
@@ -63,7 +63,7 @@ def _owed_after(opening: Column, sums: Column, is_written_off: Column) -> Column
 def postings_to_replay(transactions: DataFrame) -> DataFrame:
     """The postings that have a loan, a date, an amount and a type that moves a balance."""
     known = transactions.where(F.col("transaction_type").isin(*POSTING_ORDER))
-    return known.select(*POSTING_COLUMNS).dropna()
+    return known.select(*POSTING_COLUMNS).where(~has_null(POSTING_COLUMNS))
 
 
 def replay_days(postings: DataFrame, applications: DataFrame) -> DataFrame:
@@ -107,20 +107,37 @@ def replay_days(postings: DataFrame, applications: DataFrame) -> DataFrame:
     )
 
 
-def allocate(postings: DataFrame, days: DataFrame) -> DataFrame:
-    """Each posting of a replayed loan, with what it paid of fees, interest and principal, and what is due after it."""
-    moves = _moves()
+def _with_sums_so_far(postings: DataFrame, applications: DataFrame) -> DataFrame:
+    """The postings of replayed loans, with their day's `opening` and its sums `so_far`, up to and including each.
+
+    Postings are shuffled once, in blocks whose span of ids bounds their size, and every step reads that one shuffle.
+    """
+    # A key that could be null would give the join a filter of its own, and with that a second scan and shuffle.
+    span = F.coalesce(F.shiftright("transaction_id", _IDS_PER_BLOCK_BITS), F.lit(0))
+    dealt, moves = postings.repartition(*_BLOCK[:-1], span).withColumn("id_span", span), _moves()
     step = F.array_position(F.lit(list(POSTING_ORDER)), F.col("transaction_type"))
-    block = F.struct(step, F.shiftright("transaction_id", _IDS_PER_BLOCK_BITS))
-    summed = with_running(postings.withColumns(moves | {BLOCK: block}), _LOAN_DAY, ["transaction_id"], [*moves], F.sum)
-    opening = F.col("opening")
-    so_far = F.struct(*(F.col(f"running_{name}").cast(BALANCE).alias(name) for name in moves))
+    earlier = Window.partitionBy(*_LOAN_DAY).orderBy(step, "id_span").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = (
+        dealt.groupBy(*_BLOCK)
+        .agg(*(F.sum(move).alias(name) for name, move in moves.items()))
+        .select(*_BLOCK, F.struct(*(F.sum(name).over(earlier).alias(name) for name in moves)).alias("carried"))
+        .join(replay_days(dealt, applications).select(*_LOAN_DAY, "opening"), _LOAN_DAY)
+    )
+    sums = {name: F.coalesce(F.col("carried")[name], F.lit(0)) + F.sum(name).over(in_block) for name in moves}
+    so_far = F.struct(*(amount.cast(BALANCE).alias(name) for name, amount in sums.items()))
+    return dealt.join(blocks, _BLOCK).withColumns(moves).withColumn("so_far", so_far)
+
+
+def allocate(postings: DataFrame, applications: DataFrame) -> DataFrame:
+    """Each posting of a funded loan, with what it paid of fees, interest and principal, and what is due after it."""
+    opening, so_far = F.col("opening"), F.col("so_far")
     after = _settled(opening, so_far["charged"], so_far["received"])
     before = _settled(opening, so_far["charged"], so_far["received"] - F.col("received"))
     fees, interest = (now - earlier for now, earlier in zip(after, before))
     paid = {"fees_paid": fees, "interest_paid": interest, "principal_paid": F.col("paid") - fees - interest}
     return (
-        salted_join(summed, days.select(*_LOAN_DAY, "opening"), _LOAN_DAY, "inner")
+        _with_sums_so_far(postings, applications)
         .withColumn("owed", _owed_after(opening, so_far, F.col("transaction_type") == policy.WRITE_OFF))
         .select(
             *POSTING_COLUMNS,

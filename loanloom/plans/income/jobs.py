@@ -24,8 +24,7 @@ def payment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     A payment settles fees first, then interest. A reversal goes to principal alone, and a write-off clears all three.
     """
     read = Warehouse(spark, source_dir).read
-    postings = allocation.postings_to_replay(read("loan_transactions"))
-    return allocation.allocate(postings, allocation.replay_days(postings, read("applications")))
+    return allocation.allocate(allocation.postings_to_replay(read("loan_transactions")), read("applications"))
 
 
 def portfolio_yield(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:

@@ -79,3 +79,14 @@ def test_month_ends_reach_the_scan_of_roll_rates_and_warnings(spark, messy_dir,
 def test_lead_records_are_scanned_twice_and_the_ledger_reads_its_staged_loans(plan_of):
     assert len(scans(plan_of("lead_funnel"), "lead_records")) == 2
     assert scans(plan_of("event_ledger"), "applications") == []
+
+
+def test_postings_are_scanned_and_shuffled_once_for_their_allocation(spark, messy_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    allocated = JOBS["payment_allocation"](session, messy_dir)
+    assert allocated.collect()
+    final_plan = allocated._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(scans(final_plan, "loan_transactions")) == 1 and final_plan.count("ReusedExchange") == 2
+    assert "Exchange" not in final_plan.partition("SortMergeJoin")[0]
