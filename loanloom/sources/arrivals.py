@@ -2,6 +2,7 @@
 
 What is new is decided by file, never by a timestamp, so a delivery may hold rows of any age. Before the first batch of
 a delivery is applied, its files and batches are noted beside the table, and a stopped run finishes just those.
+The executors compare the archive with the notes, so only the names of one delivery are collected at a time.
 """
 
 import json
@@ -18,6 +19,9 @@ from loanloom.storage.table import Table
 
 ARCHIVE = "loan_snapshots"
 
+# More new files than this are taken in as several deliveries, one after another.
+FILES_PER_DELIVERY = 100_000
+
 _NOTES = "_deliveries"
 
 
@@ -47,27 +51,40 @@ def _in_batch(first_arrival: str, last_arrival: str, least_id: str, greatest_id:
     )
 
 
-def _deliveries(warehouse: Warehouse, table: Table, incremental_since: datetime) -> list[_Delivery]:
-    notes = [f"{_NOTES}/{name}" for name in table.folder.children(_NOTES) if name.endswith(".json")]
-    deliveries = [_Delivery(**json.loads(table.folder.read_text(note))) for note in notes]
-    known = {name: size for delivery in deliveries for name, size in delivery.files.items()}
-    present = warehouse.files(ARCHIVE)
-    if rewritten := [name for name, size in present.items() if known.get(name, size) != size]:
-        raise ValueError(f"{rewritten[0]} has changed since it was loaded; load into a new folder")
-    if new_files := {name: size for name, size in present.items() if name not in known}:
-        deliveries.append(_describe(warehouse, new_files, incremental_since))
-        table.folder.create_text(f"{_NOTES}/{len(deliveries):010d}.json", json.dumps(asdict(deliveries[-1])))
-    return deliveries
+def _next_files(warehouse: Warehouse, notes: list[str]) -> dict[str, int]:
+    """The sizes of the first files that are in none of the notes. Refuses an archive in which a noted file changed."""
+    noted = warehouse.spark.read.schema("files map<string, long>").json(notes)
+    present = warehouse.file_sizes(ARCHIVE).join(noted.select(F.explode("files").alias("name", "was")), "name", "left")
+    changed_first = present.where(~F.col("size").eqNullSafe(F.col("was"))).orderBy(F.isnull("was"), "name")
+    files = changed_first.take(FILES_PER_DELIVERY)
+    if files and files[0]["was"] is not None:
+        raise ValueError(f"{files[0]['name']} has changed since it was loaded; load into a new folder")
+    return {name: size for name, size, _ in files}
+
+
+def _deliveries(warehouse: Warehouse, table: Table, incremental_since: datetime) -> Iterator[tuple[int, _Delivery]]:
+    """The last noted delivery and then the new ones, numbered. Each is noted only once the one before is finished."""
+    folder = table.folder
+    notes = [f"{_NOTES}/{name}" for name in folder.children(_NOTES) if name.endswith(".json")]
+    files = _next_files(warehouse, list(map(folder.path, notes)))
+    if notes:
+        yield len(notes), _Delivery(**json.loads(folder.read_text(notes[-1])))
+    while files:
+        delivery = _describe(warehouse, files, incremental_since)
+        notes.append(f"{_NOTES}/{len(notes) + 1:010d}.json")
+        folder.create_text(notes[-1], json.dumps(asdict(delivery)))
+        yield len(notes), delivery
+        files = _next_files(warehouse, list(map(folder.path, notes))) if len(files) == FILES_PER_DELIVERY else {}
 
 
 def pending_batches(warehouse: Warehouse, table: Table, incremental_since: datetime) -> Iterator[tuple[str, DataFrame]]:
     """The name and rows of each batch that the table has not recorded. Files of finished deliveries are not opened.
 
     Within a delivery, all history before `incremental_since` is one batch, and each later calendar month another. An
-    empty archive gives one empty batch, from which an empty table can be made.
+    empty archive gives one empty batch, from which an empty table can be made. Apply each batch before taking the next.
     """
     applied = set(table.batches)
-    for number, delivery in enumerate(_deliveries(warehouse, table, incremental_since), 1):
+    for number, delivery in _deliveries(warehouse, table, incremental_since):
         for bounds in delivery.batches:
             if (name := f"delivery {number} from {bounds[0]}") not in applied:
                 yield name, warehouse.read_files(ARCHIVE, delivery.files).where(_in_batch(*bounds))

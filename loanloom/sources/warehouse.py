@@ -43,11 +43,15 @@ class Warehouse:
         """The whole table."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
+    def file_sizes(self, table: str) -> DataFrame:
+        """The `name` inside the warehouse and the `size` of each of the table's files. No file is opened."""
+        below_root = F.substr("path", F.lit(len(self.folder.qualified_path(f"{table}.parquet")) + 1))
+        name = F.concat(F.lit(f"{table}.parquet"), below_root)
+        return self._listing(table).select(name, "length").toDF("name", "size")
+
     def files(self, table: str) -> dict[str, int]:
-        """The size of each of the table's files, by its name inside the warehouse. No file is opened."""
-        listed = self._listing(table).select("path", "length").collect()
-        root = self.folder.qualified_path(f"{table}.parquet")
-        return {f"{table}.parquet{path.removeprefix(root)}": size for path, size in listed}
+        """The `file_sizes` of a table of few files, by name."""
+        return dict(self.file_sizes(table).collect())
 
     def read_files(self, table: str, files: Collection[str]) -> DataFrame:
         """The rows in some of the table's `files`."""

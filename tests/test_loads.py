@@ -13,6 +13,7 @@ from loanloom.plans.audits.jobs import application_validation
 from loanloom.plans.loads import jobs
 from loanloom.plans.reports.close import month_end_close
 from loanloom.policy import CLOCK
+from loanloom.sources import arrivals
 from loanloom.sources.extract import EXTRACT_SCHEMA
 from loanloom.sources.warehouse import SchemaError, Warehouse
 from loanloom.storage.table import Table
@@ -67,6 +68,26 @@ def test_deliveries_in_any_order_equal_a_recomputation(spark, warehouse, work_di
     assert sum(amount for (amount,) in rows(again, again.columns[-1])) == (3000 if "loan_id" in again.columns else 4000)
 
 
+def test_a_backlog_is_taken_in_as_bounded_deliveries_and_survives_a_stop(spark, warehouse, workspace, monkeypatch):
+    monkeypatch.setattr(arrivals, "FILES_PER_DELIVERY", 2)
+    folder, table, loaded = warehouse(loan_snapshots=[snapshot(1, "2020-01-31")]), workspace.table("taken"), []
+    for number in range(2, 6):
+        append_rows(folder, "loan_snapshots", [snapshot(number, "2020-01-31")])
+
+    def load(stop_at: int | None = None) -> None:
+        for name, batch in arrivals.pending_batches(Warehouse(spark, folder), table, datetime(2020, 1, 1)):
+            if len(loaded) == stop_at:
+                return
+            table.overwrite(batch, batch=name)
+            loaded.append(values(batch, "loan_id", by="snapshot_id"))
+
+    load(stop_at=1)
+    append_rows(folder, "loan_snapshots", [snapshot(6, "2020-01-31")])
+    load()
+    load()
+    assert list(map(len, loaded)) == [2, 2, 2] and sorted(sum(loaded, [])) == [1, 2, 3, 4, 5, 6]
+
+
 def test_a_file_that_changed_after_it_was_loaded_is_refused(spark, warehouse, work_dir):
     folder = warehouse(loan_snapshots=[snapshot(1, "2020-01-31")])
     jobs.loan_status_upsert(spark, folder, work_dir=work_dir)
