@@ -131,10 +131,17 @@ class Tagger:
         return _own_potentials(tokens, [_rows(self.features, keys) for keys in tokens.features], self.weights)
 
     def entities(self, tokens: OpenTokens) -> Iterator[tuple[int, float, str, int, int]]:
-        """The document, log odds, kind, and first and last token of every run that is likelier an entity than not."""
-        beliefs, _ = propagate(tokens, self.own_potentials(tokens), self.potentials)
+        """The document, log odds, kind, and first and last token of every run that is likelier an entity than not.
+
+        One missed repeat gives a redacted entity away. So what a clear mention tells its repeats over their skip
+        edges counts once more, by up to LEAST_LOG_ODDS. A text without a clear mention is not affected.
+        """
+        beliefs, (_, repeated, _) = propagate(tokens, self.own_potentials(tokens), self.potentials)
         log_odds = np.vstack([beliefs[:1], np.logaddexp(beliefs[_BEGINS], beliefs[_CONTINUES])]) - beliefs[0]
-        inside = np.flatnonzero(log_odds.max(0) > 0)
+        (hubs, repeats), heard = repeated.ends, repeated.messages[1]
+        support = np.minimum(heard.max(0) - heard[0], LEAST_LOG_ODDS)
+        log_odds[0, repeats] = -support * (log_odds[:, hubs].max(0) > LEAST_LOG_ODDS)
+        inside = np.flatnonzero(log_odds.max(0) > log_odds[0])
         kinds = log_odds[:, inside].argmax(0)
         continues = beliefs[2 * kinds, inside] > beliefs[2 * kinds - 1, inside]
         firsts = np.flatnonzero(~continues | starts_run(kinds) | (np.diff(inside, prepend=-2) > 1))
