@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from loanloom import policy
 from loanloom.functions import ranges
 from loanloom.functions.numbers import money_total, total
-from loanloom.operators.snapshots import STATUS_COLUMNS, corrected
+from loanloom.operators.snapshots import LOAN, STATUS_COLUMNS, corrected
 
 REQUIRED_SNAPSHOT_COLUMNS = ("days_past_due", "principal_balance", "loan_sub_status_id", "loan_status_text")
 PICTURE_COLUMNS = ("lead_status", "purchase_decision", "purchase_price")
 
+# So many snapshots can be aggregated and sorted in about 300 MB.
+SNAPSHOTS_PER_TASK = 500_000
+
 
 def snapshot_defect() -> Column:
     """The first thing that is wrong with a snapshot, or null."""
@@ -27,12 +31,19 @@ def quarantined_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The last sound snapshot of each loan and day."""
+    """The last sound snapshot of each loan and day, with each task holding a bounded run of days and loans.
+
+    Nearly every row is the only one of its loan and day, so aggregating before the shuffle would only widen it. The
+    rows are shuffled once, as they are, and can then be stored by day or month without another shuffle. A crowded
+    account is divided by day.
+    """
+    tasks = max(snapshots.sparkSession.sparkContext.defaultParallelism, ceil(snapshots.count() / SNAPSHOTS_PER_TASK))
     # The status travels as a number, since aggregating text would force a sort.
     texts = F.lit(list(policy.STATUS_TEXTS))
     position = F.array_position(texts, F.col("loan_status_text")).cast("int")
     sound = snapshots.where(snapshot_defect().isNull()).withColumn("status", position)
-    last = corrected(sound, ["snapshot_id", "status", *STATUS_COLUMNS, "archived_at"])
+    by_day = sound.drop("loan_status_text").repartitionByRange(tasks, "snapshot_date", *LOAN)
+    last = corrected(by_day, ["snapshot_id", "status", *STATUS_COLUMNS, "archived_at"])
     return last.withColumn("loan_status_text", F.element_at(texts, F.col("status"))).select(*snapshots.columns)
 
 

@@ -33,15 +33,15 @@ def snapshot_archive_load(
     Writes `snapshot_archive` and `snapshot_quarantine`, both divided by `snapshot_month`. Given any day of
     some `months`, only those months are loaded and replaced.
     """
-    warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, work_dir)
+    warehouse, workspace = Warehouse(spark, source_dir, small_splits=True), Workspace(spark, work_dir)
     warehouse.check("loan_snapshots", remember_in=workspace)
     received, month_ends = warehouse.read("loan_snapshots"), [last_day_of(day) for day in months]
     if month_ends:
         in_month = (F.col("snapshot_date").between(end.replace(day=1), end) for end in month_ends)
         received = received.where(reduce(or_, in_month))
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table = workspace.table(name, partition_by="snapshot_month", sort_by=["snapshot_date"])
+    def store(name: str, rows: DataFrame, rebalance: bool) -> DataFrame:
+        table = workspace.table(name, partition_by="snapshot_month", sort_by=["snapshot_date"], rebalance=rebalance)
         rows = rows.withColumn("snapshot_month", F.last_day("snapshot_date"))
         if month_ends:
             table.replace_partitions(rows, month_ends)
@@ -51,8 +51,8 @@ def snapshot_archive_load(
 
     stored, quarantined = concurrently(
         spark,
-        partial(store, "snapshot_archive", loading.clean_snapshots(received)),
-        partial(store, "snapshot_quarantine", loading.quarantined_snapshots(received)),
+        partial(store, "snapshot_archive", loading.clean_snapshots(received), rebalance=False),
+        partial(store, "snapshot_quarantine", loading.quarantined_snapshots(received), rebalance=True),
     )
     return loading.account_for_snapshots(received, stored, quarantined)
 

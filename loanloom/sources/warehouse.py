@@ -16,6 +16,11 @@ from loanloom.storage.workspace import Workspace
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# A narrow row takes about twenty times its Parquet size in a hash table or a sort, so Spark's usual 128 MB of
+# files become gigabytes in one task.
+SMALL_SPLIT_BYTES = 16 * 2**20
+FILES_PER_SMALL_SPLIT = 32
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -32,16 +37,31 @@ def _mismatches(table: str, found: DataFrame) -> list[str]:
     return problems
 
 
+def _small_split_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but for the split size, which a scan takes from the session that opened it."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", SMALL_SPLIT_BYTES)
+    session.conf.set("spark.sql.files.openCostInBytes", SMALL_SPLIT_BYTES // FILES_PER_SMALL_SPLIT)
+    return session
+
+
 class Warehouse:
-    """The source tables in one folder, always read with their declared schemas."""
+    """The source tables in one folder, always read with their declared schemas.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With `small_splits`, no task reads more than `SMALL_SPLIT_BYTES`, rounded to whole row groups. That is for jobs
+    whose tasks hold nearly every row that they read. The session's settings stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, *, small_splits: bool = False):
         self.spark = spark
         self.folder = Folder(spark, source_dir)
+        self.small_splits = small_splits
 
     def read(self, table: str) -> DataFrame:
         """The whole table."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self._scan(table, self._path(table))
 
     def file_sizes(self, table: str) -> DataFrame:
         """The `name` inside the warehouse and the `size` of each of the table's files. No file is opened."""
@@ -57,10 +77,8 @@ class Warehouse:
         """The rows in some of the table's `files`."""
         if not files:
             return no_rows(self.spark, SCHEMAS[table])
-        reader = self.spark.read.schema(SCHEMAS[table])
-        if not self.folder.is_file(f"{table}.parquet"):
-            reader = reader.option("basePath", self._path(table))
-        return reader.parquet(*map(self.folder.path, files))
+        options = {} if self.folder.is_file(f"{table}.parquet") else {"basePath": self._path(table)}
+        return self._scan(table, *map(self.folder.path, files), **options)
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files."""
@@ -92,6 +110,13 @@ class Warehouse:
         for table, log in passed.items():
             log.overwrite(several[table])
 
+    def _scan(self, table: str, *paths: str, **options: str) -> DataFrame:
+        split_anew = self.small_splits and self.spark._jconf.filesMaxPartitionBytes() > SMALL_SPLIT_BYTES
+        session = _small_split_session(self.spark) if split_anew else self.spark
+        rows = session.read.schema(SCHEMAS[table]).options(**options).parquet(*paths)
+        # A union belongs to the session of its first side, here the caller's. The optimizer drops that empty side.
+        return no_rows(self.spark, rows.schema).limit(0).union(rows) if split_anew else rows
+
     def _problems(self, table: str, files: DataFrame | None) -> list[str]:
         if files is None:
             return _mismatches(table, self.spark.read.parquet(self._path(table)))
