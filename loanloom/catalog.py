@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     for module in _JOB_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
+    and function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
 }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.functions import labels
 from loanloom.models import cases, drift, evaluation, scorecard
 from loanloom.policy import MAIN_BOOK
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, archive_in_small_splits
 from loanloom.storage.workspace import Materialize, Workspace
 
 
@@ -137,7 +137,7 @@ def charge_off_warning_model(
     """
     read = Warehouse(spark, source_dir).read
     return _learn_and_score(
-        cases.charge_off_warnings(read("loan_snapshots"), read("applications")),
+        cases.charge_off_warnings(archive_in_small_splits(spark, source_dir), read("applications")),
         ["loan_id", "snapshot_date"],
         Workspace(spark, work_dir),
         "charge_off_warning_model",

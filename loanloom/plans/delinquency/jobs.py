@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import delinquency, roll_rates, sketches, snapshots
 from loanloom.policy import REPORT_DATE
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, archive_in_small_splits
 from loanloom.storage.workspace import Workspace
 
 
@@ -22,42 +22,43 @@ def delinquency_aging(spark: SparkSession, source_dir: str, *, report_date: date
 
 def roll_rate_matrix(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
     """Month-to-month movement of loans between delinquency buckets, payoff and charge-off."""
-    return roll_rates.roll_rate_matrix(roll_rates.month_end_moves(_archive(spark, source_dir), report_date))
+    moves = roll_rates.month_end_moves(archive_in_small_splits(spark, source_dir), report_date)
+    return roll_rates.roll_rate_matrix(moves)
 
 
 def roll_rate_projection(
     spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE, months: int = 24
 ) -> DataFrame:
     """Project the report date's open loans through the delinquency buckets at historical roll rates."""
-    moves = roll_rates.month_end_moves(_archive(spark, source_dir), report_date)
+    moves = roll_rates.month_end_moves(archive_in_small_splits(spark, source_dir), report_date)
     return roll_rates.roll_forward(moves, report_date, months)
 
 
 def delinquency_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every episode in which a loan was past due, how deep it went and when it was cured."""
-    return delinquency.spells(_archive(spark, source_dir))
+    return delinquency.spells(archive_in_small_splits(spark, source_dir))
 
 
 def early_delinquency_vintages(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
     """The share of each vintage that was ever over 30 or 60 days late in its first 90, 180 and 360 days."""
-    read = Warehouse(spark, source_dir).read
-    return delinquency.early_delinquency(read("applications"), read("loan_snapshots"), report_date)
+    read, archive = Warehouse(spark, source_dir).read, archive_in_small_splits(spark, source_dir)
+    return delinquency.early_delinquency(read("applications"), archive, report_date)
 
 
 def charge_off_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """An amount for each charge-off, which the reports only count: principal, recoveries and net loss."""
-    read = Warehouse(spark, source_dir).read
-    return delinquency.charge_off_exposure(read("applications"), read("loan_snapshots"), read("loan_transactions"))
+    read, archive = Warehouse(spark, source_dir).read, archive_in_small_splits(spark, source_dir)
+    return delinquency.charge_off_exposure(read("applications"), archive, read("loan_transactions"))
 
 
 def daily_portfolio_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open loans and principal for every day, carrying snapshots over the days that the archive lacks."""
-    return snapshots.daily_balance(_archive(spark, source_dir))
+    return snapshots.daily_balance(archive_in_small_splits(spark, source_dir))
 
 
 def largest_delinquent_loans(spark: SparkSession, source_dir: str, *, list_size: int = 20) -> DataFrame:
     """The collections worklist: the largest past-due loans in each aging bucket on each snapshot day."""
-    return delinquency.largest_past_due(_archive(spark, source_dir), list_size)
+    return delinquency.largest_past_due(archive_in_small_splits(spark, source_dir), list_size)
 
 
 def approx_delinquent_loans(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from loanloom.functions.dates import require_month_ends
 from loanloom.operators import allowance, prepayment, tape
 from loanloom.operators.roll_rates import loan_moves
 from loanloom.policy import REPORT_DATE
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, archive_in_small_splits
 from loanloom.storage.workspace import Workspace
 
 
@@ -27,14 +27,14 @@ def credit_loss_allowance(
     the last `history_months`. The provision is what must be added to it after the month's charge-offs.
     """
     require_month_ends(report_date)
-    moves = allowance.principal_moves(loan_moves(Warehouse(spark, source_dir).read("loan_snapshots"), report_date))
+    moves = allowance.principal_moves(loan_moves(archive_in_small_splits(spark, source_dir), report_date))
     return allowance.allowance_rollforward(moves, report_date, history_months, horizon_months)
 
 
 def prepayment_speeds(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
     """How fast each vintage of installment loans repays ahead of its schedule, as monthly and annual rates."""
-    read = Warehouse(spark, source_dir).read
-    loans, moves = prepayment.scheduled_loans(read("applications")), loan_moves(read("loan_snapshots"), report_date)
+    read, archive = Warehouse(spark, source_dir).read, archive_in_small_splits(spark, source_dir)
+    loans, moves = prepayment.scheduled_loans(read("applications")), loan_moves(archive, report_date)
     return prepayment.prepayment_speeds(prepayment.loan_prepayments(loans, moves))
 
 

@@ -132,3 +132,8 @@ class Warehouse:
 
     def _path(self, table: str) -> str:
         return self.folder.path(f"{table}.parquet")
+
+
+def archive_in_small_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All snapshots, for a job that groups them by loan and so hashes or sorts every row of a split."""
+    return Warehouse(spark, source_dir, small_splits=True).read("loan_snapshots")

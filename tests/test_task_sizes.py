@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,6 +39,20 @@ def busy_cluster(spark) -> SparkSession:
     return session
 
 
+def tasks_by_stage(session: SparkSession, name: str, folder: str) -> list[int]:
+    """Run a job, check its result, and return how many tasks each of its stages had."""
+    context, group = session.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert assert_matches_sql(JOBS[name](session, folder), name, folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+
+
 def test_small_splits_leave_the_session_alone_and_the_rows_in_it(busy_cluster, bulky_dir):
     settings = busy_cluster.conf.getAll
     archive = Warehouse(busy_cluster, bulky_dir, small_splits=True).read("loan_snapshots")
@@ -75,3 +90,8 @@ def test_more_snapshots_are_cleaned_in_more_tasks(spark, bulky_dir, monkeypatch)
     clean = loading.clean_snapshots(Warehouse(spark, bulky_dir).read("loan_snapshots"))
     sizes = [size for _, size in clean.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 720 and max(sizes) <= 9
+
+
+@pytest.mark.parametrize("name", ["daily_portfolio_balance", "delinquency_spells", "charge_off_exposure"])
+def test_last_corrections_are_picked_from_small_splits(busy_cluster, bulky_dir, name):
+    assert max(tasks_by_stage(busy_cluster, name, bulky_dir)) >= 5
