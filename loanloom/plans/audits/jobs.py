@@ -10,7 +10,7 @@ from loanloom.functions import labels
 from loanloom.operators import audits, leads, overlaps, waterfalls
 from loanloom.plans.main_book.book import MainBook
 from loanloom.policy import CLOCK, MAIN_BOOK, REPORT_DATE
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, archive_in_small_splits
 from loanloom.storage.workspace import Workspace
 
 VERSIONED_TABLES = {"leads": "lead_id", "draws": "draw_id"}
@@ -86,7 +86,7 @@ def snapshot_gap_audit(spark: SparkSession, source_dir: str, *, report_date: dat
 def outcome_reconciliation(spark: SparkSession, source_dir: str, *, report_date: date = REPORT_DATE) -> DataFrame:
     """Loans on whose outcome the milestone dates and the status snapshots disagree."""
     read = Warehouse(spark, source_dir).read
-    return audits.outcome_disagreements(read("applications"), read("loan_snapshots"), report_date)
+    return audits.outcome_disagreements(read("applications"), archive_in_small_splits(spark, source_dir), report_date)
 
 
 def loan_audit_sample(spark: SparkSession, source_dir: str, *, sample_size: int = 25, seed: int = 0) -> DataFrame:

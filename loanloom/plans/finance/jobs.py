@@ -47,7 +47,7 @@ def loan_tape(
     replaces only its own date.
     """
     require_month_ends(report_date)
-    warehouse, workspace = Warehouse(spark, source_dir), Workspace(spark, output_dir)
+    warehouse, workspace = Warehouse(spark, source_dir, small_splits=True), Workspace(spark, output_dir)
     sources = ("applications", "loan_snapshots", "loan_transactions")
     warehouse.check(*sources, remember_in=workspace)
 

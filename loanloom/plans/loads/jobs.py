@@ -113,7 +113,7 @@ def loan_status_upsert(
     def keep_latest(rows: DataFrame) -> DataFrame:
         return snapshots.latest(rows, snapshots.STATUS_COLUMNS).select(*columns)
 
-    for batch, rows in pending_batches(Warehouse(spark, source_dir), table, incremental_since):
+    for batch, rows in pending_batches(Warehouse(spark, source_dir, small_splits=True), table, incremental_since):
         table.merge(rows.select(*columns), keep_latest, batch)
     return table.read().drop(SHARD)
 

@@ -95,3 +95,8 @@ def test_more_snapshots_are_cleaned_in_more_tasks(spark, bulky_dir, monkeypatch)
 @pytest.mark.parametrize("name", ["daily_portfolio_balance", "delinquency_spells", "charge_off_exposure"])
 def test_last_corrections_are_picked_from_small_splits(busy_cluster, bulky_dir, name):
     assert max(tasks_by_stage(busy_cluster, name, bulky_dir)) >= 5
+
+
+@pytest.mark.parametrize("name", ["loan_status_upsert", "outcome_reconciliation", "loan_tape"])
+def test_latest_snapshots_are_picked_from_small_splits(busy_cluster, bulky_dir, name):
+    assert max(tasks_by_stage(busy_cluster, name, bulky_dir)) >= 5
