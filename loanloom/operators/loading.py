@@ -30,6 +30,11 @@ def quarantined_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(snapshot_defect().isNotNull()).distinct().withColumn("quarantine_reason", snapshot_defect())
 
 
+def tasks_needed(snapshots: DataFrame) -> int:
+    """How many tasks it takes for none to hold more than `SNAPSHOTS_PER_TASK`. This counts the rows."""
+    return ceil(snapshots.count() / SNAPSHOTS_PER_TASK)
+
+
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     """The last sound snapshot of each loan and day, with each task holding a bounded run of days and loans.
 
@@ -37,7 +42,7 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     rows are shuffled once, as they are, and can then be stored by day or month without another shuffle. A crowded
     account is divided by day.
     """
-    tasks = max(snapshots.sparkSession.sparkContext.defaultParallelism, ceil(snapshots.count() / SNAPSHOTS_PER_TASK))
+    tasks = max(snapshots.sparkSession.sparkContext.defaultParallelism, tasks_needed(snapshots))
     # The status travels as a number, since aggregating text would force a sort.
     texts = F.lit(list(policy.STATUS_TEXTS))
     position = F.array_position(texts, F.col("loan_status_text")).cast("int")

@@ -20,9 +20,9 @@ from loanloom.plans.main_book.book import MainBook
 from loanloom.policy import CLOCK, INCREMENTAL_SINCE, REPORT_DATE
 from loanloom.sources import extract
 from loanloom.sources.arrivals import pending_batches
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, archive_in_small_splits
 from loanloom.storage.table import SHARD, shard_of
-from loanloom.storage.workspace import Workspace
+from loanloom.storage.workspace import Workspace, small_shuffle_partitions
 
 
 def snapshot_archive_load(
@@ -145,5 +145,6 @@ def current_leads_merge(
 
 def loan_status_history(spark: SparkSession, source_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Compress the archive into `loan_status_history`, with one row per period of unchanged status."""
-    history = snapshots.status_history(Warehouse(spark, source_dir).read("loan_snapshots"))
-    return Workspace(spark, work_dir).stage(history, "loan_status_history")
+    archive = archive_in_small_splits(spark, source_dir)
+    with small_shuffle_partitions(spark, at_least=loading.tasks_needed(archive)):
+        return Workspace(spark, work_dir).stage(snapshots.status_history(archive), "loan_status_history")

@@ -15,6 +15,9 @@ from loanloom.storage.table import Table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Narrow rows compress well in a shuffle, so Spark's usual 64 MB of one can take ten times that to sort.
+SMALL_SHUFFLE_PARTITION_BYTES = 16 * 2**20
+
 # What iterative operators take to store a pass; see `Workspace.materialize`.
 Materialize = Callable[[DataFrame], DataFrame]
 
@@ -58,6 +61,16 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
+def small_shuffle_partitions(spark: SparkSession, at_least: int) -> AbstractContextManager[None]:
+    """Within the block, shuffles have at least so many partitions, and Spark merges them only up to a small size."""
+    partitions = str(max(at_least, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advisory))
+    return configured(
+        spark, {"spark.sql.shuffle.partitions": partitions, advisory: str(min(size, SMALL_SHUFFLE_PARTITION_BYTES))}
+    )
+
+
 class Workspace:
     """A job's folder.
 

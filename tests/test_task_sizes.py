@@ -100,3 +100,10 @@ def test_last_corrections_are_picked_from_small_splits(busy_cluster, bulky_dir,
 @pytest.mark.parametrize("name", ["loan_status_upsert", "outcome_reconciliation", "loan_tape"])
 def test_latest_snapshots_are_picked_from_small_splits(busy_cluster, bulky_dir, name):
     assert max(tasks_by_stage(busy_cluster, name, bulky_dir)) >= 5
+
+
+def test_the_status_history_scans_and_sorts_in_more_tasks_for_more_snapshots(busy_cluster, bulky_dir, monkeypatch):
+    monkeypatch.setattr(loading, "SNAPSHOTS_PER_TASK", 60)
+    busy_cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert {5, 12} <= set(tasks_by_stage(busy_cluster, "loan_status_history", bulky_dir))
+    assert busy_cluster.conf.get("spark.sql.shuffle.partitions") == "1"
