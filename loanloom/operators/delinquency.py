largest_delinquent_loans: carry only late loans past the corrections

Symptom: The worklist shuffled several times the size of the archive, though few snapshots are late.
Evidence: All 8.3 million loan-days went out with three values, each with its own copy of the id (213 MB), and the list and the totals each read all of that.
Fix: A snapshot that is not late travels as key and id only, and one grouping-sets aggregate then gives both the late loans and their bucket totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 437 s, shuffle 4.51 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.63 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 344 -> 487 MB; at 6 GB of input CPU 2872 -> 1629 s, shuffle 27.00 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 3.79 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 478 -> 604 MB; with hot keys, at 1 GB of input CPU 585 -> 453 s, shuffle 3.76 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.63 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 344 -> 487 MB.

@@ -54,24 +54,34 @@ def spells(snapshots: DataFrame) -> DataFrame:
 def largest_past_due(snapshots: DataFrame, list_size: int) -> DataFrame:
     """The largest past-due loans of each book, day and aging bucket, with their share of the bucket.
 
-    The bucket totals are a separate aggregate so that the window holds only a rank. Spark then cuts every
-    task's rows to the list size before it shuffles them.
+    One aggregate gives both the loans and the bucket totals, so the archive is read once. A total then ranks ahead of
+    its loans and the window holds only that rank, so Spark cuts every task's rows to the list size before it shuffles.
     """
-    bucket = ["book", "snapshot_date", "aging_bucket"]
-    late = (
-        corrected(snapshots, ["loan_status_id", "days_past_due", "principal_balance"])
-        .where(status.is_active() & status.is_past_due() & (F.col("principal_balance") > 0))
+    bucket, loan = ["book", "snapshot_date", "aging_bucket"], ["loan_id", "days_past_due"]
+    is_late = status.is_active() & status.is_past_due() & (F.col("principal_balance") > 0)
+    # A snapshot that is not late can still correct one that is, so it is shuffled too, but without its figures.
+    arrears = F.when(is_late, F.struct("days_past_due", "principal_balance"))
+    loans_and_totals = (
+        corrected(snapshots.withColumn("arrears", arrears), ["arrears"])
+        .where(F.isnotnull("arrears"))
+        .select(*LOAN, "snapshot_date", "arrears.*")
         .withColumn("aging_bucket", status.aging_bucket())
+        .groupingSets([bucket, bucket + loan], *bucket, *loan)
+        .agg(F.sum("principal_balance").alias("principal"), F.grouping("loan_id").alias("is_total"))
     )
-    by_size = Window.partitionBy(*bucket).orderBy(F.desc("principal_balance"), "loan_id")
-    listed = late.withColumn("list_rank", F.row_number().over(by_size)).where(F.col("list_rank") <= list_size)
-    totals = late.groupBy(*bucket).agg(F.sum("principal_balance").alias("bucket_principal"))
-    # A union, unlike a join, adds no filter to either side, so both read the same shuffle of the archive.
-    share = ratio("principal_balance", F.max("bucket_principal").over(Window.partitionBy(*bucket)))
+    by_size = Window.partitionBy(*bucket).orderBy(F.desc("is_total"), F.desc("principal"), "loan_id")
     return (
-        listed.unionByName(totals, allowMissingColumns=True)
-        .select(*bucket, "list_rank", "loan_id", "days_past_due", "principal_balance", share.alias("bucket_share"))
-        .where(F.isnotnull("list_rank"))
+        loans_and_totals.withColumn("place", F.row_number().over(by_size))
+        .where(F.col("place") <= list_size + 1)
+        .withColumn("bucket_share", ratio("principal", F.first("principal").over(by_size)))
+        .where(F.col("is_total") == 0)
+        .select(
+            *bucket,
+            (F.col("place") - 1).alias("list_rank"),
+            *loan,
+            F.col("principal").cast(snapshots.schema["principal_balance"].dataType).alias("principal_balance"),
+            "bucket_share",
+        )
     )
 
 
