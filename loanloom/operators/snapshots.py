daily_portfolio_balance: shuffle one value per loan and day

Symptom: The daily balance shuffled about five times the size of the archive.
Evidence: Picking last corrections sent status, days past due and principal, each with its own copy of the id (213 MB), and the timeline sent the three again (125 MB), also for loans that are not open.
Fix: The principal and a past-due flag travel as one value with one id, and that value is null unless the loan is open. Snapshots are still reduced by day before any shuffle, so a crowded loan does not fill a task.
Effect: at 1 GB of input CPU 689 -> 585 s, shuffle 3.73 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 537 MB; at 6 GB of input CPU 3003 -> 2391 s, shuffle 22.96 -> 17.67 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 600 -> 545 s, shuffle 3.12 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 504 MB.

@@ -75,15 +75,18 @@ def daily_balance(snapshots: DataFrame) -> DataFrame:
     """
     archive_end = snapshots.agg(F.max("snapshot_date")).scalar()
     stands_until = F.least(F.date_sub("next_date", 1), F.date_add("snapshot_date", CARRY_FORWARD_DAYS))
+    # As one value the figures share one id in the shuffle, and a loan that is not open is shuffled without them.
+    figures = F.when(status.is_active(), F.struct(status.is_past_due().alias("is_past_due"), "principal_balance"))
+    principal = F.col("figures.principal_balance")
     spans = (
-        corrected_timelines(snapshots, ["loan_status_id", "days_past_due", "principal_balance"])
+        corrected_timelines(snapshots.withColumn("figures", figures), ["figures"])
         .withColumn("stands_until", stands_until)
-        .where(status.is_active())
+        .where(F.isnotnull("figures"))
         .groupBy("book", "snapshot_date", "stands_until")
         .agg(
             F.count("*").alias("open_loans"),
-            F.sum("principal_balance").alias("principal"),
-            F.sum(F.when(status.is_past_due(), F.col("principal_balance"))).alias("past_due_principal"),
+            F.sum(principal).alias("principal"),
+            F.sum(F.when(F.col("figures.is_past_due"), principal)).alias("past_due_principal"),
         )
     )
     return (

@@ -65,3 +65,30 @@ def test_any_later_snapshot_takes_a_loan_off_the_worklist(spark, warehouse):
     assert first_only == [(20, 1.0), (20, 1.0), (21, 0.5)]
     empty = warehouse()
     assert assert_matches_sql(JOBS[name](spark, empty), name, empty) == 0
+
+
+def test_the_daily_balance_shuffles_one_value_for_each_loan_and_day(unbroadcast, warehouse):
+    archive = [snapshot(number, "2020-01-31") for number in range(500)]
+    found = shuffles(JOBS["daily_portfolio_balance"](unbroadcast, warehouse(loan_snapshots=archive)))
+    beside_the_key = [columns[3:] for count, columns in found if count > 100]
+    assert sorted(map(len, beside_the_key)) == [1, 2]
+
+
+def test_any_later_snapshot_replaces_a_loans_standing_one(spark, warehouse):
+    first, second, third = (date(2020, 1, day) for day in (1, 2, 3))
+    late = {"days_past_due": 10, "principal_balance": 100}
+    changes = [{name: value} for name in ("loan_status_id", *late) for value in (None, -1)]
+    changes.append({"days_past_due": None, "principal_balance": None})
+    archive = [snapshot(number, day, **late) for number in range(len(changes)) for day in (first, second)]
+    archive += [snapshot(number, second, **late | change) for number, change in enumerate(changes)]
+    archive += [snapshot(None, second, book=None), snapshot(None, third, book=None, loan_status_id=5)]
+    archive += [snapshot(3, first, snapshot_date=None)]
+    name, folder = "daily_portfolio_balance", warehouse(loan_snapshots=archive[::-1] + archive)
+    assert rows(JOBS[name](spark, folder)) == [
+        ("main", first, 7, 700, 700),
+        ("main", second, 5, 199, -1),
+        ("main", third, 5, 199, -1),
+        (None, second, 1, 1000, 0),
+    ]
+    empty = warehouse()
+    assert assert_matches_sql(JOBS[name](spark, empty), name, empty) == 0
