@@ -2,7 +2,7 @@
 
 Each state of a loan follows from the one before, but interest only accrues between days, and within a day the outcome
 depends on sums alone. So postings are first summed by day, only the days are replayed in order, and every posting then
-finds its own state from its day's opening and running sums. Even the suspense account is replayed in as many steps as
+finds its own state from an opening balance and running sums. Even the suspense account is replayed in as many steps as
 it has days.
 """
 
@@ -66,14 +66,22 @@ def postings_to_replay(transactions: DataFrame) -> DataFrame:
     return known.select(*POSTING_COLUMNS).where(~has_null(POSTING_COLUMNS))
 
 
-def replay_days(postings: DataFrame, applications: DataFrame) -> DataFrame:
+def _day_sums(postings: DataFrame) -> DataFrame:
+    is_write_off = F.col("transaction_type") == policy.WRITE_OFF
+    amounts = _moves() | {"written_off": F.when(is_write_off, F.col("amount"))}
+    sums = (total(amount).alias(name) for name, amount in amounts.items())
+    return postings.groupBy(*_LOAN_DAY).agg(*sums, F.bool_or(is_write_off).alias("is_written_off"))
+
+
+def replay_days(postings: DataFrame, applications: DataFrame, *, summed: bool = False) -> DataFrame:
     """One row per funded loan and day with postings.
 
     It has the day's `sums`, what was owed at its `opening` with the interest since the day before, and whether it
     `follows_write_off`. A loan's rate is that of its first application, or 0 if that has none.
+
+    With `summed`, the postings are already one row per loan and day, with the sums of `_moves` and `is_written_off`.
     """
-    is_write_off = F.col("transaction_type") == policy.WRITE_OFF
-    amounts = _moves() | {"written_off": F.when(is_write_off, F.col("amount"))}
+    days = postings if summed else _day_sums(postings)
     funded = applications.where(labels.in_book(policy.MAIN_BOOK) & labels.is_serviced() & labels.is_funded())
     rates = funded.groupBy(F.col("loan_num").alias("loan_id")).agg(
         F.coalesce(F.min_by("effective_apr", "application_number"), F.lit(0)).cast("decimal(9,4)").alias("rate")
@@ -96,37 +104,52 @@ def replay_days(postings: DataFrame, applications: DataFrame) -> DataFrame:
     nothing, no = _owed(*[F.lit(0)] * len(DUE)), F.lit(False)
     states = states_along("days", state(F.col("days")[0]["transaction_date"], nothing, nothing, no, no), next_day)
     return (
-        postings.groupBy(*_LOAN_DAY)
-        .agg(*(total(amount).alias(name) for name, amount in amounts.items()), F.bool_or(is_write_off))
-        .toDF(*_LOAN_DAY, *amounts, "is_written_off")
-        .groupBy("loan_id")
-        .agg(F.sort_array(F.collect_list(F.struct("transaction_date", *amounts, "is_written_off"))).alias("days"))
+        days.groupBy("loan_id")
+        .agg(F.sort_array(F.collect_list(F.struct("transaction_date", *days.drop(*_LOAN_DAY).columns))).alias("days"))
         .join(rates, "loan_id")
         .select("loan_id", F.inline(F.arrays_zip("days", F.slice(states, 2, F.size("days")))).alias("sums", "state"))
         .select("loan_id", "sums.transaction_date", "sums", "state.opening", "state.follows_write_off")
     )
 
 
+def _block_openings(postings: DataFrame, applications: DataFrame) -> DataFrame:
+    """One row per block of a replayed loan's postings, with what was owed at its `opening`.
+
+    One shuffle brings a day's blocks together. It gives the sums before each block, and with the last those of the day.
+    """
+    moves, kind = _moves(), F.col("transaction_type")
+    in_day = Window.partitionBy(*_LOAN_DAY).orderBy(F.array_position(F.lit(list(POSTING_ORDER)), kind), "id_span")
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in moves))
+    blocks = (
+        # A block has one type, so two sums are enough to shuffle.
+        postings.groupBy(*_BLOCK)
+        .agg(F.sum("amount").alias("amount"), F.sum(moves["paid"] - moves["received"]).alias("reversed"))
+        .repartition(*_LOAN_DAY)
+        .withColumns(moves | {"received": moves["paid"] - F.col("reversed")})
+        .withColumns({"carried": carried, "ends_day": F.isnull(F.lead("id_span").over(in_day))})
+    )
+    days = blocks.where("ends_day").select(
+        *_LOAN_DAY,
+        *((F.col("carried")[name] + F.col(name)).alias(name) for name in moves),
+        (kind == policy.WRITE_OFF).alias("is_written_off"),
+    )
+    day_openings = replay_days(days, applications, summed=True).select(*_LOAN_DAY, "opening")
+    opening = _owed_after(F.col("opening"), F.col("carried"), is_written_off=F.lit(False))
+    return blocks.join(day_openings, _LOAN_DAY).select(*_BLOCK, opening.alias("opening"))
+
+
 def _with_sums_so_far(postings: DataFrame, applications: DataFrame) -> DataFrame:
-    """The postings of replayed loans, with their day's `opening` and its sums `so_far`, up to and including each.
+    """The postings of replayed loans, with their block's `opening` and its sums `so_far`, up to and including each.
 
     Postings are shuffled once, in blocks whose span of ids bounds their size, and every step reads that one shuffle.
     """
     # A key that could be null would give the join a filter of its own, and with that a second scan and shuffle.
     span = F.coalesce(F.shiftright("transaction_id", _IDS_PER_BLOCK_BITS), F.lit(0))
     dealt, moves = postings.repartition(*_BLOCK[:-1], span).withColumn("id_span", span), _moves()
-    step = F.array_position(F.lit(list(POSTING_ORDER)), F.col("transaction_type"))
-    earlier = Window.partitionBy(*_LOAN_DAY).orderBy(step, "id_span").rowsBetween(Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(*_BLOCK).orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = (
-        dealt.groupBy(*_BLOCK)
-        .agg(*(F.sum(move).alias(name) for name, move in moves.items()))
-        .select(*_BLOCK, F.struct(*(F.sum(name).over(earlier).alias(name) for name in moves)).alias("carried"))
-        .join(replay_days(dealt, applications).select(*_LOAN_DAY, "opening"), _LOAN_DAY)
-    )
-    sums = {name: F.coalesce(F.col("carried")[name], F.lit(0)) + F.sum(name).over(in_block) for name in moves}
-    so_far = F.struct(*(amount.cast(BALANCE).alias(name) for name, amount in sums.items()))
-    return dealt.join(blocks, _BLOCK).withColumns(moves).withColumn("so_far", so_far)
+    so_far = F.struct(*(F.sum(name).over(in_block).cast(BALANCE).alias(name) for name in moves))
+    return dealt.join(_block_openings(dealt, applications), _BLOCK).withColumns(moves).withColumn("so_far", so_far)
 
 
 def allocate(postings: DataFrame, applications: DataFrame) -> DataFrame:

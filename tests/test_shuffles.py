@@ -1,5 +1,6 @@
 """Jobs move no more through their shuffles than they need, and odd rows still count as they should."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.catalog import JOBS
 from tests.support.results import assert_matches_sql, rows
-from tests.support.tables import snapshot
+from tests.support.tables import loan, posting, snapshot
 
 
 @pytest.fixture
@@ -92,3 +93,48 @@ def test_any_later_snapshot_replaces_a_loans_standing_one(spark, warehouse):
     ]
     empty = warehouse()
     assert assert_matches_sql(JOBS[name](spark, empty), name, empty) == 0
+
+
+def test_the_allocation_reads_its_postings_twice_and_gathers_their_days_in_one_shuffle(unbroadcast, warehouse):
+    postings = [posting(1, f"2020-01-{day:02}", kind, 5) for day in range(1, 32) for kind in ("advance", "payment")]
+    allocated = JOBS["payment_allocation"](unbroadcast, warehouse(applications=[loan(1)], loan_transactions=postings))
+    assert sum("transaction_id" in columns for _, columns in shuffles(allocated)) == 2
+    final_plan = allocated._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    by_day = re.findall(r"- Exchange hashpartitioning\(loan_id#\w+, transaction_date#\w+, \d+\)", final_plan)
+    # One takes the sums to the replay, and one brings the openings back.
+    assert len(by_day) == 2
+
+
+def test_a_days_postings_carry_their_balances_over_far_apart_and_repeated_ids(spark, warehouse):
+    far, day = 2**40, "2020-01-11"
+    numbered = [
+        (5 * far, "2020-01-01", "origination", 1000),
+        (4 * far, day, "fee", 5),
+        (-far, day, "payment", 3),
+        (far, day, "payment", -20),
+        *[(far + 1, day, "payment", 4)] * 2,
+        (2 * far, day, "payment", 100),
+        *[(number, day, "write_off", 0) for number in (0, 3 * far)],
+        (6 * far, "2020-01-21", "payment", 7),
+        (None, day, "fee", 9),
+        (1, None, "fee", 9),
+        (2, day, None, 9),
+        (3, day, "fee", None),
+    ]
+    postings = [posting(1, *row) | {"transaction_id": number} for number, *row in numbered]
+    postings += [posting(None, day, "fee", 9), posting(2, day, "fee", 9)]
+    applications = [loan(1, effective_apr="0.365"), loan(3, loan_num=None)]
+    allocated = JOBS["payment_allocation"](spark, warehouse(applications=applications, loan_transactions=postings))
+    assert rows(allocated, "transaction_id", *allocated.columns[5:]) == [
+        (-far, 3, 0, 0, 2, 10, 1000),
+        (0, 0, 0, 0, 0, 0, 0),
+        (far, 0, 0, -20, 2, 10, 1020),
+        (far + 1, 0, 4, 0, 0, 4, 1020),
+        (far + 1, 2, 2, 0, 0, 8, 1020),
+        (2 * far, 0, 4, 96, 0, 0, 924),
+        (3 * far, 0, 0, 0, 0, 0, 0),
+        (4 * far, 0, 0, 0, 5, 10, 1000),
+        (5 * far, 0, 0, 0, 0, 0, 1000),
+        (6 * far, 0, 0, 7, 0, 0, -7),
+    ]
+    assert JOBS["payment_allocation"](spark, warehouse(applications=applications)).isEmpty()
